@@ -1,5 +1,7 @@
 """Turn the text of raw files into typed values. Whatever cannot be read becomes null."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,8 +34,9 @@ def parse_identifier(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """A finite decimal number such as '+11', '.5' or ' 7.5E4'."""
     value = F.when(text.rlike(_DECIMAL), text).cast("double")
-    # A huge exponent reads as infinity; times zero that is NaN, while finite values are unchanged.
-    return F.nanvl(value + value * 0.0, F.lit(None))
+    # A huge exponent reads as infinity. Filtering an array of one tests that without a second
+    # parse, and stops Spark fusing twenty parsers into one method too large for the JIT compiler.
+    return F.get(F.filter(F.array(value), lambda number: F.abs(number) < math.inf), 0)
 
 
 def parse_percent(text: Column) -> Column:

@@ -96,7 +96,11 @@ def merge_delivery(book: StoredTable, tape: DataFrame, census: Census, out: Outp
     Returns the merged book with each row's ``change_type``.
     """
     with cleaned_tape(tape, census, carry=deliveries.VERSION_ORDER) as loans:
-        # Once stored its size is known, so Spark can spare the book a shuffle if it is small.
-        incoming = exports.store_rows(deliveries.latest_versions(loans), out.folder("merge"), "incoming")
-    book.rewrite(deliveries.merge_loans(book.read(), incoming), notes=["change_type"])
+        stored = book.read()
+        # Stored, the ids have a known size. Spark broadcasts them if that is within its limit,
+        # and only otherwise shuffles the book.
+        restated = deliveries.restated_ids(stored, loans)
+        restated = exports.store_rows(restated, out.folder("merge"), "restated_ids")
+        merged = deliveries.merge_loans(stored, deliveries.latest_versions(loans), restated)
+        book.rewrite(merged, notes=["change_type"])
     return book.read("change_type")

@@ -18,9 +18,9 @@ from loanrisk.models.encoding import CategoryCodes, FeatureEncoder
 from loanrisk.models.features import BASE_INPUTS, LGD_INPUTS, PD_INPUTS
 from loanrisk.models.samples import SEED
 from loanrisk.operators.partitioning import cached, number_copies
-from loanrisk.operators.quantiles import Quantile, exact_quantiles
+from loanrisk.operators.quantiles import quantile_values
 from loanrisk.sources import files
-from loanrisk.workspace import shared_folder
+from loanrisk.workspace import checkpoint
 
 MAX_TREES = 200
 LEARNING_RATE = 0.1
@@ -64,12 +64,13 @@ class BoostedModel(ABC):
         size = loans.count()
         if size == 0:
             raise NothingToLearnError(f"There are no loans to learn {cls.LABEL} from")
-        # MLlib cuts the lineage that boosting builds up only if there is a checkpoint folder.
-        shared_folder(loans.sparkSession)
         with cached(_in_fixed_order(loans.select("id", cls.LABEL, *BASE_INPUTS), size)) as rows:
             encoder = FeatureEncoder.fit(rows, cls.INPUTS)
-            examples = _with_features(encoder, rows).select("features", F.col(cls.LABEL).alias("label"))
-            return cls(encoder, cls._boost(examples, trees or tree_count(size)))
+            label = F.col(cls.LABEL).alias("label")
+            # Boosting runs hundreds of jobs. From a checkpoint each starts sooner, and a lost
+            # executor's rows are simply read again.
+            examples = checkpoint(_with_features(encoder, rows).select("features", label))
+        return cls(encoder, cls._boost(examples, trees or tree_count(size)))
 
     def score(self, loans: DataFrame) -> DataFrame:
         """Add the model's estimates to loans, in a batch or in a stream."""
@@ -177,6 +178,6 @@ def _with_outliers_drawn_in(examples: DataFrame) -> DataFrame:
     estimated = DecisionTreeRegressor(**TREE_SETTINGS).fit(bounded).transform(examples)
     error = F.col("label") - F.col("prediction")
     sizes = estimated.select(F.abs(error).alias("size"))
-    limit = exact_quantiles(sizes, [], {"limit": Quantile("size", HUBER_QUANTILE)}).first().limit
+    (limit,) = quantile_values(sizes, "size", [HUBER_QUANTILE])
     moved = F.col("prediction") + clip(error, -limit, limit)
     return estimated.select("features", moved.alias("label"))

@@ -1,0 +1,80 @@
+"""Re-score a block of rows with one input swapped, without walking the trees again.
+
+Each value of an input rules out some leaves of each tree. Kept as bit sets, the leaves that all of
+a row's inputs allow come down to one per tree, and swapping an input replaces just one of the sets
+(Lucchese et al. 2015, "QuickScorer"). Few trees change their leaf, and only those are summed anew.
+"""
+
+import re
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+_BRANCH = re.compile(r"( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
+_LEAF = re.compile(r" *Predict: (\S+)")
+_MAX_LEAVES = 32
+
+
+class LeafTables(NamedTuple):
+    """Per input its thresholds and the leaves allowed between them; per tree its leaf values."""
+
+    thresholds: list[np.ndarray]
+    allowed: list[np.ndarray]
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, trees: Sequence[str], weights: Sequence[float], inputs: int) -> "LeafTables":
+        """From the ``toDebugString`` and weight of each MLlib tree of up to 32 leaves."""
+        leaves = [list(_leaves(tree)) for tree in trees]
+        tests = {test for tree in leaves for path, _ in tree for test in path}
+        thresholds = [np.unique([at for i, _, at in tests if i == index]) for index in range(inputs)]
+        every_leaf = np.array([2 ** len(tree) - 1 for tree in leaves], np.uint32)
+        allowed = [np.tile(every_leaf, (len(cuts) + 1, 1)) for cuts in thresholds]
+        values = np.zeros((len(trees), _MAX_LEAVES))
+        for tree, weight in enumerate(weights):
+            for leaf, (path, value) in enumerate(leaves[tree]):
+                values[tree, leaf] = weight * value
+                for index, is_above, at in path:
+                    above = np.arange(len(allowed[index])) > thresholds[index].searchsorted(at)
+                    allowed[index][above != is_above, tree] &= ~np.uint32(1 << leaf)
+        return cls(thresholds, allowed, values)
+
+    def margins(self, rows: np.ndarray, donors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The trees' sum per row, and per input, shuffle and row that sum with the donor's value."""
+        own = [
+            allowed[cuts.searchsorted(column)]
+            for cuts, allowed, column in zip(self.thresholds, self.allowed, rows.T)
+        ]
+        by_all, by_all_but_one = ~np.zeros_like(own[0]), np.zeros_like(own[0])
+        for leaves in own:
+            by_all, by_all_but_one = by_all & leaves, by_all_but_one & leaves | by_all & ~leaves
+        reached = self._value(np.arange(len(self.values)), by_all)
+        untouched = reached.sum(axis=1)
+
+        swapped = np.tile(untouched, (len(own), len(donors), 1))
+        for index, leaves in enumerate(own):
+            # Only where this input alone bars the way to a leaf can another value change anything.
+            barred = by_all_but_one & ~leaves
+            row, tree = barred.nonzero()
+            barred, before = barred[row, tree], reached[row, tree]
+            for shuffle, donor in enumerate(donors):
+                leaf = barred & leaves[donor[row], tree]
+                (moved,) = leaf.nonzero()
+                change = self._value(tree[moved], leaf[moved]) - before[moved]
+                swapped[index, shuffle] += np.bincount(row[moved], change, len(rows))
+        return untouched, swapped
+
+    def _value(self, tree: np.ndarray, leaf_bit: np.ndarray) -> np.ndarray:
+        return self.values[tree, np.frexp(leaf_bit)[1] - 1]
+
+
+def _leaves(tree: str) -> Iterator[tuple[list[tuple[int, bool, float]], float]]:
+    """Each leaf's value, after the tests on the way to it as (input, is above, threshold)."""
+    path = {}
+    for line in tree.splitlines():
+        if branch := _BRANCH.fullmatch(line):
+            path = {indent: test for indent, test in path.items() if indent < branch[1]}
+            path[branch[1]] = (int(branch[2]), branch[3] == ">", float(branch[4]))
+        elif leaf := _LEAF.fullmatch(line):
+            yield list(path.values()), float(leaf[1])

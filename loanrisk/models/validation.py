@@ -14,7 +14,7 @@ from loanrisk.functions.numeric import clip, or_zero, ratio_or_zero
 from loanrisk.models.boosting import DEFAULT_THRESHOLD
 from loanrisk.models.samples import SEED, default_outcomes, recovery_outcomes
 from loanrisk.operators.partitioning import number_copies
-from loanrisk.operators.quantiles import Quantile, exact_quantiles
+from loanrisk.operators.quantiles import exact_quantiles, quantiles_by_measure
 from loanrisk.operators.segments import SEGMENT_KEYS, by_dimension, report_total, side_by_side
 
 MAX_SCORE_RANGES = 4_096
@@ -109,9 +109,7 @@ def pd_calibration(scores: DataFrame, dimensions: Sequence[str] = ("grade", "ter
         F.avg("is_default").alias("actual_default_rate"),
         F.avg("predicted_pd").alias("predicted_avg_pd"),
     )
-    medians = exact_quantiles(
-        segments, SEGMENT_KEYS, {"predicted_median_pd": Quantile("predicted_pd", 0.5)}
-    )
+    medians = exact_quantiles(segments, SEGMENT_KEYS, "predicted_pd", {"predicted_median_pd": 0.5})
     gap = F.abs(F.col("actual_default_rate") - F.col("predicted_avg_pd"))
     return side_by_side(SEGMENT_KEYS, means, medians).withColumn("abs_error", gap)
 
@@ -144,8 +142,14 @@ def lgd_calibration(estimates: DataFrame) -> DataFrame:
         F.avg("actual").alias("actual_lgd_mean"),
         F.avg("predicted").alias("predicted_lgd_mean"),
     )
-    wanted = {f"{side}_lgd_median": Quantile(side, 0.5) for side in ("actual", "predicted")}
-    medians = exact_quantiles(losses, ["grade"], wanted)
+    sides = ["actual", "predicted"]
+    medians = quantiles_by_measure(losses, ["grade"], sides, {"median": 0.5}).select(
+        "grade",
+        *(
+            F.when(F.col("measure") == side, F.col("median")).alias(f"{side}_lgd_median")
+            for side in sides
+        ),
+    )
     gap = F.abs(F.col("actual_lgd_mean") - F.col("predicted_lgd_mean"))
     return side_by_side(["grade"], means, medians).withColumn("abs_error", gap)
 

@@ -15,7 +15,7 @@ from loanrisk.functions.loans import asset_correlation, tier_name
 from loanrisk.functions.normal import proper_probability, with_normal_cdf, with_normal_quantile
 from loanrisk.functions.numeric import clip, or_zero
 from loanrisk.operators.loss_curve import LossCurve
-from loanrisk.operators.quantiles import Quantile, exact_quantiles
+from loanrisk.operators.quantiles import quantile_values
 from loanrisk.operators.segments import side_by_side
 from loanrisk.operators.small_tables import literal_table
 
@@ -129,8 +129,7 @@ def loss_quantiles(
     losses: DataFrame, levels: Sequence[float] = LOSS_LEVELS
 ) -> dict[float, float | None]:
     """The exact loss at each level of the distribution; None without scenarios."""
-    wanted = {f"level_{index}": Quantile("loss", level) for index, level in enumerate(levels)}
-    return dict(zip(levels, exact_quantiles(losses, [], wanted).first()))
+    return dict(zip(levels, quantile_values(losses, "loss", levels)))
 
 
 def tail_risk(losses: DataFrame, quantiles: Mapping[float, float | None]) -> DataFrame:

@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.parsing import parse_number
-from loanrisk.operators.quantiles import Quantile, exact_quantiles
-from loanrisk.operators.segments import side_by_side, stack
-from loanrisk.operators.small_tables import literal_table
+from loanrisk.operators.quantiles import describe
 from loanrisk.schema import CENSUS_MEASURES, CENSUS_YEARS
 
 # The census files' names for the area, median household income and median monthly housing cost.
@@ -59,21 +57,9 @@ def census_by_zip3(features: DataFrame) -> DataFrame:
 
 def census_growth_summary(features: DataFrame) -> DataFrame:
     """The spread of each growth figure over all areas, to see that the files were read rightly."""
-    values = stack(features, {name: F.col(name) for name in GROWTH_MEASURES}, "measure", "value")
-    moments = values.groupBy("measure").agg(
-        F.count("*").alias("area_count"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-    )
-    fractions = {"min_value": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max_value": 1.0}
-    wanted = {name: Quantile("value", fraction) for name, fraction in fractions.items()}
-    without_areas = literal_table(
-        features.sparkSession,
-        [(name, 0) for name in GROWTH_MEASURES],
-        "measure string, area_count bigint",
-    )
-    quartiles = exact_quantiles(values, ["measure"], wanted)
-    return side_by_side(["measure"], moments, quartiles, without_areas)
+    summary = describe(features, [], GROWTH_MEASURES, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    spread = ["mean_value", "std_value", "min_value", "p25", "p50", "p75", "max_value"]
+    return summary.select("measure", F.col("row_count").alias("area_count"), *spread)
 
 
 def _areas(years: Mapping[int, DataFrame], year: int) -> DataFrame:

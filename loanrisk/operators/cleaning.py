@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loanrisk.functions import parsing
 from loanrisk.functions.titles import standard_title
 from loanrisk.operators.census import PREFIX_LENGTH
-from loanrisk.operators.quantiles import Quantile, exact_quantiles
+from loanrisk.operators.quantiles import quantile_values, quantiles_by_measure
 from loanrisk.operators.segments import side_by_side
 from loanrisk.operators.small_tables import lookup
 from loanrisk.schema import CENSUS_MEASURES, LOAN_TYPES, TAPE_FIELDS, UNKNOWN
@@ -76,14 +76,13 @@ def column_profile(parsed: DataFrame) -> DataFrame:
     """Per loan column: its nulls, whether they are too many, and its median if it is kept."""
     filled = F.create_map(*(part for name in LOAN_TYPES for part in (F.lit(name), F.count(name))))
     counts = parsed.agg(F.count("*").alias("n_rows"), filled.alias("filled")).select(
-        "n_rows", F.explode("filled").alias("column_name", "n_values")
+        "n_rows", F.explode("filled").alias("measure", "n_values")
     )
-    numbers = parsed.unpivot([], list(NUMERIC_COLUMNS), "column_name", "value")
-    medians = exact_quantiles(numbers, ["column_name"], {"median": Quantile("value", 0.5)})
+    medians = quantiles_by_measure(parsed, [], NUMERIC_COLUMNS, {"median": 0.5})
     nulls = F.col("n_rows") - F.col("n_values")
     is_dropped = nulls > F.col("n_rows") * MAX_NULL_SHARE
-    return side_by_side(["column_name"], counts, medians).select(
-        "column_name",
+    return side_by_side(["measure"], counts, medians).select(
+        F.col("measure").alias("column_name"),
         "n_rows",
         nulls.alias("null_count"),
         F.try_divide(nulls, "n_rows").alias("null_share"),
@@ -110,8 +109,7 @@ class FillRules:
         }
         if "member_id" in medians:
             # The profile's median is a double, which cannot hold every 64-bit number.
-            exact = exact_quantiles(parsed, [], {"median": Quantile("member_id", 0.5)})
-            medians["member_id"] = math.floor(exact.first().median)
+            medians["member_id"] = math.floor(*quantile_values(parsed, "member_id", [0.5]))
         return cls([name for name in LOAN_TYPES if profile[name].dropped], medians)
 
     def apply(self, parsed: DataFrame) -> DataFrame:

@@ -27,15 +27,20 @@ def latest_versions(delivery: DataFrame) -> DataFrame:
     return ranked.where(F.col("_age") == 1).select(*LOAN_COLUMNS)
 
 
-def merge_loans(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def restated_ids(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The ids that both tables have. Only ids are shuffled, each once per task."""
+    return stored.select("id").distinct().join(delivery.select("id").distinct(), "id")
+
+
+def merge_loans(stored: DataFrame, incoming: DataFrame, restated: DataFrame) -> DataFrame:
     """Let each incoming loan, one row per id, replace all stored rows of that id or be added.
 
-    ``change_type`` says whether a row was kept, updated or inserted.
+    ``change_type`` says whether a row was kept, updated or inserted. The wide stored rows meet
+    only the ``restated_ids``, usually far fewer than the delivery has.
     """
-    kept = stored.join(incoming.select("id"), "id", "left_anti")
-    known_ids = stored.select("id").distinct().withColumn("change_type", F.lit("updated"))
-    changed = incoming.join(known_ids, "id", "left").fillna({"change_type": "inserted"})
-    return kept.withColumn("change_type", F.lit("kept")).unionByName(changed)
+    kept = stored.join(restated, "id", "left_anti").withColumn("change_type", F.lit("kept"))
+    updates = restated.withColumn("change_type", F.lit("updated"))
+    return kept.unionByName(incoming.join(updates, "id", "left").fillna({"change_type": "inserted"}))
 
 
 def audit_by_issue_year(loans: DataFrame, is_added: Column) -> DataFrame:

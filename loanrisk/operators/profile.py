@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.loans import fico, is_loss, lgd
 from loanrisk.functions.numeric import bucket, percent
-from loanrisk.operators.quantiles import Quantile, exact_quantiles
+from loanrisk.operators.quantiles import describe, exact_quantiles
 from loanrisk.operators.segments import (
     SEGMENT_KEYS,
     aggregate_with_total,
@@ -172,20 +172,8 @@ def grade_distributions(loans: DataFrame, measures: Sequence[str] = SPREAD_MEASU
     """
     income = F.col("annual_inc")
     derived = {"fico_midpoint": fico(), "positive_income": F.when(income > 0, income)}
-    columns = {name: derived.get(name, F.col(name)) for name in measures}
-    values, keys = stack(loans, columns, "measure", "value"), ["grade", "measure"]
-    moments = values.groupBy(*keys).agg(
-        F.count("*").alias("loan_count"),
-        F.count("value").alias("value_count"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-    )
-    wanted = {name: Quantile("value", fraction) for name, fraction in SPREAD_QUANTILES.items()}
-    spread = ["min_value", *wanted, "max_value", "mean_value", "std_value"]
-    report = side_by_side(keys, moments, exact_quantiles(values, keys, wanted))
-    return report.select(*keys, "loan_count", "value_count", *spread)
+    report = describe(loans.withColumns(derived), ["grade"], measures, SPREAD_QUANTILES)
+    return report.withColumnRenamed("row_count", "loan_count")
 
 
 def approx_grade_quantiles(loans: DataFrame, accuracy: int = 4_000) -> DataFrame:
@@ -217,7 +205,7 @@ def credit_flags_by_grade(loans: DataFrame, many_inquiries: int = 3) -> DataFram
         inquiring.alias("high_inquiry_count"),
         percent(inquiring, total).alias("high_inquiry_pct"),
     )
-    p75 = exact_quantiles(loans, ["grade"], {"p75_inquiries": Quantile("inq_last_6mths", 0.75)})
+    p75 = exact_quantiles(loans, ["grade"], "inq_last_6mths", {"p75_inquiries": 0.75})
     return side_by_side(["grade"], flags, p75).select(
         *flags.columns[:-2], "p75_inquiries", "high_inquiry_count", "high_inquiry_pct"
     )

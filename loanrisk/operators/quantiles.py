@@ -7,84 +7,117 @@ each holds one value. Only counts are shuffled.
 
 Data with few different values takes one pass, groups of up to some millions of different values
 two, and each further pass multiplies that by ``PARTS_PER_PASS``.
+
+A range runs from ``_low`` to ``_high`` and holds ``_size`` of the ``_n`` values of its group,
+with ``_below`` smaller ones before it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from decimal import Decimal
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanrisk.functions.numeric import clip
-from loanrisk.operators.segments import stack
-from loanrisk.operators.small_tables import computed_once, lookup
+from loanrisk.functions.numeric import clip, nested_literal
+from loanrisk.operators.segments import side_by_side
+from loanrisk.operators.small_tables import computed_once
 
 PARTS_PER_PASS = 2**15
 
 
-class Quantile(NamedTuple):
-    """The value at position ``fraction * (n - 1)`` among a column's n sorted non-null values."""
-
-    column: str
-    fraction: float
-
-
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]
+    rows: DataFrame, keys: Sequence[str], column: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """One row per group that has values: its keys and a column per quantile.
+    """One row per group that has values: its keys and a column per named fraction.
 
-    Quantiles are interpolated linearly between neighbours; those of integer columns come as exact
-    decimals. Null is a key like any other. Without keys there is always one row. All passes but
-    the last run during this call.
+    A quantile is the value at position ``fraction * (n - 1)`` among the n sorted non-null values,
+    interpolated between neighbours; those of an integer column come as exact decimals. Null is a
+    key like any other. All passes but the last run during this call.
     """
-    columns = {quantile.column: F.col(quantile.column) for quantile in quantiles.values()}
-    values = stack(rows, columns, "_column", "_value").where(F.col("_value").isNotNull())
-    fractions = sorted({quantile.fraction for quantile in quantiles.values()})
-    found = _locate(values, [*keys, "_column"], fractions)
-    return found.groupBy(*keys).agg(
-        *(_interpolate(quantile).alias(name) for name, quantile in quantiles.items())
+    return quantiles_by_measure(rows, keys, [column], fractions).drop("measure")
+
+
+def quantiles_by_measure(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
+    """``exact_quantiles`` of several columns in the same passes, with a row per ``measure``."""
+    values = rows.select(*keys, F.posexplode(F.array(*columns)).alias("_column", "_value"))
+    group = [*keys, "_column"]
+    found = _locate(values.dropna(subset="_value"), group, _holds_position(fractions.values()))
+    # Per fraction at most two ranges are left: those of the values on either side of its position.
+    neighbours = found.groupBy(*group, "_n").agg(
+        F.collect_list(F.struct("_below", "_size", "_low")).alias("_ranges")
+    )
+    measure = nested_literal(list(columns), "array<string>")[F.col("_column")]
+    return neighbours.select(*keys, measure.alias("measure"), _interpolate(fractions)).selectExpr(
+        *keys, "measure", *(f"_quantiles[{n}] AS {name}" for n, name in enumerate(fractions))
     )
 
 
-def _locate(values: DataFrame, group: list[str], fractions: list[float]) -> DataFrame:
-    """Find the values next to the wanted positions, as ranges that hold one value each.
+def quantile_values(rows: DataFrame, column: str, fractions: Sequence[float]) -> list:
+    """Exact quantiles of a whole column as Python numbers; None if it has no values."""
+    named = {f"q{index}": fraction for index, fraction in enumerate(fractions)}
+    return list(exact_quantiles(rows, [], column, named).first() or [None] * len(named))
+
+
+def describe(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
+    """Per group and ``measure``: counts, extremes, exact quantiles, mean and sample deviation."""
+    summaries = (
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count("*").alias("row_count"),
+            F.count(name).alias("value_count"),
+            F.min(name).alias("min_value"),
+            F.max(name).alias("max_value"),
+            F.avg(name).alias("mean_value"),
+            F.stddev_samp(name).alias("std_value"),
+        )
+        for name in columns
+    )
+    moments = rows.groupBy(*keys).agg(F.inline(F.array(*summaries)))
+    group, quantiles = [*keys, "measure"], quantiles_by_measure(rows, keys, columns, fractions)
+    spread = ["min_value", *fractions, "max_value", "mean_value", "std_value"]
+    return side_by_side(group, moments, quantiles).select(*group, "row_count", "value_count", *spread)
 
-    A range runs from ``_low`` to ``_high`` and holds ``_size`` of its group's ``_n`` values, with
-    ``_below`` smaller ones before it.
-    """
-    wanted = _holds_position(fractions)
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    values = values.select(*group, value, _leading_bits(value).alias("_cell"))
 
-    cells = _count_parts(values.withColumn("_below", F.lit(0)), [*group, "_below"], "_cell")
-    ranges = cells.withColumn("_n", F.sum("_size").over(Window.partitionBy(*group, "_below")))
-    ranges = _rank_parts(ranges, [*group, "_below"]).where(wanted)
+def _locate(values: DataFrame, group: list[str], is_wanted: Column) -> DataFrame:
+    """Narrow the wanted ranges down until each holds a single value."""
+    value, low, high, size = map(F.col, ("_value", "_low", "_high", "_size"))
+    values = values.withColumn("_cell", _cell(value))
+
+    cells = _count_parts(values, group, "_cell").withColumns(
+        {"_below": F.lit(0), "_n": F.sum(size).over(Window.partitionBy(*group))}
+    )
+    ranges = _rank_parts(cells, group).where(is_wanted)
 
     parent = [*group, "_cell", "_n", "_below"]
     equal_part = F.floor((value - low) / (high - low) * PARTS_PER_PASS)
-    part = F.when(F.col("_size") <= PARTS_PER_PASS, value).otherwise(equal_part).alias("_part")
+    part = F.when(size <= PARTS_PER_PASS, value).otherwise(equal_part).alias("_part")
     while True:
         ranges = computed_once(ranges)
-        undecided = ranges.where(low < high)
+        decided, undecided = ranges.where(low == high), ranges.where(low < high)
         if undecided.isEmpty():
             return ranges
-        parts = _count_parts(_within(values, undecided, group), parent, part).drop("_part")
-        ranges = ranges.where(low == high).unionByName(_rank_parts(parts, parent).where(wanted))
-        if undecided.where(F.col("_size") > PARTS_PER_PASS).isEmpty():
+        inside = _within(values, F.broadcast(undecided) if ranges.isLocal() else undecided, group)
+        parts = _rank_parts(_count_parts(inside, parent, part), parent)
+        ranges = decided.unionByName(parts.where(is_wanted).drop("_part"))
+        if undecided.where(size > PARTS_PER_PASS).isEmpty():
             return ranges
 
 
-def _leading_bits(value: Column) -> Column:
-    """The nearest number of eight significant bits (Veltkamp's split).
+def _cell(value: Column) -> Column:
+    """A key shared by the values that agree in their first eight bits, so lie side by side.
 
-    It keeps the order of values and needs no knowledge of their scale. All doubles together fall
-    in about half a million such cells.
+    It needs no knowledge of their scale: all doubles together fall in half a million cells.
     """
     value = clip(value.cast("double"), -1e290, 1e290)
     scaled = value * (2.0**45 + 1)
-    return scaled - (scaled - value)
+    leading_bits = scaled - (scaled - value)
+    # Spark's quickest hash table tells keys apart by their last bits, which are all zero here.
+    # On a single 64-bit value this hash is one to one.
+    return F.xxhash64(leading_bits)
 
 
 def _count_parts(values: DataFrame, parent: list[str], part: Column | str) -> DataFrame:
@@ -101,33 +134,26 @@ def _rank_parts(parts: DataFrame, parent: list[str]) -> DataFrame:
 
 def _within(values: DataFrame, ranges: DataFrame, group: list[str]) -> DataFrame:
     """The values that lie in one of the ranges, each with the description of that range."""
-    renamed = {name: f"_range{name}" for name in (*group, "_cell")}
+    renamed = {name: f"_range_{name}" for name in (*group, "_cell")}
     same_cell = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     inside = F.col("_value").between(F.col("_low"), F.col("_high"))
-    return values.join(lookup(ranges.withColumnsRenamed(renamed)), [*same_cell, inside])
+    return values.join(ranges.withColumnsRenamed(renamed), [*same_cell, inside])
 
 
-def _position(fraction: float) -> str:
-    """SQL for a quantile's position from 0. As a decimal it is exact in a group of any size."""
-    return f"({Decimal(str(fraction)):f} * (_n - 1))"
+def _positions(fractions: Collection[float]) -> str:
+    """SQL for the wanted positions, from 0. As decimals they are exact in a group of any size."""
+    decimals = ", ".join(f"{Decimal(str(fraction)):f}" for fraction in fractions)
+    return f"transform(array({decimals}), fraction -> fraction * (_n - 1))"
 
 
-def _holds_rank(rank: str) -> str:
-    return f"{rank} BETWEEN _below AND _below + _size - 1"
+def _holds_position(fractions: Collection[float]) -> Column:
+    return F.expr(f"exists({_positions(fractions)}, at -> _below - 1 < at AND at < _below + _size)")
 
 
-def _holds_position(fractions: list[float]) -> Column:
-    ranks = (f"{side}{_position(fraction)}" for fraction in fractions for side in ("floor", "ceil"))
-    return F.expr(" OR ".join(map(_holds_rank, ranks)))
-
-
-def _interpolate(quantile: Quantile) -> Column:
-    position = _position(quantile.fraction)
-    of_column = F.col("_column") == quantile.column
-
-    def of_group(sql: str) -> Column:
-        return F.max(F.when(of_column, F.expr(sql)))
-
-    lower = of_group(f"IF({_holds_rank(f'floor{position}')}, _low, NULL)")
-    upper = of_group(f"IF({_holds_rank(f'ceil{position}')}, _low, NULL)")
-    return lower + (upper - lower) * of_group(f"{position} % 1")
+def _interpolate(fractions: Mapping[str, float]) -> Column:
+    lower, upper = (
+        f"filter(_ranges, r -> {side}(at) BETWEEN r._below AND r._below + r._size - 1)[0]._low"
+        for side in ("floor", "ceil")
+    )
+    between = f"{lower} + ({upper} - {lower}) * (at % 1)"
+    return F.expr(f"transform({_positions(fractions.values())}, at -> {between}) AS _quantiles")

@@ -28,17 +28,13 @@ def read_records(lines: DataFrame) -> DataFrame:
     Empty lines are left out, short ones are padded with nulls, and missing values become null.
     A line that is not accepted has no values.
     """
-    values, indexes = F.col("_values"), F.col("_indexes")
     accepted = F.col("fault").isNull()
-    fields = (
-        parse_text(F.get(values, indexes[number])).alias(name)
-        for number, name in enumerate(TAPE_FIELDS)
-    )
-    return (
-        _checked(lines)
-        .withColumn("_values", F.when(accepted, values))
-        .select(*lines.drop("line_text").columns, accepted.alias("accepted"), *fields)
+    picked = F.transform("_indexes", lambda index: F.get("_values", index))
+    records = _checked(lines).withColumns(
+        {"accepted": accepted, "_fields": F.when(accepted, F.transform(picked, parse_text))}
     )
+    fields = (f"_fields[{number}] AS {name}" for number, name in enumerate(TAPE_FIELDS))
+    return records.selectExpr(*lines.drop("line_text").columns, "accepted", *fields)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanrisk import workspace
 from loanrisk.operators import partitioning, quantiles, small_tables
-from loanrisk.operators.quantiles import Quantile, exact_quantiles
+from loanrisk.operators.quantiles import exact_quantiles, quantile_values
 from loanrisk.operators.segments import aggregate_with_total
 from loanrisk.operators.small_tables import literal_table
 from tests.support import assert_same_rows, by_key
@@ -35,8 +35,8 @@ def assert_quantiles_are_exact(spark):
     groups = awkward_groups()
     rows = [(key, float(x)) for key, values in groups.items() for x in values]
     table = literal_table(spark, [*rows, ("one", None), ("empty", None)], "key string, x double")
-    wanted = {f"q{index}": Quantile("x", fraction) for index, fraction in enumerate(FRACTIONS)}
-    found = by_key(exact_quantiles(table, ["key"], wanted), "key")
+    wanted = {f"q{index}": fraction for index, fraction in enumerate(FRACTIONS)}
+    found = by_key(exact_quantiles(table, ["key"], "x", wanted), "key")
     assert set(found) == set(groups)
     for key, values in groups.items():
         expected = tuple(np.quantile(values, FRACTIONS))
@@ -59,13 +59,12 @@ def test_quantiles_stay_exact_with_too_many_groups_to_broadcast(spark, monkeypat
 
 def test_the_median_of_large_integers_loses_no_digit(spark):
     table = literal_table(spark, [(10**17 + n,) for n in (1, 2, 5, 90)], "n bigint")
-    median = exact_quantiles(table, [], {"median": Quantile("n", 0.5)}).first().median
-    assert median == 10**17 + Decimal("3.5")
+    assert quantile_values(table, "n", [0.5]) == [10**17 + Decimal("3.5")]
 
 
-def test_quantiles_without_keys_or_values_give_one_null_row(spark):
+def test_a_column_without_values_has_no_quantiles(spark):
     nothing = literal_table(spark, [], "x double")
-    assert exact_quantiles(nothing, [], {"median": Quantile("x", 0.5)}).collect() == [(None,)]
+    assert quantile_values(nothing, "x", [0.1, 0.5]) == [None, None]
 
 
 @pytest.mark.parametrize("limit, value, is_broadcast", [

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from loanrisk.jobs import loading, provisioning, training
@@ -14,7 +15,9 @@ from loanrisk.models import encoding, importance
 from loanrisk.models.boosting import LgdModel, NothingToLearnError, PdModel, tree_count
 from loanrisk.models.encoding import CategoryCodes, FeatureEncoder
 from loanrisk.models.features import LGD_INPUTS, PD_INPUTS
+from loanrisk.models.leaf_tables import LeafTables
 from loanrisk.models.samples import default_outcomes, recovery_outcomes, with_holdout
+from loanrisk.operators.small_tables import literal_table
 from loanrisk.plans import modelling, streams
 from loanrisk.sources.inputs import read_census, read_loans, read_tape
 from tests.support import (
@@ -220,6 +223,23 @@ def test_a_book_without_outcomes_trains_nothing(spark, out):
     assert not PdModel.is_saved(spark, out.model("pd"))
 
 
+def test_rescoring_with_a_swapped_input_equals_scoring_the_swapped_rows(spark, data, trained):
+    model = PdModel.load(spark, trained[0].model("pd"))
+    descriptions = [tree.toDebugString for tree in model.trees.trees]
+    tables = LeafTables.of(descriptions, model.trees.treeWeights, len(PD_INPUTS))
+    encoded = model.encoder.with_scores(read_loans(spark, data).limit(100), "scores")
+    rows = np.array([row.scores for row in encoded.collect()])
+    rows[0] = [cuts[0] if len(cuts) else 0 for cuts in tables.thresholds]
+    donor = np.random.default_rng(10).permutation(len(rows))
+    untouched, swapped = tables.margins(rows, donor[None])
+
+    variants = [np.where(np.arange(len(PD_INPUTS)) == index, rows[donor], rows) for index in range(-1, 29)]
+    table = literal_table(spark, enumerate(np.concatenate(variants).tolist()), "n int, x array<double>")
+    scored = model.trees.transform(table.withColumn("features", array_to_vector("x"))).orderBy("n")
+    expected = [row.rawPrediction[1] for row in scored.collect()]
+    assert [*untouched, *swapped.ravel()] == pytest.approx(expected, abs=1e-12)
+
+
 def test_permutation_importance_is_that_of_a_shuffle_over_all_rows(simple_book, simple_model):
     report = by_key(importance.permutation_importance(simple_model, simple_book), "feature")
     share = simple_book.agg(F.avg("is_default")).first()[0]
