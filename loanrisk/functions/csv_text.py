@@ -24,6 +24,16 @@ def split_line(line: Column) -> Column:
     )
 
 
+def join_fields(fields: Column) -> Column:
+    """The line that ``split_line`` reads as these fields, less the nulls at their end."""
+    return F.rtrim(F.array_join(F.transform(fields, _quote), ",", ""), F.lit(","))
+
+
+def _quote(field: Column) -> Column:
+    quote = F.lit('"')
+    return F.concat(quote, F.replace(field, quote, F.lit('""')), quote)
+
+
 def _unquote(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     unquoted = F.replace(inside, F.lit('""'), F.lit('"'))

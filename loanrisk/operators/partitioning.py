@@ -23,10 +23,11 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores ahead of costly per-row work, if it cannot occupy them itself.
 
     A few files with one row group each are read by a few tasks. A scan of more than one wave of
-    tasks is left alone, so a large table is never shuffled for this.
+    tasks, or of a file per core, is left alone, so a large table is never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    is_narrow = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_narrow else scan
 
 
 def number_copies(rows: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def describe(
 def _locate(values: DataFrame, group: list[str], is_wanted: Column) -> DataFrame:
     """Narrow the wanted ranges down until each holds a single value."""
     value, low, high, size = map(F.col, ("_value", "_low", "_high", "_size"))
-    values = values.withColumn("_cell", _cell(value))
+    values = values.withColumn("_cell", _cell(value, group))
 
     cells = _count_parts(values, group, "_cell").withColumns(
         {"_below": F.lit(0), "_n": F.sum(size).over(Window.partitionBy(*group))}
@@ -107,17 +107,16 @@ def _locate(values: DataFrame, group: list[str], is_wanted: Column) -> DataFrame
             return ranges
 
 
-def _cell(value: Column) -> Column:
-    """A key shared by the values that agree in their first eight bits, so lie side by side.
+def _cell(value: Column, group: list[str]) -> Column:
+    """A number shared by a group's values that agree in their first eight bits.
 
-    It needs no knowledge of their scale: all doubles together fall in half a million cells.
+    Such values lie side by side whatever their scale, and all doubles together fall in half a
+    million cells. Within a group the hash is one to one, as its last input has 64 bits.
     """
     value = clip(value.cast("double"), -1e290, 1e290)
     scaled = value * (2.0**45 + 1)
     leading_bits = scaled - (scaled - value)
-    # Spark's quickest hash table tells keys apart by their last bits, which are all zero here.
-    # On a single 64-bit value this hash is one to one.
-    return F.xxhash64(leading_bits)
+    return F.xxhash64(*group, leading_bits)
 
 
 def _count_parts(values: DataFrame, parent: list[str], part: Column | str) -> DataFrame:
@@ -134,10 +133,13 @@ def _rank_parts(parts: DataFrame, parent: list[str]) -> DataFrame:
 
 def _within(values: DataFrame, ranges: DataFrame, group: list[str]) -> DataFrame:
     """The values that lie in one of the ranges, each with the description of that range."""
-    renamed = {name: f"_range_{name}" for name in (*group, "_cell")}
-    same_cell = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    ranges = ranges.withColumnsRenamed({name: f"_range{name}" for name in (*group, "_cell")})
+    same_group = [F.col(name).eqNullSafe(F.col(f"_range{name}")) for name in group]
     inside = F.col("_value").between(F.col("_low"), F.col("_high"))
-    return values.join(ranges.withColumnsRenamed(renamed), [*same_cell, inside])
+    # Spark probes a single 64-bit key several times faster than a compound one. Taken as one
+    # condition, the other tests stay out of the key and run only on the few values that match it.
+    matches = [F.col("_cell") == F.col("_range_cell"), F.least(inside, *same_group)]
+    return values.join(ranges, matches)
 
 
 def _positions(fractions: Collection[float]) -> str:

@@ -35,16 +35,28 @@ LOAN_STATES = {
 }
 
 
-def raroc_by_grade(loans: DataFrame) -> DataFrame:
-    """Each grade's yearly interest less expected loss, as a return on the capital it ties up."""
-    pools = grade_pools(loans.dropna(subset="grade"), F.avg("int_rate").alias("avg_int_rate"))
+def risk_pools(loans: DataFrame) -> DataFrame:
+    """``grade_pools`` with each grade's mean interest rate and its warning signs."""
+    risky_amount = F.when(F.col("purpose").isin(*HIGH_RISK_PURPOSES), F.col("funded_amnt"))
+    return grade_pools(
+        loans,
+        F.avg("int_rate").alias("avg_int_rate"),
+        F.sum(risky_amount).alias("risky_ead"),
+        F.count_if(fico() < LOW_FICO).alias("low_fico"),
+        F.count_if(F.col("dti") > HIGH_DTI).alias("high_dti"),
+    )
+
+
+def raroc_by_grade(pools: DataFrame) -> DataFrame:
+    """Per grade of ``risk_pools``: interest less expected loss, as a return on capital."""
+    grades = pools.dropna(subset="grade")
     pd, exposure = F.col("pd"), F.col("total_ead")
     income = F.col("avg_int_rate") / 100 * exposure
     loss = pd * F.col("lgd") * exposure
     multiples = (F.when(pd < bound, multiple) for bound, multiple in CAPITAL_MULTIPLES)
     multiple = F.coalesce(*multiples, F.lit(TOP_CAPITAL_MULTIPLE))
     net, capital = income - loss, loss * multiple
-    return pools.select("grade", "n_loans", "total_ead", "avg_int_rate", "pd", "lgd").withColumns(
+    return grades.select("grade", "n_loans", "total_ead", "avg_int_rate", "pd", "lgd").withColumns(
         {
             "interest_income": income,
             "expected_loss": loss,
@@ -68,15 +80,8 @@ def status_migration_matrix(loans: DataFrame) -> DataFrame:
     return placed.groupBy("grade").agg(F.count("*").alias("loan_count"), *shares)
 
 
-def portfolio_quality(loans: DataFrame) -> DataFrame:
-    """One row: exposure-weighted PD and LGD, the mix of tiers, and the share of warning signs."""
-    risky_amount = F.when(F.col("purpose").isin(*HIGH_RISK_PURPOSES), F.col("funded_amnt"))
-    pools = grade_pools(
-        loans,
-        F.sum(risky_amount).alias("risky_ead"),
-        F.count_if(fico() < LOW_FICO).alias("low_fico"),
-        F.count_if(F.col("dti") > HIGH_DTI).alias("high_dti"),
-    )
+def portfolio_quality(pools: DataFrame) -> DataFrame:
+    """One row from ``risk_pools``: exposure-weighted rates, the mix of tiers and warning signs."""
     ead, total_loans = F.col("total_ead"), F.sum("n_loans")
 
     def of_exposure(amount: Column) -> Column:

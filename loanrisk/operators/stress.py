@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanrisk.functions.normal import with_normal_cdf
 from loanrisk.functions.numeric import clip, nested_literal, or_zero, ratio_or_zero
 from loanrisk.operators.capital import scored_exposures
-from loanrisk.operators.expected_loss import grade_pools, quoted_history
+from loanrisk.operators.expected_loss import quoted_history
 from loanrisk.operators.loss_curve import LossCurve
 from loanrisk.operators.segments import repeat_for_total, report_total
 from loanrisk.operators.small_tables import literal_table, rows_if_few
@@ -35,18 +35,18 @@ SCENARIOS_PER_SCAN = 100
 SEARCH_REACH = 8
 
 
-def stress_test(loans: DataFrame, scenarios: DataFrame | None = None) -> DataFrame:
-    """Expected loss per scenario for each grade and, under ``is_total``, for the whole book.
+def stress_test(pools: DataFrame, scenarios: DataFrame | None = None) -> DataFrame:
+    """Expected loss per scenario for each of ``grade_pools`` and, under ``is_total``, for all.
 
     Shocked rates are kept within 0 and 1. Ungraded loans count in the totals only. Without a
     table the standard scenarios apply.
     """
-    spark = loans.sparkSession
+    spark = pools.sparkSession
     if scenarios is None:
         scenarios = literal_table(spark, STANDARD_SCENARIOS, SCENARIO_SCHEMA)
     # A pool of no loans adds to no sum, and gives an empty book its total rows.
     no_loans = literal_table(spark, [(0, 0.0)], "n_loans bigint, total_ead double")
-    pools = grade_pools(loans).unionByName(no_loans, allowMissingColumns=True)
+    pools = pools.unionByName(no_loans, allowMissingColumns=True)
 
     ead, count = F.col("total_ead"), F.col("n_loans")
     pd, lgd = clip(F.col("pd") * F.col("pd_shock")), clip(F.col("lgd") * F.col("lgd_shock"))

@@ -105,4 +105,4 @@ def el_model_vs_historical(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_el_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which terms and purposes carry the loss that a bought book's scores imply."""
     provided = provisions.provision_scored_loans(read_scored_loans(spark, data_dir))
-    return provisions.provisions_by_segment(provided)
+    return provisions.by_term_and_purpose(provisions.totals(provided, ["term", "purpose"]))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanrisk.jobs import reporting
 from loanrisk.jobs.outputs import Outputs
 from loanrisk.operators import concentration, scorecard, stress
+from loanrisk.operators.expected_loss import grade_pools
 from loanrisk.sources.inputs import read_loans, read_scored_loans, read_stress_scenarios
 
 
@@ -25,7 +26,7 @@ def concentration_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raroc_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether each grade's interest pays for its losses and the capital held against it."""
-    return scorecard.raroc_by_grade(read_loans(spark, data_dir))
+    return scorecard.raroc_by_grade(scorecard.risk_pools(read_loans(spark, data_dir)))
 
 
 def status_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def status_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the grades and the book would lose in each standard scenario."""
-    return stress.stress_test(read_loans(spark, data_dir))
+    return stress.stress_test(grade_pools(read_loans(spark, data_dir)))
 
 
 def what_if_stress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Tree training shuffles plain JVM objects, for which Kryo is much the faster.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # An export compiles several hundred classes, many of them alike; the default keeps a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

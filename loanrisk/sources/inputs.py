@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loanrisk.schema import CENSUS_YEARS
 from loanrisk.sources import files, tape_files
 
+# Set to 'true' if quoted fields of the CSV loan files hold line breaks.
+MULTILINE_SETTING = "spark.loanrisk.tape.multiline"
+
 
 def table_path(data_dir: str, name: str, extension: str = "parquet") -> str:
     """Where the data folder keeps a table."""
@@ -54,7 +57,8 @@ def read_census(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
 def read_tape_lines(spark: SparkSession, data_dir: str, name: str = "tape_lines") -> DataFrame:
     """Loan files line by line, from CSV files or from a table that already holds their lines."""
     if is_csv(spark, data_dir, name):
-        return tape_files.read_lines(spark, table_path(data_dir, name, "csv"))
+        multiline = spark.conf.get(MULTILINE_SETTING, "false").lower() == "true"
+        return tape_files.read_lines(spark, table_path(data_dir, name, "csv"), multiline)
     return read_table(spark, data_dir, name)
 
 

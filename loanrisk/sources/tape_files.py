@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanrisk.functions.csv_text import join_fields
 from loanrisk.operators.small_tables import lookup
 from loanrisk.operators.tape_lines import read_records
 from loanrisk.schema import TAPE_FIELDS
 from loanrisk.sources import files
 from loanrisk.workspace import checkpoint
 
+# The most columns that a file with line breaks inside its fields can have.
+MAX_MULTILINE_COLUMNS = 256
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+
+def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The lines of the UTF-8 files at a path.
 
     ``file_id`` numbers the files by path, ``line_no`` the lines of a file and ``row_no`` those of
@@ -18,12 +22,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Spark reads a large file in blocks. A line's number is its place in its block plus the lines of
     the blocks before, so only one count per block is shuffled.
+
+    With ``multiline`` a quoted field may hold line breaks, and its whole record counts as one line.
+    Each file is then read by a single task, and an unclosed quote spoils the lines after it.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No loan files at {path}")
+    records = _read_records(spark, path) if multiline else spark.read.text(path)
     # Places hold for one reading only; the checkpoint makes counts and lines come from the same.
     lines = checkpoint(
-        spark.read.text(path).select(
+        records.select(
             F.col("value").alias("line_text"),
             "_metadata.file_path",
             F.col("_metadata.file_block_start").alias("block"),
@@ -52,3 +60,16 @@ def as_tape(lines: DataFrame) -> DataFrame:
     """The accepted records among ``read_lines``, with the columns of a tape."""
     records = read_records(lines).where("accepted")
     return records.select("row_no", "file_id", "received_at", *TAPE_FIELDS)
+
+
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Have Spark find where records end, and turn each back into text for its header to name."""
+    names = [f"field_{number}" for number in range(MAX_MULTILINE_COLUMNS)]
+    fields = spark.read.csv(
+        path,
+        ", ".join(f"{name} string" for name in names),
+        escape='"',
+        multiLine=True,
+        maxColumns=MAX_MULTILINE_COLUMNS,
+    )
+    return fields.select(join_fields(F.array(*names)).alias("value"), "_metadata")

@@ -43,7 +43,7 @@ def test_expected_loss_differs_by_exposure_and_quoting(ten_loans, report, column
 
 
 def test_loan_level_provisions_add_up_to_the_grades(ten_loans):
-    summary = provisions.provisions_by_grade(provisions.provision_loans(ten_loans))
+    summary = provisions.by_grade(provisions.totals(provisions.provision_loans(ten_loans)))
     assert column_by_grade(summary, "total_el") == pytest.approx({"A": 2000, "B": 900, "C": 0, "D": 92})
 
 
@@ -58,15 +58,15 @@ def test_status_shares(ten_loans):
 
 
 def test_stress_caps_rates_and_starts_from_the_provisions(ten_loans):
-    report = by_key(stress.stress_test(ten_loans), "scenario", "grade")
+    report = by_key(stress.stress_test(expected_loss.grade_pools(ten_loans)), "scenario", "grade")
     severe, baseline = report["Severe Recession", "B"], report["Baseline", None]
     assert (severe.pd_shocked, severe.lgd_shocked, severe.el) == pytest.approx((1, 0.405, 1620))
     assert (baseline.el, baseline.el_increase) == (pytest.approx(2992), 0)
 
 
 def test_an_empty_book_has_stress_totals_of_zero(spark):
-    totals = stress.stress_test(loans_of(spark, [])).select("is_total", "el", "el_increase")
-    assert totals.collect() == [(True, 0, 0)] * 5
+    totals = stress.stress_test(expected_loss.grade_pools(loans_of(spark, [])))
+    assert totals.select("is_total", "el", "el_increase").collect() == [(True, 0, 0)] * 5
 
 
 def test_what_if_has_no_floor_and_keeps_an_unknown_lgd(spark):

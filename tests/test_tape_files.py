@@ -9,7 +9,7 @@ from loanrisk.operators import small_tables, tape_lines
 from loanrisk.operators.small_tables import literal_table
 from loanrisk.plans import ingest
 from loanrisk.schema import TAPE_FIELDS
-from loanrisk.sources import tape_files
+from loanrisk.sources import inputs, tape_files
 from tests.support import assert_same_rows, by_key, data_folder, duckdb_rows
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, line_text string"
@@ -112,6 +112,18 @@ def test_lines_are_numbered_across_the_blocks_of_large_files(spark, tmp_path):
     assert (tape[1, "7"].grade, tape[2, "7"].grade, len(tape)) == ("Ä", "B", 2940 + 500)
 
 
+def test_fields_may_hold_line_breaks_if_the_session_says_so(spark, tmp_path):
+    folder = tmp_path / "loan_tape.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text('id,emp_title,term\n1,"two\n\n""lines"", 2", 36 months\n2,,\n')
+    (folder / "b.csv").write_text('note,term,id\n"a\nb",,3\nx,y,4,surplus\n')
+    session = spark.newSession()
+    session.conf.set(inputs.MULTILINE_SETTING, "true")
+    tape = inputs.read_tape(session, str(tmp_path)).select("row_no", "id", "emp_title", "term")
+    expected = [(2, "1", 'two\n\n"lines", 2', " 36 months"), (3, "2", None, None), (5, "3", None, None)]
+    assert_same_rows(tape.collect(), expected)
+
+
 def test_an_absent_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         tape_files.read_lines(spark, str(tmp_path / "nowhere"))
