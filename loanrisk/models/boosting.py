@@ -161,11 +161,11 @@ def _in_fixed_order(rows: DataFrame, size: int) -> DataFrame:
 
     MLlib draws its samples per partition, so the same rows then give the same trees whatever files
     they came from. Every tree level is a job over all partitions: few suit a small set, while a
-    large one needs them of bounded size.
+    large one needs them of bounded size. A power of two fills whole waves of tasks.
     """
-    partitions = math.ceil(max(math.sqrt(size / 5_000), size / 1_000_000))
-    numbered = number_copies(rows).withColumn("_draw", F.xxhash64("*"))
-    return numbered.repartition(partitions, "_draw").sortWithinPartitions("_draw").select(rows.columns)
+    partitions = 2 ** round(math.log2(max(1, math.sqrt(size / 5_000), size / 1_000_000)))
+    drawn = number_copies(rows).withColumn("_draw", F.xxhash64("*"))
+    return drawn.repartition(partitions, "_draw").sortWithinPartitions("_draw").select(rows.columns)
 
 
 def _with_outliers_drawn_in(examples: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each value of an input rules out some leaves of each tree. Kept as bit sets, the leaves that all of
 a row's inputs allow come down to one per tree, and swapping an input replaces just one of the sets
-(Lucchese et al. 2015, "QuickScorer"). Few trees change their leaf, and only those are summed anew.
+(Lucchese et al. 2015, "QuickScorer"). Only the trees that use the input are summed anew.
 """
 
 import re
@@ -52,21 +52,19 @@ class LeafTables(NamedTuple):
         reached = self._value(np.arange(len(self.values)), by_all)
         untouched = reached.sum(axis=1)
 
-        swapped = np.tile(untouched, (len(own), len(donors), 1))
-        for index, leaves in enumerate(own):
-            # Only where this input alone bars the way to a leaf can another value change anything.
-            barred = by_all_but_one & ~leaves
-            row, tree = barred.nonzero()
-            barred, before = barred[row, tree], reached[row, tree]
+        swapped = np.empty((len(own), *donors.shape))
+        for index, (leaves, allowed) in enumerate(zip(own, self.allowed)):
+            users = np.flatnonzero((allowed != allowed[0]).any(axis=0))
+            other_trees = untouched - reached.take(users, axis=1).sum(axis=1)
+            by_other_inputs = (by_all | by_all_but_one & ~leaves).take(users, axis=1)
+            by_this_input = leaves.take(users, axis=1)
             for shuffle, donor in enumerate(donors):
-                leaf = barred & leaves[donor[row], tree]
-                (moved,) = leaf.nonzero()
-                change = self._value(tree[moved], leaf[moved]) - before[moved]
-                swapped[index, shuffle] += np.bincount(row[moved], change, len(rows))
+                values = self._value(users, by_other_inputs & by_this_input[donor])
+                swapped[index, shuffle] = other_trees + values.sum(axis=1)
         return untouched, swapped
 
-    def _value(self, tree: np.ndarray, leaf_bit: np.ndarray) -> np.ndarray:
-        return self.values[tree, np.frexp(leaf_bit)[1] - 1]
+    def _value(self, trees: np.ndarray, leaf_bit: np.ndarray) -> np.ndarray:
+        return self.values.take(trees * _MAX_LEAVES + np.bitwise_count(leaf_bit - 1))
 
 
 def _leaves(tree: str) -> Iterator[tuple[list[tuple[int, bool, float]], float]]:
