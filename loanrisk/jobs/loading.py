@@ -1,4 +1,4 @@
-"""Load raw deliveries: as a new loan table, or into the stored book by appending or merging."""
+"""Load raw deliveries into the stored loan table, by replacing, appending or merging."""
 
 import logging
 from collections.abc import Iterator, Mapping, Sequence
@@ -13,17 +13,11 @@ from loanrisk.operators import cleaning, deliveries
 from loanrisk.operators.census import census_by_zip3, census_features
 from loanrisk.operators.partitioning import cached, spread
 from loanrisk.operators.small_tables import computed_once
-from loanrisk.schema import LOAN_COLUMNS
+from loanrisk.schema import LOAN_COLUMNS, LOAN_TABLE
 from loanrisk.sources import exports
-from loanrisk.sources.stored_table import StoredTable
 
 Census = Mapping[int, DataFrame]
 
-# The table that a full load builds, and its name in SQL.
-LOADED_TABLE = "loans_master"
-# The table that deliveries are appended to or merged into.
-BOOK_TABLE = "loan_book"
-
 _log = logging.getLogger(__name__)
 
 
@@ -60,47 +54,41 @@ def load_loans(tape: DataFrame, census: Census, out: Outputs) -> DataFrame:
     """Build the loan table from a tape alone, replacing an earlier load, and audit it.
 
     The table is then also a SQL view, in which a filter on ``issue_year`` skips the other years.
+    Returns the stored rows, each with the ``row_no`` it had on the tape.
     """
-    table = out.table(LOADED_TABLE)
     with cleaned_tape(tape, census) as loans:
-        table.replace(loans)
-    stored = table.read("issue_year")
-    stored.createOrReplaceTempView(LOADED_TABLE)
-    audit = deliveries.load_audit(stored).withColumn("dropped_rows", F.lit(report_dropped_rows(tape)))
+        out.loans().replace(loans, notes=["row_no"])
+    stored = out.loans().read("row_no", "issue_year")
+    stored.createOrReplaceTempView(LOAN_TABLE)
+    dropped = F.lit(report_dropped_rows(tape))
+    audit = deliveries.load_audit(stored).withColumn("dropped_rows", dropped)
     exports.write_rows(audit, out.folder("load"), "audit")
-    return stored.drop("issue_year")
-
-
-def open_book(loans: DataFrame, out: Outputs) -> StoredTable:
-    """The stored book. If there is none yet, it starts as a copy of the given loans."""
-    book = out.table(BOOK_TABLE)
-    if not book.exists():
-        book.replace(loans.select(*LOAN_COLUMNS))
-    return book
+    return stored.select("row_no", *LOAN_COLUMNS)
 
 
-def append_delivery(book: StoredTable, tape: DataFrame, census: Census) -> DataFrame:
-    """Add all of a tape's loans to the book, once however often this runs; return the audit."""
-    delivery = deliveries.delivery_id(tape)
+def append_delivery(tape: DataFrame, census: Census, out: Outputs) -> DataFrame:
+    """Add all of a tape's loans to the table, once however often this runs; return the audit."""
+    book, delivery = out.loans(), deliveries.delivery_id(tape)
     if delivery in book.deliveries():
-        _log.info("Delivery %s is already in the book", delivery)
+        _log.info("Delivery %s is already in the loan table", delivery)
     else:
         with cleaned_tape(tape, census, carry=()) as loans:
             book.append(loans, delivery)
     return deliveries.audit_by_issue_year(book.read("part"), F.col("part") == delivery)
 
 
-def merge_delivery(book: StoredTable, tape: DataFrame, census: Census, out: Outputs) -> DataFrame:
-    """Refresh the book with the newest row of each loan on the tape.
+def merge_delivery(tape: DataFrame, census: Census, out: Outputs) -> DataFrame:
+    """Refresh the table with the newest row of each loan on the tape.
 
-    Returns the merged book with each row's ``change_type``.
+    Returns the merged table with each row's ``change_type``.
     """
+    book = out.loans()
+    stored = book.read()
     with cleaned_tape(tape, census, carry=deliveries.VERSION_ORDER) as loans:
-        stored = book.read()
         # Stored, the ids have a known size. Spark broadcasts them if that is within its limit,
-        # and only otherwise shuffles the book.
+        # and only otherwise shuffles the table.
         restated = deliveries.restated_ids(stored, loans)
-        restated = exports.store_rows(restated, out.folder("merge"), "restated_ids")
+        restated = exports.store_rows(restated, out.folder("load"), "restated_ids")
         merged = deliveries.merge_loans(stored, deliveries.latest_versions(loans), restated)
         book.rewrite(merged, notes=["change_type"])
     return book.read("change_type")

@@ -4,11 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from loanrisk.sources.stored_table import StoredTable
+from loanrisk.sources.stored_table import StoredTable, loan_table
 from loanrisk.workspace import output_folder
 
 # The JSON documents that the model and capital jobs leave for dashboards.
-PD_METRICS, LGD_METRICS, CAPITAL_RESULTS = "pd_model_metrics", "lgd_model_metrics", "capital_results"
+PD_METRICS = "pd_model_metrics"
+LGD_METRICS = "lgd_model_metrics"
+CAPITAL_RESULTS = "capital_results"
 DOCUMENTS = (PD_METRICS, LGD_METRICS, CAPITAL_RESULTS)
 
 
@@ -28,9 +30,9 @@ class Outputs:
         """The path of a job's subfolder."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str) -> StoredTable:
-        """A stored table."""
-        return StoredTable(self.spark, self.folder(f"tables/{name}"))
+    def loans(self) -> StoredTable:
+        """The stored loan table."""
+        return loan_table(self.spark, self.root)
 
     def model(self, name: str) -> str:
         """The folder of a saved model, 'pd' or 'lgd'."""

@@ -38,12 +38,14 @@ def number_copies(rows: DataFrame) -> DataFrame:
     out in runs, which are spread over all tasks.
     """
     copies, first = F.col("_copies"), F.col("_first")
+    # Neither a run nor the list of runs gets too long for one task.
+    length = F.greatest(F.lit(COPIES_PER_RUN), F.ceil(F.sqrt(copies)))
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     few = counted.where(copies <= COPIES_PER_RUN).withColumn("_first", F.lit(1))
     many = (
         counted.where(copies > COPIES_PER_RUN)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_RUN))))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, length)))
         .repartition(rows.sparkSession.sparkContext.defaultParallelism)
     )
-    run = F.sequence(first, F.least(first + (COPIES_PER_RUN - 1), copies))
+    run = F.sequence(first, F.least(first + length - 1, copies))
     return few.unionByName(many).select(*rows.columns, F.explode(run).alias("copy_no"))

@@ -60,7 +60,7 @@ def aggregate_with_total(rows: DataFrame, key: str, *measures: Column) -> DataFr
     The total row is there even without input. The measures must be counts or null on no rows.
     """
     grouped = rows.rollup(key).agg((F.grouping(key) == 1).alias("is_total"), *measures)
-    total_of_nothing = rows.limit(0).agg(F.lit(True).alias("is_total"), *measures)
+    total_of_nothing = rows.where(F.lit(False)).agg(F.lit(True).alias("is_total"), *measures)
     return side_by_side(["is_total", key], grouped, total_of_nothing)
 
 

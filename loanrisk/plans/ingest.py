@@ -7,7 +7,7 @@ from loanrisk.jobs.outputs import Outputs
 from loanrisk.operators import census, cleaning, deliveries, exploration, tape_lines
 from loanrisk.operators.partitioning import cached, spread
 from loanrisk.operators.small_tables import computed_once
-from loanrisk.schema import LOAN_COLUMNS, TAPE_FIELDS
+from loanrisk.schema import LOAN_COLUMNS, LOAN_TABLE, TAPE_FIELDS
 from loanrisk.sources import exports, inputs, tape_files
 from loanrisk.sources.database import Database
 from loanrisk.sources.inputs import read_census, read_loans, read_tape, read_tape_lines
@@ -52,7 +52,11 @@ def census_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_tape_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the lines of raw loan files into fields, and mark the lines that cannot be trusted."""
+    """Split the lines of raw loan files into fields, and mark the lines that cannot be trusted.
+
+    ``rejected_tape_lines`` says what is wrong with those, and ``tape_file_columns`` what each
+    file's header names.
+    """
     records = tape_lines.read_records(read_tape_lines(spark, data_dir))
     return records.select("file_id", "line_no", "accepted", *TAPE_FIELDS)
 
@@ -118,20 +122,18 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_tape_to_master(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Add the tape to a stored copy of the book, never twice, and count rows per issue year."""
+    """Add the tape to the stored loan table, never twice, and count rows per issue year."""
     tape, years = read_tape(spark, data_dir), read_census(spark, data_dir)
-    book = loading.open_book(read_loans(spark, data_dir), Outputs.at(spark, out_dir))
-    return loading.append_delivery(book, tape, years)
+    return loading.append_delivery(tape, years, _with_loan_table(spark, data_dir, out_dir))
 
 
 def merge_tape_into_master(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Update a stored copy of the book from the tape by loan id, and show what changed."""
+    """Update the stored loan table from the tape by loan id, and show what changed."""
     tape, years = read_tape(spark, data_dir), read_census(spark, data_dir)
-    out = Outputs.at(spark, out_dir)
-    book = loading.open_book(read_loans(spark, data_dir), out)
-    return loading.merge_delivery(book, tape, years, out).select(*MERGE_SUMMARY)
+    out = _with_loan_table(spark, data_dir, out_dir)
+    return loading.merge_delivery(tape, years, out).select(*MERGE_SUMMARY)
 
 
 def database_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -143,5 +145,13 @@ def database_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
     database = Database.from_settings(spark) or Database.embedded(
         spark, Outputs.at(spark, out_dir).folder("database")
     )
-    database.publish(loans, loading.LOADED_TABLE)
-    return database.read(spark, loading.LOADED_TABLE)
+    database.publish(loans, LOAN_TABLE)
+    return database.read(spark, LOAN_TABLE)
+
+
+def _with_loan_table(spark: SparkSession, data_dir: str, out_dir: str | None) -> Outputs:
+    """The output folder. If it has no loan table yet, it gets a copy of the data folder's."""
+    out = Outputs.at(spark, out_dir)
+    if not out.loans().exists():
+        out.loans().replace(read_loans(spark, data_dir).select(*LOAN_COLUMNS))
+    return out

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.jobs import capital, exporting, reporting, training
-from loanrisk.jobs.loading import LOADED_TABLE
 from loanrisk.jobs.outputs import Outputs
 from loanrisk.operators.small_tables import literal_table
 from loanrisk.plans.ingest import load_loans_master
@@ -39,21 +38,21 @@ def _load(data_dir: str, out: Outputs) -> DataFrame:
 
 def _capital(data_dir: str, out: Outputs) -> DataFrame:
     scenarios = read_factor_scenarios(out.spark, data_dir)
-    return capital.portfolio_capital(out.table(LOADED_TABLE).read(), scenarios, out)
+    return capital.portfolio_capital(out.loans().read(), scenarios, out)
 
 
-def _on_loaded_table(job: Callable[[DataFrame, Outputs], DataFrame]) -> Run:
-    return lambda _, out: job(out.table(LOADED_TABLE).read(), out)
+def _on_loan_table(job: Callable[[DataFrame, Outputs], DataFrame]) -> Run:
+    return lambda _, out: job(out.loans().read(), out)
 
 
 STEPS = {
     1: Step("load_loans_master", _load, "sum(funded_amnt)"),
-    2: Step("export_core_reports", _on_loaded_table(reporting.export_core_reports), "sum(total_el)"),
-    3: Step("train_pd_model", _on_loaded_table(training.train_pd_model), "avg(is_default)"),
-    4: Step("train_lgd_model", _on_loaded_table(training.train_lgd_model), "avg(recovery_rate)"),
+    2: Step("export_core_reports", _on_loan_table(reporting.export_core_reports), "sum(total_el)"),
+    3: Step("train_pd_model", _on_loan_table(training.train_pd_model), "avg(is_default)"),
+    4: Step("train_lgd_model", _on_loan_table(training.train_lgd_model), "avg(recovery_rate)"),
     5: Step("portfolio_capital", _capital, "max(var_999)"),
-    6: Step("export_bi_tables", _on_loaded_table(exporting.export_bi_tables), "sum(row_count)"),
-    7: Step("executive_report", _on_loaded_table(reporting.executive_report), "max(total_el)"),
+    6: Step("export_bi_tables", _on_loan_table(exporting.export_bi_tables), "sum(row_count)"),
+    7: Step("executive_report", _on_loan_table(reporting.executive_report), "max(total_el)"),
 }
 
 

@@ -1,5 +1,8 @@
 """Names and types of the columns of the loan table and of the raw tape that feeds it."""
 
+# The loan table's name, in folders, in SQL and in a database.
+LOAN_TABLE = "loans_master"
+
 # A cleaned loan, in table order.
 LOAN_TYPES = {
     "id": "bigint",

@@ -30,16 +30,15 @@ def store_rows(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
-def for_reading(report: DataFrame) -> DataFrame:
-    """Gather a report into as few files as its size allows, each sorted by the leading columns."""
-    return report.hint("rebalance").sortWithinPartitions(*report.columns[:3])
+def write_report(report: DataFrame, folder: str, name: str, file_format: str = "csv") -> None:
+    """Write a report in as few files as its size allows, each sorted by the leading columns."""
+    in_order = report.hint("rebalance").sortWithinPartitions(*report.columns[:3])
+    write_rows(in_order, folder, name, file_format)
 
 
 def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str) -> None:
     """Write each report as CSV under its name."""
-    run_together(
-        spark, (partial(write_rows, for_reading(rows), folder, name) for name, rows in reports.items())
-    )
+    run_together(spark, (partial(write_report, reports[name], folder, name) for name in reports))
 
 
 def as_records(report: DataFrame) -> Column:

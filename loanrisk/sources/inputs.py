@@ -6,8 +6,9 @@ years, may instead be CSV with a header, as ``<table>.csv``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanrisk.schema import CENSUS_YEARS
+from loanrisk.schema import CENSUS_YEARS, LOAN_TABLE
 from loanrisk.sources import files, tape_files
+from loanrisk.sources.stored_table import loan_table
 
 # Set to 'true' if quoted fields of the CSV loan files hold line breaks.
 MULTILINE_SETTING = "spark.loanrisk.tape.multiline"
@@ -24,8 +25,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loan book, a row per loan."""
-    return read_table(spark, data_dir, "loans_master")
+    """The loan book, a row per loan. In a folder that loans were loaded into, it is that table."""
+    stored = loan_table(spark, data_dir)
+    return stored.read() if stored.exists() else read_table(spark, data_dir, LOAN_TABLE)
 
 
 def read_scored_loans(spark: SparkSession, data_dir: str) -> DataFrame:

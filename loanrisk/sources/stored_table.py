@@ -6,6 +6,9 @@ Replacing writes the first part of a new version, and appending writes one more
 newest. A part counts once its marker, written last, is there. So a stopped job leaves the table
 as it was, and a rerun writes the unfinished part again. There must be one writer at a time.
 Earlier versions stay for readers that still use them, until their owner removes them.
+
+Notes are columns that say how rows came into the table. They are stored with the rows of one
+write, but are no part of the schema and are read only on request.
 """
 
 import json
@@ -16,10 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanrisk.schema import LOAN_TABLE
 from loanrisk.sources import files
 
 _FIRST_PART = "base"
 _MARKER = "_part.json"
+_FOLDER_COLUMNS = {"part": "string", "issue_year": "int"}
 
 
 @dataclass(frozen=True)
@@ -33,74 +38,79 @@ class StoredTable:
         """Whether a version was ever completed."""
         return self._newest_version() > 0
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, notes: Sequence[str] = ()) -> None:
         """Make the rows the table's whole content."""
-        self._write(rows, self._newest_version() + 1, _FIRST_PART, rows.dtypes, deliveries=[])
+        self._write(rows, self._newest_version() + 1, _FIRST_PART, notes, deliveries=[])
 
     def rewrite(self, rows: DataFrame, notes: Sequence[str] = ()) -> None:
-        """Store rows derived from the present ones; what was appended still counts as appended.
-
-        ``notes`` are text columns that are stored along without becoming part of the schema.
-        """
-        version = self._readable_version()
-        columns = self._checked_columns(version, rows.drop(*notes))
-        self._write(rows, version + 1, _FIRST_PART, columns, self.deliveries())
+        """Store rows derived from the present ones; what was appended still counts as appended."""
+        self._check_schema(rows.drop(*notes))
+        self._write(rows, self._newest_version() + 1, _FIRST_PART, notes, self.deliveries())
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add the rows as a part named after their delivery, unless that was done before."""
-        version = self._readable_version()
-        columns = self._checked_columns(version, rows)
+        if delivery == _FIRST_PART or not re.fullmatch(r"[\w-]+", delivery):
+            raise ValueError(f"{delivery!r} cannot name a delivery")
+        self._check_schema(rows)
         if delivery not in self.deliveries():
-            self._write(rows, version, delivery, columns, [delivery])
+            self._write(rows, self._newest_version(), delivery, (), [delivery])
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries appended since the table was last replaced."""
-        markers = self._markers(self._readable_version())
-        return [name for marker in markers for name in self._read_marker(marker)["deliveries"]]
+        return [name for part in self._parts().values() for name in part["deliveries"]]
 
     def read(self, *extra: str) -> DataFrame:
-        """The table's rows. ``part``, ``issue_year`` and notes can be asked for as extras."""
-        version = self._readable_version()
-        markers = self._markers(version)
-        columns = dict(self._read_marker(markers[0])["columns"])
-        types = columns | dict.fromkeys((*extra, "part"), "string") | {"issue_year": "int"}
-        return (
-            self.spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
-            .option("basePath", f"{self.path}/version={version}")
-            .parquet(*(marker.removesuffix(_MARKER) for marker in markers))
-            .select(*columns, *extra)
-        )
+        """The table's rows. Notes, ``part`` and ``issue_year`` can be asked for as extras."""
+        parts = self._parts()
+        types = {}
+        for part in parts.values():
+            types |= part["columns"] | part["notes"]
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in (types | _FOLDER_COLUMNS).items())
+        folder, first = next(iter(parts.items()))
+        reader = self.spark.read.schema(schema).option("basePath", folder.rpartition("/")[0])
+        return reader.parquet(*parts).select(*first["columns"], *extra)
 
     def _write(
-        self, rows: DataFrame, version: int, part: str, columns: list, deliveries: list[str]
+        self, rows: DataFrame, version: int, part: str, notes: Sequence[str], deliveries: list[str]
     ) -> None:
-        folder = f"{self.path}/version={version}/part={part}"
-        if "issue_d" in rows.columns:
-            writer = rows.withColumn("issue_year", F.year("issue_d")).write.partitionBy("issue_year")
-        else:
-            writer = rows.write
+        marker = {
+            "columns": dict(rows.drop(*notes).dtypes),
+            "notes": dict(rows.select(*notes).dtypes),
+            "deliveries": deliveries,
+        }
+        folders = {"issue_year": F.year("issue_d")} if "issue_d" in rows.columns else {}
+        writer = rows.withColumns(folders).write.partitionBy(*folders)
+        folder = self._folder(version, part)
         writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
-        marker = json.dumps({"columns": columns, "deliveries": deliveries})
-        files.write_text(self.spark, f"{folder}/{_MARKER}", marker)
+        files.write_text(self.spark, f"{folder}/{_MARKER}", json.dumps(marker))
 
-    def _checked_columns(self, version: int, rows: DataFrame) -> list[tuple[str, str]]:
-        stored = list(map(tuple, self._read_marker(self._markers(version)[0])["columns"]))
+    def _check_schema(self, rows: DataFrame) -> None:
+        stored = list(next(iter(self._parts().values()))["columns"].items())
         if rows.dtypes != stored:
             difference = sorted(set(rows.dtypes) ^ set(stored)) or "their order"
             raise ValueError(f"The rows' columns differ from those of {self.path} in {difference}")
-        return stored
-
-    def _markers(self, version: int | str, part: str = "*") -> list[str]:
-        return files.matching(self.spark, f"{self.path}/version={version}/part={part}/{_MARKER}")
 
-    def _read_marker(self, path: str) -> dict:
-        return json.loads(files.read_text(self.spark, path))
+    def _parts(self) -> dict[str, dict]:
+        """The finished parts of the newest version: each one's folder and marker."""
+        markers = self._markers(self._newest_version(), "*")
+        if not markers:
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        return {
+            path.removesuffix(f"/{_MARKER}"): json.loads(files.read_text(self.spark, path))
+            for path in markers
+        }
 
     def _newest_version(self) -> int:
         markers = self._markers("*", _FIRST_PART)
         return max((int(re.findall(r"/version=(\d+)/", path)[-1]) for path in markers), default=0)
 
-    def _readable_version(self) -> int:
-        if version := self._newest_version():
-            return version
-        raise FileNotFoundError(f"No table has been stored at {self.path}")
+    def _markers(self, version: int | str, part: str) -> list[str]:
+        return files.matching(self.spark, f"{self._folder(version, part)}/{_MARKER}")
+
+    def _folder(self, version: int | str, part: str) -> str:
+        return f"{self.path}/version={version}/part={part}"
+
+
+def loan_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The loan table that loads, appends and merges keep in an output folder."""
+    return StoredTable(spark, f"{folder}/{LOAN_TABLE}")

@@ -11,8 +11,13 @@ from loanrisk.sources import files
 
 BACKLOG_BATCHES = 4
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, of which a batch checkpoints only what it changed.
+_LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -68,11 +73,13 @@ def start_with_state(
     """As ``start``, for a stream that remembers every loan.
 
     That state outgrows the heap, so it goes to RocksDB unless the session chose a store itself.
+    The stream takes a copy of the settings as it starts, and the session is left as it was.
     """
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return start(writer, folder, every)
-    spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE)
+    unset = [name for name in _LARGE_STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _LARGE_STATE_SETTINGS[name])
     try:
         return start(writer, folder, every)
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

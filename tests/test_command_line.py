@@ -3,7 +3,6 @@
 import pytest
 
 from loanrisk import cli
-from loanrisk.jobs.loading import LOADED_TABLE
 from loanrisk.plans import sql
 from loanrisk.plans.steps import STEPS, run_all_steps
 from tests.support import by_key, data_folder, duckdb_rows, read_csv
@@ -32,9 +31,9 @@ def test_all_steps_run_on_the_table_that_the_first_stores(spark, out, capsys):
         assert reported == pytest.approx(on_loaded_table(statement))
     assert summary[5].headline == float(read_csv(out.folder("capital/summary"))[0]["var_999"])
 
-    stored_files = out.table(LOADED_TABLE).read().inputFiles()
+    stored_files = out.loans().read().inputFiles()
     assert cli.main(["run", "--data", data, "--out", out.root, "--step", "2"]) == 0
-    assert out.table(LOADED_TABLE).read().inputFiles() == stored_files
+    assert out.loans().read().inputFiles() == stored_files
     assert "export_core_reports" in capsys.readouterr().out
 
 

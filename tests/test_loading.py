@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 
 from loanrisk.jobs import loading
 from loanrisk.operators.deliveries import delivery_id
-from loanrisk.plans import ingest
+from loanrisk.plans import ingest, portfolio
 from loanrisk.schema import CENSUS_YEARS, LOAN_COLUMNS
 from loanrisk.sources import files
 from loanrisk.sources.database import Database
@@ -44,7 +44,8 @@ def book(spark, out):
         {"id": 3, "grade": "C"},
         {"id": 3, "grade": "C"},
     ]
-    return loading.open_book(loans_of(spark, stored), out)
+    out.loans().replace(loans_of(spark, stored))
+    return out.loans()
 
 
 @pytest.fixture
@@ -94,6 +95,14 @@ def test_a_load_from_csv_is_stored_audited_and_queryable(spark, csv_data, out):
     assert rejected["file_path"].endswith("first.csv") and rejected["line_no"] == "3"
 
 
+def test_a_loaded_table_takes_deliveries_and_serves_reports(spark, csv_data, out):
+    loading.load_loans(tape_of(spark, [{"id": "3"}, {"id": "4"}]), one_area_census(spark), out)
+    ingest.merge_tape_into_master(spark, str(csv_data), out.root)
+    assert portfolio.portfolio_snapshot(spark, out.root).first().total_loans == 3
+    ingest.append_tape_to_master(spark, str(csv_data), out.root)
+    assert portfolio.portfolio_snapshot(spark, out.root).first().total_loans == 5
+
+
 def test_an_absent_input_fails_before_anything_is_written(spark, csv_data, tmp_path, out):
     partial = tmp_path / "partial"
     shutil.copytree(csv_data, partial, ignore=shutil.ignore_patterns("census_2023.csv"))
@@ -109,13 +118,13 @@ def test_census_features_replace_those_of_an_earlier_run(spark, csv_data, out):
 
 
 def test_a_delivery_is_appended_once_despite_stops_and_repeats(
-    spark, book, delivery, stop_before_commit
+    spark, book, delivery, out, stop_before_commit
 ):
     census = one_area_census(spark)
-    stop_before_commit(lambda: loading.append_delivery(book, delivery, census))
+    stop_before_commit(lambda: loading.append_delivery(delivery, census, out))
     assert book.read().count() == 5
     for tape in (delivery, delivery.repartition(3)):
-        audit = loading.append_delivery(book, tape, census).collect()
+        audit = loading.append_delivery(tape, census, out).collect()
         assert_same_rows(audit, [(2018, 3, 4, 7, 3, 70.0), (None, 2, 0, 2, 1, None)])
     assert delivery_id(delivery) != delivery_id(delivery.replace("G", "A"))
 
@@ -124,23 +133,26 @@ def test_a_merge_takes_the_newest_row_and_can_be_repeated(
     spark, book, delivery, out, stop_before_commit
 ):
     census, before = one_area_census(spark), book.read().collect()
-    stop_before_commit(lambda: loading.merge_delivery(book, delivery, census, out))
+    stop_before_commit(lambda: loading.merge_delivery(delivery, census, out))
     assert_same_rows(book.read().collect(), before)
 
-    merged = loading.merge_delivery(book, delivery, census, out).select("id", "grade", "change_type")
+    merged = loading.merge_delivery(delivery, census, out).select("id", "grade", "change_type")
     expected = [(1, "A", "kept"), (2, "D", "updated"), (9, "G", "inserted"), *[(3, "C", "kept")] * 2]
     assert_same_rows(merged.collect(), expected)
     once = book.read().collect()
-    loading.merge_delivery(book, delivery, census, out)
+    loading.merge_delivery(delivery, census, out)
     assert_same_rows(book.read().collect(), once)
     assert book.read().columns == list(LOAN_COLUMNS)
 
 
-def test_rows_of_another_schema_are_refused(spark, book):
+def test_another_schema_or_an_unsafe_name_is_refused(spark, book):
     rows = loans_of(spark, [{}])
     for wrong in (rows.drop("dti"), rows.withColumn("id", rows.id.cast("int"))):
         with pytest.raises(ValueError, match="differ"):
             book.append(wrong, "wrong")
+    for name in ("base", "../elsewhere"):
+        with pytest.raises(ValueError, match="cannot name"):
+            book.append(rows, name)
     assert book.read().count() == 5
 
 
@@ -158,7 +170,7 @@ def test_a_rewrite_remembers_deliveries_and_a_replacement_forgets_them(spark, bo
 
 def test_a_table_that_was_never_stored_cannot_be_read(out):
     with pytest.raises(FileNotFoundError):
-        out.table("nothing").read()
+        out.loans().read()
 
 
 def test_the_database_returns_odd_values_unchanged(spark, tmp_path):

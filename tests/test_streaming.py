@@ -90,6 +90,7 @@ def test_grade_risk_follows_the_newest_version_despite_a_failed_batch(
     deliver(1, {**loan, "grade": "C", "loan_status": "Issued"})
     monitors.start_grade_risk(spark, inbox, folder).awaitTermination()
     assert_same_rows(figures.read().collect(), [("B", 1, 1, 1, 1.0, 0.75, 100.0, 75.0), ungraded])
+    assert "RocksDB" in Path(folder, "checkpoint/offsets/0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
