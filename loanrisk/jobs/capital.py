@@ -1,5 +1,7 @@
 """The capital job: one scan of the book, its loss under every scenario, and the tail figures."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from loanrisk.concurrency import run_together
@@ -19,7 +21,7 @@ def portfolio_capital(loans: DataFrame, scenarios: DataFrame, out: Outputs) -> D
     losses = capital.scenario_losses(pools, scenarios)
     quantiles, histogram = run_together(
         out.spark,
-        [lambda: capital.loss_quantiles(losses), lambda: computed_once(capital.loss_histogram(losses))],
+        [partial(capital.loss_quantiles, losses), partial(capital.loss_histogram, losses)],
     )
     tail = capital.tail_risk(losses, quantiles)
     summary = computed_once(capital.capital_summary(capital.analytic_var(pools), tail))

@@ -82,13 +82,13 @@ def merge_delivery(tape: DataFrame, census: Census, out: Outputs) -> DataFrame:
 
     Returns the merged table with each row's ``change_type``.
     """
-    book = out.loans()
+    book, folder = out.loans(), out.folder("load")
     stored = book.read()
     with cleaned_tape(tape, census, carry=deliveries.VERSION_ORDER) as loans:
         # Stored, the ids have a known size. Spark broadcasts them if that is within its limit,
         # and only otherwise shuffles the table.
-        restated = deliveries.restated_ids(stored, loans)
-        restated = exports.store_rows(restated, out.folder("load"), "restated_ids")
+        ids = exports.store_rows(loans.select("id").distinct(), folder, "delivered_ids")
+        restated = exports.store_rows(deliveries.restated_ids(stored, ids), folder, "restated_ids")
         merged = deliveries.merge_loans(stored, deliveries.latest_versions(loans), restated)
         book.rewrite(merged, notes=["change_type"])
     return book.read("change_type")

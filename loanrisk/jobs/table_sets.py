@@ -67,7 +67,12 @@ _delinquency = _columns(
     "grade", "total_loans", "loans_with_delinq", "delinq_rate_pct", "avg_delinq_count"
 )
 _inquiries = _columns(
-    "grade", "total_loans", "avg_inquiries", "p75_inquiries", "high_inquiry_count", "high_inquiry_pct"
+    "grade",
+    "total_loans",
+    "avg_inquiries",
+    "p75_inquiries",
+    "high_inquiry_count",
+    "high_inquiry_pct",
 )
 _recoveries = _columns(
     "grade", "total_defaulted", "avg_recovery_rate", "p25_recovery", "p75_recovery"
@@ -150,10 +155,18 @@ CHART_TABLES: TableSet = {
     "recovery_rate_by_grade": (recovery.lgd_by_grade, without_total, _recoveries),
     "expected_loss_by_grade": (partial(expected_loss.el_at_quoted_rate, places=6),),
     "risk_metrics_combined": (expected_loss.risk_rates_by_grade,),
-    "interest_rate_by_grade": (profile.grade_distributions, _measure("int_rate"), _loans_with_a_value),
+    "interest_rate_by_grade": (
+        profile.grade_distributions,
+        _measure("int_rate"),
+        _loans_with_a_value,
+    ),
     "fico_by_grade": (profile.grade_distributions, _fico_spread),
     "dti_by_grade": (profile.grade_distributions, _measure("dti"), _loans_with_a_value),
-    "income_by_grade": (profile.grade_distributions, _measure("positive_income"), _loans_with_a_value),
+    "income_by_grade": (
+        profile.grade_distributions,
+        _measure("positive_income"),
+        _loans_with_a_value,
+    ),
     "monthly_issuance": (profile.issuance_trend, _months),
     "vintage_default_rate": (defaults.vintage_default_trend,),
 }

@@ -74,7 +74,8 @@ class BoostedModel(ABC):
 
     def score(self, loans: DataFrame) -> DataFrame:
         """Add the model's estimates to loans, in a batch or in a stream."""
-        return self._estimates(self.trees.transform(_with_features(self.encoder, loans)), loans.columns)
+        predictions = self.trees.transform(_with_features(self.encoder, loans))
+        return self._estimates(predictions, loans.columns)
 
     def save(self, folder: str) -> None:
         """Store the model. An earlier one in the folder stays loadable until this one is whole."""

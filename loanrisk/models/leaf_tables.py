@@ -28,7 +28,7 @@ class LeafTables(NamedTuple):
         """From the ``toDebugString`` and weight of each MLlib tree of up to 32 leaves."""
         leaves = [list(_leaves(tree)) for tree in trees]
         tests = {test for tree in leaves for path, _ in tree for test in path}
-        thresholds = [np.unique([at for i, _, at in tests if i == index]) for index in range(inputs)]
+        thresholds = [np.unique([at for on, _, at in tests if on == i]) for i in range(inputs)]
         every_leaf = np.array([2 ** len(tree) - 1 for tree in leaves], np.uint32)
         allowed = [np.tile(every_leaf, (len(cuts) + 1, 1)) for cuts in thresholds]
         values = np.zeros((len(trees), _MAX_LEAVES))
@@ -41,7 +41,10 @@ class LeafTables(NamedTuple):
         return cls(thresholds, allowed, values)
 
     def margins(self, rows: np.ndarray, donors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The trees' sum per row, and per input, shuffle and row that sum with the donor's value."""
+        """The trees' sum for each row, untouched and by input, shuffle and row.
+
+        ``donors`` names, per shuffle and row, the row whose value of the input is swapped in.
+        """
         own = [
             allowed[cuts.searchsorted(column)]
             for cuts, allowed, column in zip(self.thresholds, self.allowed, rows.T)

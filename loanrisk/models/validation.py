@@ -178,7 +178,9 @@ def _running_counts(scores: DataFrame) -> DataFrame:
     One running sum over all scores would be the work of one task. Here each range of scores is
     summed on its own, starting from the counts of the ranges above it.
     """
-    ranged = _with_score_range(scores.select("is_default", F.col("predicted_pd").alias("threshold")))
+    # Adding zero turns -0.0 into 0.0, so that no range bound can come between the two.
+    threshold = (F.col("predicted_pd") + 0.0).alias("threshold")
+    ranged = _with_score_range(scores.select("is_default", threshold))
     counts = [F.sum("is_default").alias("defaults"), F.sum(1 - F.col("is_default")).alias("others")]
 
     def above(name: str) -> Column:

@@ -165,8 +165,8 @@ def capital_summary(book: DataFrame, tail: DataFrame) -> DataFrame:
 
 def loss_percentiles(pools: DataFrame, quantiles: Mapping[float, float | None]) -> DataFrame:
     """Tabulate ``loss_quantiles`` as amounts and as fractions of the exposure of all pools."""
-    levels = literal_table(pools.sparkSession, quantiles.items(), "level double, loss_amount double")
-    return levels.select(
+    schema = "level double, loss_amount double"
+    return literal_table(pools.sparkSession, quantiles.items(), schema).select(
         F.round(F.col("level") * 100, 10).alias("percentile_pct"),
         "loss_amount",
         F.try_divide("loss_amount", pools.agg(F.sum("total_ead")).scalar()).alias("loss_rate"),

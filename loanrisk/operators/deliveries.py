@@ -27,9 +27,9 @@ def latest_versions(delivery: DataFrame) -> DataFrame:
     return ranked.where(F.col("_age") == 1).select(*LOAN_COLUMNS)
 
 
-def restated_ids(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The ids that both tables have. Only ids are shuffled, each once per task."""
-    return stored.select("id").distinct().join(delivery.select("id").distinct(), "id")
+def restated_ids(stored: DataFrame, delivered_ids: DataFrame) -> DataFrame:
+    """The stored ids that were delivered again. At most ids are shuffled, each once per task."""
+    return stored.select("id").distinct().join(delivered_ids, "id", "left_semi")
 
 
 def merge_loans(stored: DataFrame, incoming: DataFrame, restated: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def merge_loans(stored: DataFrame, incoming: DataFrame, restated: DataFrame) ->
     """
     kept = stored.join(restated, "id", "left_anti").withColumn("change_type", F.lit("kept"))
     updates = restated.withColumn("change_type", F.lit("updated"))
-    return kept.unionByName(incoming.join(updates, "id", "left").fillna({"change_type": "inserted"}))
+    changed = incoming.join(updates, "id", "left").fillna({"change_type": "inserted"})
+    return kept.unionByName(changed)
 
 
 def audit_by_issue_year(loans: DataFrame, is_added: Column) -> DataFrame:

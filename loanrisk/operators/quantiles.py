@@ -79,7 +79,8 @@ def describe(
     moments = rows.groupBy(*keys).agg(F.inline(F.array(*summaries)))
     group, quantiles = [*keys, "measure"], quantiles_by_measure(rows, keys, columns, fractions)
     spread = ["min_value", *fractions, "max_value", "mean_value", "std_value"]
-    return side_by_side(group, moments, quantiles).select(*group, "row_count", "value_count", *spread)
+    report = side_by_side(group, moments, quantiles)
+    return report.select(*group, "row_count", "value_count", *spread)
 
 
 def _locate(values: DataFrame, group: list[str], is_wanted: Column) -> DataFrame:

@@ -116,7 +116,8 @@ def _settings(scenarios: DataFrame) -> list[Row]:
 def _under_each(pools: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Repeat each pool of loans with every scenario's name and shocks."""
     settings = [setting.asDict() for setting in _settings(scenarios)]
-    return pools.select("*", F.inline(nested_literal(settings, f"array<struct<{SCENARIO_SCHEMA}>>")))
+    constant = nested_literal(settings, f"array<struct<{SCENARIO_SCHEMA}>>")
+    return pools.select("*", F.inline(constant))
 
 
 def _shocked_losses(exposures: DataFrame, settings: list[Row]) -> DataFrame:

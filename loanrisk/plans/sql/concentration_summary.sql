@@ -2,7 +2,8 @@ WITH shares AS (
     SELECT
         dimension,
         segment,
-        coalesce(sum(funded_amnt), 0) / (SELECT nullif(sum(funded_amnt), 0) FROM loans_master) AS part
+        coalesce(sum(funded_amnt), 0)
+            / (SELECT nullif(sum(funded_amnt), 0) FROM loans_master) AS part
     FROM loans_master UNPIVOT (segment FOR dimension IN (grade, purpose, term, home_ownership))
     GROUP BY dimension, segment
 )

@@ -1,8 +1,10 @@
 WITH mature AS (SELECT * FROM ${_book} WHERE is_mature),
 measured AS (
-    SELECT 'dti' AS measure, dti AS x, 0 AS start, 5 AS width, is_bad FROM mature WHERE dti IS NOT NULL
+    SELECT 'dti' AS measure, dti AS x, 0 AS start, 5 AS width, is_bad
+    FROM mature WHERE dti IS NOT NULL
     UNION ALL
-    SELECT 'fico', fico, 640, 21, is_bad FROM mature WHERE fico_range_low IS NOT NULL
+    SELECT 'fico', fico, 640, 21, is_bad
+    FROM mature WHERE fico_range_low IS NOT NULL
 ),
 placed AS (
     SELECT *, CASE

@@ -1,8 +1,11 @@
 WITH banded AS (
     SELECT
         is_bad,
-        CASE WHEN fico < 640 THEN 0 WHEN fico >= 850 THEN 8 ELSE floor((fico - 640) / 30) + 1 END::INT
-            AS fico_bucket
+        CASE
+            WHEN fico < 640 THEN 0
+            WHEN fico >= 850 THEN 8
+            ELSE floor((fico - 640) / 30) + 1
+        END::INT AS fico_bucket
     FROM ${_book}
     WHERE is_mature
 )

@@ -6,6 +6,10 @@ WITH placed AS (
     END::INT AS bucket
     FROM loans_master
 )
-SELECT bucket, (bucket - 1) * 2000 AS amount_low, bucket * 2000 AS amount_high, count(*) AS loan_count
+SELECT
+    bucket,
+    (bucket - 1) * 2000 AS amount_low,
+    bucket * 2000 AS amount_high,
+    count(*) AS loan_count
 FROM placed
 GROUP BY bucket

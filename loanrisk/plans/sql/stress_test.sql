@@ -2,8 +2,9 @@ WITH shocked AS (
     SELECT
         grade,
         coalesce(ead, 0) AS ead,
-        unnest(['Baseline', 'Mild Recession', 'Moderate Recession', 'Severe Recession', 'Stagflation'])
-            AS scenario,
+        unnest([
+            'Baseline', 'Mild Recession', 'Moderate Recession', 'Severe Recession', 'Stagflation'
+        ]) AS scenario,
         least(1, greatest(0, pd * unnest([1, 1.3, 1.8, 2.5, 2]))) AS new_pd,
         least(1, greatest(0, lgd * unnest([1, 1.1, 1.2, 1.35, 1.25]))) AS new_lgd
     FROM ${historical_expected_loss}
@@ -23,6 +24,7 @@ summed AS (
 )
 SELECT
     *,
-    if(is_total, el - max(el) FILTER (is_total AND scenario = 'Baseline') OVER (), NULL) AS el_increase
+    if(is_total, el - max(el) FILTER (is_total AND scenario = 'Baseline') OVER (), NULL)
+        AS el_increase
 FROM summed
 WHERE is_total OR grade IS NOT NULL

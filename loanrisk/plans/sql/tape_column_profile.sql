@@ -8,7 +8,9 @@ summary AS (
     }
     FROM parsed
 ),
-facts AS (SELECT column_name, unnest(fact) FROM summary UNPIVOT (fact FOR column_name IN (COLUMNS(*))))
+facts AS (
+    SELECT column_name, unnest(fact) FROM summary UNPIVOT (fact FOR column_name IN (COLUMNS(*)))
+)
 SELECT
     column_name,
     rows AS n_rows,

@@ -71,4 +71,5 @@ def _arriving_loans(inbox: Inbox, prefixes: DataFrame, folder: str) -> DataFrame
 
 
 def _start_appending(rows: DataFrame, folder: str, every: str | None) -> StreamingQuery:
-    return start(rows.writeStream.format("parquet").option("path", f"{folder}/table"), folder, every)
+    writer = rows.writeStream.format("parquet").option("path", f"{folder}/table")
+    return start(writer, folder, every)

@@ -46,8 +46,10 @@ def start_grade_risk(
 ) -> StreamingQuery:
     """Follow each grade's PD, LGD and expected loss over the newest version of every loan.
 
-    Only arriving rows are shuffled, at most one per loan and task. The remembered loans are summed
-    where they lie, so a restated loan leaves its old grade without anything being subtracted.
+    Only arriving rows are shuffled and checkpointed, at most one per loan and task. Each batch then
+    reads the remembered loans once and sums them where they lie. So a restated loan leaves its old
+    grade without anything being subtracted, and the sums cannot drift. That suits deliveries that
+    come hours or days apart, not a trigger of seconds.
     """
     version = F.struct(*VERSION_ORDER, "grade", "loan_status", "funded_amnt", "total_pymnt")
     loans = parse_tape(inbox.stream(spark), VERSION_ORDER).groupBy("id")

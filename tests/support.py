@@ -63,7 +63,9 @@ def census_of(spark: SparkSession, *years: list[tuple]) -> dict[int, DataFrame]:
 
 def one_area_census(spark: SparkSession) -> dict[int, DataFrame]:
     """Prefix 047 with an income of 66,000 after growth of 20% and 10%, and a cost of 900."""
-    return census_of(spark, *([("8600000US04712", pay, "900")] for pay in ("50000", "60000", "66000")))
+    return census_of(
+        spark, *([("8600000US04712", pay, "900")] for pay in ("50000", "60000", "66000"))
+    )
 
 
 def read_csv(folder: Path | str) -> list[dict[str, str]]:
@@ -103,7 +105,9 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 def by_key(report: DataFrame, *key: str) -> dict[object, Row]:
     """A report's rows by the value of one column, or by a tuple of several."""
     rows = report.collect()
-    keyed = {row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in rows}
+    keyed = {
+        row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in rows
+    }
     assert len(keyed) == len(rows), f"{key} is not a key"
     return keyed
 

@@ -67,21 +67,27 @@ def test_a_column_without_values_has_no_quantiles(spark):
     assert quantile_values(nothing, "x", [0.1, 0.5]) == [None, None]
 
 
-@pytest.mark.parametrize("limit, value, is_broadcast", [
-    ("MAX_ROWS", 10, True), ("MAX_ROWS", 9, False), ("MAX_BYTES", 16, False),
-])
-def test_a_lookup_is_broadcast_only_within_its_limits(spark, monkeypatch, limit, value, is_broadcast):
+@pytest.mark.parametrize(
+    "limit, value, is_broadcast",
+    [("MAX_ROWS", 10, True), ("MAX_ROWS", 9, False), ("MAX_BYTES", 16, False)],
+)
+def test_a_lookup_is_broadcast_only_within_its_limits(
+    spark, monkeypatch, capsys, limit, value, is_broadcast
+):
     monkeypatch.setattr(small_tables, limit, value)
     squares = spark.range(10).withColumn("square", F.col("id") * F.col("id"))
     joined = spark.range(12).join(small_tables.lookup(squares), "id", "left")
-    assert ("strategy=broadcast" in joined._jdf.queryExecution().analyzed().toString()) == is_broadcast
+    joined.explain("extended")
+    assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
     assert_same_rows(joined.collect(), [(n, n * n if n < 10 else None) for n in range(12)])
 
 
 def test_copies_are_numbered_and_a_hot_row_is_spread(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "COPIES_PER_RUN", 10)
     counts = {"hot": 995, "full": 10, "over": 11, None: 2, "single": 1}
-    rows = literal_table(spark, [(key,) for key, n in counts.items() for _ in range(n)], "key string")
+    rows = literal_table(
+        spark, [(key,) for key, n in counts.items() for _ in range(n)], "key string"
+    )
     numbered = partitioning.number_copies(rows).withColumn("task", F.spark_partition_id()).collect()
     expected = [(key, number) for key, n in counts.items() for number in range(1, n + 1)]
     assert_same_rows([row[:2] for row in numbered], expected)

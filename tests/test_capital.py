@@ -48,7 +48,8 @@ def conditional_pd(pd, rho, factor):
 
 def loss_by_hand(exposures, factor):
     return math.fsum(
-        ead * lgd * conditional_pd(pd, correlation(grade), factor) for grade, pd, lgd, ead in exposures
+        ead * lgd * conditional_pd(pd, correlation(grade), factor)
+        for grade, pd, lgd, ead in exposures
     )
 
 
@@ -98,7 +99,12 @@ def scored_rows():
 @pytest.fixture(scope="module")
 def exposures(scored_rows):
     return [
-        (row["grade"], row["pd_score"], np.clip(1 - row["recovery_score"], 0, 1), row["funded_amnt"])
+        (
+            row["grade"],
+            row["pd_score"],
+            np.clip(1 - row["recovery_score"], 0, 1),
+            row["funded_amnt"],
+        )
         for row in scored_rows
         if None not in (row["pd_score"], row["recovery_score"]) and row["funded_amnt"]
     ]
@@ -115,7 +121,8 @@ def test_scenario_losses_of_the_shared_book_equal_the_plain_sum(spark):
 
 def test_losses_are_right_for_extreme_factors_and_equal_for_equal_ones(spark, ten_loans):
     extremes = [-1e9, -41, -12, -0.25, 0, 0.25, 0.25, 7.75, 12, 41, 1e9]
-    losses = capital.scenario_losses(grade_pools(ten_loans), scenarios_of(spark, extremes)).collect()
+    scenarios = scenarios_of(spark, extremes)
+    losses = capital.scenario_losses(grade_pools(ten_loans), scenarios).collect()
     for _, factor, loss in losses:
         assert loss == pytest.approx(loss_by_hand(TEN_LOAN_POOLS, factor), rel=1e-12, abs=1e-15)
     assert len({loss for _, factor, loss in losses if factor == 0.25}) == 1
@@ -137,12 +144,16 @@ def test_the_histogram_equals_numpy(spark, ten_loans, factors):
 
 
 def test_tier_capital_follows_the_closed_form(spark, ten_loans):
-    unfunded = loans_of(spark, [{"grade": "G", "funded_amnt": 0.0}, {"grade": "H", "funded_amnt": 1.0}])
+    unfunded = loans_of(
+        spark, [{"grade": "G", "funded_amnt": 0.0}, {"grade": "H", "funded_amnt": 1.0}]
+    )
     tiers = by_key(capital.segment_capital(grade_pools(ten_loans.union(unfunded))), "risk_segment")
     pd, lgd = (10 / 3 + 3) / 14, (6 + 1.2) / 14
     el, var = pd * lgd, lgd * conditional_pd(pd, 0.15, DOWNTURN)
     amounts_and_rates = [x for rate in (el, var, var - el) for x in (14_000 * rate, rate)]
-    assert tiers["A-B"][1:] == pytest.approx((8, 14_000, pd, lgd, 0.15, *amounts_and_rates), rel=1e-12)
+    assert tiers["A-B"][1:] == pytest.approx(
+        (8, 14_000, pd, lgd, 0.15, *amounts_and_rates), rel=1e-12
+    )
     assert tiers["E-G"][1:] == (1, 0, None, None, 0.25, *[None] * 6)
     assert set(tiers) == {"A-B", "C-D", "E-G"}
 
@@ -154,7 +165,9 @@ def test_the_capital_job_reports_the_tail_and_writes_it(spark, ten_loans, factor
 
     losses = [loss_by_hand(TEN_LOAN_POOLS, factor) for factor in factors]
     grades, pds, lgds, eads = zip(*TEN_LOAN_POOLS, (None, 0.2, 0.46, 5_000))
-    pd, lgd, rho = (np.average(x, weights=eads) for x in (pds, lgds, list(map(correlation, grades))))
+    pd, lgd, rho = (
+        np.average(x, weights=eads) for x in (pds, lgds, list(map(correlation, grades)))
+    )
     tail = tail_by_hand(losses)
     unexpected = tail["var_999"] - tail["expected_loss"]
     expected = tail | {
@@ -225,7 +238,9 @@ def test_the_implied_factor_brackets_the_stressed_loss(spark, scored_rows, expos
     monkeypatch.setattr(stress, "SCENARIOS_PER_SCAN", 4)
     shocks = [(0.0, 1.0), (0.05, 0.5), (0.8, 0.9), (1.0, 1.0), (3.0, 2.0), (40.0, 1.0), (99.0, 9.0)]
     scenarios = literal_table(spark, [(str(s), *s) for s in shocks], stress.SCENARIO_SCHEMA)
-    report = by_key(stress.reverse_stress_test(scored_of(spark, scored_rows), scenarios), "scenario")
+    report = by_key(
+        stress.reverse_stress_test(scored_of(spark, scored_rows), scenarios), "scenario"
+    )
     for pd_shock, lgd_shock in shocks:
         _, loss, factor, chance = report[str((pd_shock, lgd_shock))]
         assert loss == pytest.approx(
@@ -236,7 +251,8 @@ def test_the_implied_factor_brackets_the_stressed_loss(spark, scored_rows, expos
             rel=1e-12,
         )
         if loss_by_hand(exposures, 8) < loss < loss_by_hand(exposures, -8):
-            assert loss_by_hand(exposures, factor + 1e-9) < loss < loss_by_hand(exposures, factor - 1e-9)
+            milder, worse = (loss_by_hand(exposures, factor + step) for step in (1e-9, -1e-9))
+            assert milder < loss < worse
             assert chance == pytest.approx(math.erfc(-factor / math.sqrt(2)) / 2, rel=1e-12)
         else:
             assert (factor, chance) == (None, None)

@@ -19,10 +19,17 @@ def test_growth_is_zero_where_a_year_is_missing_or_zero(spark):
         spark,
         [("8600000US00601", "100", "1"), ("8600000US00602", "0", "1"), ("0400000US01", "5", "5")],
         [(f"860Z200US0060{n}", "110", "1") for n in (1, 2, 3)],
-        [("8600000US00601", " 121 ", "30"), ("8600000US00603", "250,000+", "-"), ("Geography", "", "")],
+        [
+            ("8600000US00601", " 121 ", "30"),
+            ("8600000US00603", "250,000+", "-"),
+            ("Geography", "", ""),
+        ],
     )
     features = census.census_features(years)
-    expected = [("00601", 121.0, 30.0, 0.1, 0.1), *((z, 0.0, 0.0, 0.0, 0.0) for z in ("00602", "00603"))]
+    expected = [
+        ("00601", 121.0, 30.0, 0.1, 0.1),
+        *((z, 0.0, 0.0, 0.0, 0.0) for z in ("00602", "00603")),
+    ]
     assert_same_rows(features.collect(), expected)
     by_prefix = census.census_by_zip3(features).collect()
     assert_same_rows(by_prefix, [("006", 3, 121 / 3, 10.0, 0.1 / 3, 0.1 / 3)])
@@ -62,7 +69,12 @@ def test_a_tape_is_typed_and_filled(spark):
     tape = tape_of(spark, [*(dict(zip(names, row)) for row in rows), {"id": "Total funded: 3"}])
     prefixes = census.census_by_zip3(census.census_features(one_area_census(spark)))
     loans = cleaning.with_census(cleaned(tape), prefixes).select(
-        "int_rate", "emp_length", "emp_title", "credit_history_months", "zip_code", "housing_cost_2024"
+        "int_rate",
+        "emp_length",
+        "emp_title",
+        "credit_history_months",
+        "zip_code",
+        "housing_cost_2024",
     )
     expected = [
         (14.5, 10.0, "Engineer", 202.0, "047", 900.0),
@@ -76,7 +88,13 @@ def test_a_tape_is_typed_and_filled(spark):
 def test_only_a_column_more_than_half_null_is_emptied(spark):
     big = 10**17
     rows = [
-        {"dti": "1", "member_id": str(big + 1), "grade": "A", "issue_d": "Dec-2018", "zip_code": "1"},
+        {
+            "dti": "1",
+            "member_id": str(big + 1),
+            "grade": "A",
+            "issue_d": "Dec-2018",
+            "zip_code": "1",
+        },
         {"dti": "4", "member_id": str(big + 4)},
         {},
         {},

@@ -29,8 +29,8 @@ def applied(spark, request):
 
 def test_numbers_are_finite_decimals_only(applied):
     good = {"+11": 11, ".5": 0.5, "5.": 5, "7.5E4": 75000, " 12 ": 12, "-1e-2": -0.01}
-    bad = ["14d", "1f", "52,000", "$5", "nan", "Infinity", "1e999", "0x10", ".", "", "1 2", "3\n", "٣"]
-    expected = good | dict.fromkeys([*bad, None])
+    castable = ["14d", "1f", "nan", "Infinity", "1e999", "0x1p3", "3\n"]
+    expected = good | dict.fromkeys([*castable, "52,000", "$5", "0x10", ".", "", "1 2", "٣", None])
     assert applied(parsing.parse_number, expected) == expected
 
 
@@ -52,10 +52,12 @@ def test_tenure_is_the_first_number(applied):
 
 
 def test_months_have_one_form(applied):
-    expected = {date(2018, month, 1).strftime("%b-%Y"): date(2018, month, 1) for month in range(1, 13)}
+    expected = {
+        date(2018, month, 1).strftime("%b-%Y"): date(2018, month, 1) for month in range(1, 13)
+    }
     expected |= {"DEC-2019": date(2019, 12, 1), "jan-1950": date(1950, 1, 1)}
-    bad = ["Mar-19", "2018-12-01", "Sept-2017", " Dec-2018", "Dez-2018", "n|f-2018", "Dec-0000", None]
-    expected |= dict.fromkeys(bad)
+    bad = ["Mar-19", "2018-12-01", "Sept-2017", " Dec-2018", "Dez-2018", "n|f-2018", "Dec-0000"]
+    expected |= dict.fromkeys([*bad, None])
     assert applied(parsing.parse_month, expected) == expected
 
 

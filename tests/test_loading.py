@@ -83,7 +83,9 @@ def test_a_load_from_csv_is_stored_audited_and_queryable(spark, csv_data, out):
     for _ in range(2):
         loans = ingest.load_loans_master(spark, str(csv_data), out.root)
         shown = loans.select("row_no", "id", "funded_amnt", "zip_code", "median_income_2024")
-        assert_same_rows(shown.collect(), [(2, 1, 100.0, "047", 2024.0), (6, 3, 100.0, "999", None)])
+        assert_same_rows(
+            shown.collect(), [(2, 1, 100.0, "047", 2024.0), (6, 3, 100.0, "999", None)]
+        )
     assert loans.columns == ["row_no", *LOAN_COLUMNS]
     assert spark.sql("SELECT id FROM loans_master WHERE issue_year = 2019").collect() == [(3,)]
     audit = read_csv(out.folder("load/audit"))
@@ -137,7 +139,12 @@ def test_a_merge_takes_the_newest_row_and_can_be_repeated(
     assert_same_rows(book.read().collect(), before)
 
     merged = loading.merge_delivery(delivery, census, out).select("id", "grade", "change_type")
-    expected = [(1, "A", "kept"), (2, "D", "updated"), (9, "G", "inserted"), *[(3, "C", "kept")] * 2]
+    expected = [
+        (1, "A", "kept"),
+        (2, "D", "updated"),
+        (9, "G", "inserted"),
+        *[(3, "C", "kept")] * 2,
+    ]
     assert_same_rows(merged.collect(), expected)
     once = book.read().collect()
     loading.merge_delivery(delivery, census, out)

@@ -83,7 +83,8 @@ def test_a_constant_input_is_only_shifted_and_no_rows_give_no_scores(spark):
 @pytest.mark.parametrize("defaults, paid", [(3, 11), (400, 5_000)])
 def test_a_fifth_of_each_class_is_held_out_whatever_the_layout(spark, defaults, paid):
     rows = [{"id": n, "loan_status": "Default"} for n in range(defaults)] * 2
-    rows += [{"id": n, "loan_status": "Fully Paid"} for n in range(paid)] + [{"loan_status": "Current"}]
+    rows += [{"id": n, "loan_status": "Fully Paid"} for n in range(paid)]
+    rows += [{"loan_status": "Current"}]
     outcomes = default_outcomes(loans_of(spark, rows)).select("id", "is_default")
     split = with_holdout(outcomes, "is_default").collect()
     assert len(split) == 2 * defaults + paid
@@ -138,7 +139,7 @@ def test_the_recovery_job_returns_sound_estimates_and_writes_its_results(trained
     assert r_squared(estimates) > 0.1
     assert estimates.predicted_recovery.between(0, 1).all()
     assert (estimates.predicted_lgd == 1 - estimates.predicted_recovery).all()
-    assert (estimates.recovery_rate - estimates.predicted_recovery).mean() == pytest.approx(0, abs=0.02)
+    assert abs((estimates.recovery_rate - estimates.predicted_recovery).mean()) <= 0.02
     assert estimates.groupby("id").is_test.nunique().max() == 1
 
     metrics = json.loads(Path(out.document(LGD_METRICS)).read_text())
@@ -195,7 +196,10 @@ def test_held_out_loans_and_file_layout_leave_no_trace_in_the_model(spark):
 
 def test_a_few_wild_recoveries_do_not_move_the_estimates(spark):
     rows = [
-        {"dti": float(n % 2), "total_pymnt": 5_000.0 if n < 4 else 0.2 + 0.5 * (n % 2) + n % 7 / 100}
+        {
+            "dti": float(n % 2),
+            "total_pymnt": 5_000.0 if n < 4 else 0.2 + 0.5 * (n % 2) + n % 7 / 100,
+        }
         for n in range(600)
     ]
     loans = loans_of(spark, [{"loan_status": "Default", "funded_amnt": 1.0, **row} for row in rows])
@@ -233,8 +237,12 @@ def test_rescoring_with_a_swapped_input_equals_scoring_the_swapped_rows(spark, d
     donor = np.random.default_rng(10).permutation(len(rows))
     untouched, swapped = tables.margins(rows, donor[None])
 
-    variants = [np.where(np.arange(len(PD_INPUTS)) == index, rows[donor], rows) for index in range(-1, 29)]
-    table = literal_table(spark, enumerate(np.concatenate(variants).tolist()), "n int, x array<double>")
+    variants = [
+        np.where(np.arange(len(PD_INPUTS)) == index, rows[donor], rows) for index in range(-1, 29)
+    ]
+    table = literal_table(
+        spark, enumerate(np.concatenate(variants).tolist()), "n int, x array<double>"
+    )
     scored = model.trees.transform(table.withColumn("features", array_to_vector("x"))).orderBy("n")
     expected = [row.rawPrediction[1] for row in scored.collect()]
     assert [*untouched, *swapped.ravel()] == pytest.approx(expected, abs=1e-12)

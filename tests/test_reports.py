@@ -26,7 +26,9 @@ def column_by_grade(report, name):
 
 def test_rates_fall_back_one_by_one(ten_loans):
     rates = expected_loss.historical_rates(ten_loans).select("grade", "pd", "lgd").collect()
-    assert_same_rows(rates, [("A", 1 / 3, 0.6), ("B", 0.75, 0.3), ("C", 0.0, 0.46), ("D", 0.2, 0.46)])
+    assert_same_rows(
+        rates, [("A", 1 / 3, 0.6), ("B", 0.75, 0.3), ("C", 0.0, 0.46), ("D", 0.2, 0.46)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -44,7 +46,9 @@ def test_expected_loss_differs_by_exposure_and_quoting(ten_loans, report, column
 
 def test_loan_level_provisions_add_up_to_the_grades(ten_loans):
     summary = provisions.by_grade(provisions.totals(provisions.provision_loans(ten_loans)))
-    assert column_by_grade(summary, "total_el") == pytest.approx({"A": 2000, "B": 900, "C": 0, "D": 92})
+    assert column_by_grade(summary, "total_el") == pytest.approx(
+        {"A": 2000, "B": 900, "C": 0, "D": 92}
+    )
 
 
 def test_concentration_of_grades_and_of_a_dimension_without_values(ten_loans):
@@ -54,7 +58,8 @@ def test_concentration_of_grades_and_of_a_dimension_without_values(ten_loans):
 
 
 def test_status_shares(ten_loans):
-    assert by_key(scorecard.status_migration_matrix(ten_loans), "grade")["A"][1:] == (4, 50, 25, 0, 25)
+    matrix = by_key(scorecard.status_migration_matrix(ten_loans), "grade")
+    assert matrix["A"][1:] == (4, 50, 25, 0, 25)
 
 
 def test_stress_caps_rates_and_starts_from_the_provisions(ten_loans):
@@ -109,11 +114,15 @@ def test_vintages_are_smoothed_over_listed_months_from_six_on(spark, months, smo
 
 def test_ties_in_a_top_list_go_to_the_smaller_text_and_null_comes_last(spark):
     lost = {"loan_status": "Default", "funded_amnt": 1.0, "total_pymnt": 0.0}
-    loans = loans_of(spark, [{**lost, "purpose": key, "zip_code": key} for key in (None, "b", "a", "Z")])
+    loans = loans_of(
+        spark, [{**lost, "purpose": key, "zip_code": key} for key in (None, "b", "a", "Z")]
+    )
     assert [row.purpose for row in profile.top_purposes(loans, 3).collect()] == ["Z", "a", "b"]
-    assert [row.zip_code for row in geography.geographic_risk(loans, 1, 1, 2).collect()] == ["Z", "a"]
+    riskiest = geography.geographic_risk(loans, min_mature=1, min_losses=1, top=2)
+    assert [row.zip_code for row in riskiest.collect()] == ["Z", "a"]
     for report in (recovery.lgd_by_segment(loans, 1, 2), expected_loss.el_by_segment(loans, 2)):
-        assert {row.segment for row in report.where("dimension = 'purpose'").collect()} == {"Z", "a"}
+        purposes = report.where("dimension = 'purpose'").collect()
+        assert {row.segment for row in purposes} == {"Z", "a"}
 
 
 def test_approximate_quantiles_are_within_a_thousandth_in_rank(spark):

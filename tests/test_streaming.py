@@ -63,7 +63,10 @@ def test_issuance_counts_a_resent_loan_once_across_a_restart(spark, inbox, folde
     monitors.start_issuance(spark, inbox, folder).awaitTermination()
     assert_same_rows(
         monitors.figures(spark, folder).read().collect(),
-        [(date(2020, 3, 1), 2, 400.0, 200.0, 0.0, None), (date(1999, 1, 1), 1, None, None, None, 5.0)],
+        [
+            (date(2020, 3, 1), 2, 400.0, 200.0, 0.0, None),
+            (date(1999, 1, 1), 1, None, None, None, 5.0),
+        ],
     )
 
 

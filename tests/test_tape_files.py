@@ -99,14 +99,16 @@ def test_lines_are_numbered_across_the_blocks_of_large_files(spark, tmp_path):
         "a.csv": ["id,grade", *(f"{n},Ä" if n % 50 else "" for n in range(3000))],
         "b c.csv": ["grade,id", *(f"B,{n}" for n in range(500))],
     }
-    (tmp_path / "a.csv").write_text("﻿" + "\r\n".join(files["a.csv"]), encoding="utf-8")
+    (tmp_path / "a.csv").write_text("\ufeff" + "\r\n".join(files["a.csv"]), encoding="utf-8")
     (tmp_path / "b c.csv").write_text("\n".join(files["b c.csv"]) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
         lines = tape_files.read_lines(spark, str(tmp_path))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    expected = [(file + 1, n, text, row) for row, (file, n, text) in enumerate(numbered(*files.values()), 1)]
+    expected = [
+        (file + 1, n, text, row) for row, (file, n, text) in enumerate(numbered(*files.values()), 1)
+    ]
     assert_same_rows(lines.select("file_id", "line_no", "line_text", "row_no").collect(), expected)
     tape = by_key(tape_files.as_tape(lines), "file_id", "id")
     assert (tape[1, "7"].grade, tape[2, "7"].grade, len(tape)) == ("Ä", "B", 2940 + 500)
@@ -120,7 +122,11 @@ def test_fields_may_hold_line_breaks_if_the_session_says_so(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(inputs.MULTILINE_SETTING, "true")
     tape = inputs.read_tape(session, str(tmp_path)).select("row_no", "id", "emp_title", "term")
-    expected = [(2, "1", 'two\n\n"lines", 2', " 36 months"), (3, "2", None, None), (5, "3", None, None)]
+    expected = [
+        (2, "1", 'two\n\n"lines", 2', " 36 months"),
+        (3, "2", None, None),
+        (5, "3", None, None),
+    ]
     assert_same_rows(tape.collect(), expected)
 
 

@@ -15,7 +15,8 @@ ESTIMATES = "id bigint, recovery_rate double, predicted_recovery double"
 
 def test_roc_and_auc_equal_their_definitions(spark):
     random = np.random.default_rng(9)
-    scores = np.concatenate([random.random(1000), np.full(600, 0.5), random.integers(0, 11, 200) / 10])
+    tied = np.repeat([0.5, 0.0, -0.0], [600, 200, 50])
+    scores = np.concatenate([random.random(1000), tied, random.integers(0, 11, 200) / 10])
     labels = (random.random(len(scores)) < scores).astype(int)
     table = literal_table(spark, zip(labels.tolist(), scores.tolist()), SCORES)
     expected = []
