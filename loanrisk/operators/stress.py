@@ -3,7 +3,9 @@
 A scenario table has a unique ``scenario`` name, a ``pd_shock`` and an ``lgd_shock``.
 """
 
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from loanrisk.operators.expected_loss import quoted_history
 from loanrisk.operators.loss_curve import LossCurve
 from loanrisk.operators.segments import repeat_for_total, report_total
 from loanrisk.operators.small_tables import literal_table, rows_if_few
+from loanrisk.workspace import output_folder
 
 SCENARIO_SCHEMA = "scenario string, pd_shock double, lgd_shock double"
 
@@ -27,9 +30,9 @@ STANDARD_SCENARIOS = (
     ("Stagflation", 2.0, 1.25),
 )
 
-# Scenarios are settings written by hand, and travel with the plan as constants.
-MAX_SCENARIOS = 10_000
-SCENARIOS_PER_SCAN = 100
+# Scenarios are settings, and travel with the plan as constants: this many at a time.
+SCENARIOS_PER_POOL_SCAN = 10_000
+SCENARIOS_PER_LOAN_SCAN = 100
 
 # A state of the economy further out than this has a chance below 1e-15.
 SEARCH_REACH = 8
@@ -95,32 +98,42 @@ def reverse_stress_test(scored: DataFrame, scenarios: DataFrame) -> DataFrame:
     ``implied_factor`` is that state in the one-factor model, and ``exceedance_probability`` the
     chance of a worse one. Both are null for a loss that no plausible state produces.
     """
-    exposures, settings = scored_exposures(scored), _settings(scenarios)
-    scans = [
-        _shocked_losses(exposures, settings[start : start + SCENARIOS_PER_SCAN])
-        for start in range(0, len(settings), SCENARIOS_PER_SCAN)
-    ]
-    no_rows = literal_table(scored.sparkSession, [], "scenario string, stressed_el double")
+    exposures = scored_exposures(scored)
+    losses = _in_batches(scenarios, SCENARIOS_PER_LOAN_SCAN, partial(_shocked_losses, exposures))
     factor = LossCurve.fit(exposures, SEARCH_REACH).factor_at(F.col("stressed_el"))
-    implied = reduce(DataFrame.union, scans, no_rows).withColumn("implied_factor", factor)
+    implied = losses.withColumn("implied_factor", factor)
     return with_normal_cdf(implied, "exceedance_probability", F.col("implied_factor"))
 
 
-def _settings(scenarios: DataFrame) -> list[Row]:
-    settings = rows_if_few(scenarios.select("scenario", "pd_shock", "lgd_shock"), MAX_SCENARIOS)
-    if settings is None:
-        raise ValueError(f"More than {MAX_SCENARIOS:,} stress scenarios; run them in parts")
-    return settings
+def _in_batches(
+    scenarios: DataFrame, size: int, report: Callable[[Sequence[Row]], DataFrame]
+) -> DataFrame:
+    """A report on all scenarios, made for at most ``size`` of them at a time.
+
+    One batch is the rule. The results of several are gathered in the shared folder.
+    """
+    settings = scenarios.select("scenario", "pd_shock", "lgd_shock")
+    few = rows_if_few(settings, size)
+    if few is not None:
+        return report(few)
+    folder = output_folder(scenarios.sparkSession, None)
+    for batch in batched(settings.toLocalIterator(), size):
+        report(batch).write.parquet(folder, mode="append")
+    return scenarios.sparkSession.read.parquet(folder)
 
 
 def _under_each(pools: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Repeat each pool of loans with every scenario's name and shocks."""
-    settings = [setting.asDict() for setting in _settings(scenarios)]
-    constant = nested_literal(settings, f"array<struct<{SCENARIO_SCHEMA}>>")
-    return pools.select("*", F.inline(constant))
+
+    def repeated(settings: Sequence[Row]) -> DataFrame:
+        constant = [setting.asDict() for setting in settings]
+        shocks = F.inline(nested_literal(constant, f"array<struct<{SCENARIO_SCHEMA}>>"))
+        return pools.select("*", shocks)
+
+    return _in_batches(scenarios, SCENARIOS_PER_POOL_SCAN, repeated)
 
 
-def _shocked_losses(exposures: DataFrame, settings: list[Row]) -> DataFrame:
+def _shocked_losses(exposures: DataFrame, settings: Sequence[Row]) -> DataFrame:
     """The book's loss under each scenario, as one sum per scenario in a single scan."""
     pd, lgd, ead, whole = F.col("pd"), F.col("lgd"), F.col("ead"), F.lit(1.0)
     losses = (

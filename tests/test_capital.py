@@ -234,8 +234,11 @@ def test_without_loans_the_tail_risk_is_zero(spark, factors):
     assert risk.collect() == [(0, 0, len(factors), 0, 0, 0, 0, 0, 0)]
 
 
-def test_the_implied_factor_brackets_the_stressed_loss(spark, scored_rows, exposures, monkeypatch):
-    monkeypatch.setattr(stress, "SCENARIOS_PER_SCAN", 4)
+@pytest.mark.parametrize("batch", [4, 100])
+def test_the_implied_factor_brackets_the_stressed_loss(
+    spark, scored_rows, exposures, monkeypatch, batch
+):
+    monkeypatch.setattr(stress, "SCENARIOS_PER_LOAN_SCAN", batch)
     shocks = [(0.0, 1.0), (0.05, 0.5), (0.8, 0.9), (1.0, 1.0), (3.0, 2.0), (40.0, 1.0), (99.0, 9.0)]
     scenarios = literal_table(spark, [(str(s), *s) for s in shocks], stress.SCENARIO_SCHEMA)
     report = by_key(

@@ -69,6 +69,13 @@ def test_stress_caps_rates_and_starts_from_the_provisions(ten_loans):
     assert (baseline.el, baseline.el_increase) == (pytest.approx(2992), 0)
 
 
+def test_scenarios_taken_in_batches_give_the_same_report(ten_loans, monkeypatch):
+    pools = expected_loss.grade_pools(ten_loans)
+    at_once = stress.stress_test(pools).collect()
+    monkeypatch.setattr(stress, "SCENARIOS_PER_POOL_SCAN", 2)
+    assert_same_rows(stress.stress_test(pools).collect(), at_once)
+
+
 def test_an_empty_book_has_stress_totals_of_zero(spark):
     totals = stress.stress_test(expected_loss.grade_pools(loans_of(spark, [])))
     assert totals.select("is_total", "el", "el_increase").collect() == [(True, 0, 0)] * 5
