@@ -89,3 +89,39 @@ def asset_correlation() -> Column:
     """How strongly borrowers of the loan's grade move with the economy."""
     tiered = (F.when(in_tier(tier), tier.correlation) for tier in TIERS)
     return F.coalesce(*tiered, F.lit(UNTIERED_CORRELATION))
+
+
+def measure(name: str) -> Column:
+    """A number that reports aggregate: a loan column, or one of those derived here.
+
+    The measures of loss are null for a loan that is not a loss.
+    """
+    match name:
+        case "fico_midpoint":
+            return fico()
+        case "positive_income":
+            return F.when(F.col("annual_inc") > 0, F.col("annual_inc"))
+        case "recovery":
+            return F.when(is_loss(), recovery())
+        case "lgd":
+            return F.when(is_loss(), lgd())
+        case "loss_amount":
+            return F.when(is_loss(), F.col("funded_amnt") - F.col("total_pymnt"))
+        case _:
+            return F.col(name)
+
+
+def dimension(name: str) -> Column:
+    """A value that reports group by: a loan column, or one of those derived here.
+
+    'state' is the postal region given by the first ZIP digit; 'addr_state' has the real states.
+    """
+    match name:
+        case "tier":
+            return tier_label()
+        case "issue_year":
+            return F.year("issue_d")
+        case "state":
+            return F.substring("zip_code", 1, 1)
+        case _:
+            return F.col(name)

@@ -1,172 +1,204 @@
-"""The sets of small tables that the BI tool, the dashboard and the printed charts read.
+"""The sets of small tables that the BI tool, the dashboard and the printed charts read."""
 
-Many tables are parts of the same report. Each is declared as its report and the steps that cut it
-out, so an export computes every report once, however many tables come from it.
-"""
-
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanrisk.jobs.book import Book
 from loanrisk.operators import concentration, defaults, expected_loss, geography, profile, recovery
 from loanrisk.operators.segments import side_by_side, without_total
 
-Step = Callable[[DataFrame], DataFrame]
+Table = Callable[[Book], DataFrame]
+
+
+class TableSet(NamedTuple):
+    """Tables by name, with the groupings and spreads to prepare the book with for them."""
+
+    groupings: Sequence[str]
+    spreads: Sequence[str]
+    tables: dict[str, Table]
+
+
+def default_rate_by_grade(book: Book) -> DataFrame:
+    """The default rates of the grades, without their total."""
+    return without_total(defaults.default_rate_by_grade(book.by("product")))
+
+
+def lgd_by_grade(book: Book) -> DataFrame:
+    """LGD and its quartiles per grade, without their total."""
+    return recovery.lgd_with_quartiles(book.by("product"), book.spread("recovery"))
+
+
+def concentration_by_count(book: Book) -> DataFrame:
+    """The share of loans of each grade and of each purpose."""
+    grades = concentration.concentration_by_count(book.by("product"), ["grade"])
+    return grades.union(concentration.concentration_by_count(book.by("household"), ["purpose"]))
+
 
-# Per table name: the report to compute from the loans, then the steps to apply to that report.
-TableSet = dict[str, tuple[Step, ...]]
+def _report(report: Callable[..., DataFrame], grouping: str, **options: int) -> Table:
+    return lambda book: report(book.by(grouping), **options)
 
 
-def _part(selector: str, value: str, key: str = "segment", rename: str | None = None) -> Step:
-    """The rows of one dimension or measure, with their key named for it."""
+def _along(report: Callable[..., DataFrame], grouping: str, dimension: str) -> Table:
+    """A report of several dimensions for just one, with the segment column named after it."""
 
-    def cut(report: DataFrame) -> DataFrame:
-        rows = report.where(F.col(selector) == value).drop(selector)
-        return rows.withColumnRenamed(key, rename or value)
+    def table(book: Book) -> DataFrame:
+        rows = report(book.by(grouping), dimensions=[dimension])
+        return rows.drop("dimension", "segment_type").withColumnRenamed("segment", dimension)
 
-    return cut
+    return table
 
 
-def _columns(*names: str) -> Step:
-    return lambda report: report.select(*names)
+def _issuance(grain: str) -> Table:
+    def table(book: Book) -> DataFrame:
+        periods = profile.issuance_trend(book.by("month")).where(F.col("grain") == grain)
+        return periods.drop("grain").withColumnRenamed("issue_period", f"issue_{grain}")
 
+    return table
 
-def _known(key: str) -> Step:
-    return lambda report: report.dropna(subset=key)
 
+def _default_curve(measure: str) -> Table:
+    def table(book: Book) -> DataFrame:
+        buckets = defaults.default_rate_by_bucket(book.by("credit"))
+        return buckets.where(F.col("measure") == measure).drop("measure")
 
-def _loans_with_a_value(spread: DataFrame) -> DataFrame:
-    counted = spread.withColumn("loan_count", F.col("value_count")).drop("value_count")
-    return counted.where(F.col("loan_count") > 0)
+    return table
 
 
-def _fico_spread(distributions: DataFrame) -> DataFrame:
+def _spread(measure: str) -> Table:
+    return lambda book: book.spread(measure)
+
+
+def _spread_where_known(measure: str) -> Table:
+    """A measure's spread, counting only the loans that have a value."""
+
+    def table(book: Book) -> DataFrame:
+        known = book.spread(measure).where(F.col("value_count") > 0)
+        return known.withColumn("loan_count", F.col("value_count")).drop("value_count")
+
+    return table
+
+
+def _fico_spread(book: Book) -> DataFrame:
     """The spread of the score's midpoint, with the mean and outer end of both its bounds."""
-    low = _part("measure", "fico_range_low")(distributions).selectExpr(
+    low = book.spread("fico_range_low").selectExpr(
         "grade", "mean_value AS avg_fico_low", "min_value AS min_fico_low"
     )
-    high = _part("measure", "fico_range_high")(distributions).selectExpr(
+    high = book.spread("fico_range_high").selectExpr(
         "grade", "mean_value AS avg_fico_high", "max_value AS max_fico_high"
     )
-    return side_by_side(["grade"], _part("measure", "fico_midpoint")(distributions), low, high)
+    return side_by_side(["grade"], book.spread("fico_midpoint"), low, high)
 
 
-def _riskiest_stated_purposes(loans: DataFrame) -> DataFrame:
-    return defaults.riskiest_purposes(loans.dropna(subset="purpose"), min_loans=100, top=12)
+def _inquiries(book: Book) -> DataFrame:
+    return profile.inquiries_by_grade(book.by("flags"), book.spread("inq_last_6mths"))
 
 
-_dimension = partial(_part, "dimension")
-_measure = partial(_part, "measure")
-_segment_type = partial(_part, "segment_type")
-_months = _part("grain", "month", "issue_period", "issue_month")
-_years = _part("grain", "year", "issue_period", "issue_year")
+def _recoveries(book: Book) -> DataFrame:
+    return lgd_by_grade(book).select(
+        "grade", "total_defaulted", "avg_recovery_rate", "p25_recovery", "p75_recovery"
+    )
 
-_delinquency = _columns(
-    "grade", "total_loans", "loans_with_delinq", "delinq_rate_pct", "avg_delinq_count"
-)
-_inquiries = _columns(
-    "grade",
-    "total_loans",
-    "avg_inquiries",
-    "p75_inquiries",
-    "high_inquiry_count",
-    "high_inquiry_pct",
+
+def _default_rate_by_year(book: Book) -> DataFrame:
+    years = _along(defaults.default_rate_by_segment, "month", "issue_year")(book)
+    return years.dropna(subset="issue_year")
+
+
+def _riskiest_stated_purposes(book: Book) -> DataFrame:
+    stated = book.by("household").dropna(subset="purpose")
+    return defaults.riskiest_purposes(stated, min_loans=100, top=12)
+
+
+_FICO_MEASURES = ("fico_midpoint", "fico_range_low", "fico_range_high")
+_by_amount = concentration.concentration_by_amount
+_default_rates = defaults.default_rate_by_segment
+_volumes = profile.portfolio_by_segment
+
+BI = TableSet(
+    groupings=("product", "household", "month", "zip", "flags"),
+    spreads=("int_rate", "dti", "annual_inc", "inq_last_6mths", "recovery", *_FICO_MEASURES),
+    tables={
+        "portfolio_by_grade": _report(profile.portfolio_by_grade, "product"),
+        "portfolio_by_term": _along(_volumes, "product", "term"),
+        "portfolio_by_grade_term": _report(profile.portfolio_by_grade_term, "product"),
+        "loan_status": _along(_volumes, "product", "loan_status"),
+        "default_by_grade": default_rate_by_grade,
+        "default_by_term": _along(_default_rates, "product", "term"),
+        "default_by_purpose": _report(defaults.default_rate_by_purpose, "household"),
+        "default_by_home_ownership": _along(_default_rates, "household", "home_ownership"),
+        "lgd_by_grade": lgd_by_grade,
+        "lgd_by_term": _along(recovery.lgd_by_segment, "product", "term"),
+        "expected_loss": _report(expected_loss.el_by_grade, "product"),
+        "concentration_grade": _along(_by_amount, "product", "grade"),
+        "concentration_purpose": _along(_by_amount, "household", "purpose"),
+        "concentration_state": _along(_by_amount, "zip", "state"),
+        "concentration_term": _along(_by_amount, "product", "term"),
+        "int_rate_by_grade": _spread("int_rate"),
+        "fico_by_grade": _fico_spread,
+        "dti_by_grade": _spread("dti"),
+        "income_by_grade": _spread("annual_inc"),
+        "issuance_by_month": _issuance("month"),
+        "issuance_by_year": _issuance("year"),
+        "verification_by_grade": _report(profile.verification_by_grade, "product"),
+        "zip_summary": _report(geography.zip_summary, "zip"),
+        "delinquency_by_grade": _report(profile.delinquency_by_grade, "flags"),
+        "inquiry_by_grade": _inquiries,
+        "census_enrichment": _report(geography.census_enrichment, "zip"),
+    },
 )
-_recoveries = _columns(
-    "grade", "total_defaulted", "avg_recovery_rate", "p25_recovery", "p75_recovery"
+
+DASHBOARD = TableSet(
+    groupings=("product", "household", "month", "state_and_tenure", "size", "credit"),
+    spreads=("int_rate", "recovery"),
+    tables={
+        "portfolio_summary": _report(profile.portfolio_by_grade, "product"),
+        "grade_distribution": _report(profile.portfolio_by_grade, "product"),
+        "loan_status_distribution": _along(_volumes, "product", "loan_status"),
+        "term_distribution": _along(_volumes, "product", "term"),
+        "home_ownership_distribution": _along(_volumes, "household", "home_ownership"),
+        "purpose_distribution": _report(profile.top_purposes, "household"),
+        "state_distribution": _report(geography.top_states, "state_and_tenure"),
+        "funded_amount_distribution": _report(profile.funded_histogram, "size"),
+        "income_distribution": _report(profile.income_histogram, "size"),
+        "emp_length_distribution": _report(profile.portfolio_by_emp_length, "state_and_tenure"),
+        "issuance_trend": _issuance("month"),
+        "int_rate_by_grade": _spread_where_known("int_rate"),
+        "default_rates_by_grade": default_rate_by_grade,
+        "default_rates_over_time": _report(defaults.default_rate_by_vintage, "month"),
+        "default_by_purpose": _report(defaults.default_rate_by_purpose, "household", min_loans=100),
+        "default_by_home_ownership": _along(_default_rates, "household", "home_ownership"),
+        "default_by_dti_bucket": _default_curve("dti"),
+        "default_by_fico_bucket": _default_curve("fico"),
+        "lgd_by_grade": lgd_by_grade,
+        "el_by_grade": _report(expected_loss.el_whole_book, "product"),
+        "concentration_metrics": concentration_by_count,
+    },
 )
 
-BI_TABLES: TableSet = {
-    "portfolio_by_grade": (profile.portfolio_by_grade,),
-    "portfolio_by_term": (profile.portfolio_by_segment, _dimension("term")),
-    "portfolio_by_grade_term": (profile.portfolio_by_grade_term,),
-    "loan_status": (profile.portfolio_by_segment, _dimension("loan_status")),
-    "default_by_grade": (defaults.default_rate_by_grade, without_total),
-    "default_by_term": (defaults.default_rate_by_segment, _dimension("term")),
-    "default_by_purpose": (defaults.default_rate_by_purpose,),
-    "default_by_home_ownership": (defaults.default_rate_by_segment, _dimension("home_ownership")),
-    "lgd_by_grade": (recovery.lgd_by_grade, without_total),
-    "lgd_by_term": (recovery.lgd_by_segment, _dimension("term")),
-    "expected_loss": (expected_loss.el_by_grade,),
-    "concentration_grade": (concentration.concentration_by_amount, _segment_type("grade")),
-    "concentration_purpose": (concentration.concentration_by_amount, _segment_type("purpose")),
-    "concentration_state": (concentration.concentration_by_amount, _segment_type("state")),
-    "concentration_term": (concentration.concentration_by_amount, _segment_type("term")),
-    "int_rate_by_grade": (profile.grade_distributions, _measure("int_rate")),
-    "fico_by_grade": (profile.grade_distributions, _fico_spread),
-    "dti_by_grade": (profile.grade_distributions, _measure("dti")),
-    "income_by_grade": (profile.grade_distributions, _measure("annual_inc")),
-    "issuance_by_month": (profile.issuance_trend, _months),
-    "issuance_by_year": (profile.issuance_trend, _years),
-    "verification_by_grade": (profile.verification_by_grade,),
-    "zip_summary": (geography.zip_summary,),
-    "delinquency_by_grade": (profile.credit_flags_by_grade, _delinquency),
-    "inquiry_by_grade": (profile.credit_flags_by_grade, _inquiries),
-    "census_enrichment": (geography.census_enrichment,),
-}
-
-DASHBOARD_TABLES: TableSet = {
-    "portfolio_summary": (profile.portfolio_by_grade,),
-    "grade_distribution": (profile.portfolio_by_grade,),
-    "loan_status_distribution": (profile.portfolio_by_segment, _dimension("loan_status")),
-    "term_distribution": (profile.portfolio_by_segment, _dimension("term")),
-    "home_ownership_distribution": (profile.portfolio_by_segment, _dimension("home_ownership")),
-    "purpose_distribution": (profile.top_purposes,),
-    "state_distribution": (geography.top_states,),
-    "funded_amount_distribution": (profile.funded_histogram,),
-    "income_distribution": (profile.income_histogram,),
-    "emp_length_distribution": (profile.portfolio_by_emp_length,),
-    "issuance_trend": (profile.issuance_trend, _months),
-    "int_rate_by_grade": (
-        partial(profile.grade_distributions, measures=["int_rate"]),
-        _measure("int_rate"),
-        _loans_with_a_value,
-    ),
-    "default_rates_by_grade": (defaults.default_rate_by_grade, without_total),
-    "default_rates_over_time": (defaults.default_rate_by_vintage,),
-    "default_by_purpose": (partial(defaults.default_rate_by_purpose, min_loans=100),),
-    "default_by_home_ownership": (
-        partial(defaults.default_rate_by_segment, dimensions=["home_ownership"]),
-        _dimension("home_ownership"),
-    ),
-    "default_by_dti_bucket": (defaults.default_rate_by_bucket, _measure("dti")),
-    "default_by_fico_bucket": (defaults.default_rate_by_bucket, _measure("fico")),
-    "lgd_by_grade": (recovery.lgd_by_grade, without_total),
-    "el_by_grade": (expected_loss.el_whole_book,),
-    "concentration_metrics": (concentration.concentration_by_count,),
-}
-
-CHART_TABLES: TableSet = {
-    "portfolio_composition": (profile.portfolio_by_grade,),
-    "loan_status_distribution": (profile.portfolio_by_segment, _dimension("loan_status")),
-    "portfolio_by_term": (profile.portfolio_by_segment, _dimension("term")),
-    "portfolio_by_purpose": (profile.purpose_mix,),
-    "default_rate_by_grade": (defaults.default_rate_by_grade, without_total),
-    "default_rate_by_term": (defaults.default_rate_by_segment, _dimension("term")),
-    "default_rate_by_purpose": (_riskiest_stated_purposes,),
-    "default_rate_by_year": (
-        defaults.default_rate_by_segment,
-        _dimension("issue_year"),
-        _known("issue_year"),
-    ),
-    "lgd_by_grade": (recovery.lgd_by_grade, without_total),
-    "recovery_rate_by_grade": (recovery.lgd_by_grade, without_total, _recoveries),
-    "expected_loss_by_grade": (partial(expected_loss.el_at_quoted_rate, places=6),),
-    "risk_metrics_combined": (expected_loss.risk_rates_by_grade,),
-    "interest_rate_by_grade": (
-        profile.grade_distributions,
-        _measure("int_rate"),
-        _loans_with_a_value,
-    ),
-    "fico_by_grade": (profile.grade_distributions, _fico_spread),
-    "dti_by_grade": (profile.grade_distributions, _measure("dti"), _loans_with_a_value),
-    "income_by_grade": (
-        profile.grade_distributions,
-        _measure("positive_income"),
-        _loans_with_a_value,
-    ),
-    "monthly_issuance": (profile.issuance_trend, _months),
-    "vintage_default_rate": (defaults.vintage_default_trend,),
-}
+CHARTS = TableSet(
+    groupings=("product", "household", "month"),
+    spreads=("int_rate", "dti", "positive_income", "recovery", *_FICO_MEASURES),
+    tables={
+        "portfolio_composition": _report(profile.portfolio_by_grade, "product"),
+        "loan_status_distribution": _along(_volumes, "product", "loan_status"),
+        "portfolio_by_term": _along(_volumes, "product", "term"),
+        "portfolio_by_purpose": _report(profile.purpose_mix, "household"),
+        "default_rate_by_grade": default_rate_by_grade,
+        "default_rate_by_term": _along(_default_rates, "product", "term"),
+        "default_rate_by_purpose": _riskiest_stated_purposes,
+        "default_rate_by_year": _default_rate_by_year,
+        "lgd_by_grade": lgd_by_grade,
+        "recovery_rate_by_grade": _recoveries,
+        "expected_loss_by_grade": _report(expected_loss.el_at_quoted_rate, "product", places=6),
+        "risk_metrics_combined": _report(expected_loss.risk_rates_by_grade, "product"),
+        "interest_rate_by_grade": _spread_where_known("int_rate"),
+        "fico_by_grade": _fico_spread,
+        "dti_by_grade": _spread_where_known("dti"),
+        "income_by_grade": _spread_where_known("positive_income"),
+        "monthly_issuance": _issuance("month"),
+        "vintage_default_rate": _report(defaults.vintage_default_trend, "month"),
+    },
+)

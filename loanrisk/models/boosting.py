@@ -19,6 +19,7 @@ from loanrisk.models.features import BASE_INPUTS, LGD_INPUTS, PD_INPUTS
 from loanrisk.models.samples import SEED
 from loanrisk.operators.partitioning import cached, number_copies
 from loanrisk.operators.quantiles import quantile_values
+from loanrisk.operators.small_tables import gathered
 from loanrisk.sources import files
 from loanrisk.workspace import checkpoint
 
@@ -81,7 +82,7 @@ class BoostedModel(ABC):
         """Store the model. An earlier one in the folder stays loadable until this one is whole."""
         parts = f"parts-{uuid.uuid4().hex}"
         codes = self.encoder.codes.table
-        codes.hint("rebalance").write.parquet(f"{folder}/{parts}/codes")
+        gathered(codes).write.parquet(f"{folder}/{parts}/codes")
         self.trees.save(f"{folder}/{parts}/trees")
         description = json.dumps({"parts": parts, "scaling": self.encoder.scaling}, indent=2)
         files.write_text(codes.sparkSession, f"{folder}/model.json", description)

@@ -16,7 +16,7 @@ from loanrisk.functions.normal import proper_probability, with_normal_cdf, with_
 from loanrisk.functions.numeric import clip, or_zero
 from loanrisk.operators.loss_curve import LossCurve
 from loanrisk.operators.quantiles import quantile_values
-from loanrisk.operators.segments import side_by_side
+from loanrisk.operators.segments import side_by_side, with_empty_groups
 from loanrisk.operators.small_tables import literal_table
 
 # Capital covers all but the worst year in a thousand.
@@ -183,14 +183,9 @@ def loss_histogram(losses: DataFrame, bins: int = 80) -> DataFrame:
     counted = losses.groupBy(bin_no.cast("int").alias("bin_no")).agg(
         F.count("*").alias("scenario_count")
     )
-    empty = literal_table(
-        losses.sparkSession,
-        [(number, 0) for number in range(1, bins + 1)],
-        "bin_no int, scenario_count bigint",
-    )
     low = least + (F.col("bin_no") - 1) * width
     return (
-        side_by_side(["bin_no"], counted, empty)
+        with_empty_groups(counted, "bin_no", range(1, bins + 1), ["scenario_count"])
         .where(width > 0)
         .select(
             "bin_no",

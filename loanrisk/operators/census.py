@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.parsing import parse_number
-from loanrisk.operators.quantiles import describe
+from loanrisk.operators.quantiles import QUARTILES, describe
+from loanrisk.operators.segments import with_empty_groups
 from loanrisk.schema import CENSUS_MEASURES, CENSUS_YEARS
 
 # The census files' names for the area, median household income and median monthly housing cost.
@@ -57,9 +58,10 @@ def census_by_zip3(features: DataFrame) -> DataFrame:
 
 def census_growth_summary(features: DataFrame) -> DataFrame:
     """The spread of each growth figure over all areas, to see that the files were read rightly."""
-    summary = describe(features, [], GROWTH_MEASURES, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    summary = describe(features, [], GROWTH_MEASURES, QUARTILES)
     spread = ["mean_value", "std_value", "min_value", "p25", "p50", "p75", "max_value"]
-    return summary.select("measure", F.col("row_count").alias("area_count"), *spread)
+    report = summary.select("measure", F.col("row_count").alias("area_count"), *spread)
+    return with_empty_groups(report, "measure", GROWTH_MEASURES, ["area_count"])
 
 
 def _areas(years: Mapping[int, DataFrame], year: int) -> DataFrame:

@@ -15,9 +15,9 @@ from loanrisk.operators.segments import (
     percent_of_total,
     rank,
     report_total,
-    side_by_side,
+    with_empty_groups,
 )
-from loanrisk.operators.small_tables import literal_table
+from loanrisk.operators.totals import Measures
 
 
 def concentration_summary(
@@ -27,7 +27,7 @@ def concentration_summary(
 
     Loans without a value form no group, but count in the total that shares are taken of.
     """
-    exposure = or_zero(F.sum("funded_amnt"))
+    exposure = or_zero(Measures.of(loans).sum("funded_amnt"))
     shares = (
         by_dimension(loans, *dimensions)
         .groupBy(*SEGMENT_KEYS)
@@ -45,27 +45,21 @@ def concentration_summary(
         F.sum(F.when(F.col("place") <= 3, share)).alias("top_three_share"),
         F.max(share).alias("max_single_share"),
     )
-    without_groups = literal_table(
-        loans.sparkSession, [(name, 0) for name in dimensions], "dimension string, n_groups bigint"
-    )
-    return side_by_side(["dimension"], report, without_groups)
+    return with_empty_groups(report, "dimension", dimensions, ["n_groups"])
 
 
 def concentration_by_amount(
     loans: DataFrame, dimensions: Sequence[str] = ("grade", "purpose", "term", "state")
 ) -> DataFrame:
-    """Each segment's percentage of the amount asked for, and what it adds to the index.
-
-    'state' is the postal region given by the first ZIP digit; pass 'addr_state' for real states.
-    """
-    with_region = loans.withColumn("state", F.substring("zip_code", 1, 1))
+    """Each segment's percentage of the amount asked for, and what it adds to the index."""
+    book = Measures.of(loans)
     report = (
-        by_dimension(with_region, *dimensions)
+        by_dimension(loans, *dimensions)
         .groupBy(*SEGMENT_KEYS)
         .agg(
-            F.count("*").alias("loan_count"),
-            F.sum("loan_amnt").alias("total_amount"),
-            percent_of_total(F.sum("loan_amnt"), "dimension").alias("pct"),
+            book.count().alias("loan_count"),
+            book.sum("loan_amnt").alias("total_amount"),
+            percent_of_total(book.sum("loan_amnt"), "dimension").alias("pct"),
         )
     )
     return _with_contribution(report)
@@ -75,8 +69,9 @@ def concentration_by_count(
     loans: DataFrame, dimensions: Sequence[str] = ("grade", "purpose")
 ) -> DataFrame:
     """Each segment's percentage of the number of loans, and what it adds to the index."""
+    book = Measures.of(loans)
     segments = by_dimension(loans, *dimensions).groupBy(*SEGMENT_KEYS)
-    share = percent_of_total(F.count("*"), "dimension")
+    share = percent_of_total(book.count(), "dimension")
     return _with_contribution(segments.agg(share.alias("pct")))
 
 

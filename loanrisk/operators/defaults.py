@@ -18,6 +18,7 @@ from loanrisk.operators.segments import (
     stack,
     top_rows,
 )
+from loanrisk.operators.totals import Measures
 
 # Credit score bands: seven of 30 points from 640, one below and one above. Their customary
 # labels count in steps of 20, so reports give the true bounds beside them.
@@ -46,24 +47,26 @@ def default_rate_by(
     loans: DataFrame, keys: Sequence[Column | str], *measures: Column, min_loans: int = 0
 ) -> DataFrame:
     """Mature loans, defaults and default rate per group, with further measures of those loans."""
+    book = Measures.of(loans)
     groups = loans.where(is_mature()).groupBy(*keys)
-    report = groups.agg(*_outcomes("total_loans", "defaulted"), *measures)
+    report = groups.agg(*_outcomes(book, "total_loans", "defaulted"), *measures)
     return report.where(F.col("total_loans") >= min_loans)
 
 
 def default_rate_by_grade(loans: DataFrame) -> DataFrame:
     """Default rate and typical borrower of each grade and, under ``is_total``, of all grades."""
+    book = Measures.of(loans)
     return aggregate_with_total(
         loans.where(is_mature()),
         "grade",
-        *_outcomes("total_mature_loans", "defaulted_loans"),
-        F.avg("loan_amnt").alias("avg_loan_amount"),
-        F.avg("int_rate").alias("avg_interest_rate"),
-        F.avg(fico()).alias("avg_fico_score"),
-        F.avg("annual_inc").alias("avg_annual_income"),
-        F.avg("dti").alias("avg_dti"),
-        F.avg("emp_length").alias("avg_emp_length_years"),
-        F.avg("credit_history_months").alias("avg_credit_history_months"),
+        *_outcomes(book, "total_mature_loans", "defaulted_loans"),
+        book.mean("loan_amnt").alias("avg_loan_amount"),
+        book.mean("int_rate").alias("avg_interest_rate"),
+        book.mean("fico_midpoint").alias("avg_fico_score"),
+        book.mean("annual_inc").alias("avg_annual_income"),
+        book.mean("dti").alias("avg_dti"),
+        book.mean("emp_length").alias("avg_emp_length_years"),
+        book.mean("credit_history_months").alias("avg_credit_history_months"),
     )
 
 
@@ -71,25 +74,27 @@ def default_rate_by_segment(
     loans: DataFrame,
     dimensions: Sequence[str] = ("term", "home_ownership", "verification_status", "issue_year"),
 ) -> DataFrame:
-    """Default rates for each value of several columns, or of 'issue_year', in one scan."""
+    """Default rates for each value of several dimensions, in one scan."""
+    book = Measures.of(loans)
     return default_rate_by(
-        by_dimension(loans.withColumn("issue_year", F.year("issue_d")), *dimensions),
+        by_dimension(loans, *dimensions),
         SEGMENT_KEYS,
-        F.avg("loan_amnt").alias("avg_loan_amount"),
-        F.avg("int_rate").alias("avg_int_rate"),
-        F.avg("annual_inc").alias("avg_annual_income"),
-        F.avg("dti").alias("avg_dti"),
+        book.mean("loan_amnt").alias("avg_loan_amount"),
+        book.mean("int_rate").alias("avg_int_rate"),
+        book.mean("annual_inc").alias("avg_annual_income"),
+        book.mean("dti").alias("avg_dti"),
     )
 
 
 def default_rate_by_purpose(loans: DataFrame, min_loans: int = 0) -> DataFrame:
     """Default rate, pricing, size and debt ratio of each purpose with enough mature loans."""
+    book = Measures.of(loans)
     return default_rate_by(
         loans,
         ["purpose"],
-        F.avg("int_rate").alias("avg_int_rate"),
-        F.avg("loan_amnt").alias("avg_loan_amount"),
-        F.avg("dti").alias("avg_dti"),
+        book.mean("int_rate").alias("avg_int_rate"),
+        book.mean("loan_amnt").alias("avg_loan_amount"),
+        book.mean("dti").alias("avg_dti"),
         min_loans=min_loans,
     )
 
@@ -154,8 +159,8 @@ def vintage_default_trend(loans: DataFrame, min_loans: int = 50) -> DataFrame:
     )
 
 
-def _outcomes(mature_name: str, defaulted_name: str) -> list[Column]:
-    mature, defaulted = F.count("*"), F.count_if(is_defaulted())
+def _outcomes(book: Measures, mature_name: str, defaulted_name: str) -> list[Column]:
+    mature, defaulted = book.count(), book.count(is_defaulted())
     return [
         mature.alias(mature_name),
         defaulted.alias(defaulted_name),

@@ -18,7 +18,7 @@ def headline_figures(
     lgd: DataFrame,
     concentration: DataFrame,
 ) -> DataFrame:
-    """One row from the grade reports, with their total rows, and ``concentration_by_count``.
+    """One row from four grade reports, the first three with totals, and concentration by count.
 
     ``avg_int_rate`` and ``avg_lgd`` give every grade the same weight, so small risky grades pull
     them up; ``loan_avg_int_rate`` is the mean over loans. ``total_hhi`` adds the indices of two
@@ -29,9 +29,6 @@ def headline_figures(
     def of_book(name: str) -> Column:
         return F.max(F.when(is_total, F.col(name)))
 
-    def mean_of_grades(name: str) -> Column:
-        return F.avg(F.when(~is_total, F.col(name)))
-
     def hhi(dimension: str) -> Column:
         return F.sum(F.when(F.col("segment_type") == dimension, F.col("hhi_contrib")))
 
@@ -41,7 +38,7 @@ def headline_figures(
         portfolio.agg(
             of_book("total_loans").alias("total_loans"),
             of_book("total_funded").alias("total_funded"),
-            mean_of_grades("avg_interest_rate").alias("avg_int_rate"),
+            F.avg(F.when(~is_total, F.col("avg_interest_rate"))).alias("avg_int_rate"),
             of_book("avg_interest_rate").alias("loan_avg_int_rate"),
         ),
         default_rates.agg(
@@ -53,7 +50,7 @@ def headline_figures(
             or_zero(of_book("total_el")).alias("total_el"),
             or_zero(of_book("el_share")).alias("el_share"),
         ),
-        lgd.agg(or_zero(mean_of_grades("avg_lgd")).alias("avg_lgd")),
+        lgd.agg(or_zero(F.avg("avg_lgd")).alias("avg_lgd")),
         concentration.agg(hhi("grade").alias("grade_hhi"), hhi("purpose").alias("purpose_hhi")),
     )
     total_hhi = F.col("grade_hhi") + F.col("purpose_hhi")

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.functions.loans import is_defaulted, is_loss, is_mature, recovery, tier_label
+from loanrisk.functions.loans import is_defaulted, is_loss, is_mature
 from loanrisk.functions.numeric import RATE_PLACES, or_zero, quoted_rate, ratio_or_zero
 from loanrisk.operators.segments import SEGMENT_KEYS, by_dimension, report_total, top_segments
+from loanrisk.operators.totals import Measures
 
 # The rates assumed for loans whose grade has no history to estimate them from.
 FALLBACK_PD = 0.20
@@ -20,19 +21,18 @@ FALLBACK_LGD = 0.46
 
 def loss_history(loans: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """Counts, exposure and observed rates per group. A rate that has no history is null."""
-    lost = is_loss()
-    recovered = F.when(lost, recovery())
-    mature, defaulted = F.count_if(is_mature()), F.count_if(is_defaulted())
+    book = Measures.of(loans)
+    mature, defaulted = book.count(is_mature()), book.count(is_defaulted())
     return loans.groupBy(*keys).agg(
-        F.count("*").alias("n_loans"),
+        book.count().alias("n_loans"),
         mature.alias("mature_loans"),
         defaulted.alias("defaulted_loans"),
-        F.count_if(lost).alias("loss_loans"),
-        F.sum("funded_amnt").alias("total_ead"),
-        F.avg("funded_amnt").alias("avg_ead"),
+        book.count(is_loss()).alias("loss_loans"),
+        book.sum("funded_amnt").alias("total_ead"),
+        book.mean("funded_amnt").alias("avg_ead"),
         F.try_divide(defaulted, mature).alias("pd"),
-        F.avg(1 - recovered).alias("lgd"),
-        F.avg(recovered).alias("recovery"),
+        book.mean("lgd").alias("lgd"),
+        book.mean("recovery").alias("recovery"),
         *measures,
     )
 
@@ -152,7 +152,7 @@ def el_whole_book(loans: DataFrame) -> DataFrame:
 
 def el_by_segment(loans: DataFrame, top_purposes: int = 10) -> DataFrame:
     """Expected loss on mature loans by tier, term and costliest purposes, each at its own rates."""
-    segments = by_dimension(loans.where(is_mature()), "term", "purpose", tier=tier_label())
+    segments = by_dimension(loans.where(is_mature()), "tier", "term", "purpose")
     report = quoted_history(segments, SEGMENT_KEYS).select(
         *SEGMENT_KEYS,
         F.col("n_loans").alias("loan_count"),

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.parsing import parse_text
-from loanrisk.operators.segments import rank, side_by_side, top_rows
-from loanrisk.operators.small_tables import literal_table
+from loanrisk.operators.segments import rank, top_rows, with_empty_groups
 
 # A sketch of 2^15 registers estimates a count with a standard error of 0.6%.
 SKETCH_BITS = 15
@@ -34,9 +33,5 @@ def approx_tape_profile(tape: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_sketch_agg("text", SKETCH_BITS)).alias("approx_distinct"),
         )
     )
-    without_rows = literal_table(
-        tape.sparkSession,
-        [(name, 0, 0, 0) for name in names],
-        "column_name string, n_rows bigint, missing_count bigint, approx_distinct bigint",
-    )
-    return side_by_side(["column_name"], profile, without_rows)
+    counts = ["n_rows", "missing_count", "approx_distinct"]
+    return with_empty_groups(profile, "column_name", names, counts)

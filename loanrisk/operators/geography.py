@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.functions.loans import fico
 from loanrisk.functions.numeric import RATE_PLACES, quoted_rate
 from loanrisk.operators.defaults import default_rate_by
 from loanrisk.operators.expected_loss import as_percentages, quoted_history
 from loanrisk.operators.segments import top_rows
+from loanrisk.operators.totals import Measures
 
 # Bands of yearly income growth by their exclusive upper bound, and the band above them.
 GROWTH_BANDS = (
@@ -22,43 +22,46 @@ TOP_GROWTH_BAND = "Strong Growth (> 5%)"
 
 def top_states(loans: DataFrame, top: int = 20) -> DataFrame:
     """The states with most loans, and the amount funded in each."""
+    book = Measures.of(loans)
     states = (
         loans.dropna(subset="addr_state")
         .groupBy("addr_state")
-        .agg(F.count("*").alias("loan_count"), F.sum("funded_amnt").alias("total_funded"))
+        .agg(book.count().alias("loan_count"), book.sum("funded_amnt").alias("total_funded"))
     )
     return top_rows(states, top, "loan_count", "addr_state")
 
 
 def zip_summary(loans: DataFrame, top: int = 500) -> DataFrame:
     """Volume, pricing, borrowers and local income of the ZIP prefixes with most loans."""
+    book = Measures.of(loans)
     prefixes = loans.dropna(subset="zip_code").groupBy("zip_code")
     report = prefixes.agg(
-        F.count("*").alias("total_loans"),
-        F.sum("loan_amnt").alias("total_amount"),
-        F.avg("loan_amnt").alias("avg_amount"),
-        F.avg("int_rate").alias("avg_int_rate"),
-        F.avg(fico()).alias("avg_fico"),
-        F.avg("annual_inc").alias("avg_income"),
-        F.avg("median_income_2024").alias("avg_census_income"),
-        F.avg("income_growth_23_24").alias("avg_income_growth"),
+        book.count().alias("total_loans"),
+        book.sum("loan_amnt").alias("total_amount"),
+        book.mean("loan_amnt").alias("avg_amount"),
+        book.mean("int_rate").alias("avg_int_rate"),
+        book.mean("fico_midpoint").alias("avg_fico"),
+        book.mean("annual_inc").alias("avg_income"),
+        book.mean("median_income_2024").alias("avg_census_income"),
+        book.mean("income_growth_23_24").alias("avg_income_growth"),
     )
     return top_rows(report, top, "total_loans", "zip_code")
 
 
 def census_enrichment(loans: DataFrame, min_loans: int = 100) -> DataFrame:
     """Census figures beside pricing and credit scores, for prefixes whose income is known."""
+    book = Measures.of(loans)
     return (
         loans.where(F.col("zip_code").isNotNull() & (F.col("median_income_2024") > 0))
         .groupBy("zip_code")
         .agg(
-            F.count("*").alias("loan_count"),
-            F.avg("median_income_2024").alias("avg_median_income"),
-            F.avg("housing_cost_2024").alias("avg_housing_cost"),
-            F.avg("income_growth_22_23").alias("avg_growth_22_23"),
-            F.avg("income_growth_23_24").alias("avg_growth_23_24"),
-            F.avg("int_rate").alias("avg_int_rate"),
-            F.avg(fico()).alias("avg_fico"),
+            book.count().alias("loan_count"),
+            book.mean("median_income_2024").alias("avg_median_income"),
+            book.mean("housing_cost_2024").alias("avg_housing_cost"),
+            book.mean("income_growth_22_23").alias("avg_growth_22_23"),
+            book.mean("income_growth_23_24").alias("avg_growth_23_24"),
+            book.mean("int_rate").alias("avg_int_rate"),
+            book.mean("fico_midpoint").alias("avg_fico"),
         )
         .where(F.col("loan_count") >= min_loans)
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.functions.loans import fico, is_loss, lgd
+from loanrisk.functions.loans import fico, measure
 from loanrisk.functions.numeric import bucket, percent
 from loanrisk.operators.quantiles import describe, exact_quantiles
 from loanrisk.operators.segments import (
@@ -21,6 +21,14 @@ from loanrisk.operators.segments import (
     stack,
     top_rows,
 )
+from loanrisk.operators.totals import Measures
+
+# The histograms' bucket widths in dollars, and their numbers of buckets.
+AMOUNT_WIDTH, AMOUNT_BUCKETS = 2_000, 20
+INCOME_WIDTH, INCOME_BUCKETS = 20_000, 15
+
+# This many credit inquiries in six months count as a warning sign.
+MANY_INQUIRIES = 3
 
 SPREAD_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 SPREAD_MEASURES = (
@@ -38,7 +46,7 @@ def portfolio_snapshot(loans: DataFrame) -> DataFrame:
     """The whole book in one row: size, amounts, pricing, borrowers and the span of issue dates."""
     totals = loans.agg(
         F.count("*").alias("total_loans"),
-        *_loan_amounts(),
+        *_loan_amounts(Measures.of(loans)),
         F.sum("funded_amnt").alias("total_funded_amount"),
         F.avg("funded_amnt").alias("avg_funded_amount"),
         F.avg("int_rate").alias("avg_interest_rate"),
@@ -64,19 +72,20 @@ def portfolio_snapshot(loans: DataFrame) -> DataFrame:
 
 def portfolio_by_grade(loans: DataFrame, with_total: bool = False) -> DataFrame:
     """Volume, pricing and the typical borrower of each grade, and optionally of the whole book."""
-    count = F.count("*").alias("total_loans")
+    book = Measures.of(loans)
+    count = book.count().alias("total_loans")
     measures = [
-        *_loan_amounts(),
-        F.sum("funded_amnt").alias("total_funded"),
-        F.avg("funded_amnt").alias("avg_funded_amount"),
-        F.avg("int_rate").alias("avg_interest_rate"),
-        F.avg(fico()).alias("avg_fico_score"),
-        F.avg("fico_range_low").alias("avg_fico_low"),
-        F.avg("fico_range_high").alias("avg_fico_high"),
-        F.avg("annual_inc").alias("avg_annual_income"),
-        F.avg("dti").alias("avg_dti"),
-        F.avg("emp_length").alias("avg_emp_length_years"),
-        F.avg("credit_history_months").alias("avg_credit_history_months"),
+        *_loan_amounts(book),
+        book.sum("funded_amnt").alias("total_funded"),
+        book.mean("funded_amnt").alias("avg_funded_amount"),
+        book.mean("int_rate").alias("avg_interest_rate"),
+        book.mean("fico_midpoint").alias("avg_fico_score"),
+        book.mean("fico_range_low").alias("avg_fico_low"),
+        book.mean("fico_range_high").alias("avg_fico_high"),
+        book.mean("annual_inc").alias("avg_annual_income"),
+        book.mean("dti").alias("avg_dti"),
+        book.mean("emp_length").alias("avg_emp_length_years"),
+        book.mean("credit_history_months").alias("avg_credit_history_months"),
     ]
     if with_total:
         level, report = ["is_total"], aggregate_with_total(loans, "grade", count, *measures)
@@ -90,96 +99,91 @@ def portfolio_by_segment(
     loans: DataFrame, dimensions: Sequence[str] = ("term", "home_ownership", "loan_status")
 ) -> DataFrame:
     """Volume, pricing and borrowers for each value of several columns, in one scan."""
+    book = Measures.of(loans)
     segments = by_dimension(loans, *dimensions).groupBy(*SEGMENT_KEYS)
     return segments.agg(
-        F.count("*").alias("total_loans"),
-        percent_of_total(F.count("*"), "dimension").alias("pct_of_portfolio"),
-        *_loan_amounts(),
-        F.avg("funded_amnt").alias("avg_funded_amount"),
-        F.avg("int_rate").alias("avg_int_rate"),
-        F.avg(fico()).alias("avg_fico"),
-        F.avg("annual_inc").alias("avg_annual_income"),
-        F.avg("dti").alias("avg_dti"),
+        book.count().alias("total_loans"),
+        percent_of_total(book.count(), "dimension").alias("pct_of_portfolio"),
+        *_loan_amounts(book),
+        book.mean("funded_amnt").alias("avg_funded_amount"),
+        book.mean("int_rate").alias("avg_int_rate"),
+        book.mean("fico_midpoint").alias("avg_fico"),
+        book.mean("annual_inc").alias("avg_annual_income"),
+        book.mean("dti").alias("avg_dti"),
     )
 
 
 def portfolio_by_grade_term(loans: DataFrame) -> DataFrame:
     """Volume and pricing for each pair of grade and term."""
+    book = Measures.of(loans)
     return loans.groupBy("grade", "term").agg(
-        F.count("*").alias("total_loans"), *_loan_amounts(), F.avg("int_rate").alias("avg_int_rate")
+        book.count().alias("total_loans"),
+        *_loan_amounts(book),
+        book.mean("int_rate").alias("avg_int_rate"),
     )
 
 
 def portfolio_by_emp_length(loans: DataFrame) -> DataFrame:
     """Loan size and pricing for each known length of employment."""
-    return loans.dropna(subset="emp_length").groupBy("emp_length").agg(*_size_and_pricing())
+    book = Measures.of(loans)
+    return loans.dropna(subset="emp_length").groupBy("emp_length").agg(*_size_and_pricing(book))
 
 
-def funded_histogram(loans: DataFrame, width: int = 2_000, buckets: int = 20) -> DataFrame:
+def funded_histogram(
+    loans: DataFrame, width: int = AMOUNT_WIDTH, buckets: int = AMOUNT_BUCKETS
+) -> DataFrame:
     """Loans per bucket of funded amount. Unknown amounts form a bucket of their own."""
+    book = Measures.of(loans)
     number = bucket(F.col("funded_amnt"), 0, width, buckets).alias("bucket")
-    counts = loans.groupBy(number).agg(F.count("*").alias("loan_count"))
+    counts = loans.groupBy(number).agg(book.count().alias("loan_count"))
     return counts.select("bucket", *_bucket_bounds("amount", width), "loan_count")
 
 
-def income_histogram(loans: DataFrame, width: int = 20_000, buckets: int = 15) -> DataFrame:
+def income_histogram(
+    loans: DataFrame, width: int = INCOME_WIDTH, buckets: int = INCOME_BUCKETS
+) -> DataFrame:
     """Loan size, pricing and debt ratio per income bucket; incomes beyond the last are left out."""
+    book = Measures.of(loans)
     income = F.col("annual_inc")
     report = (
         loans.where(income < width * buckets)
         .groupBy(bucket(income, 0, width, buckets).alias("bucket"))
-        .agg(*_size_and_pricing(), F.avg("dti").alias("avg_dti"))
+        .agg(*_size_and_pricing(book), book.mean("dti").alias("avg_dti"))
     )
     return report.select("bucket", *_bucket_bounds("income", width), *report.columns[1:])
 
 
 def issuance_trend(loans: DataFrame) -> DataFrame:
     """Lending per issue month and per issue year, told apart by ``grain``."""
-    # Summing per date first leaves a few hundred dates to format, not one per loan.
-    dates = (
-        loans.dropna(subset="issue_d")
-        .groupBy("issue_d")
-        .agg(
-            F.count("*").alias("loans"),
-            F.sum("loan_amnt").alias("amount"),
-            F.count("loan_amnt").alias("amounts"),
-            F.sum("funded_amnt").alias("funded"),
-            F.sum("int_rate").alias("rate"),
-            F.count("int_rate").alias("rates"),
-        )
-    )
-    periods = {
-        "month": F.date_format("issue_d", "yyyy-MM"),
-        "year": F.date_format("issue_d", "yyyy"),
-    }
-    return (
-        stack(dates, periods, "grain", "issue_period")
+    book = Measures.of(loans)
+    starts = {grain: F.trunc("issue_d", grain) for grain in ("month", "year")}
+    periods = (
+        stack(loans.dropna(subset="issue_d"), starts, "grain", "issue_period")
         .groupBy("grain", "issue_period")
         .agg(
-            F.sum("loans").alias("loans_issued"),
-            F.sum("amount").alias("total_amount"),
-            F.try_divide(F.sum("amount"), F.sum("amounts")).alias("avg_amount"),
-            F.sum("funded").alias("total_funded"),
-            F.try_divide(F.sum("rate"), F.sum("rates")).alias("avg_int_rate"),
+            book.count().alias("loans_issued"),
+            book.sum("loan_amnt").alias("total_amount"),
+            book.mean("loan_amnt").alias("avg_amount"),
+            book.sum("funded_amnt").alias("total_funded"),
+            book.mean("int_rate").alias("avg_int_rate"),
         )
     )
+    month, year = (F.date_format("issue_period", pattern) for pattern in ("yyyy-MM", "yyyy"))
+    label = F.when(F.col("grain") == "month", month).otherwise(year)
+    return periods.withColumn("issue_period", label)
 
 
 def grade_distributions(loans: DataFrame, measures: Sequence[str] = SPREAD_MEASURES) -> DataFrame:
-    """The exact spread of some measures within each grade, a row per grade and measure.
-
-    A measure is a numeric column, 'fico_midpoint' or 'positive_income'.
-    """
-    income = F.col("annual_inc")
-    derived = {"fico_midpoint": fico(), "positive_income": F.when(income > 0, income)}
-    report = describe(loans.withColumns(derived), ["grade"], measures, SPREAD_QUANTILES)
+    """The exact spread of some measures within each grade, a row per grade and measure."""
+    values = loans.select("grade", *(measure(name).alias(name) for name in measures))
+    report = describe(values, ["grade"], measures, SPREAD_QUANTILES)
     return report.withColumnRenamed("row_count", "loan_count")
 
 
 def approx_grade_quantiles(loans: DataFrame, accuracy: int = 4_000) -> DataFrame:
     """Quantiles per grade from one pass of sketches, each within ``1 / accuracy`` of its rank."""
-    columns = {name: F.col(name) for name in ("int_rate", "dti", "annual_inc")}
-    values = stack(loans, {**columns, "lgd": F.when(is_loss(), lgd())}, "measure", "value")
+    columns = {name: measure(name) for name in ("int_rate", "dti", "annual_inc", "lgd")}
+    values = stack(loans, columns, "measure", "value")
     estimates = F.percentile_approx("value", list(SPREAD_QUANTILES.values()), accuracy)
     return (
         values.dropna(subset="value")
@@ -191,44 +195,57 @@ def approx_grade_quantiles(loans: DataFrame, accuracy: int = 4_000) -> DataFrame
     )
 
 
-def credit_flags_by_grade(loans: DataFrame, many_inquiries: int = 3) -> DataFrame:
-    """How many borrowers of each grade fell behind before, or asked for credit often of late."""
-    total = F.count("*")
-    delinquent = F.count_if(F.col("delinq_2yrs") > 0)
-    inquiring = F.count_if(F.col("inq_last_6mths") >= many_inquiries)
+def delinquency_by_grade(loans: DataFrame) -> DataFrame:
+    """How many borrowers of each grade fell behind on a payment in the two years before."""
+    book = Measures.of(loans)
+    return loans.groupBy("grade").agg(book.count().alias("total_loans"), *_delinquency(book))
+
+
+def inquiries_by_grade(loans: DataFrame, spread: DataFrame, *more: Column) -> DataFrame:
+    """How many borrowers of each grade asked for credit often of late, after ``more`` measures.
+
+    ``spread`` has the ``p75`` of each grade's inquiries.
+    """
+    book = Measures.of(loans)
+    inquiring = book.count(F.col("inq_last_6mths") >= MANY_INQUIRIES)
     flags = loans.groupBy("grade").agg(
-        total.alias("total_loans"),
-        delinquent.alias("loans_with_delinq"),
-        percent(delinquent, total).alias("delinq_rate_pct"),
-        F.avg("delinq_2yrs").alias("avg_delinq_count"),
-        F.avg("inq_last_6mths").alias("avg_inquiries"),
+        book.count().alias("total_loans"),
+        *more,
+        book.mean("inq_last_6mths").alias("avg_inquiries"),
         inquiring.alias("high_inquiry_count"),
-        percent(inquiring, total).alias("high_inquiry_pct"),
+        percent(inquiring, book.count()).alias("high_inquiry_pct"),
     )
-    p75 = exact_quantiles(loans, ["grade"], "inq_last_6mths", {"p75_inquiries": 0.75})
-    return side_by_side(["grade"], flags, p75).select(
-        *flags.columns[:-2], "p75_inquiries", "high_inquiry_count", "high_inquiry_pct"
+    return side_by_side(["grade"], flags, spread.select("grade", "p75")).select(
+        *flags.columns[:-2], F.col("p75").alias("p75_inquiries"), *flags.columns[-2:]
     )
 
 
+def credit_flags_by_grade(loans: DataFrame) -> DataFrame:
+    """The columns of ``delinquency_by_grade`` and of ``inquiries_by_grade`` together."""
+    spread = exact_quantiles(loans, ["grade"], "inq_last_6mths", {"p75": 0.75})
+    return inquiries_by_grade(loans, spread, *_delinquency(Measures.of(loans)))
+
+
 def verification_by_grade(loans: DataFrame) -> DataFrame:
     """How each grade's loans divide by the way the borrower's income was verified."""
+    book = Measures.of(loans)
     return loans.groupBy("grade", "verification_status").agg(
-        F.count("*").alias("loan_count"),
-        percent_of_total(F.count("*"), "grade").alias("pct_within_grade"),
+        book.count().alias("loan_count"),
+        percent_of_total(book.count(), "grade").alias("pct_within_grade"),
     )
 
 
 def top_purposes(loans: DataFrame, top: int = 15) -> DataFrame:
     """Volume, pricing and borrowers of the purposes with most loans."""
+    book = Measures.of(loans)
     purposes = loans.groupBy("purpose").agg(
-        F.count("*").alias("total_loans"),
-        F.sum("loan_amnt").alias("total_loan_amount"),
-        F.sum("funded_amnt").alias("total_funded"),
-        F.avg("loan_amnt").alias("avg_loan_amount"),
-        F.avg("int_rate").alias("avg_interest_rate"),
-        F.avg(fico()).alias("avg_fico"),
-        F.avg("annual_inc").alias("avg_annual_income"),
+        book.count().alias("total_loans"),
+        book.sum("loan_amnt").alias("total_loan_amount"),
+        book.sum("funded_amnt").alias("total_funded"),
+        book.mean("loan_amnt").alias("avg_loan_amount"),
+        book.mean("int_rate").alias("avg_interest_rate"),
+        book.mean("fico_midpoint").alias("avg_fico"),
+        book.mean("annual_inc").alias("avg_annual_income"),
     )
     return top_rows(purposes, top, "total_loans", "purpose")
 
@@ -239,18 +256,27 @@ def purpose_mix(loans: DataFrame, top: int = 10) -> DataFrame:
     return shown.withColumn("pct_of_shown", percent_of_total(F.col("total_loans")))
 
 
-def _loan_amounts() -> list[Column]:
+def _loan_amounts(book: Measures) -> list[Column]:
+    return [
+        book.sum("loan_amnt").alias("total_loan_amount"),
+        book.mean("loan_amnt").alias("avg_loan_amount"),
+    ]
+
+
+def _size_and_pricing(book: Measures) -> list[Column]:
     return [
-        F.sum("loan_amnt").alias("total_loan_amount"),
-        F.avg("loan_amnt").alias("avg_loan_amount"),
+        book.count().alias("loan_count"),
+        book.mean("funded_amnt").alias("avg_funded"),
+        book.mean("int_rate").alias("avg_int_rate"),
     ]
 
 
-def _size_and_pricing() -> list[Column]:
+def _delinquency(book: Measures) -> list[Column]:
+    delinquent = book.count(F.col("delinq_2yrs") > 0)
     return [
-        F.count("*").alias("loan_count"),
-        F.avg("funded_amnt").alias("avg_funded"),
-        F.avg("int_rate").alias("avg_int_rate"),
+        delinquent.alias("loans_with_delinq"),
+        percent(delinquent, book.count()).alias("delinq_rate_pct"),
+        book.mean("delinq_2yrs").alias("avg_delinq_count"),
     ]
 
 

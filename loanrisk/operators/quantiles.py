@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from loanrisk.functions.numeric import clip, nested_literal
 from loanrisk.operators.segments import side_by_side
 from loanrisk.operators.small_tables import computed_once
+from loanrisk.workspace import checkpoint
 
 PARTS_PER_PASS = 2**15
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def exact_quantiles(
@@ -41,17 +43,9 @@ def quantiles_by_measure(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
     """``exact_quantiles`` of several columns in the same passes, with a row per ``measure``."""
-    values = rows.select(*keys, F.posexplode(F.array(*columns)).alias("_column", "_value"))
-    group = [*keys, "_column"]
-    found = _locate(values.dropna(subset="_value"), group, _holds_position(fractions.values()))
-    # Per fraction at most two ranges are left: those of the values on either side of its position.
-    neighbours = found.groupBy(*group, "_n").agg(
-        F.collect_list(F.struct("_below", "_size", "_low")).alias("_ranges")
-    )
-    measure = nested_literal(list(columns), "array<string>")[F.col("_column")]
-    return neighbours.select(*keys, measure.alias("measure"), _interpolate(fractions)).selectExpr(
-        *keys, "measure", *(f"_quantiles[{n}] AS {name}" for n, name in enumerate(fractions))
-    )
+    values = _values(rows, keys, columns).dropna(subset="_value")
+    cells = _count_parts(values, [*keys, "_column"], "_cell")
+    return _named(_quantiles(values, cells, keys, fractions), columns)
 
 
 def quantile_values(rows: DataFrame, column: str, fractions: Sequence[float]) -> list:
@@ -63,35 +57,70 @@ def quantile_values(rows: DataFrame, column: str, fractions: Sequence[float]) ->
 def describe(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Per group and ``measure``: counts, extremes, exact quantiles, mean and sample deviation."""
-    summaries = (
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count("*").alias("row_count"),
-            F.count(name).alias("value_count"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-            F.avg(name).alias("mean_value"),
-            F.stddev_samp(name).alias("std_value"),
-        )
-        for name in columns
-    )
-    moments = rows.groupBy(*keys).agg(F.inline(F.array(*summaries)))
-    group, quantiles = [*keys, "measure"], quantiles_by_measure(rows, keys, columns, fractions)
+    """Per group and ``measure``: counts, extremes, exact quantiles, mean and sample deviation.
+
+    All but the quantiles come from the first pass that those need anyway.
+    """
+    values, group = _values(rows, keys, columns), [*keys, "_column"]
+    extras = {"_rows": F.count("*"), "_mean": F.avg("_value"), "_variance": F.var_pop("_value")}
+    cells = checkpoint(_count_parts(values, group, "_cell", **extras))
+    filled = cells.where(F.col("_size") > 0).drop(*extras)
+    quantiles = _quantiles(values, filled, keys, fractions)
     spread = ["min_value", *fractions, "max_value", "mean_value", "std_value"]
-    report = side_by_side(group, moments, quantiles)
-    return report.select(*group, "row_count", "value_count", *spread)
+    report = side_by_side(group, _moments(cells, group), quantiles)
+    return _named(report.select(*group, "row_count", "value_count", *spread), columns)
 
 
-def _locate(values: DataFrame, group: list[str], is_wanted: Column) -> DataFrame:
-    """Narrow the wanted ranges down until each holds a single value."""
-    value, low, high, size = map(F.col, ("_value", "_low", "_high", "_size"))
-    values = values.withColumn("_cell", _cell(value, group))
+def _values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    values = rows.select(*keys, F.posexplode(F.array(*columns)).alias("_column", "_value"))
+    return values.withColumn("_cell", _cell(F.col("_value"), [*keys, "_column"]))
+
+
+def _named(report: DataFrame, columns: Sequence[str]) -> DataFrame:
+    name = nested_literal(list(columns), "array<string>")[F.col("_column")]
+    return report.withColumn("_column", name).withColumnRenamed("_column", "measure")
+
+
+def _moments(cells: DataFrame, group: list[str]) -> DataFrame:
+    """Combine the cells' counts, extremes, means and variances into those of their group."""
+    size, whole_group = F.col("_size"), Window.partitionBy(*group)
+    total, count = F.sum(size * F.col("_mean")), F.sum(size)
+    offset = F.col("_mean") - F.try_divide(total.over(whole_group), count.over(whole_group))
+    squares = size * (F.col("_variance") + offset * offset)
+    least, greatest = F.min("_low"), F.max("_high")
+    scatter = F.when(least == greatest, 0.0).otherwise(F.sum("_squares"))
+    return (
+        cells.withColumn("_squares", squares)
+        .groupBy(*group)
+        .agg(
+            F.sum("_rows").alias("row_count"),
+            count.alias("value_count"),
+            least.alias("min_value"),
+            greatest.alias("max_value"),
+            F.try_divide(total, count).alias("mean_value"),
+            F.when(count > 1, F.sqrt(F.try_divide(scatter, count - 1))).alias("std_value"),
+        )
+    )
 
-    cells = _count_parts(values, group, "_cell").withColumns(
-        {"_below": F.lit(0), "_n": F.sum(size).over(Window.partitionBy(*group))}
+
+def _quantiles(
+    values: DataFrame, cells: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
+    group = [*keys, "_column"]
+    found = _locate(values, cells, group, _holds_position(fractions.values()))
+    # Per fraction at most two ranges are left: those of the values on either side of its position.
+    neighbours = found.groupBy(*group, "_n").agg(
+        F.collect_list(F.struct("_below", "_size", "_low")).alias("_ranges")
     )
-    ranges = _rank_parts(cells, group).where(is_wanted)
+    named = (f"_quantiles[{index}] AS {name}" for index, name in enumerate(fractions))
+    return neighbours.select(*group, _interpolate(fractions.values())).selectExpr(*group, *named)
+
+
+def _locate(values: DataFrame, cells: DataFrame, group: list[str], is_wanted: Column) -> DataFrame:
+    """Narrow the wanted cells down to ranges that hold a single value each."""
+    value, low, high, size = map(F.col, ("_value", "_low", "_high", "_size"))
+    counted = {"_below": F.lit(0), "_n": F.sum(size).over(Window.partitionBy(*group))}
+    ranges = _rank_parts(cells.withColumns(counted), group).where(is_wanted)
 
     parent = [*group, "_cell", "_n", "_below"]
     equal_part = F.floor((value - low) / (high - low) * PARTS_PER_PASS)
@@ -120,10 +149,12 @@ def _cell(value: Column, group: list[str]) -> Column:
     return F.xxhash64(*group, leading_bits)
 
 
-def _count_parts(values: DataFrame, parent: list[str], part: Column | str) -> DataFrame:
-    return values.groupBy(*parent, part).agg(
-        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
-    )
+def _count_parts(
+    values: DataFrame, parent: list[str], part: Column | str, **extras: Column
+) -> DataFrame:
+    figures = {"_size": F.count("_value"), "_low": F.min("_value"), "_high": F.max("_value")}
+    parts = values.groupBy(*parent, part)
+    return parts.agg(*(figure.alias(name) for name, figure in (figures | extras).items()))
 
 
 def _rank_parts(parts: DataFrame, parent: list[str]) -> DataFrame:
@@ -153,10 +184,10 @@ def _holds_position(fractions: Collection[float]) -> Column:
     return F.expr(f"exists({_positions(fractions)}, at -> _below - 1 < at AND at < _below + _size)")
 
 
-def _interpolate(fractions: Mapping[str, float]) -> Column:
+def _interpolate(fractions: Collection[float]) -> Column:
     lower, upper = (
         f"filter(_ranges, r -> {side}(at) BETWEEN r._below AND r._below + r._size - 1)[0]._low"
         for side in ("floor", "ceil")
     )
     between = f"{lower} + ({upper} - {lower}) * (at % 1)"
-    return F.expr(f"transform({_positions(fractions.values())}, at -> {between}) AS _quantiles")
+    return F.expr(f"transform({_positions(fractions)}, at -> {between}) AS _quantiles")

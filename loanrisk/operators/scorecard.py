@@ -17,6 +17,7 @@ from loanrisk.functions.loans import (
 )
 from loanrisk.functions.numeric import or_zero, percent, ratio_or_zero
 from loanrisk.operators.expected_loss import grade_pools
+from loanrisk.operators.totals import Measures
 
 # Capital as a multiple of expected loss, by the exclusive upper bound of PD, and above them.
 CAPITAL_MULTIPLES = ((0.1, 2.5), (0.2, 3.0), (0.3, 3.5))
@@ -69,15 +70,21 @@ def raroc_by_grade(pools: DataFrame) -> DataFrame:
     )
 
 
+def loans_by_status(loans: DataFrame) -> DataFrame:
+    """The number of loans with each status, as written."""
+    return loans.groupBy("loan_status").agg(Measures.of(loans).count().alias("total_loans"))
+
+
 def status_migration_matrix(loans: DataFrame) -> DataFrame:
     """The percentage of each grade's loans in each of ``LOAN_STATES``; others are left out."""
+    book = Measures.of(loans)
     known = [status for statuses in LOAN_STATES.values() for status in statuses]
     shares = [
-        percent(F.count_if(has_status(*statuses)), F.count("*")).alias(f"{state}_pct")
+        percent(book.count(has_status(*statuses)), book.count()).alias(f"{state}_pct")
         for state, statuses in LOAN_STATES.items()
     ]
     placed = loans.where(F.col("grade").isNotNull() & has_status(*known))
-    return placed.groupBy("grade").agg(F.count("*").alias("loan_count"), *shares)
+    return placed.groupBy("grade").agg(book.count().alias("loan_count"), *shares)
 
 
 def portfolio_quality(pools: DataFrame) -> DataFrame:

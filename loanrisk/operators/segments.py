@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanrisk.functions.loans import dimension
 from loanrisk.functions.numeric import percent
+from loanrisk.operators.small_tables import literal_table
 
 SEGMENT_KEYS = ("dimension", "segment")
 
@@ -20,10 +22,9 @@ def stack(rows: DataFrame, columns: Mapping[str, Column], name: str, value: str)
     return rows.unpivot(rows.columns, added, name, value)
 
 
-def by_dimension(rows: DataFrame, *columns: str, **derived: Column) -> DataFrame:
+def by_dimension(rows: DataFrame, *dimensions: str) -> DataFrame:
     """Prepare rows to be grouped along several dimensions, by ``SEGMENT_KEYS``, in one scan."""
-    dimensions = {**{name: F.col(name) for name in columns}, **derived}
-    as_text = {name: column.cast("string") for name, column in dimensions.items()}
+    as_text = {name: dimension(name).cast("string") for name in dimensions}
     return stack(rows, as_text, *SEGMENT_KEYS)
 
 
@@ -48,6 +49,15 @@ def side_by_side(keys: Sequence[str], *reports: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*values)
 
 
+def with_empty_groups(
+    report: DataFrame, key: str, expected: Sequence, counts: Sequence[str]
+) -> DataFrame:
+    """Give every expected key a row. In one that was missing the counts are 0, the rest null."""
+    kind = report.schema[key].dataType.simpleString()
+    keys = literal_table(report.sparkSession, [(value,) for value in expected], f"{key} {kind}")
+    return side_by_side([key], report, keys.withColumns(dict.fromkeys(counts, F.lit(0))))
+
+
 def repeat_for_total(rows: DataFrame, key: str) -> DataFrame:
     """Repeat each row with ``is_total`` set and a null key, so a grouping yields a total too."""
     both = rows.withColumn("is_total", F.explode(F.array(F.lit(False), F.lit(True))))

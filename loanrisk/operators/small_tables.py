@@ -34,6 +34,11 @@ def lookup(table: DataFrame) -> DataFrame:
     return checkpoint(table) if small is None else F.broadcast(small)
 
 
+def gathered(table: DataFrame) -> DataFrame:
+    """The table in as few partitions as its size allows; one held in memory needs no shuffle."""
+    return table.coalesce(1) if table.isLocal() else table.hint("rebalance")
+
+
 def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
     """The table's rows, or None if there are more than ``limit``."""
     rows = table.take(limit + 1)

@@ -141,5 +141,6 @@ def _shocked_losses(exposures: DataFrame, settings: Sequence[Row]) -> DataFrame:
         for _, pd_shock, lgd_shock in settings
     )
     names = nested_literal([setting.scenario for setting in settings], "array<string>")
-    by_name = exposures.agg(F.map_from_arrays(names, F.array(*losses)).alias("losses"))
+    amounts = F.array(*losses).cast("array<double>")
+    by_name = exposures.agg(F.map_from_arrays(names, amounts).alias("losses"))
     return by_name.select(F.explode("losses").alias("scenario", "stressed_el")).fillna(0.0)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.concurrency import run_together
+from loanrisk.operators.small_tables import gathered
 from loanrisk.sources import files
 
 # Standard quoting, and text as it is: the leading space of ' 36 months' tells it from '36 months'.
@@ -32,7 +33,7 @@ def store_rows(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def write_report(report: DataFrame, folder: str, name: str, file_format: str = "csv") -> None:
     """Write a report in as few files as its size allows, each sorted by the leading columns."""
-    in_order = report.hint("rebalance").sortWithinPartitions(*report.columns[:3])
+    in_order = gathered(report).sortWithinPartitions(*report.columns[:3])
     write_rows(in_order, folder, name, file_format)
 
 

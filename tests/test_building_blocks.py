@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanrisk import workspace
 from loanrisk.operators import partitioning, quantiles, small_tables
-from loanrisk.operators.quantiles import exact_quantiles, quantile_values
+from loanrisk.operators.quantiles import describe, exact_quantiles, quantile_values
 from loanrisk.operators.segments import aggregate_with_total
 from loanrisk.operators.small_tables import literal_table
 from tests.support import assert_same_rows, by_key
@@ -57,6 +57,22 @@ def test_quantiles_stay_exact_with_too_many_groups_to_broadcast(spark, monkeypat
     assert_quantiles_are_exact(spark)
 
 
+def test_moments_combined_from_cells_equal_those_of_the_values(spark):
+    groups = {
+        name: values for name, values in awkward_groups().items() if name not in ("one", "wide")
+    }
+    rows = [(key, float(x)) for key, values in groups.items() for x in values]
+    rows += [("constant", 0.1)] * 7 + [("one", 4.5), ("one", None), ("empty", None)]
+    table = literal_table(spark, rows, "key string, x double")
+    found = {row.key: row[2:] for row in describe(table, ["key"], ["x"], {"mid": 0.5}).collect()}
+    for key, x in groups.items():
+        expected = (len(x), len(x), x.min(), np.median(x), x.max(), x.mean(), x.std(ddof=1))
+        assert found[key] == pytest.approx(expected, rel=1e-9)
+    assert found["constant"][-1] == 0
+    assert found["one"] == (2, 1, 4.5, 4.5, 4.5, 4.5, None)
+    assert found["empty"] == (1, 0, *[None] * 5)
+
+
 def test_the_median_of_large_integers_loses_no_digit(spark):
     table = literal_table(spark, [(10**17 + n,) for n in (1, 2, 5, 90)], "n bigint")
     assert quantile_values(table, "n", [0.5]) == [10**17 + Decimal("3.5")]

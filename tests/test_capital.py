@@ -261,3 +261,11 @@ def test_the_implied_factor_brackets_the_stressed_loss(
             assert (factor, chance) == (None, None)
     out_of_reach = {name for name, row in report.items() if row.implied_factor is None}
     assert out_of_reach == {"(0.0, 1.0)", "(0.05, 0.5)", "(99.0, 9.0)"}
+
+
+def test_reverse_stress_without_loans_or_without_scenarios(spark):
+    scenarios = literal_table(spark, [("only", 2.0, 2.0)], stress.SCENARIO_SCHEMA)
+    no_loans = stress.reverse_stress_test(scored_of(spark, []), scenarios)
+    assert no_loans.collect() == [("only", 0, None, None)]
+    no_scenarios = stress.reverse_stress_test(scored_of(spark, []), scenarios.where("false"))
+    assert (no_scenarios.collect(), no_scenarios.dtypes) == ([], no_loans.dtypes)

@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanrisk.jobs import exporting, provisioning, reporting
+from loanrisk.jobs.book import Book
 from loanrisk.jobs.outputs import CAPITAL_RESULTS
-from loanrisk.jobs.table_sets import BI_TABLES, CHART_TABLES, DASHBOARD_TABLES
+from loanrisk.jobs.table_sets import BI, CHARTS, DASHBOARD, TableSet
 from loanrisk.operators import profile
+from loanrisk.plans import risk
 from loanrisk.sources import exports, files
-from tests.support import by_key, loans_of, read_csv
+from loanrisk.sources.inputs import read_loans
+from tests.support import assert_same_rows, by_key, data_folder, loans_of, read_csv
 
 
 def subfolders(folder):
@@ -29,7 +32,7 @@ def test_csv_keeps_spaces_quotes_and_line_breaks(spark, tmp_path):
 def test_the_bi_manifest_describes_the_files_and_results_are_added(spark, ten_loans, out):
     files.write_text(spark, out.document(CAPITAL_RESULTS), '{"var_999": 1}')
     manifest = by_key(exporting.export_bi_tables(ten_loans, out), "table_name")
-    assert set(manifest) == set(BI_TABLES) == subfolders(out.folder("bi"))
+    assert set(manifest) == set(BI.tables) == subfolders(out.folder("bi"))
     for name, entry in manifest.items():
         assert len(read_csv(out.folder(f"bi/{name}"))) == entry.row_count
     assert manifest["default_by_grade"][1:] == (3, 8)
@@ -39,34 +42,47 @@ def test_the_bi_manifest_describes_the_files_and_results_are_added(spark, ten_lo
 
 def test_dashboard_tables_are_stored_as_parquet(ten_loans, out):
     manifest = dict(exporting.refresh_dashboard_data(ten_loans, out).collect())
-    stored = {name: pq.read_table(out.folder(f"dashboard/{name}")) for name in DASHBOARD_TABLES}
+    stored = {name: pq.read_table(out.folder(f"dashboard/{name}")) for name in DASHBOARD.tables}
     assert manifest == {name: table.num_rows for name, table in stored.items()}
 
 
 def test_tables_that_fail_are_recorded_and_the_rest_are_written(ten_loans, out):
     manifest = dict(exporting.export_chart_data(ten_loans.drop("total_pymnt"), out).collect())
-    assert set(manifest) == set(CHART_TABLES)
+    assert set(manifest) == set(CHARTS.tables)
     assert (manifest["lgd_by_grade"], manifest["portfolio_composition"]) == (0, 4)
     with pytest.raises(RuntimeError, match="Could not refresh"):
         exporting.refresh_dashboard_data(ten_loans.select("id"), out)
 
 
-def test_a_report_is_computed_once_for_all_its_tables(ten_loans, tmp_path):
-    calls = []
-
-    def report(loans):
-        calls.append(loans)
-        return profile.portfolio_by_grade(loans)
+def test_a_table_that_fails_while_it_is_computed_spares_the_others(ten_loans, tmp_path):
+    def grades(book):
+        return profile.portfolio_by_grade(book.by("product"))
 
     tables = {
-        "whole": (report,),
-        "broken": (report, lambda rows: rows.withColumn("x", F.raise_error("no").cast("int"))),
-        "prime": (report, lambda rows: rows.where("grade < 'C'")),
+        "whole": grades,
+        "broken": lambda book: grades(book).withColumn("x", F.raise_error("no").cast("int")),
+        "prime": lambda book: grades(book).where("grade < 'C'"),
     }
-    manifest = by_key(exporting.export_tables(ten_loans, tables, str(tmp_path)), "table_name")
-    assert len(calls) == 1
-    assert [manifest[name][1:3] for name in tables] == [(4, 10), (0, 0), (2, 8)]
-    assert [manifest[name].error is None for name in tables] == [True, False, True]
+    manifest = exporting.export_tables(ten_loans, TableSet(["product"], [], tables), str(tmp_path))
+    entries = by_key(manifest, "table_name")
+    assert [entries[name][1:3] for name in tables] == [(4, 10), (0, 0), (2, 8)]
+    assert [entries[name].error is None for name in tables] == [True, False, True]
+
+
+@pytest.mark.parametrize("table_set", [BI, DASHBOARD, CHARTS], ids=["bi", "dashboard", "charts"])
+def test_tables_of_a_prepared_book_equal_those_of_the_loans_and_scan_nothing(spark, table_set):
+    edges = [-1e9, -0.01, 0.0, 1999.99, 2_000.0, 39_999.0, 40_000.0, 299_999.0, 300_000.0, None]
+    odd = [
+        {"loan_status": "Default", "funded_amnt": x, "annual_inc": x, "dti": x, "fico_range_low": x}
+        for x in edges
+    ]
+    loans = read_loans(spark, data_folder("sf0.01")).union(loans_of(spark, odd))
+    prepared = Book.prepared(loans, table_set.groupings, table_set.spreads)
+    for table in table_set.tables.values():
+        shared, direct = table(prepared), table(Book(loans))
+        assert direct.inputFiles() and not shared.inputFiles()
+        assert shared.dtypes == direct.dtypes
+        assert_same_rows(shared.collect(), direct.collect())
 
 
 def test_a_rerun_replaces_the_core_reports(ten_loans, out):
@@ -92,16 +108,31 @@ def test_executive_tables_have_total_rows(ten_loans, out):
     assert len(subfolders(out.folder("executive_report"))) == 7
 
 
-def test_the_risk_and_provision_jobs_write_their_reports(ten_loans, out):
-    reporting.risk_scorecard(ten_loans, out)
-    provisioning.historical_expected_loss(ten_loans, out)
-    rows = {
-        "risk/concentration_summary": 4,
-        "risk/raroc_by_grade": 4,
-        "risk/stress_test": 25,
-        "risk/status_migration_matrix": 4,
-        "risk/loans_by_status": 7,
-        "historical_el/loans": 10,
-        "historical_el/by_grade": 4,
-    }
-    assert {name: len(read_csv(out.folder(name))) for name in rows} == rows
+def test_the_risk_job_writes_what_the_single_reports_give(spark, out):
+    data = data_folder("sf0.001")
+    risk.risk_scorecard(spark, data, out.root)
+    for plan in (
+        risk.concentration_summary,
+        risk.raroc_by_grade,
+        risk.stress_test,
+        risk.status_migration_matrix,
+    ):
+        report = plan(spark, data)
+        written = spark.read.csv(out.folder(f"risk/{plan.__name__}"), report.schema, header=True)
+        assert_same_rows(written.collect(), report.collect())
+    statuses = read_csv(out.folder("risk/loans_by_status"))
+    counted = read_loans(spark, data).fillna("").groupBy("loan_status").count().collect()
+    assert {row["loan_status"]: int(row["total_loans"]) for row in statuses} == dict(counted)
+
+
+def test_the_provision_job_writes_loans_and_summaries_that_add_up(spark, ten_loans, out):
+    ungraded = loans_of(spark, [{"funded_amnt": 1_000.0, "term": "t", "purpose": "p"}])
+    provisioning.historical_expected_loss(ten_loans.union(ungraded), out)
+    loans, grades, segments = (
+        read_csv(out.folder(f"historical_el/{name}"))
+        for name in ("loans", "by_grade", "by_term_and_purpose")
+    )
+    assert (len(loans), len(grades)) == (11, 5)
+    assert sum(float(row["el"]) for row in loans) == pytest.approx(2992 + 92)
+    assert sum(float(row["total_el"]) for row in grades) == pytest.approx(2992 + 92)
+    assert [float(row["total_el"]) for row in segments] == pytest.approx([92, 92])
