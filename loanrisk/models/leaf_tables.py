@@ -49,9 +49,11 @@ class LeafTables(NamedTuple):
             allowed[cuts.searchsorted(column)]
             for cuts, allowed, column in zip(self.thresholds, self.allowed, rows.T)
         ]
+        # Per row and tree: the one leaf that all inputs allow, and those that a single input bars.
         by_all, by_all_but_one = ~np.zeros_like(own[0]), np.zeros_like(own[0])
         for leaves in own:
-            by_all, by_all_but_one = by_all & leaves, by_all_but_one & leaves | by_all & ~leaves
+            by_all_but_one = (by_all_but_one & leaves) | (by_all & ~leaves)
+            by_all = by_all & leaves
         reached = self._value(np.arange(len(self.values)), by_all)
         untouched = reached.sum(axis=1)
 
@@ -59,7 +61,7 @@ class LeafTables(NamedTuple):
         for index, (leaves, allowed) in enumerate(zip(own, self.allowed)):
             users = np.flatnonzero((allowed != allowed[0]).any(axis=0))
             other_trees = untouched - reached.take(users, axis=1).sum(axis=1)
-            by_other_inputs = (by_all | by_all_but_one & ~leaves).take(users, axis=1)
+            by_other_inputs = (by_all | (by_all_but_one & ~leaves)).take(users, axis=1)
             by_this_input = leaves.take(users, axis=1)
             for shuffle, donor in enumerate(donors):
                 values = self._value(users, by_other_inputs & by_this_input[donor])

@@ -202,9 +202,9 @@ def delinquency_by_grade(loans: DataFrame) -> DataFrame:
 
 
 def inquiries_by_grade(loans: DataFrame, spread: DataFrame, *more: Column) -> DataFrame:
-    """How many borrowers of each grade asked for credit often of late, after ``more`` measures.
+    """How many borrowers of each grade asked for credit often of late.
 
-    ``spread`` has the ``p75`` of each grade's inquiries.
+    ``spread`` has the ``p75`` of each grade's inquiries, and ``more`` are further aggregates.
     """
     book = Measures.of(loans)
     inquiring = book.count(F.col("inq_last_6mths") >= MANY_INQUIRIES)

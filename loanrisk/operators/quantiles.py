@@ -33,8 +33,8 @@ def exact_quantiles(
     """One row per group that has values: its keys and a column per named fraction.
 
     A quantile is the value at position ``fraction * (n - 1)`` among the n sorted non-null values,
-    interpolated between neighbours; those of an integer column come as exact decimals. Null is a
-    key like any other. All passes but the last run during this call.
+    which must be finite. It is interpolated between neighbours, for an integer column as an exact
+    decimal. Null is a key like any other. All passes but the last run during this call.
     """
     return quantiles_by_measure(rows, keys, [column], fractions).drop("measure")
 
@@ -144,6 +144,7 @@ def _cell(value: Column, group: list[str]) -> Column:
     million cells. Within a group the hash is one to one, as its last input has 64 bits.
     """
     value = clip(value.cast("double"), -1e290, 1e290)
+    # Veltkamp's split: this cuts the last 45 of a double's 53 bits, in three operations.
     scaled = value * (2.0**45 + 1)
     leading_bits = scaled - (scaled - value)
     return F.xxhash64(*group, leading_bits)

@@ -7,12 +7,12 @@ from loanrisk.sources.inputs import read_scored_loans
 
 
 def pd_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge in one row how well the default scores tell defaulted from repaid loans."""
+    """Show in one row how well the default scores tell defaulted from repaid loans."""
     return validation.classification_metrics(_default_scores(spark, data_dir))
 
 
 def pd_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the default scores on repaid and on defaulted loans apart, and on average."""
+    """Rate the default scores on repaid and on defaulted loans apart, and on average."""
     return validation.classification_report(_default_scores(spark, data_dir))
 
 
@@ -27,7 +27,7 @@ def pd_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lgd_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge in one row how far the recovery estimates were from what came back."""
+    """Show in one row how far the recovery estimates were from what came back."""
     return validation.regression_metrics(_recovery_estimates(spark, data_dir))
 
 

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,14 +25,18 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _setup_lock:
-        named = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if context.getCheckpointDir() is None:
-            if not named and not is_local(spark):
+        named, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+        if named:
+            if f"{urlparse(named).path.rstrip('/')}/" not in (in_use or ""):
+                context.setCheckpointDir(named)
+            return named
+        if in_use is None:
+            if not is_local(spark):
                 raise RuntimeError(
-                    f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach"
+                    f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach"
                 )
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="loanrisk-"))
-        return named or context.getCheckpointDir()
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="loanrisk-"))
+        return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:

@@ -131,6 +131,17 @@ def test_outputs_default_to_new_folders_in_the_shared_one(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_checkpoints_go_to_the_folder_that_the_session_names():
+    chosen = []
+    context = SimpleNamespace(
+        getCheckpointDir=lambda: "file:/tmp/x/1", setCheckpointDir=chosen.append
+    )
+    for named in ("/tmp/x", "file:///tmp/x/", "hdfs://cluster/shared"):
+        session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": named})
+        assert workspace.shared_folder(session) == named
+    assert chosen == ["hdfs://cluster/shared"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

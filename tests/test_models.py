@@ -251,7 +251,7 @@ def test_rescoring_with_a_swapped_input_equals_scoring_the_swapped_rows(spark, d
 def test_permutation_importance_is_that_of_a_shuffle_over_all_rows(simple_book, simple_model):
     report = by_key(importance.permutation_importance(simple_model, simple_book), "feature")
     share = simple_book.agg(F.avg("is_default")).first()[0]
-    # With a random other loan's ratio, a loan is judged wrongly if that one is of the other class.
+    # With a random other loan's ratio, a loan is misclassified if that one is of the other class.
     assert report["dti"].importance == pytest.approx(2 * share * (1 - share), abs=0.02)
     assert {row.importance for name, row in report.items() if name != "dti"} == {0}
     assert {row.baseline_accuracy for row in report.values()} == {1}
