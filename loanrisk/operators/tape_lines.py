@@ -4,7 +4,7 @@ Lines have a ``file_id``, a ``line_no`` from 1 and a ``line_text``. Line 1 is th
 file is read by its own, since senders order and choose their columns differently.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.csv_text import split_line
@@ -30,8 +30,10 @@ def read_records(lines: DataFrame) -> DataFrame:
     """
     accepted = F.col("fault").isNull()
     picked = F.transform("_indexes", lambda index: F.get("_values", index))
-    records = _checked(lines).withColumns(
-        {"accepted": accepted, "_fields": F.when(accepted, F.transform(picked, parse_text))}
+    records = (
+        _checked(lines)
+        .withColumn("accepted", accepted)
+        .withColumn("_fields", _once_per_line(F.when(accepted, F.transform(picked, parse_text))))
     )
     fields = (f"_fields[{number}] AS {name}" for number, name in enumerate(TAPE_FIELDS))
     return records.selectExpr(*lines.drop("line_text").columns, "accepted", *fields)
@@ -67,6 +69,15 @@ def _checked(lines: DataFrame) -> DataFrame:
     return (
         lines.where((F.col("line_no") != 1) & (text != ""))
         .join(lookup(layouts), "file_id", "left")
-        .withColumn("_values", split_line(text))
+        .withColumn("_values", _once_per_line(split_line(text)))
         .withColumn("fault", fault)
     )
+
+
+def _once_per_line(value: Column) -> Column:
+    """The value, as the output of a generator.
+
+    Spark moves a later filter ahead of a plain column by repeating the column's expression inside
+    it, which here would split each line again for every field. It cannot do that to a generator.
+    """
+    return F.explode(F.array(value))

@@ -8,7 +8,6 @@ from loanrisk.operators import census, cleaning, deliveries, exploration, tape_l
 from loanrisk.operators.partitioning import cached, spread
 from loanrisk.operators.small_tables import computed_once
 from loanrisk.schema import LOAN_COLUMNS, LOAN_TABLE, TAPE_FIELDS
-from loanrisk.sources import exports, inputs, tape_files
 from loanrisk.sources.database import Database
 from loanrisk.sources.inputs import read_census, read_loans, read_tape, read_tape_lines
 
@@ -102,16 +101,8 @@ def tape_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_loans_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the loan table afresh from the raw tape and the census files.
-
-    Malformed lines of a CSV tape are written beside the load's audit.
-    """
-    years, out = read_census(spark, data_dir), Outputs.at(spark, out_dir)
-    if not inputs.is_csv(spark, data_dir, "loan_tape"):
-        return loading.load_loans(read_tape(spark, data_dir), years, out)
-    lines = read_tape_lines(spark, data_dir, "loan_tape")
-    exports.write_rows(tape_lines.rejected_lines(lines), out.folder("load"), "rejected_lines")
-    return loading.load_loans(tape_files.as_tape(lines), years, out)
+    """Build the loan table afresh from the raw tape and the census files."""
+    return loading.load_loans(*_delivery(spark, data_dir, out_dir))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,16 +114,17 @@ def append_tape_to_master(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Add the tape to the stored loan table, never twice, and count rows per issue year."""
-    tape, years = read_tape(spark, data_dir), read_census(spark, data_dir)
-    return loading.append_delivery(tape, years, _with_loan_table(spark, data_dir, out_dir))
+    tape, years, out = _delivery(spark, data_dir, out_dir)
+    _start_loan_table(data_dir, out)
+    return loading.append_delivery(tape, years, out)
 
 
 def merge_tape_into_master(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Update the stored loan table from the tape by loan id, and show what changed."""
-    tape, years = read_tape(spark, data_dir), read_census(spark, data_dir)
-    out = _with_loan_table(spark, data_dir, out_dir)
+    tape, years, out = _delivery(spark, data_dir, out_dir)
+    _start_loan_table(data_dir, out)
     return loading.merge_delivery(tape, years, out).select(*MERGE_SUMMARY)
 
 
@@ -149,9 +141,15 @@ def database_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
     return database.read(spark, LOAN_TABLE)
 
 
-def _with_loan_table(spark: SparkSession, data_dir: str, out_dir: str | None) -> Outputs:
-    """The output folder. If it has no loan table yet, it gets a copy of the data folder's."""
-    out = Outputs.at(spark, out_dir)
+def _delivery(
+    spark: SparkSession, data_dir: str, out_dir: str | None
+) -> tuple[DataFrame, loading.Census, Outputs]:
+    """The tape, the census years and the output folder, in which malformed lines are noted."""
+    years, out = read_census(spark, data_dir), Outputs.at(spark, out_dir)
+    return read_tape(spark, data_dir, out.folder("load")), years, out
+
+
+def _start_loan_table(data_dir: str, out: Outputs) -> None:
+    """If the output folder has no loan table yet, give it a copy of the data folder's."""
     if not out.loans().exists():
-        out.loans().replace(read_loans(spark, data_dir).select(*LOAN_COLUMNS))
-    return out
+        out.loans().replace(read_loans(out.spark, data_dir).select(*LOAN_COLUMNS))

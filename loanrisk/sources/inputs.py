@@ -49,7 +49,7 @@ def read_census(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
     """The raw census file of each year, all columns as text."""
 
     def read_year(name: str) -> DataFrame:
-        if not is_csv(spark, data_dir, name):
+        if not _is_csv(spark, data_dir, name):
             return read_table(spark, data_dir, name)
         return spark.read.csv(table_path(data_dir, name, "csv"), header=True, escape='"')
 
@@ -58,20 +58,23 @@ def read_census(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
 
 def read_tape_lines(spark: SparkSession, data_dir: str, name: str = "tape_lines") -> DataFrame:
     """Loan files line by line, from CSV files or from a table that already holds their lines."""
-    if is_csv(spark, data_dir, name):
+    if _is_csv(spark, data_dir, name):
         multiline = spark.conf.get(MULTILINE_SETTING, "false").lower() == "true"
         return tape_files.read_lines(spark, table_path(data_dir, name, "csv"), multiline)
     return read_table(spark, data_dir, name)
 
 
-def read_tape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries that wait to be loaded, split into text fields but not cleaned."""
-    if is_csv(spark, data_dir, "loan_tape"):
-        return tape_files.as_tape(read_tape_lines(spark, data_dir, "loan_tape"))
+def read_tape(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:
+    """The deliveries that wait to be loaded, split into text fields but not cleaned.
+
+    If they come as CSV, their malformed lines are written to the report folder.
+    """
+    if _is_csv(spark, data_dir, "loan_tape"):
+        return tape_files.as_tape(read_tape_lines(spark, data_dir, "loan_tape"), report_folder)
     return read_table(spark, data_dir, "loan_tape")
 
 
-def is_csv(spark: SparkSession, data_dir: str, name: str) -> bool:
+def _is_csv(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a raw input comes as CSV rather than as Parquet. It has to come as one of them."""
     if files.exists(spark, table_path(data_dir, name)):
         return False

@@ -1,18 +1,23 @@
 """Read a folder of CSV loan files, of any size, as numbered lines or as a tape."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanrisk.functions.csv_text import join_fields
+from loanrisk.operators.partitioning import cached
 from loanrisk.operators.small_tables import lookup
-from loanrisk.operators.tape_lines import read_records
+from loanrisk.operators.tape_lines import read_records, rejected_lines
 from loanrisk.schema import TAPE_FIELDS
-from loanrisk.sources import files
+from loanrisk.sources import exports, files
 from loanrisk.workspace import checkpoint
 
 # The most columns that a file with line breaks inside its fields can have.
 MAX_MULTILINE_COLUMNS = 256
 
+_log = logging.getLogger(__name__)
+
 
 def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The lines of the UTF-8 files at a path.
@@ -26,7 +31,7 @@ def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataF
     With ``multiline`` a quoted field may hold line breaks, and its whole record counts as one line.
     Each file is then read by a single task, and an unclosed quote spoils the lines after it.
     """
-    if not files.exists(spark, path):
+    if not files.exists(spark, path) or spark.read.text(path).isEmpty():
         raise FileNotFoundError(f"No loan files at {path}")
     records = _read_records(spark, path) if multiline else spark.read.text(path)
     # Places hold for one reading only; the checkpoint makes counts and lines come from the same.
@@ -56,8 +61,16 @@ def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataF
     )
 
 
-def as_tape(lines: DataFrame) -> DataFrame:
-    """The accepted records among ``read_lines``, with the columns of a tape."""
+def as_tape(lines: DataFrame, report_folder: str | None = None) -> DataFrame:
+    """The accepted records among ``read_lines``, with the columns of a tape.
+
+    The other lines are counted in the log, and written to the report folder if there is one.
+    """
+    with cached(rejected_lines(lines)) as rejected:
+        if count := rejected.count():
+            _log.warning("Set aside %d malformed lines of the loan files", count)
+        if report_folder:
+            exports.write_report(rejected, report_folder, "rejected_lines")
     records = read_records(lines).where("accepted")
     return records.select("row_no", "file_id", "received_at", *TAPE_FIELDS)
 

@@ -55,13 +55,18 @@ def read_scores(spark: SparkSession, folder: str) -> DataFrame:
 def fill_rules(tape: DataFrame, folder: str) -> FillRules:
     """The rules of the stream in the folder, fitted on the tape only if it has none yet.
 
-    Rules fitted per batch would make a loan's values depend on what arrived with it.
+    Rules fitted per batch would make a loan's values depend on what arrived with it. So a stream
+    should first be started on a backlog that is typical of what will follow. An empty one gives no
+    rules; nothing is then filled, and the next start fits them.
     """
     spark, path = tape.sparkSession, f"{folder}/fill_rules.json"
-    if not files.exists(spark, path):
-        with cached(with_standard_titles(parse_tape(tape))) as parsed:
-            files.write_text(spark, path, json.dumps(asdict(FillRules.fit(parsed)), indent=2))
-    return FillRules(**json.loads(files.read_text(spark, path)))
+    if files.exists(spark, path):
+        return FillRules(**json.loads(files.read_text(spark, path)))
+    with cached(with_standard_titles(parse_tape(tape))) as parsed:
+        rules = FillRules.fit(parsed)
+    if rules.emptied or rules.medians:
+        files.write_text(spark, path, json.dumps(asdict(rules), indent=2))
+    return rules
 
 
 def _arriving_loans(inbox: Inbox, prefixes: DataFrame, folder: str) -> DataFrame:

@@ -78,3 +78,10 @@ def test_older_versions_are_dropped_before_the_shuffle(explained):
 
     found = operators(explained(newest))
     assert found.index("WindowGroupLimit") < found.index("Exchange")
+
+
+def test_a_line_is_split_once_even_if_its_fields_are_filtered_later(explained):
+    def parsed(spark, data_dir):
+        return parse_tape(ingest.read_tape_files(spark, data_dir).where("accepted"), ["line_no"])
+
+    assert explained(parsed).count("regexp_extract_all") == 1

@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanrisk.operators.census import census_by_zip3, census_features
+from loanrisk.plans import streams
 from loanrisk.sources.stored_table import StoredTable
 from loanrisk.streaming import loading, monitors
 from loanrisk.streaming.inbox import Inbox
-from tests.support import assert_same_rows, one_area_census, tape_of
+from tests.support import assert_same_rows, data_folder, one_area_census, tape_of
 
 
 @pytest.fixture
@@ -107,3 +108,17 @@ def test_a_backlog_is_followed_in_place_or_cut_into_files_once(spark, inbox, fol
     assert_same_rows(recut.arrived(spark).collect(), inbox.arrived(spark).collect())
     deliver(2, {})
     assert Inbox.of_backlog(spark, inbox.path, folder + "2", batches=2) == inbox
+
+
+def test_rules_are_kept_only_once_there_were_rows_to_fit_them_on(spark, folder):
+    assert loading.fill_rules(tape_of(spark, []), folder).medians == {}
+    for ratio in ("3", "8"):
+        assert loading.fill_rules(tape_of(spark, [{"dti": ratio}]), folder).medians == {"dti": 3}
+
+
+def test_a_plan_that_is_run_again_adds_nothing(spark, out):
+    first = streams.stream_load_loans(spark, data_folder("sf0.001"), out.root).collect()
+    again = streams.stream_load_loans(spark, data_folder("sf0.001"), out.root).collect()
+    assert first
+    assert_same_rows(again, first)
+    assert len(list(Path(out.folder("streams/loans/checkpoint/commits")).glob("[0-9]"))) == 4

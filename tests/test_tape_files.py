@@ -130,8 +130,9 @@ def test_fields_may_hold_line_breaks_if_the_session_says_so(spark, tmp_path):
     assert_same_rows(tape.collect(), expected)
 
 
-def test_an_absent_folder_is_an_error(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        tape_files.read_lines(spark, str(tmp_path / "nowhere"))
+def test_an_absent_or_empty_folder_is_an_error(spark, tmp_path):
+    for folder in (tmp_path / "nowhere", tmp_path):
+        with pytest.raises(FileNotFoundError):
+            tape_files.read_lines(spark, str(folder))
     with pytest.raises(FileNotFoundError):
         ingest.read_tape_files(spark, str(tmp_path))
