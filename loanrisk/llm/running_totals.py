@@ -1,0 +1,30 @@
+"""Running totals over a whole table, without sending it through one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from loanrisk.operators.small_tables import literal_table
+from loanrisk.workspace import checkpoint
+
+
+def with_running_total(
+    rows: DataFrame, name: str, amount: Column, order: Sequence[str]
+) -> DataFrame:
+    """Add the sum of a whole-number amount over all rows up to and including each, in an order.
+
+    The rows are dealt into ranges of the order and checkpointed, so a retried task meets the same
+    range. One total per range is fetched, to tell each range where it starts.
+    """
+    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = dict(sorted(ranged.groupBy("_range").agg(F.sum(amount)).collect()))
+    starts = zip(totals, accumulate(totals.values(), initial=0))
+    start_table = literal_table(rows.sparkSession, starts, "_range int, _start bigint")
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.join(F.broadcast(start_table), "_range")
+        .withColumn(name, F.col("_start") + F.sum(amount).over(so_far))
+        .drop("_range", "_start")
+    )
