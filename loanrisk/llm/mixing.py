@@ -82,13 +82,15 @@ class SourceMix:
             served.where(F.col("spent") <= budget)
             .groupBy("queue")
             .agg(F.max(F.struct("epoch", "draw")).alias("last"))
+            .selectExpr("queue", "last.epoch AS last_epoch", "last.draw AS last_draw")
         )
-        plan = targets.join(last_served, "queue", "left")
-        return computed_once(plan.select("queue", "source_size", "target", "last"))
+        shown = targets.select("queue", "source_size", "target")
+        return computed_once(shown.join(last_served, "queue", "left"))
 
     def allotment(self, plan: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``."""
-        copies = F.when(F.col("size") > 0, _copies(F.col("last"), F.col("draw"))).otherwise(0)
+        served = F.struct("last_epoch", "last_draw")
+        copies = F.when(F.col("size") > 0, _copies(served, F.col("draw"))).otherwise(0)
         return self._sized.join(lookup(plan), "queue").select(
             "doc_id",
             "size",
@@ -101,8 +103,8 @@ class SourceMix:
     def documents(self, plan: DataFrame) -> DataFrame:
         """The mix itself: the documents with all their columns, each as often as it is taken."""
         name, copy = unused_name(self._docs, "served"), unused_name(self._docs, "copy")
-        served = lookup(plan.select(F.struct("queue", "last").alias(name)))
-        copies = _copies(F.col(name)["last"], self._draw)
+        served = lookup(plan.select(F.struct("queue", "last_epoch", "last_draw").alias(name)))
+        copies = _copies(F.col(name), self._draw)
         return (
             self._docs.where(whole_text().rlike(WORD))
             .join(served, _queue() == F.col(name)["queue"])
@@ -116,8 +118,8 @@ def _queue() -> Column:
     return F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
 
 
-def _copies(last: Column, draw: Column) -> Column:
-    return F.coalesce(last["epoch"] - (draw > last["draw"]).cast("int"), F.lit(0))
+def _copies(served: Column, draw: Column) -> Column:
+    return F.coalesce(served["last_epoch"] - (draw > served["last_draw"]).cast("int"), F.lit(0))
 
 
 def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:
