@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.llm.batches import (
@@ -59,7 +59,8 @@ def repeated_passages(
 
     A row has ``doc_id``, ``source_doc_id``, the span in each (``start``, ``end``, ``source_start``,
     ``source_end``; code points, end exclusive), ``n_words`` and ``n_edits``. A passage runs for as
-    long as about ``min_identity`` of its words match. Passages may overlap.
+    long as about ``min_identity`` of its words match. Passages may overlap, but none lies within
+    another; of equal ones, that with the smallest source is listed.
 
     Any ``seed_words + window - 1`` equal words in a row share a seed, and one seed is enough. A
     document is compared with the first holder of each of its seeds; so a passage goes unseen
@@ -86,7 +87,8 @@ def repeated_passages(
     )
     matches = salted_join(seeds.drop("is_first"), shared, "seed", counts=shared)
     regions = checkpoint(_chain(matches.where(F.col("source_doc_id") < F.col("doc_id"))))
-    return _align(_cut_out(regions, texts), min_words, min_identity / (1 - min_identity))
+    edit_cost = min_identity / (1 - min_identity)
+    return _outermost(_align(_cut_out(regions, texts), min_words, edit_cost))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -258,3 +260,11 @@ def _passages(regions: pa.RecordBatch, min_words: int, edit_cost: float) -> list
         columns.append(offsets + words.code_points_before(words.starts[first + start]))
         columns.append(offsets + words.code_points_before(words.ends[first + end - 1]))
     return [*columns, word_ranges[1] - word_ranges[0], edits]
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Leave out what a document repeats from one source within a passage from another."""
+    order = "start", F.desc("end"), "source_doc_id", "source_start"
+    earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reached = passages.withColumn("reached", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    return reached.where(F.col("end") > F.col("reached")).drop("reached")
