@@ -4,7 +4,10 @@ Sample text of each language serves zstandard as a raw-content dictionary. A tex
 language whose dictionary compresses it most, unless another does almost as well.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain, zip_longest
 
 import pyarrow as pa
 import zstandard
@@ -28,13 +31,18 @@ _FAST = {"strategy": zstandard.STRATEGY_DFAST, "min_match": 4}
 _THOROUGH = {"strategy": zstandard.STRATEGY_BTULTRA, "min_match": 3, "search_log": 5}
 _SNIPPET_CHARS = 256
 
+# zstandard stores a block as it is unless that saves several bytes. This always does.
+_FILLER = bytes(32)
+
+_SIGNS_TO_SPACES = bytes(b if b > 0x7F or chr(b).isalpha() else 0x20 for b in range(256))
+
 
 def fit_dictionaries(
     labelled: DataFrame,
     *,
     texts_per_language: int = 512,
     excerpt_chars: int = 4096,
-    dictionary_bytes: int = 2**16,
+    dictionary_bytes: int = 2**18,
     max_languages: int = 256,
 ) -> dict[str, bytes]:
     """Build a dictionary for each ``lang``, most frequent language first.
@@ -63,7 +71,7 @@ def fit_dictionaries(
     excerpts = {lang: [] for lang, _ in sorted(sizes, key=lambda size: (-size[1], size[0]))}
     for lang, _, excerpt in sorted(sample.collect()):
         excerpts[lang].append(excerpt)
-    return {lang: _interleave(parts)[:dictionary_bytes] for lang, parts in excerpts.items()}
+    return _build_dictionaries(excerpts, dictionary_bytes)
 
 
 def identify_language(
@@ -110,7 +118,7 @@ class _Classifier:
         if not has_letter or not self.languages:
             return UNDETERMINED, 0.0, not has_letter
         data = _normalize(text)
-        blocks = [data[at : at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
+        blocks = [data[at : at + BLOCK_BYTES] + _FILLER for at in range(0, len(data), BLOCK_BYTES)]
         for compressors in (self.fast, self.thorough):
             sizes = [sum(map(len, map(each.compress, blocks))) for each in compressors]
             best = min(range(len(self.languages)), key=sizes.__getitem__)
@@ -135,16 +143,46 @@ def _compressor(content: bytes, effort: Mapping[str, int]) -> zstandard.ZstdComp
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
-def _interleave(excerpts: Sequence[str]) -> bytes:
-    """A snippet of every excerpt, then another of each, so that any prefix draws on many texts."""
-    starts = range(0, max(map(len, excerpts)), _SNIPPET_CHARS)
-    snippets = (excerpt[at : at + _SNIPPET_CHARS] for at in starts for excerpt in excerpts)
-    return _normalize(" ".join(filter(None, snippets)))
+def _build_dictionaries(excerpts: Mapping[str, Sequence[str]], size: int) -> dict[str, bytes]:
+    """Fill the dictionaries with snippets that are really in their language.
+
+    A licence line or a foreign quotation in one dictionary would draw every text that has it to
+    that language. So a snippet is left out if several languages have it, or if dictionaries made
+    of the other half of the texts clearly give it to another language.
+    """
+    halves = [{lang: _snippets(own[half::2]) for lang, own in excerpts.items()} for half in (0, 1)]
+    users = Counter(chain.from_iterable({*halves[0][lang], *halves[1][lang]} for lang in excerpts))
+    drafts = [{lang: _fill(own, size) for lang, own in half.items()} for half in halves]
+    judges = [_Classifier(draft, MIN_MARGIN) for draft in drafts]
 
+    def trusted(lang: str, half: int) -> Iterable[str]:
+        for snippet in halves[half][lang]:
+            found, _, is_unclear = judges[1 - half].classify(snippet)
+            if users[snippet] == 1 and (found == lang or is_unclear or not drafts[1 - half][lang]):
+                yield snippet
+
+    return {lang: _fill(_in_turns([trusted(lang, 0), trusted(lang, 1)]), size) for lang in excerpts}
 
-def _normalize(text: str) -> bytes:
-    """Lower-case words between spaces; ASCII digits and signs say little about the language."""
-    return f" {text.lower()} ".encode().translate(_SIGNS_TO_SPACES)
 
+def _snippets(excerpts: Sequence[str]) -> list[str]:
+    """Distinct lines or parts of lines, one of each excerpt in turn."""
+    parts = (re.findall(f".{{1,{_SNIPPET_CHARS}}}", excerpt) for excerpt in excerpts)
+    return list(dict.fromkeys(_in_turns(parts)))
 
-_SIGNS_TO_SPACES = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
+
+def _in_turns(sources: Iterable[Iterable[str]]) -> Iterable[str]:
+    return filter(None, chain.from_iterable(zip_longest(*sources)))
+
+
+def _fill(snippets: Iterable[str], size: int) -> bytes:
+    content = bytearray()
+    for snippet in snippets:
+        content += _normalize(snippet)
+        if len(content) >= size:
+            break
+    return bytes(content[:size])
+
+
+def _normalize(text: str) -> bytes:
+    """Lower-case words between single spaces; ASCII digits and signs say little about language."""
+    return b" ".join([b"", *text.lower().encode().translate(_SIGNS_TO_SPACES).split(), b""])
