@@ -40,10 +40,17 @@ IMPERSONAL = """
     {year}{year}{year}{year}|{shout} {shout} {shout}|Contact Us|Privacy Policy|{word} said
 """
 
-# How a person who has been introduced is mentioned again.
+# How a person who has been introduced is mentioned again, and how a thing is.
 MENTIONS = """
     {last}|{last}|{last} said|{last}'s|{lasts}|{loud}|with {last}|to {last}|. {last}|. {last}
+    . {last}|in {last}'s|in {lasts}|from {last}|by {last}|at {last}'s|is {last}|of {last}
 """
+THING_MENTIONS = """
+    {thing}|{thing} said|{thing}'s|{sign}|{sign}!|with {thing}|to {thing}|. {thing}|. {thing}
+    {thing} {thing} {thing}|{thing}. {thing}. {thing}.|{thing}, {thing}, {thing},|{sign} {sign}
+"""
+
+WORDS_PER_EXAMPLE = 100
 
 # Frequent given names and the words for a street, in the same four languages.
 GIVEN_NAMES = """
@@ -56,7 +63,7 @@ STREET_WORDS = "Street Road Avenue Lane Drive Boulevard".split()
 
 
 def planted_examples(
-    docs: DataFrame, *, examples: int = 3000, excerpt_chars: int = 400, seed: int = 0
+    docs: DataFrame, *, examples: int = 5000, excerpt_chars: int = 2000, seed: int = 0
 ) -> DataFrame:
     """Make ``examples`` labelled rows, ``text`` and ``spans``, for ``fit_tagger``.
 
@@ -87,10 +94,10 @@ def plant(excerpt: str, chance: random.Random) -> tuple[str, list[tuple[str, int
     """Set a few phrases between the words of an excerpt; return the text and its personal spans."""
     phrases = [_pick(PERSONAL, chance), _pick(IMPERSONAL, chance), _pick(IMPERSONAL, chance)]
     if re.search("last|full|given", phrases[0]):
-        phrases += [_pick(MENTIONS, chance) for _ in range(chance.randrange(4))]
+        phrases += [_pick(MENTIONS, chance) for _ in range(chance.choice([0, 1, 2, 3, 5, 8]))]
     # Things are mentioned repeatedly too, so repetition alone must not make a name.
-    phrases += [re.sub(r"\{\w+\}", "{thing}", _pick(MENTIONS, chance))] * chance.randrange(3)
-    slots, pieces = _invent(chance), [(word, False) for word in excerpt.split(" ")]
+    phrases += [_pick(THING_MENTIONS, chance)] * chance.choice([0, 1, 2, 3, 5, 10])
+    slots, pieces = _invent(chance), [(word, False) for word in _background(excerpt, chance)]
     for phrase in phrases:
         pieces.insert(chance.randint(0, len(pieces)), (phrase, True))
     text, spans = "", []
@@ -105,6 +112,14 @@ def plant(excerpt: str, chance: random.Random) -> tuple[str, list[tuple[str, int
     return text, spans
 
 
+def _background(excerpt: str, chance: random.Random) -> list[str]:
+    """Some words of the excerpt. Now and then they shout, or a few are said over and over."""
+    words = (excerpt.upper() if chance.random() < 0.03 else excerpt).split(" ")
+    repeats = chance.choice([4, 10, 25]) if chance.random() < 0.15 else 1
+    first = chance.randint(0, max(len(words) - WORDS_PER_EXAMPLE, 0))
+    return words[first : first + WORDS_PER_EXAMPLE // repeats] * repeats
+
+
 def _invent(chance: random.Random) -> dict:
     """For each slot of a phrase, its kind of personal data and a function that fills it."""
 
@@ -136,6 +151,7 @@ def _invent(chance: random.Random) -> dict:
         "iban": ("identifier", lambda: letters(2) + digits(18, 22)),
         "serial": (None, lambda: letters(chance.randrange(3)) + digits(6, 9)),
         "thing": (None, lambda: thing),
+        "sign": (None, thing.upper),
         "word": (None, word),
         "shout": (None, lambda: word().upper()),
         "number": (None, lambda: digits(1, 3)),

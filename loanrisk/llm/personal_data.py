@@ -45,7 +45,7 @@ KINDS = (*PATTERNS, *LABELS[1:])
 
 
 def fit_tagger(
-    labelled: DataFrame, *, max_examples: int = 3000, example_chars: int = 4000, epochs: int = 8
+    labelled: DataFrame, *, max_examples: int = 5000, example_chars: int = 4000, epochs: int = 6
 ) -> SkipChainCrf:
     """Train on rows of ``text`` and ``spans``, an array of ``kind``, ``start`` and ``end``.
 

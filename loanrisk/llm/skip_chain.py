@@ -13,12 +13,17 @@ from typing import NamedTuple
 import numpy as np
 
 from loanrisk.llm.batches import bounds_of
+from loanrisk.llm.components import merge_roots
 from loanrisk.llm.words import changes, hash_spans, runs_of, scramble
 
 LABELS = ("outside", "name", "address", "identifier")
 FEATURE_BITS = 20
 MESSAGE_PASSES = 8
 
+# A feature seen in fewer training texts gets no weight. It would only let the model learn their
+# names by heart, in place of what tells a name.
+MIN_TEXTS_PER_FEATURE = 15
+
 # Each mention is joined to the next two, which keeps the edges in proportion to the text.
 SKIP_DISTANCES = (1, 2)
 
@@ -84,10 +89,10 @@ class TokenGraph:
             (form,),
             (word(-1),),
             (word(-1), gap_before),
-            (word(-2),),
+            (word(-2), shape(-1), gap_before),
             (word(-2), word(-1)),
-            (word(1),),
-            (word(2),),
+            (word(1), gap_after),
+            (word(2), shape(1), gap_after),
             (shape(-1), gap_before, form),
             (form, gap_after, shape(1)),
         )
@@ -98,16 +103,12 @@ class TokenGraph:
         stem_ends = ends[own] - (lowered[ends[own] - 1] == ord("s"))
         stems = hash_spans(lowered, starts[own], stem_ends)
         mentions = np.flatnonzero(self.ends - self.starts >= 3)
-        self.edges = [*((left, left + 1) for left in chains), self._skip_edges(mentions, stems)]
-
-    def _skip_edges(self, mentions: np.ndarray, stems: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mentions = mentions[np.argsort(stems[mentions], kind="stable")]
-        groups = np.cumsum(changes(stems[mentions], self.rows[mentions]))
-        pairs = []
+        groups, skips = np.cumsum(changes(stems[mentions], self.rows[mentions])), []
         for distance in SKIP_DISTANCES:
             left = np.flatnonzero(groups[:-distance] == groups[distance:])
-            pairs.append(np.stack([mentions[left], mentions[left + distance]]))
-        return tuple(np.hstack(pairs))
+            skips.append(np.stack([mentions[left], mentions[left + distance]]))
+        self.edges = [*((left, left + 1) for left in chains), tuple(np.hstack(skips))]
 
     def labels_from(self, spans: Sequence[Sequence[tuple[str, int, int]]]) -> np.ndarray:
         """Each variable's label, given each text's spans. Spans of other kinds are ignored."""
@@ -129,7 +130,7 @@ class SkipChainCrf(NamedTuple):
 
     @classmethod
     def fit(
-        cls, batches: Sequence[tuple[TokenGraph, np.ndarray]], epochs: int, rate: float = 0.4
+        cls, batches: Sequence[tuple[TokenGraph, np.ndarray]], epochs: int, rate: float = 0.7
     ) -> "SkipChainCrf":
         """Maximise the likelihood of labelled graphs by AdaGrad, with beliefs for expectations."""
         count, identity = len(LABELS), np.eye(len(LABELS), dtype=np.float32)
@@ -138,12 +139,16 @@ class SkipChainCrf(NamedTuple):
         )
         weight_squares, pair_squares = np.ones_like(model.weights), np.ones_like(model.pairs)
         indexed = [np.unique(graph.features.ravel(), return_inverse=True) for graph, _ in batches]
+        support = np.zeros(2**FEATURE_BITS, int)
+        for graph, _ in batches:
+            np.add.at(support, np.unique(graph.rows << 32 | graph.features) % 2**32, 1)
         for _ in range(epochs):
             for (graph, labels), (used, which) in zip(batches, indexed):
                 truth = identity[:, labels]
-                beliefs, expected_pairs = model.infer(graph)
+                beliefs, expected_pairs = propagate(model.scores(graph), graph.edges, model.pairs)
                 errors = np.tile(truth - beliefs, len(graph.features))
                 slope = np.stack([np.bincount(which, error, len(used)) for error in errors])
+                slope = slope * (support[used] >= MIN_TEXTS_PER_FEATURE)
                 weight_squares[:, used] += slope**2
                 model.weights[:, used] += rate * slope / np.sqrt(weight_squares[:, used])
 
@@ -154,16 +159,24 @@ class SkipChainCrf(NamedTuple):
                 model.pairs[:] += rate * slope / np.sqrt(pair_squares)
         return model
 
-    def infer(self, graph: TokenGraph) -> tuple[np.ndarray, np.ndarray]:
-        """Each variable's (column) belief in each label, and the expected label pairs per edge type."""
-        scores = sum(self.weights.take(feature, axis=1) for feature in graph.features)
-        return propagate(scores, graph.edges, self.pairs)
+    def scores(self, graph: TokenGraph) -> np.ndarray:
+        """What its own features say for each label (row) of each variable (column)."""
+        return sum(self.weights.take(feature, axis=1) for feature in graph.features)
 
     def spans(self, graph: TokenGraph, min_belief: float) -> list[tuple[int, str, int, int, float]]:
-        """Row, kind, start, end and least belief of each run of chained tokens with one label."""
-        beliefs, _ = self.infer(graph)
+        """Row, kind, start, end and least belief of each run of chained tokens with one label.
+
+        Many mentions of a word can talk each other into a label. So it stands only if edges lead,
+        through tokens that share it, to one whose own features speak for it.
+        """
+        scores = self.scores(graph)
+        beliefs, _ = propagate(scores, graph.edges, self.pairs)
         certainty = beliefs.max(axis=0)
         labels = np.where(certainty >= min_belief, beliefs.argmax(axis=0), 0)
+        left, right = np.hstack(graph.edges)
+        agree = (labels[left] == labels[right]) & (labels[left] > 0)
+        entities = merge_roots(np.arange(len(labels)), left[agree], right[agree])
+        labels *= np.isin(entities, entities[(scores.argmax(axis=0) == labels) & (labels > 0)])
         continues = np.zeros(len(labels) + 1, bool)
         for left, right in graph.edges[:SKIP]:
             continues[right] = labels[left] == labels[right]
@@ -184,7 +197,10 @@ class SkipChainCrf(NamedTuple):
 def propagate(
     scores: np.ndarray, edges: Sequence[tuple[np.ndarray, np.ndarray]], pairs: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sum-product message passing, all edges at once. It is exact where the graph is a short tree."""
+    """Sum-product message passing, all edges at once. It is exact where the graph is a short tree.
+
+    Returns each variable's belief in each label, and the expected label pairs per edge type.
+    """
     potentials = np.exp(pairs)
     # Route 2t carries edge type t from left to right, and route 2t + 1 carries it back.
     routes = []
