@@ -1,5 +1,6 @@
 """Load raw deliveries into the stored loan table, by replacing, appending or merging."""
 
+import json
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -12,9 +13,11 @@ from loanrisk.jobs.outputs import Outputs
 from loanrisk.operators import cleaning, deliveries
 from loanrisk.operators.census import census_by_zip3, census_features
 from loanrisk.operators.partitioning import cached, spread
-from loanrisk.operators.small_tables import computed_once
-from loanrisk.schema import LOAN_COLUMNS, LOAN_TABLE
-from loanrisk.sources import exports
+from loanrisk.operators.small_tables import computed_once, literal_table, lookup
+from loanrisk.schema import LOAN_COLUMNS
+from loanrisk.sources import exports, files
+from loanrisk.sources.inputs import read_loans
+from loanrisk.sources.stored_table import offer_to_sql
 
 Census = Mapping[int, DataFrame]
 
@@ -43,52 +46,71 @@ def cleaned_tape(
         yield cleaning.with_census(rules.apply(parsed), prefixes)
 
 
-def report_dropped_rows(tape: DataFrame) -> int:
-    """Log and return the number of tape rows that are not loans."""
+def report_dropped_rows(tape: DataFrame, out: Outputs) -> int:
+    """Count the tape rows that are not loans, from their ids alone; write and return the count."""
     dropped = cleaning.count_dropped_rows(tape)
-    _log.info("Dropped %d footer, header and other rows without a proper loan id", dropped)
+    if dropped:
+        _log.warning("Dropped %d footer, header and other rows without a proper loan id", dropped)
+    report = json.dumps({"dropped_rows": dropped})
+    files.write_text(out.spark, out.folder("load/dropped_rows.json"), report)
     return dropped
 
 
+def start_loan_table(data_dir: str, out: Outputs) -> None:
+    """If the output folder has no loan table yet, give it a copy of the data folder's."""
+    if not out.loans().exists():
+        out.loans().replace(read_loans(out.spark, data_dir).select(*LOAN_COLUMNS))
+
+
 def load_loans(tape: DataFrame, census: Census, out: Outputs) -> DataFrame:
     """Build the loan table from a tape alone, replacing an earlier load, and audit it.
 
-    The table is then also a SQL view, in which a filter on ``issue_year`` skips the other years.
     Returns the stored rows, each with the ``row_no`` it had on the tape.
     """
     with cleaned_tape(tape, census) as loans:
         out.loans().replace(loans, notes=["row_no"])
-    stored = out.loans().read("row_no", "issue_year")
-    stored.createOrReplaceTempView(LOAN_TABLE)
-    dropped = F.lit(report_dropped_rows(tape))
+    offer_to_sql(out.spark, out.root)
+    stored, dropped = out.loans().read("row_no"), F.lit(report_dropped_rows(tape, out))
     audit = deliveries.load_audit(stored).withColumn("dropped_rows", dropped)
     exports.write_rows(audit, out.folder("load"), "audit")
     return stored.select("row_no", *LOAN_COLUMNS)
 
 
 def append_delivery(tape: DataFrame, census: Census, out: Outputs) -> DataFrame:
-    """Add all of a tape's loans to the table, once however often this runs; return the audit."""
-    book, delivery = out.loans(), deliveries.delivery_id(tape)
-    if delivery in book.deliveries():
-        _log.info("Delivery %s is already in the loan table", delivery)
-    else:
-        with cleaned_tape(tape, census, carry=()) as loans:
-            book.append(loans, delivery)
-    return deliveries.audit_by_issue_year(book.read("part"), F.col("part") == delivery)
+    """Add the loans of those of a tape's files that the table lacks, and return the audit.
+
+    The audit counts all of the tape's files as added, whichever run added them.
+    """
+    book, names = out.loans(), deliveries.delivery_names(tape)
+    known = book.deliveries()
+    if new := {file: name for file, name in names.items() if name not in known}:
+        wanted = literal_table(out.spark, zip(new), "new_file bigint")
+        is_new = F.col("file_id").eqNullSafe(F.col("new_file"))
+        with cleaned_tape(tape, census, carry=["file_id"]) as loans:
+            added = loans.join(lookup(wanted), is_new, "left_semi")
+            book.append(added.drop("file_id"), *new.values())
+        known = book.deliveries()
+    offer_to_sql(out.spark, out.root)
+    is_added = F.col("part").isin({known[name] for name in names.values()})
+    return deliveries.audit_by_issue_year(book.read("part"), is_added)
 
 
 def merge_delivery(tape: DataFrame, census: Census, out: Outputs) -> DataFrame:
     """Refresh the table with the newest row of each loan on the tape.
 
-    Returns the merged table with each row's ``change_type``.
+    A scan of the ids finds the data files that hold a restated loan, and only those are written
+    again. Returns the merged table with each row's ``change_type``.
     """
     book, folder = out.loans(), out.folder("load")
-    stored = book.read()
     with cleaned_tape(tape, census, carry=deliveries.VERSION_ORDER) as loans:
-        # Stored, the ids have a known size. Spark broadcasts them if that is within its limit,
-        # and only otherwise shuffles the table.
+        # Stored, the ids have a known size. Spark broadcasts them if that is within its limit.
         ids = exports.store_rows(loans.select("id").distinct(), folder, "delivered_ids")
-        restated = exports.store_rows(deliveries.restated_ids(stored, ids), folder, "restated_ids")
+        restated = deliveries.restated_ids(book.read("data_file"), ids)
+        restated = exports.store_rows(restated, folder, "restated_ids")
+        touched = [name for (name,) in restated.select("data_file").distinct().collect()]
+        stored = book.read("data_file", data_files=touched)
         merged = deliveries.merge_loans(stored, deliveries.latest_versions(loans), restated)
-        book.rewrite(merged, notes=["change_type"])
-    return book.read("change_type")
+        part = book.exchange(touched, merged, notes=["change_type"])
+    offer_to_sql(out.spark, out.root)
+    change = F.when(F.col("part") == part, F.col("change_type")).otherwise("kept")
+    return book.read("change_type", "part").withColumn("change_type", change).drop("part")

@@ -1,5 +1,7 @@
 """Bring a cleaned delivery together with the stored loans, and check the outcome."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,14 +11,19 @@ from loanrisk.schema import LOAN_COLUMNS, TAPE_FIELDS
 VERSION_ORDER = ("received_at", "row_no")
 
 
-def delivery_id(tape: DataFrame) -> str:
-    """A fingerprint of the tape's content, the same however its rows are ordered or split."""
-    content = [name for name in ("row_no", *TAPE_FIELDS) if name in tape.columns]
-    rows, digest = tape.agg(F.count("*"), F.bit_xor(F.xxhash64(*content))).first()
-    return f"{rows}-{(digest or 0) % 2**64:016x}"
+def delivery_names(tape: DataFrame) -> dict[int, str]:
+    """For each ``file_id`` of the tape, a name that tells that delivery from any other.
+
+    It is the file's own name, or else its id, with a fingerprint of its fields. Neither changes
+    when rows are reordered or other files join the tape.
+    """
+    content = F.struct(*(name for name in TAPE_FIELDS if name in tape.columns)).cast("string")
+    name = F.col("file_name" if "file_name" in tape.columns else "file_id").alias("name")
+    digests = tape.groupBy("file_id", name).agg(F.sum(F.xxhash64(content).cast("decimal(28)")))
+    return {file: f"{name}-{int(digest) % 2**64:016x}" for file, name, digest in digests.collect()}
 
 
-def latest_versions(delivery: DataFrame) -> DataFrame:
+def latest_versions(delivery: DataFrame, columns: Sequence[str] = LOAN_COLUMNS) -> DataFrame:
     """The newest row of each loan.
 
     Spark applies the rank filter within every task before the shuffle, so a loan that was sent
@@ -24,24 +31,24 @@ def latest_versions(delivery: DataFrame) -> DataFrame:
     """
     newest_first = Window.partitionBy("id").orderBy(*map(F.desc, VERSION_ORDER))
     ranked = delivery.withColumn("_age", F.row_number().over(newest_first))
-    return ranked.where(F.col("_age") == 1).select(*LOAN_COLUMNS)
+    return ranked.where(F.col("_age") == 1).select(*columns)
 
 
 def restated_ids(stored: DataFrame, delivered_ids: DataFrame) -> DataFrame:
-    """The stored ids that were delivered again. At most ids are shuffled, each once per task."""
-    return stored.select("id").distinct().join(delivered_ids, "id", "left_semi")
+    """The stored ids that were delivered again, once for each ``data_file`` that holds them."""
+    return stored.select("id", "data_file").distinct().join(delivered_ids, "id", "left_semi")
 
 
 def merge_loans(stored: DataFrame, incoming: DataFrame, restated: DataFrame) -> DataFrame:
     """Let each incoming loan, one row per id, replace all stored rows of that id or be added.
 
-    ``change_type`` says whether a row was kept, updated or inserted. The wide stored rows meet
-    only the ``restated_ids``, usually far fewer than the delivery has.
+    ``change_type`` says whether a row was kept, updated or inserted. The wide stored rows meet only
+    the ``restated_ids``, and by id and file, so no key has more rows than one file.
     """
-    kept = stored.join(restated, "id", "left_anti").withColumn("change_type", F.lit("kept"))
-    updates = restated.withColumn("change_type", F.lit("updated"))
+    kept = stored.join(restated, ["id", "data_file"], "left_anti").drop("data_file")
+    updates = restated.select("id", F.lit("updated").alias("change_type")).distinct()
     changed = incoming.join(updates, "id", "left").fillna({"change_type": "inserted"})
-    return kept.unionByName(changed)
+    return kept.withColumn("change_type", F.lit("kept")).unionByName(changed)
 
 
 def audit_by_issue_year(loans: DataFrame, is_added: Column) -> DataFrame:

@@ -1,6 +1,7 @@
 """A Spark session for the command line. The library itself works with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,19 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle width are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("loanrisk")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session other settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

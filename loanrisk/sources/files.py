@@ -1,13 +1,54 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The fields of a ``File``, as Spark's source of binary files gives them without opening any.
+FILE_FIELDS = ("path", "_metadata.file_path", "length", "unix_micros(modificationTime)")
+
+
+class File(NamedTuple):
+    """A file's path, the form of it that scans report, its bytes and when it was written."""
+
+    path: str
+    uri: str
+    size: int
+    modified: int
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+    @property
+    def pattern(self) -> str:
+        """The glob pattern that matches just this file."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+
 
+def listing(spark: SparkSession, path: str) -> list[File]:
+    """The files that Spark would read at a path or glob pattern, sorted, less the empty ones."""
+    return described(spark.read.load(path, "binaryFile").selectExpr(*FILE_FIELDS))
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+def described(rows: DataFrame) -> list[File]:
+    """The files in a table of ``FILE_FIELDS``, sorted. Spark holds such a list for any scan."""
+    return sorted(File(*row) for row in rows.where("length > 0").collect())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, as a listing gives it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what is at the path is a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

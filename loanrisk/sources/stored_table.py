@@ -1,11 +1,11 @@
-"""A Parquet table that can be replaced or added to without readers seeing a half-done write.
+"""A Parquet table that can be changed without readers seeing a half-done write.
 
-    <path>/version=<n>/part=<name>/issue_year=<year>/...
+    <path>/_table.json
+    <path>/part=<name>/issue_year=<year>/...
 
-Replacing writes the first part of a new version, and appending writes one more part of the
-newest. A part counts once its marker, written last, is there. So a stopped job leaves the table
-as it was, and a rerun writes the unfinished part again. There must be one writer at a time.
-Earlier versions stay for readers that still use them, until their owner removes them.
+Every write goes to a new part, which counts once the small description file names it. So a stopped
+job leaves the table as it was. There must be one writer at a time. Files that the table no longer
+uses stay for readers that still do, until their owner removes them.
 
 Notes are columns that say how rows came into the table. They are stored with the rows of one
 write, but are no part of the schema and are read only on request.
@@ -13,8 +13,9 @@ write, but are no part of the schema and are read only on request.
 
 import json
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,17 @@ from pyspark.sql import functions as F
 from loanrisk.schema import LOAN_TABLE
 from loanrisk.sources import files
 
-_FIRST_PART = "base"
-_MARKER = "_part.json"
 _FOLDER_COLUMNS = {"part": "string", "issue_year": "int"}
+_DATA_FILE = r"part=[0-9a-f]{32}/.+"
+
+
+@dataclass
+class _Description:
+    columns: dict[str, str]
+    notes: dict[str, str] = field(default_factory=dict)
+    parts: list[str] = field(default_factory=list)
+    retired_files: list[str] = field(default_factory=list)
+    deliveries: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -35,82 +44,88 @@ class StoredTable:
     path: str
 
     def exists(self) -> bool:
-        """Whether a version was ever completed."""
-        return self._newest_version() > 0
+        """Whether a write was ever completed."""
+        return files.exists(self.spark, self._description_path)
+
+    def deliveries(self) -> dict[str, str]:
+        """The deliveries stored since the table was last replaced, and the part each went into."""
+        return self._describe().deliveries if self.exists() else {}
 
-    def replace(self, rows: DataFrame, notes: Sequence[str] = ()) -> None:
+    def replace(self, rows: DataFrame, *deliveries: str, notes: Sequence[str] = ()) -> None:
         """Make the rows the table's whole content."""
-        self._write(rows, self._newest_version() + 1, _FIRST_PART, notes, deliveries=[])
-
-    def rewrite(self, rows: DataFrame, notes: Sequence[str] = ()) -> None:
-        """Store rows derived from the present ones; what was appended still counts as appended."""
-        self._check_schema(rows.drop(*notes))
-        self._write(rows, self._newest_version() + 1, _FIRST_PART, notes, self.deliveries())
-
-    def append(self, rows: DataFrame, delivery: str) -> None:
-        """Add the rows as a part named after their delivery, unless that was done before."""
-        if delivery == _FIRST_PART or not re.fullmatch(r"[\w-]+", delivery):
-            raise ValueError(f"{delivery!r} cannot name a delivery")
-        self._check_schema(rows)
-        if delivery not in self.deliveries():
-            self._write(rows, self._newest_version(), delivery, (), [delivery])
-
-    def deliveries(self) -> list[str]:
-        """The names of the deliveries appended since the table was last replaced."""
-        return [name for part in self._parts().values() for name in part["deliveries"]]
-
-    def read(self, *extra: str) -> DataFrame:
-        """The table's rows. Notes, ``part`` and ``issue_year`` can be asked for as extras."""
-        parts = self._parts()
-        types = {}
-        for part in parts.values():
-            types |= part["columns"] | part["notes"]
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in (types | _FOLDER_COLUMNS).items())
-        folder, first = next(iter(parts.items()))
-        reader = self.spark.read.schema(schema).option("basePath", folder.rpartition("/")[0])
-        return reader.parquet(*parts).select(*first["columns"], *extra)
-
-    def _write(
-        self, rows: DataFrame, version: int, part: str, notes: Sequence[str], deliveries: list[str]
-    ) -> None:
-        marker = {
-            "columns": dict(rows.drop(*notes).dtypes),
-            "notes": dict(rows.select(*notes).dtypes),
-            "deliveries": deliveries,
-        }
-        folders = {"issue_year": F.year("issue_d")} if "issue_d" in rows.columns else {}
-        writer = rows.withColumns(folders).write.partitionBy(*folders)
-        folder = self._folder(version, part)
-        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
-        files.write_text(self.spark, f"{folder}/{_MARKER}", json.dumps(marker))
-
-    def _check_schema(self, rows: DataFrame) -> None:
-        stored = list(next(iter(self._parts().values()))["columns"].items())
-        if rows.dtypes != stored:
-            difference = sorted(set(rows.dtypes) ^ set(stored)) or "their order"
+        self._add_part(_Description(dict(rows.drop(*notes).dtypes)), rows, notes, deliveries)
+
+    def append(self, rows: DataFrame, *deliveries: str, notes: Sequence[str] = ()) -> None:
+        """Add the rows of the named deliveries, unless that was done before."""
+        if not self.exists():
+            self.replace(rows, *deliveries, notes=notes)
+        elif not set(deliveries) <= set(self.deliveries()):
+            self._add_part(self._describe(), rows, notes, deliveries)
+
+    def exchange(
+        self, data_files: Collection[str], rows: DataFrame, notes: Sequence[str] = ()
+    ) -> str:
+        """Put rows in the place of some data files, and return their part. Other files stay."""
+        table = self._describe()
+        table.retired_files += data_files
+        return self._add_part(table, rows, notes, ())
+
+    def read(self, *extra: str, data_files: Collection[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its data files.
+
+        Notes, ``part``, ``issue_year`` and ``data_file`` can be asked for as extra columns.
+        """
+        table = self._describe()
+        types = table.columns | table.notes | _FOLDER_COLUMNS
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+
+        def scan(names: Collection[str]) -> DataFrame:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            return reader.parquet(*(f"{self.path}/{name}" for name in sorted(names)))
+
+        rows = scan([f"part={part}" for part in table.parts] if data_files is None else data_files)
+        if table.retired_files:
+            found = {re.search(_DATA_FILE, path)[0] for path in rows.inputFiles()}
+            rows = scan(found.difference(table.retired_files))
+        data_file = F.regexp_extract("_metadata.file_path", _DATA_FILE, 0)
+        return rows.withColumn("data_file", data_file).select(*table.columns, *extra)
+
+    def _add_part(
+        self, table: _Description, rows: DataFrame, notes: Sequence[str], deliveries: Sequence[str]
+    ) -> str:
+        given, stored = rows.drop(*notes).dtypes, list(table.columns.items())
+        if given != stored:
+            difference = sorted(set(given) ^ set(stored)) or "their order"
             raise ValueError(f"The rows' columns differ from those of {self.path} in {difference}")
-
-    def _parts(self) -> dict[str, dict]:
-        """The finished parts of the newest version: each one's folder and marker."""
-        markers = self._markers(self._newest_version(), "*")
-        if not markers:
+        part = uuid.uuid4().hex
+        folders = {"issue_year": F.year("issue_d")} if "issue_d" in rows.columns else {}
+        rows.withColumns(folders).write.partitionBy(*folders).parquet(f"{self.path}/part={part}")
+        table.parts.append(part)
+        table.notes |= dict(rows.select(*notes).dtypes)
+        table.deliveries |= dict.fromkeys(deliveries, part)
+        files.write_text(self.spark, self._description_path, json.dumps(asdict(table)))
+        return part
+
+    def _describe(self) -> _Description:
+        if not self.exists():
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return {
-            path.removesuffix(f"/{_MARKER}"): json.loads(files.read_text(self.spark, path))
-            for path in markers
-        }
+        return _Description(**json.loads(files.read_text(self.spark, self._description_path)))
 
-    def _newest_version(self) -> int:
-        markers = self._markers("*", _FIRST_PART)
-        return max((int(re.findall(r"/version=(\d+)/", path)[-1]) for path in markers), default=0)
-
-    def _markers(self, version: int | str, part: str) -> list[str]:
-        return files.matching(self.spark, f"{self._folder(version, part)}/{_MARKER}")
-
-    def _folder(self, version: int | str, part: str) -> str:
-        return f"{self.path}/version={version}/part={part}"
+    @property
+    def _description_path(self) -> str:
+        return f"{self.path}/_table.json"
 
 
 def loan_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The loan table that loads, appends and merges keep in an output folder."""
+    """The loan table that loads, appends, merges and streams keep in an output folder."""
     return StoredTable(spark, f"{folder}/{LOAN_TABLE}")
+
+
+def offer_to_sql(spark: SparkSession, folder: str) -> None:
+    """Let the session's SQL find the folder's loan table, as it is now, as ``loans_master``.
+
+    ``loans_master_by_year`` adds ``issue_year``, on which a filter skips the other years' files.
+    """
+    loans = loan_table(spark, folder).read("issue_year")
+    loans.createOrReplaceTempView(f"{LOAN_TABLE}_by_year")
+    loans.drop("issue_year").createOrReplaceTempView(LOAN_TABLE)

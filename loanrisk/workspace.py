@@ -1,5 +1,6 @@
 """The shared folder that holds checkpoints and the output of jobs given no folder of their own."""
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_log = logging.getLogger(__name__)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -39,9 +41,19 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The path of a new folder in the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/loanrisk-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """Return the caller's output folder or, without one, a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark).rstrip('/')}/loanrisk-{uuid.uuid4().hex}"
+    """Return the caller's output folder or, with a warning, a scratch folder in its place."""
+    if not chosen:
+        chosen = scratch_folder(spark)
+        _log.warning(
+            "Writing to the scratch folder %s; name an out_dir to keep the results", chosen
+        )
+    return chosen
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
