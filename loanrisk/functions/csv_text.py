@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers never backtrack, so a line of any length matches in one sweep.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+WHOLE_LINE = rf"{_FIELD}(?:,{_FIELD})*+"
+UNFINISHED_LINE = rf'(?:{_FIELD},)*+"(?:[^"]++|"")*+'
 _FIELD_AND_COMMA = rf"({_FIELD}),"
 
 
@@ -20,20 +21,10 @@ def split_line(line: Column) -> Column:
     """
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_LINE), F.transform(quoted_fields, _unquote)
+        line.rlike(rf"\A{WHOLE_LINE}\z"), F.transform(quoted_fields, _unquote)
     )
 
 
-def join_fields(fields: Column) -> Column:
-    """The line that ``split_line`` reads as these fields, less the nulls at their end."""
-    return F.rtrim(F.array_join(F.transform(fields, _quote), ",", ""), F.lit(","))
-
-
-def _quote(field: Column) -> Column:
-    quote = F.lit('"')
-    return F.concat(quote, F.replace(field, quote, F.lit('""')), quote)
-
-
 def _unquote(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     unquoted = F.replace(inside, F.lit('""'), F.lit('"'))

@@ -2,6 +2,9 @@
 
 Lines have a ``file_id``, a ``line_no`` from 1 and a ``line_text``. Line 1 is the header, and each
 file is read by its own, since senders order and choose their columns differently.
+
+A checked line has the tape's fields in place of its text. If it has a ``fault`` it has no values,
+and keeps its text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,64 +17,71 @@ from loanrisk.operators.small_tables import lookup
 from loanrisk.schema import TAPE_FIELDS
 
 
-def file_columns(lines: DataFrame) -> DataFrame:
+def headers(lines: DataFrame) -> DataFrame:
+    """The first line of each file."""
+    return lines.where(F.col("line_no") == 1).select("file_id", "line_text")
+
+
+def file_columns(first_lines: DataFrame) -> DataFrame:
     """The columns of each file with a readable header, in order, and whether the load uses them."""
-    listed = _headers(lines).select("*", F.posexplode("names").alias("index", "column_name"))
+    listed = _named(first_lines).select("*", F.posexplode("names").alias("index", "column_name"))
     name, position = F.col("column_name"), F.col("index") + 1
     is_loaded = name.isin(*TAPE_FIELDS) & (F.array_position("names", name) == position)
     return listed.select("file_id", position.alias("position"), name, is_loaded.alias("is_loaded"))
 
 
-def read_records(lines: DataFrame) -> DataFrame:
-    """Replace the text of every line below a header by ``accepted`` and the tape's fields.
-
-    Empty lines are left out, short ones are padded with nulls, and missing values become null.
-    A line that is not accepted has no values.
-    """
-    accepted = F.col("fault").isNull()
-    picked = F.transform("_indexes", lambda index: F.get("_values", index))
-    records = (
-        _checked(lines)
-        .withColumn("accepted", accepted)
-        .withColumn("_fields", _once_per_line(F.when(accepted, F.transform(picked, parse_text))))
-    )
-    fields = (f"_fields[{number}] AS {name}" for number, name in enumerate(TAPE_FIELDS))
-    return records.selectExpr(*lines.drop("line_text").columns, "accepted", *fields)
-
-
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that ``read_records`` does not accept, each with its ``fault``."""
-    return _checked(lines).dropna(subset="fault").select(*lines.columns, "fault")
-
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Check every line below a header. Empty lines are left out."""
+    below = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
+    return check_against(below, headers(lines))
 
-def _headers(lines: DataFrame) -> DataFrame:
-    text = F.col("line_text")
-    first_lines = lines.where((F.col("line_no") == 1) & (text != ""))
-    return first_lines.select("file_id", split_line(text).alias("names")).dropna(subset="names")
 
+def check_against(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
+    """Split each line, once, by its file's header.
 
-def _checked(lines: DataFrame) -> DataFrame:
-    """Split the lines, and add where their file keeps each field and what is wrong with them."""
+    Short lines are padded with nulls, and missing values become null.
+    """
     wanted = nested_literal(list(TAPE_FIELDS), "array<string>")
-    layouts = _headers(lines).select(
+    layouts = _named(first_lines).select(
         "file_id",
         F.array_size("names").alias("_width"),
         F.transform(wanted, lambda name: F.array_position("names", name) - 1)
         .cast("array<int>")
         .alias("_indexes"),
     )
-    text, values = F.col("line_text"), F.col("_values")
+    text, values, is_sound = F.col("line_text"), F.col("_values"), F.col("fault").isNull()
     fault = (
         F.when(F.col("_width").isNull(), "no readable header")
         .when(values.isNull(), "broken quoting")
         .when(F.array_size(values) > F.col("_width"), "more fields than the header")
     )
-    return (
-        lines.where((F.col("line_no") != 1) & (text != ""))
-        .join(lookup(layouts), "file_id", "left")
+    picked = F.transform("_indexes", lambda index: F.get(values, index))
+    checked = (
+        lines.join(lookup(layouts), "file_id", "left")
         .withColumn("_values", _once_per_line(split_line(text)))
         .withColumn("fault", fault)
+        .withColumn("_fields", _once_per_line(F.when(is_sound, F.transform(picked, parse_text))))
+        .withColumn("line_text", F.when(~is_sound, text))
     )
+    fields = (f"_fields[{number}] AS {name}" for number, name in enumerate(TAPE_FIELDS))
+    return checked.selectExpr(*lines.columns, "fault", *fields)
+
+
+def records(checked: DataFrame) -> DataFrame:
+    """Where each checked line stands, whether it is ``accepted``, and its fields."""
+    accepted = F.col("fault").isNull().alias("accepted")
+    return checked.select("file_id", "line_no", accepted, *TAPE_FIELDS)
+
+
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The checked lines that have a fault."""
+    return checked.dropna(subset="fault").drop(*TAPE_FIELDS)
+
+
+def _named(first_lines: DataFrame) -> DataFrame:
+    text = F.col("line_text")
+    named = first_lines.where(text != "").select("file_id", split_line(text).alias("names"))
+    return named.dropna(subset="names")
 
 
 def _once_per_line(value: Column) -> Column:

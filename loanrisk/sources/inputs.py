@@ -6,13 +6,11 @@ years, may instead be CSV with a header, as ``<table>.csv``.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanrisk.operators import tape_lines
 from loanrisk.schema import CENSUS_YEARS, LOAN_TABLE
 from loanrisk.sources import files, tape_files
 from loanrisk.sources.stored_table import loan_table
 
-# Set to 'true' if quoted fields of the CSV loan files hold line breaks.
-MULTILINE_SETTING = "spark.loanrisk.tape.multiline"
-
 
 def table_path(data_dir: str, name: str, extension: str = "parquet") -> str:
     """Where the data folder keeps a table."""
@@ -49,19 +47,27 @@ def read_census(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
     """The raw census file of each year, all columns as text."""
 
     def read_year(name: str) -> DataFrame:
-        if not _is_csv(spark, data_dir, name):
+        if not is_csv(spark, data_dir, name):
             return read_table(spark, data_dir, name)
         return spark.read.csv(table_path(data_dir, name, "csv"), header=True, escape='"')
 
     return {year: read_year(f"census_{year}") for year in CENSUS_YEARS}
 
 
-def read_tape_lines(spark: SparkSession, data_dir: str, name: str = "tape_lines") -> DataFrame:
-    """Loan files line by line, from CSV files or from a table that already holds their lines."""
-    if _is_csv(spark, data_dir, name):
-        multiline = spark.conf.get(MULTILINE_SETTING, "false").lower() == "true"
-        return tape_files.read_lines(spark, table_path(data_dir, name, "csv"), multiline)
-    return read_table(spark, data_dir, name)
+def read_checked_lines(spark: SparkSession, data_dir: str, name: str = "tape_lines") -> DataFrame:
+    """The checked lines of loan files, from CSV or from a table that already holds their lines."""
+    if is_csv(spark, data_dir, name):
+        found = tape_files.loan_files(spark, table_path(data_dir, name, "csv"))
+        return tape_files.read_checked_lines(spark, found)
+    return tape_lines.check_lines(read_table(spark, data_dir, name))
+
+
+def read_tape_headers(spark: SparkSession, data_dir: str, name: str = "tape_lines") -> DataFrame:
+    """The first line of each of those files."""
+    if is_csv(spark, data_dir, name):
+        found = tape_files.loan_files(spark, table_path(data_dir, name, "csv"))
+        return tape_files.read_headers(spark, found)
+    return tape_lines.headers(read_table(spark, data_dir, name))
 
 
 def read_tape(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:
@@ -69,12 +75,12 @@ def read_tape(spark: SparkSession, data_dir: str, report_folder: str | None = No
 
     If they come as CSV, their malformed lines are written to the report folder.
     """
-    if _is_csv(spark, data_dir, "loan_tape"):
-        return tape_files.as_tape(read_tape_lines(spark, data_dir, "loan_tape"), report_folder)
+    if is_csv(spark, data_dir, "loan_tape"):
+        return tape_files.as_tape(read_checked_lines(spark, data_dir, "loan_tape"), report_folder)
     return read_table(spark, data_dir, "loan_tape")
 
 
-def _is_csv(spark: SparkSession, data_dir: str, name: str) -> bool:
+def is_csv(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a raw input comes as CSV rather than as Parquet. It has to come as one of them."""
     if files.exists(spark, table_path(data_dir, name)):
         return False

@@ -9,6 +9,7 @@ from loanrisk.operators import small_tables, tape_lines
 from loanrisk.operators.small_tables import literal_table
 from loanrisk.plans import ingest
 from loanrisk.schema import TAPE_FIELDS
+from loanrisk.session import changed_settings
 from loanrisk.sources import inputs, tape_files
 from tests.support import assert_same_rows, by_key, data_folder, duckdb_rows
 
@@ -74,13 +75,15 @@ def test_random_lines_read_as_by_hand(spark, monkeypatch, max_rows):
         ["", "1,A"],
         [None, "1,A"],
     ) + [(9, 2, "1,A")]
-    records = tape_lines.read_records(literal_table(spark, lines, LINE_SCHEMA))
+    records = tape_lines.records(tape_lines.check_lines(literal_table(spark, lines, LINE_SCHEMA)))
     assert_same_rows(records.collect(), read_by_hand(lines))
 
 
 def test_rejected_lines_name_their_fault(spark):
     lines = numbered(["id,grade", "1,A,", '2,"A', "3"], ["", "4,B"])
-    rejected = tape_lines.rejected_lines(literal_table(spark, lines, LINE_SCHEMA))
+    rejected = tape_lines.rejected_lines(
+        tape_lines.check_lines(literal_table(spark, lines, LINE_SCHEMA))
+    )
     assert {row.line_text: row.fault for row in rejected.collect()} == {
         "1,A,": "more fields than the header",
         '2,"A': "broken quoting",
@@ -88,51 +91,82 @@ def test_rejected_lines_name_their_fault(spark):
     }
 
 
-def test_file_columns_show_what_the_load_uses(spark):
+def test_file_columns_show_what_the_load_uses(spark, tmp_path):
     lines = literal_table(spark, numbered(['grade,note,"id",grade', "A"]), LINE_SCHEMA)
+    (tmp_path / "tape_lines.csv").write_text('grade,note,"id",grade\nA')
     expected = [(1, "grade", True), (2, "note", False), (3, "id", True), (4, "grade", False)]
-    assert_same_rows(tape_lines.file_columns(lines).drop("file_id").collect(), expected)
+    from_table = tape_lines.file_columns(tape_lines.headers(lines))
+    for columns in (from_table, ingest.tape_file_columns(spark, str(tmp_path))):
+        assert_same_rows(columns.drop("file_id").collect(), expected)
 
 
 def test_lines_are_numbered_across_the_blocks_of_large_files(spark, tmp_path):
     files = {
         "a.csv": ["id,grade", *(f"{n},Ä" if n % 50 else "" for n in range(3000))],
-        "b c.csv": ["grade,id", *(f"B,{n}" for n in range(500))],
+        "b [c] 5%.csv": ["grade,id", *(f"B,{n}" for n in range(500))],
     }
-    (tmp_path / "a.csv").write_text("\ufeff" + "\r\n".join(files["a.csv"]), encoding="utf-8")
-    (tmp_path / "b c.csv").write_text("\n".join(files["b c.csv"]) + "\n")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
-        lines = tape_files.read_lines(spark, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    expected = [
-        (file + 1, n, text, row) for row, (file, n, text) in enumerate(numbered(*files.values()), 1)
-    ]
-    assert_same_rows(lines.select("file_id", "line_no", "line_text", "row_no").collect(), expected)
-    tape = by_key(tape_files.as_tape(lines), "file_id", "id")
-    assert (tape[1, "7"].grade, tape[2, "7"].grade, len(tape)) == ("Ä", "B", 2940 + 500)
+    first, second = files.values()
+    (tmp_path / "a.csv").write_text("\ufeff" + "\r\n".join(first), encoding="utf-8")
+    (tmp_path / "b [c] 5%.csv").write_text("\n".join(second) + "\n")
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        checked = tape_files.read_checked_lines(spark, tape_files.loan_files(spark, str(tmp_path)))
+    expected = read_by_hand(numbered([], first, second))
+    assert_same_rows(tape_lines.records(checked).collect(), expected)
+    tape = by_key(tape_files.as_tape(checked), "file_id", "id")
+    assert (tape[1, "7"].row_no, tape[2, "7"].row_no, len(tape)) == (9, 3001 + 9, 2940 + 500)
+
+
+def test_no_line_is_shuffled_however_many_files_there_are(spark, tmp_path, monkeypatch):
+    for number in range(1, 6):
+        (tmp_path / f"{number}.csv").write_text(f"id\n{number}\n")
+    plans, store = [], tape_files.checkpoint
+    monkeypatch.setattr(small_tables, "MAX_ROWS", 4)
+    monkeypatch.setattr(tape_files, "checkpoint", lambda rows: plans.append(rows) or store(rows))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        checked = tape_files.read_checked_lines(spark, tape_files.loan_files(spark, str(tmp_path)))
+        texts = [rows._jdf.queryExecution().executedPlan().toString() for rows in [*plans, checked]]
+    assert not [text for text in texts if "partitioning" in text]
+    assert ["regexp_extract_all" in text for text in texts] == [True, True, True, False]
+    expected = [(n, 2 * n, str(n)) for n in range(1, 6)]
+    assert_same_rows(checked.select("file_id", "row_no", "id").collect(), expected)
 
 
 def test_fields_may_hold_line_breaks_if_the_session_says_so(spark, tmp_path):
     folder = tmp_path / "loan_tape.csv"
     folder.mkdir()
     (folder / "a.csv").write_text('id,emp_title,term\n1,"two\n\n""lines"", 2", 36 months\n2,,\n')
-    (folder / "b.csv").write_text('note,term,id\n"a\nb",,3\nx,y,4,surplus\n')
-    session = spark.newSession()
-    session.conf.set(inputs.MULTILINE_SETTING, "true")
-    tape = inputs.read_tape(session, str(tmp_path)).select("row_no", "id", "emp_title", "term")
+    (folder / "b.csv").write_text('note,term,id\n"a\nb","c\nd",3\nx,y,4,surplus\n')
+    settings = {tape_files.MULTILINE_SETTING: "true", "spark.sql.files.maxPartitionBytes": "9"}
+    with changed_settings(spark, settings):
+        tape = inputs.read_tape(spark, str(tmp_path)).select("row_no", "id", "emp_title", "term")
     expected = [
         (2, "1", 'two\n\n"lines", 2', " 36 months"),
-        (3, "2", None, None),
-        (5, "3", None, None),
+        (5, "2", None, None),
+        (7, "3", None, "c\nd"),
     ]
     assert_same_rows(tape.collect(), expected)
 
 
+@pytest.mark.parametrize("multiline, limit", [("false", 99), ("true", 10**6), ("true", 5)])
+def test_both_modes_reject_broken_lines_and_keep_those_after_them(
+    spark, tmp_path, monkeypatch, multiline, limit
+):
+    monkeypatch.setattr(tape_files, "MAX_RECORD_CHARS", limit)
+    lines = ["id,grade", "1,A", "2,B,", '3,B"x', '4,"C"x', '5,"D', "6,E", '7,"F"', "8" + ",x" * 300]
+    lines += ['9,"G', "10,A", "11,B"]
+    wide = ["x," * 300 + "id", "," * 300 + "12"]
+    (tmp_path / "tape_lines.csv").mkdir()
+    for name, own in (("a", lines), ("b", wide)):
+        (tmp_path / "tape_lines.csv" / f"{name}.csv").write_text("\n".join(own))
+    with changed_settings(spark, {tape_files.MULTILINE_SETTING: multiline}):
+        records = ingest.read_tape_files(spark, str(tmp_path)).collect()
+    assert sorted(int(row.id) for row in records if row.accepted) == [1, 6, 7, 10, 11, 12]
+    assert_same_rows(records, read_by_hand(numbered([], lines, wide)))
+
+
 def test_an_absent_or_empty_folder_is_an_error(spark, tmp_path):
     for folder in (tmp_path / "nowhere", tmp_path):
         with pytest.raises(FileNotFoundError):
-            tape_files.read_lines(spark, str(folder))
+            tape_files.loan_files(spark, str(folder))
     with pytest.raises(FileNotFoundError):
         ingest.read_tape_files(spark, str(tmp_path))
