@@ -4,9 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from loanrisk.jobs.outputs import Outputs
+from loanrisk.jobs.scripts import run_script
 from loanrisk.plans import (
     capital,
     credit,
@@ -62,6 +65,11 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--rows", type=int, default=50, help="how many rows to print")
     show.set_defaults(command=_show)
 
+    sql = commands.add_parser("sql", help="run a SQL script on the stored table loans_master")
+    sql.add_argument("script", type=Path, help="file of statements")
+    sql.add_argument("--out", required=True, help="folder that holds the loan table")
+    sql.set_defaults(command=_sql)
+
     commands.add_parser("list", help="list the steps and plans").set_defaults(command=_list)
     return parser
 
@@ -80,6 +88,13 @@ def _show(options: argparse.Namespace) -> int:
     return 0
 
 
+def _sql(options: argparse.Namespace) -> int:
+    script = options.script.read_text(encoding="utf-8")
+    for result in run_script(script, Outputs.at(open_session(), options.out), options.script.stem):
+        result.show()
+    return 0
+
+
 def _list(_: argparse.Namespace) -> int:
     print("Steps")
     for number, step in STEPS.items():

@@ -12,8 +12,12 @@ MAX_CONCURRENT_ACTIONS = 8
 Result = TypeVar("Result")
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(
+    spark: SparkSession,
+    actions: Iterable[Callable[[], Result]],
+    at_once: int = MAX_CONCURRENT_ACTIONS,
+) -> list[Result]:
     """Run the actions on threads that keep the caller's job group, and return results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -1,15 +1,24 @@
 """Getting loans in: census preparation, tape cleaning, loading and publishing."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanrisk.jobs import loading
+from loanrisk.jobs import loading, scripts
 from loanrisk.jobs.outputs import Outputs
 from loanrisk.operators import census, cleaning, deliveries, exploration, tape_lines
 from loanrisk.operators.partitioning import cached, spread
 from loanrisk.operators.small_tables import computed_once
-from loanrisk.schema import LOAN_COLUMNS, LOAN_TABLE, TAPE_FIELDS
+from loanrisk.schema import LOAN_COLUMNS, LOAN_TABLE
 from loanrisk.sources.database import Database
-from loanrisk.sources.inputs import read_census, read_loans, read_tape, read_tape_lines
+from loanrisk.sources.inputs import (
+    read_census,
+    read_checked_lines,
+    read_loans,
+    read_tape,
+    read_tape_headers,
+)
 
 MERGE_SUMMARY = (
     "id",
@@ -25,6 +34,18 @@ MERGE_SUMMARY = (
     "median_income_2024",
 )
 
+_BOOK_BY = """
+    SELECT
+        {column} AS segment,
+        count(*) AS total_loans,
+        100D * count(*) / sum(count(*)) OVER () AS pct_of_portfolio,
+        sum(loan_amnt) AS total_loan_amount,
+        avg(loan_amnt) AS avg_loan_amount
+    FROM loans_master
+    GROUP BY {column};
+"""
+BOOK_BY_GRADE_AND_STATUS = _BOOK_BY.format(column="grade") + _BOOK_BY.format(column="loan_status")
+
 
 def census_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up each ZIP area's income and housing cost over the years, gaps left visible."""
@@ -56,18 +77,17 @@ def read_tape_files(spark: SparkSession, data_dir: str) -> DataFrame:
     ``rejected_tape_lines`` says what is wrong with those, and ``tape_file_columns`` what each
     file's header names.
     """
-    records = tape_lines.read_records(read_tape_lines(spark, data_dir))
-    return records.select("file_id", "line_no", "accepted", *TAPE_FIELDS)
+    return tape_lines.records(read_checked_lines(spark, data_dir))
 
 
 def tape_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns that each raw loan file brings, and which of them the load uses."""
-    return tape_lines.file_columns(read_tape_lines(spark, data_dir))
+    return tape_lines.file_columns(read_tape_headers(spark, data_dir))
 
 
 def rejected_tape_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the malformed lines of raw loan files with their fault, to be sent back."""
-    rejected = tape_lines.rejected_lines(read_tape_lines(spark, data_dir))
+    rejected = tape_lines.rejected_lines(read_checked_lines(spark, data_dir))
     return rejected.select("file_id", "line_no", "fault", "line_text")
 
 
@@ -86,10 +106,13 @@ def normalize_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.with_standard_titles(read_tape(spark, data_dir).select("row_no", "emp_title"))
 
 
-def parse_tape_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the tape's loan rows and type their fields, leaving what is unreadable as null."""
+def parse_tape_fields(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the tape's loan rows and type their fields, leaving what is unreadable as null.
+
+    The number of other rows is logged as a warning and written to ``load/dropped_rows.json``.
+    """
     tape = read_tape(spark, data_dir)
-    loading.report_dropped_rows(tape)
+    loading.report_dropped_rows(tape, Outputs.at(spark, out_dir))
     return cleaning.parse_tape(tape)
 
 
@@ -115,7 +138,7 @@ def append_tape_to_master(
 ) -> DataFrame:
     """Add the tape to the stored loan table, never twice, and count rows per issue year."""
     tape, years, out = _delivery(spark, data_dir, out_dir)
-    _start_loan_table(data_dir, out)
+    loading.start_loan_table(data_dir, out)
     return loading.append_delivery(tape, years, out)
 
 
@@ -124,10 +147,36 @@ def merge_tape_into_master(
 ) -> DataFrame:
     """Update the stored loan table from the tape by loan id, and show what changed."""
     tape, years, out = _delivery(spark, data_dir, out_dir)
-    _start_loan_table(data_dir, out)
+    loading.start_loan_table(data_dir, out)
     return loading.merge_delivery(tape, years, out).select(*MERGE_SUMMARY)
 
 
+def run_sql_on_book(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    script: str = BOOK_BY_GRADE_AND_STATUS,
+) -> DataFrame:
+    """Run a SQL script on the stored loan table before and after the tape is merged into it.
+
+    The results are stacked by column name, under their ``stage`` and ``statement_no``.
+    """
+    tape, years, out = _delivery(spark, data_dir, out_dir)
+
+    def results(stage: str) -> list[DataFrame]:
+        return [
+            result.select(F.lit(stage).alias("stage"), F.lit(number).alias("statement_no"), "*")
+            for number, result in enumerate(scripts.run_script(script, out, stage), 1)
+        ]
+
+    loading.start_loan_table(data_dir, out)
+    before = results("before")
+    loading.merge_delivery(tape, years, out)
+    return reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True), before + results("after")
+    )
+
+
 def database_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy the book into the database of ``spark.loanrisk.jdbc.url`` and read it from there.
 
@@ -147,9 +196,3 @@ def _delivery(
     """The tape, the census years and the output folder, in which malformed lines are noted."""
     years, out = read_census(spark, data_dir), Outputs.at(spark, out_dir)
     return read_tape(spark, data_dir, out.folder("load")), years, out
-
-
-def _start_loan_table(data_dir: str, out: Outputs) -> None:
-    """If the output folder has no loan table yet, give it a copy of the data folder's."""
-    if not out.loans().exists():
-        out.loans().replace(read_loans(out.spark, data_dir).select(*LOAN_COLUMNS))

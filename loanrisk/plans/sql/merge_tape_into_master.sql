@@ -1,16 +1,4 @@
-WITH incoming AS (
-    SELECT DISTINCT ON (loaded.id) loaded.*
-    FROM ${load_loans_master} AS loaded
-    JOIN loan_tape USING (row_no)
-    ORDER BY received_at DESC, row_no DESC
-),
-merged AS (
-    SELECT *, 'kept' AS change_type FROM loans_master WHERE id NOT IN (SELECT id FROM incoming)
-    UNION ALL BY NAME
-    SELECT *, if(id IN (SELECT id FROM loans_master), 'updated', 'inserted') AS change_type
-    FROM incoming
-)
 SELECT
     id, change_type, member_id, grade, loan_status, issue_d, funded_amnt, total_pymnt,
     last_pymnt_d, zip_code, median_income_2024
-FROM merged
+FROM ${_merged_book}

@@ -1,20 +1,29 @@
-"""Publish a table to a relational database over JDBC, and read it back in parallel."""
+"""Publish a table to a relational database over JDBC, and read any table of loans in parallel."""
 
 import logging
+import math
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import pairwise
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from loanrisk.concurrency import run_together
+from loanrisk.schema import LOAN_COLUMNS, LOAN_TYPES
 from loanrisk.sources import files
-from loanrisk.workspace import is_local
+from loanrisk.workspace import is_local, scratch_folder
 
 SETTINGS_PREFIX = "spark.loanrisk.jdbc."
 
-# Rows are dealt evenly into slices, which readers fetch side by side. Ranges of loan ids would
-# leave one reader with all rows of a loan that is repeated very often.
-SLICE_COLUMN = "load_slice"
+# The name of the loan table in the database, if it is not the usual one.
+TABLE_SETTING = "spark.loanrisk.database.table"
+
+ROWS_PER_TRANSACTION = 500_000
+
+# Readers get ranges of ids with about as many rows, which the database counts in so many steps.
+_ID_STEPS = 4096
 
 _log = logging.getLogger(__name__)
 
@@ -57,35 +66,77 @@ class Database:
         return cls(f"jdbc:derby:{location.path}/derby;create=true")
 
     def publish(self, rows: DataFrame, table: str, attempts: int = 2) -> None:
-        """Replace the table by the rows, and check that it holds as many.
+        """Replace the table by the rows, check that it holds as many, and index its ``id``.
 
-        Each slice is one transaction. An executor lost just after committing has its slice written
-        twice; the count shows that, and the table is then written afresh.
+        The rows are cut into files of bounded size where they lie, and each file is one
+        transaction. An executor lost just after committing has its file written twice; the count
+        shows that, and the table is then written afresh.
         """
-        expected = rows.count()
-        sliced = rows.repartition(self.connections).withColumn(SLICE_COLUMN, F.spark_partition_id())
+        spark, expected = rows.sparkSession, rows.count()
+        folder = scratch_folder(spark)
+        per_file = min(ROWS_PER_TRANSACTION, math.ceil(expected / self.connections))
+        rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
+
+        def write(file: files.File) -> None:
+            part = spark.read.schema(rows.schema).parquet(file.pattern).coalesce(1)
+            part.write.jdbc(self.url, table, "append", self.options)
+
+        writes = [partial(write, file) for file in files.listing(spark, folder)]
         for _ in range(attempts):
-            sliced.write.jdbc(self.url, table, "overwrite", self.options)
-            stored = self.count(rows.sparkSession, table)
+            rows.limit(0).write.jdbc(self.url, table, "overwrite", self.options)
+            run_together(spark, writes, self.connections)
+            stored = self.count(spark, table)
             if stored == expected:
-                return
+                return self._index_ids(spark, table)
             _log.warning("%s holds %d rows instead of %d", table, stored, expected)
         raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
 
     def count(self, spark: SparkSession, table: str) -> int:
         """The table's row count, as the database itself takes it."""
-        counting = f"(SELECT COUNT(*) AS n FROM {table}) counted"
-        return spark.read.jdbc(self.url, counting, properties=self.options).first()[0]
+        return self._ask(spark, f"SELECT COUNT(*) AS n FROM {table}")[0][0]
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The rows of a published table."""
-        rows = spark.read.jdbc(
-            self.url,
-            table,
-            column=SLICE_COLUMN,
-            lowerBound=0,
-            upperBound=self.connections,
-            numPartitions=self.connections,
-            properties={"fetchsize": "10000", **self.options},
+        """The loan columns of a table, whoever made it. Nothing in the database is changed.
+
+        Names may be in any case, and values are cast to the loan table's types. Filters stay in
+        Spark, since databases differ in how they compare text. A missing column is a ValueError.
+        """
+        options = {"fetchsize": "10000", **self.options, "pushDownPredicate": "false"}
+        names = {n.lower(): n for n in spark.read.jdbc(self.url, table, properties=options).columns}
+        if missing := [name for name in LOAN_COLUMNS if name not in names]:
+            raise ValueError(f"{table} lacks the columns {missing}")
+        ranges = self._id_ranges(spark, table, self._quoted(spark, names["id"]))
+        rows = spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+        return rows.select(
+            *(F.col(name).cast(LOAN_TYPES.get(name, "double")).alias(name) for name in LOAN_COLUMNS)
         )
-        return rows.drop(SLICE_COLUMN)
+
+    def _id_ranges(self, spark: SparkSession, table: str, key: str) -> list[str]:
+        """A condition per reader. Every row meets exactly one, also if its id is null."""
+        [(low, high)] = self._ask(spark, f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}")
+        width = (int(high or 0) - int(low or 0)) // _ID_STEPS + 1
+        ids = f"SELECT {key} AS k, FLOOR({key} / {width}) AS s FROM {table} WHERE {key} IS NOT NULL"
+        steps = self._ask(spark, f"SELECT MIN(k) AS lo, COUNT(*) AS n FROM ({ids}) ids GROUP BY s")
+        share, cuts, passed = sum(count for _, count in steps) / self.connections, [], 0
+        for first_id, count in sorted(steps):
+            if passed >= share * (len(cuts) + 1):
+                cuts.append(first_id)
+            passed += count
+        if not cuts:
+            return ["1 = 1"]
+        inner = (f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts))
+        return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+
+    def _index_ids(self, spark: SparkSession, table: str) -> None:
+        """Without an index, every reader of a range would scan the whole table."""
+        name = f"{table.rpartition('.')[2]}_by_id"
+        statement = f"CREATE INDEX {name} ON {table} ({self._quoted(spark, 'id')})"
+        # Spark runs no statement of ours except as it opens a connection for a query.
+        self._ask(spark, f"SELECT 1 AS n FROM {table} WHERE 1 = 0", sessionInitStatement=statement)
+
+    def _ask(self, spark: SparkSession, query: str, **options: str) -> list[Row]:
+        properties = self.options | options
+        return spark.read.jdbc(self.url, f"({query}) asked", properties=properties).collect()
+
+    def _quoted(self, spark: SparkSession, name: str) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)

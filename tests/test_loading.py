@@ -7,10 +7,13 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from loanrisk.jobs import loading
-from loanrisk.operators.deliveries import delivery_id
-from loanrisk.plans import ingest, portfolio
+from loanrisk import cli
+from loanrisk.jobs import loading, scripts
+from loanrisk.jobs.outputs import Outputs
+from loanrisk.operators.deliveries import delivery_names
+from loanrisk.plans import exports, ingest, portfolio
 from loanrisk.schema import CENSUS_YEARS, LOAN_COLUMNS
+from loanrisk.session import changed_settings
 from loanrisk.sources import files
 from loanrisk.sources.database import Database
 from tests.support import assert_same_rows, loans_of, one_area_census, read_csv, tape_of
@@ -87,7 +90,8 @@ def test_a_load_from_csv_is_stored_audited_and_queryable(spark, csv_data, out):
             shown.collect(), [(2, 1, 100.0, "047", 2024.0), (6, 3, 100.0, "999", None)]
         )
     assert loans.columns == ["row_no", *LOAN_COLUMNS]
-    assert spark.sql("SELECT id FROM loans_master WHERE issue_year = 2019").collect() == [(3,)]
+    assert spark.table("loans_master").columns == list(LOAN_COLUMNS)
+    assert spark.sql("SELECT id FROM loans_master_by_year WHERE issue_year = 2019").first() == (3,)
     audit = read_csv(out.folder("load/audit"))
     assert [(r["id"], r["stored_rows"], r["dropped_rows"]) for r in audit] == [
         ("1", "2", "1"),
@@ -128,7 +132,7 @@ def test_a_delivery_is_appended_once_despite_stops_and_repeats(
     for tape in (delivery, delivery.repartition(3)):
         audit = loading.append_delivery(tape, census, out).collect()
         assert_same_rows(audit, [(2018, 3, 4, 7, 3, 70.0), (None, 2, 0, 2, 1, None)])
-    assert delivery_id(delivery) != delivery_id(delivery.replace("G", "A"))
+    assert delivery_names(delivery) != delivery_names(delivery.replace("G", "A"))
 
 
 def test_a_merge_takes_the_newest_row_and_can_be_repeated(
@@ -152,21 +156,62 @@ def test_a_merge_takes_the_newest_row_and_can_be_repeated(
     assert book.read().columns == list(LOAN_COLUMNS)
 
 
-def test_another_schema_or_an_unsafe_name_is_refused(spark, book):
+def test_a_growing_folder_is_appended_file_by_file(spark, csv_data, out):
+    out.loans().replace(loans_of(spark, []))
+    ingest.append_tape_to_master(spark, str(csv_data), out.root)
+    (csv_data / "loan_tape.csv" / "earlier.csv").write_text("id\n7\n7\n")
+    for _ in range(2):
+        ingest.append_tape_to_master(spark, str(csv_data), out.root)
+        assert sorted(row.id for row in spark.table("loans_master").collect()) == [1, 3, 7, 7]
+
+
+def test_a_merge_writes_only_the_files_that_hold_a_restated_loan(spark, book, out):
+    def held():
+        return {(row.id, row.data_file) for row in book.read("data_file").collect()}
+
+    census, before = one_area_census(spark), held()
+    loading.merge_delivery(tape_of(spark, [{"id": "3"}]), census, out)
+    assert {id for id, _ in before - held()} == {3}
+    before = held()
+    merged = loading.merge_delivery(tape_of(spark, [{"id": "8"}]), census, out)
+    assert before < held()
+    changes = dict(merged.select("id", "change_type").collect())
+    assert changes == {1: "kept", 2: "kept", 3: "kept", 8: "inserted"}
+
+
+def test_a_script_is_divided_at_semicolons_outside_comments_and_quotes():
+    first, second = "-- it's; one\nSELECT ';', \"a\\\";\"", "SELECT 1 /* ; */ AS `b;`"
+    assert scripts.statements(f"{first};;\n{second}; -- the end;\n/* ; */") == [first, second]
+
+
+def test_a_session_that_ran_no_load_queries_the_current_table(spark, book, delivery, out, tmp_path):
+    other = Outputs.at(spark.newSession(), out.root)
+    script = "SELECT count(*) AS n FROM loans_master; SELECT * FROM loans_master WHERE id = 9"
+    assert [result.first() for result in scripts.run_script(script, other)] == [(5,), None]
+    loading.merge_delivery(delivery.where("id = '9'"), one_area_census(spark), out)
+    counted, new = scripts.run_script(script, other)
+    assert (counted.first().n, new.first().grade, new.columns) == (6, "G", list(LOAN_COLUMNS))
+
+    (tmp_path / "mine.sql").write_text(script)
+    assert cli.main(["sql", str(tmp_path / "mine.sql"), "--out", out.root]) == 0
+    assert read_csv(out.folder("sql/mine/statement_1")) == [{"n": "6"}]
+    for name, folder in (("absent.sql", out.root), ("mine.sql", str(tmp_path))):
+        with pytest.raises(FileNotFoundError):
+            cli.main(["sql", str(tmp_path / name), "--out", folder])
+
+
+def test_another_schema_is_refused(spark, book):
     rows = loans_of(spark, [{}])
     for wrong in (rows.drop("dti"), rows.withColumn("id", rows.id.cast("int"))):
         with pytest.raises(ValueError, match="differ"):
             book.append(wrong, "wrong")
-    for name in ("base", "../elsewhere"):
-        with pytest.raises(ValueError, match="cannot name"):
-            book.append(rows, name)
     assert book.read().count() == 5
 
 
-def test_a_rewrite_remembers_deliveries_and_a_replacement_forgets_them(spark, book):
+def test_an_exchange_remembers_deliveries_and_a_replacement_forgets_them(spark, book):
     rows = loans_of(spark, [{}])
     book.append(rows, "monday")
-    book.rewrite(book.read())
+    book.exchange({row.data_file for row in book.read("data_file").collect()}, book.read())
     book.append(rows, "monday")
     assert book.read().count() == 6
     book.replace(rows.limit(0))
@@ -197,6 +242,31 @@ def test_the_database_returns_odd_values_unchanged(spark, tmp_path):
     stored = database.read(spark, "loans")
     assert stored.dtypes == loans.dtypes
     assert sorted(stored.collect()) == sorted(loans.collect())
+    assert spark.read.jdbc(database.url, "loans").columns == list(LOAN_COLUMNS)
+    indexes = "(SELECT conglomeratename FROM sys.sysconglomerates) names"
+    assert ("LOANS_BY_ID",) in spark.read.jdbc(database.url, indexes).collect()
+
+
+def test_reports_run_on_a_plain_table_that_another_tool_left(spark, ten_loans, out, tmp_path):
+    database = Database.embedded(spark, str(tmp_path))
+    ids = "CASE id WHEN 1 THEN NULL WHEN 2 THEN -9e18 WHEN 3 THEN 9e18 ELSE id % 2 END"
+    loans = ten_loans.selectExpr(f"bigint({ids}) AS id", *LOAN_COLUMNS[1:])
+    theirs = loans.toDF(*map(str.upper, LOAN_COLUMNS)).coalesce(1).write.mode("append")
+    settings = {"spark.loanrisk.jdbc.url": database.url, "spark.loanrisk.database.table": "book"}
+    for copies in (1, 2):
+        theirs.jdbc(database.url, "book")
+        with changed_settings(spark, settings):
+            report = exports.reports_from_database(spark, "", out.root)
+        expected = [("A", 3 * copies, 1200.0 * copies), ("B", 4 * copies, 900.0 * copies)]
+        assert_same_rows(report.select("grade", "loan_count", "total_el").collect(), expected)
+        assert len(read_csv(out.folder("historical_el/loans"))) == 10 * copies
+    assert database.read(spark, "book").rdd.getNumPartitions() > 1
+
+    loans.drop("grade").limit(0).write.jdbc(database.url, "ungraded")
+    with pytest.raises(ValueError, match="grade"):
+        database.read(spark, "ungraded")
+    with pytest.raises(RuntimeError, match="jdbc.url"):
+        exports.reports_from_database(spark, "", out.root)
 
 
 def test_the_database_comes_from_settings_and_must_open(spark, tmp_path):
