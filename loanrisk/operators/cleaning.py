@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanrisk.concurrency import run_together
 from loanrisk.functions import parsing
 from loanrisk.functions.titles import standard_title
 from loanrisk.operators.census import PREFIX_LENGTH
-from loanrisk.operators.quantiles import quantile_values, quantiles_by_measure
+from loanrisk.operators.quantiles import exact_quantiles, quantile_values, quantiles_by_measure
 from loanrisk.operators.segments import side_by_side
 from loanrisk.operators.small_tables import lookup
 from loanrisk.schema import CENSUS_MEASURES, LOAN_TYPES, TAPE_FIELDS, UNKNOWN
@@ -124,6 +125,37 @@ class FillRules:
         return parsed.withColumns(columns)
 
 
+def fill_by(parsed: DataFrame, key: str) -> DataFrame:
+    """Do for each value of a non-null key what ``FillRules`` would do for its rows alone."""
+    rows = F.count("*")
+    is_kept = [(rows - F.count(name) <= rows * MAX_NULL_SHARE).alias(name) for name in LOAN_TYPES]
+    doubles = [name for name, kind in LOAN_TYPES.items() if kind == "double"]
+    medians, members = run_together(
+        parsed.sparkSession,
+        [
+            lambda: quantiles_by_measure(parsed, [key], doubles, {"median": 0.5}),
+            lambda: exact_quantiles(parsed, [key], "member_id", {"_member": 0.5}),
+        ],
+    )
+    by_name = F.map_from_entries(F.collect_list(F.struct("measure", "median"))).alias("_medians")
+    rules = (
+        parsed.groupBy(key)
+        .agg(F.struct(*is_kept).alias("_is_kept"))
+        .join(medians.groupBy(key).agg(by_name), key, "left")
+        .join(members, key, "left")
+    )
+    fills = {name: F.try_element_at("_medians", F.lit(name)) for name in doubles}
+    fills |= {name: F.lit(UNKNOWN) for name, kind in LOAN_TYPES.items() if kind == "string"}
+    fills["member_id"] = F.floor("_member").cast("bigint")
+    columns = {
+        name: F.when(F.col("_is_kept")[name], F.coalesce(name, fills.get(name, F.lit(None))))
+        for name in LOAN_TYPES
+    }
+    prefix = columns["zip_code"].substr(1, PREFIX_LENGTH)
+    columns["zip_code"] = F.coalesce(prefix, F.lit(NO_ZIP_PREFIX))
+    return parsed.join(lookup(rules), key).withColumns(columns).select(parsed.columns)
+
+
 def with_census(loans: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Add the figures of ``census_by_zip3``; they are null for a prefix it does not list."""
     figures = lookup(prefixes.select("zip_code", *CENSUS_MEASURES))

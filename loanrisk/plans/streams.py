@@ -5,28 +5,53 @@ Each returns its stored table. Run again with the same ``out_dir``, it resumes w
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanrisk.jobs.loading import start_loan_table
 from loanrisk.jobs.outputs import Outputs
 from loanrisk.jobs.training import save_missing_models
 from loanrisk.models.boosting import PdModel
 from loanrisk.operators.census import census_by_zip3, census_features
+from loanrisk.operators.expected_loss import el_by_grade
+from loanrisk.operators.small_tables import computed_once
+from loanrisk.sources.exports import write_report
 from loanrisk.sources.inputs import read_census, read_loans, table_path
-from loanrisk.streaming import loading, monitors
+from loanrisk.sources.stored_table import offer_to_sql
+from loanrisk.streaming import csv_deliveries, grade_risk, loading, monitors
 from loanrisk.streaming.inbox import Inbox
 
 
 def stream_load_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load deliveries batch by batch, ending with the same table as a full load."""
-    inbox, folder = _open(Outputs.at(spark, out_dir), data_dir, "loans")
-    prefixes = census_by_zip3(census_features(read_census(spark, data_dir)))
-    loading.start_loading(inbox, prefixes, folder).awaitTermination()
-    return loading.read_loans(spark, folder)
+    """Add deliveries to the loan table batch by batch, ending with the rows of a full load."""
+    out = Outputs.at(spark, out_dir)
+    inbox, folder = _open(out, data_dir, "loans")
+    loading.start_loading(inbox, _prefixes(spark, data_dir), out.loans(), folder).awaitTermination()
+    if out.loans().exists():
+        offer_to_sql(spark, out.root)
+    return loading.read_loans(out.loans(), folder)
+
+
+def stream_csv_into_master(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Grow a copy of the book by arriving CSV files, each cleaned alone, and report on it again.
+
+    The files arrive in ``csv_dir``, by default the data folder's ``tape_lines.csv``.
+    """
+    out, prefixes = Outputs.at(spark, out_dir), _prefixes(spark, data_dir)
+    csv_dir = csv_dir or table_path(data_dir, "tape_lines", "csv")
+    folder = out.folder("streams/csv")
+    start_loan_table(data_dir, out)
+    csv_deliveries.start_loading(csv_dir, prefixes, out.loans(), folder).awaitTermination()
+    offer_to_sql(spark, out.root)
+    loans = out.loans().read()
+    write_report(el_by_grade(loans), folder, "el_by_grade")
+    return loans
 
 
 def stream_score_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score deliveries batch by batch with the book's PD model, trained first if not saved yet."""
     out = Outputs.at(spark, out_dir)
     inbox, folder = _open(out, data_dir, "scores")
-    prefixes = census_by_zip3(census_features(read_census(spark, data_dir)))
+    prefixes = _prefixes(spark, data_dir)
     save_missing_models(read_loans(spark, data_dir), out, ["pd"])
     model = PdModel.load(spark, out.model("pd"))
     loading.start_scoring(inbox, prefixes, model, folder).awaitTermination()
@@ -45,10 +70,14 @@ def stream_issuance_by_month(
 def stream_grade_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update each grade's PD, LGD and expected loss as loans are added and restated."""
     inbox, folder = _open(Outputs.at(spark, out_dir), data_dir, "grade_risk")
-    monitors.start_grade_risk(spark, inbox, folder).awaitTermination()
+    grade_risk.start_grade_risk(spark, inbox, folder).awaitTermination()
     return monitors.figures(spark, folder).read()
 
 
 def _open(out: Outputs, data_dir: str, stream: str) -> tuple[Inbox, str]:
     folder = out.folder(f"streams/{stream}")
-    return Inbox.of_backlog(out.spark, table_path(data_dir, "loan_tape"), f"{folder}/inbox"), folder
+    return Inbox.of_tape(out.spark, data_dir, folder), folder
+
+
+def _prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return computed_once(census_by_zip3(census_features(read_census(spark, data_dir))))

@@ -1,15 +1,22 @@
 """The folder in which deliveries arrive, and how the streams that follow it are started."""
 
+import json
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loanrisk.schema import TAPE_FIELDS, TAPE_SCHEMA
-from loanrisk.sources import files
+from loanrisk.schema import TAPE_SCHEMA
+from loanrisk.session import changed_settings
+from loanrisk.sources import files, inputs, tape_files
 
-BACKLOG_BATCHES = 4
+MAX_BATCH_BYTES = 16 * 2**30
+
+# A backlog below that size still takes a few batches, so that a stop loses only part of the work.
+BACKLOG_BATCHES = 3
 
 # State on disk, of which a batch checkpoints only what it changed.
 _LARGE_STATE_SETTINGS = {
@@ -22,31 +29,31 @@ _LARGE_STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder of Parquet files with the tape's columns, and how many to take per batch."""
+    """Parquet files with the tape's columns, and how many bytes of them to take per batch."""
 
     path: str
-    files_per_batch: int = 1_000
+    bytes_per_batch: int = MAX_BATCH_BYTES
 
     @classmethod
-    def of_backlog(
-        cls, spark: SparkSession, tape_path: str, folder: str, batches: int = BACKLOG_BATCHES
-    ) -> "Inbox":
-        """An inbox that works off a stored tape in several batches.
+    def of_tape(cls, spark: SparkSession, data_dir: str, folder: str) -> "Inbox":
+        """The inbox through which the stream in ``folder`` follows the data folder's tape.
 
-        A tape of enough files is followed where it lies. A stream cannot divide a file among
-        batches, so otherwise the same rows are written to ``folder`` as more files, once.
+        A folder of Parquet files is followed where it lies, however many it has. A stream can
+        follow neither a single file nor CSV with differing headers, so of those, what is new since
+        the last call is first copied into ``folder``.
         """
-        tape = spark.read.parquet(tape_path)
-        if len(tape.inputFiles()) < batches:
-            tape_path, done = folder, f"{folder}/_complete"
-            if not files.exists(spark, done):
-                fields = [name for name in TAPE_FIELDS if name in tape.columns]
-                rows = tape.select("row_no", "file_id", "received_at", *fields)
-                parts = batches * tape.rdd.getNumPartitions()
-                rows.repartition(max(parts, 1)).write.parquet(folder, mode="overwrite")
-                files.write_text(spark, done, "")
-        backlog = cls(tape_path).arrived(spark)
-        return cls(tape_path, math.ceil(len(backlog.inputFiles()) / batches))
+        path, staged = inputs.table_path(data_dir, "loan_tape"), f"{folder}/inbox"
+        if inputs.is_csv(spark, data_dir, "loan_tape"):
+            _keep_form(spark, folder, "CSV files")
+            found = tape_files.loan_files(spark, inputs.table_path(data_dir, "loan_tape", "csv"))
+            path = _stage(spark, staged, {file.name: file for file in found}, _new_csv_rows)
+        elif files.is_folder(spark, path):
+            _keep_form(spark, folder, "a folder of Parquet files")
+        else:
+            _keep_form(spark, folder, "one Parquet file")
+            versions = {f"{file.size}-{file.modified}": file for file in files.listing(spark, path)}
+            path = _stage(spark, staged, versions, _new_parquet_rows)
+        return cls(path, batch_bytes(files.listing(spark, path)))
 
     def arrived(self, spark: SparkSession) -> DataFrame:
         """All rows that are there now."""
@@ -54,8 +61,21 @@ class Inbox:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows as they arrive."""
-        reader = spark.readStream.schema(TAPE_SCHEMA)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+        reader = spark.readStream.schema(TAPE_SCHEMA).options(
+            **source_options(self.bytes_per_batch)
+        )
+        return reader.parquet(self.path)
+
+
+def batch_bytes(backlog: Sequence[files.File]) -> int:
+    """The bytes per batch that work off the files in a few batches, none over the limit."""
+    share = math.ceil(sum(file.size for file in backlog) / BACKLOG_BATCHES)
+    return min(share, MAX_BATCH_BYTES) or MAX_BATCH_BYTES
+
+
+def source_options(bytes_per_batch: int) -> dict[str, object]:
+    """Options of a file stream. Spark would pass over a file a week older than the newest."""
+    return {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
 
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
@@ -75,11 +95,55 @@ def start_with_state(
     That state outgrows the heap, so it goes to RocksDB unless the session chose a store itself.
     The stream takes a copy of the settings as it starts, and the session is left as it was.
     """
-    unset = [name for name in _LARGE_STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _LARGE_STATE_SETTINGS[name])
-    try:
+    wanted = _LARGE_STATE_SETTINGS.items()
+    with changed_settings(spark, {name: spark.conf.get(name, value) for name, value in wanted}):
         return start(writer, folder, every)
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+
+
+def stream_id(spark: SparkSession, folder: str) -> str:
+    """The id that a started stream keeps across restarts. With a number it names one batch."""
+    return json.loads(files.read_text(spark, f"{folder}/checkpoint/metadata"))["id"]
+
+
+def _keep_form(spark: SparkSession, folder: str, form: str) -> None:
+    """A checkpoint knows its files by path, so it cannot tell what is new in another source."""
+    path = f"{folder}/tape_form.txt"
+    if not files.exists(spark, path):
+        files.write_text(spark, path, form)
+    elif (before := files.read_text(spark, path)) != form:
+        raise ValueError(f"The stream in {folder} follows {before}, but the tape is now {form}")
+
+
+def _stage(
+    spark: SparkSession, folder: str, sources: dict[str, files.File], new_rows: Callable
+) -> str:
+    """Copy the sources that the folder's ledger lacks, and return the path of all copies.
+
+    An entry is made once its copy is whole. A copy without one is written again before any stream
+    sees it.
+    """
+    ledger, copies = f"{folder}/_staged.json", f"{folder}/copy-*"
+    entries = json.loads(files.read_text(spark, ledger)) if files.exists(spark, ledger) else []
+    if new := sorted(set(sources).difference(*entries)):
+        earlier = spark.read.schema(TAPE_SCHEMA).parquet(
+            *(f"{folder}/copy-{number}" for number in range(len(entries)))
+        )
+        rows = new_rows([sources[key] for key in new], earlier, f"{folder}/report-{len(entries)}")
+        parts = BACKLOG_BATCHES + sum(sources[key].size for key in new) // 2**27
+        rows.repartition(parts).write.parquet(f"{folder}/copy-{len(entries)}", mode="overwrite")
+        files.write_text(spark, ledger, json.dumps([*entries, new]))
+    return copies
+
+
+def _new_csv_rows(new: list[files.File], earlier: DataFrame, report_folder: str) -> DataFrame:
+    """The files as a tape whose numbers go on from those of the earlier rows."""
+    checked = tape_files.read_checked_lines(earlier.sparkSession, new)
+    last = earlier.agg(*(F.max(name).alias(name) for name in ("row_no", "file_id"))).first()
+    numbers = {name: F.col(name) + (number or 0) for name, number in last.asDict().items()}
+    return tape_files.as_tape(checked, report_folder).withColumns(numbers)
+
+
+def _new_parquet_rows(new: list[files.File], earlier: DataFrame, _: str) -> DataFrame:
+    """What a file has beyond its earlier versions."""
+    rows = earlier.sparkSession.read.schema(TAPE_SCHEMA).parquet(*(file.pattern for file in new))
+    return rows.join(earlier.select("row_no"), "row_no", "left_anti")

@@ -1,6 +1,6 @@
 """Clean, and optionally score, each loan as it arrives.
 
-Neither stream keeps state. The file sink records which batches it has written, so a restart
+Neither stream keeps state. Each sink records which batches it has stored, so a restart
 neither loses nor repeats a row.
 """
 
@@ -13,9 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from loanrisk.models.boosting import PdModel
 from loanrisk.operators.cleaning import FillRules, parse_tape, with_census, with_standard_titles
 from loanrisk.operators.partitioning import cached
-from loanrisk.schema import LOAN_SCHEMA
+from loanrisk.operators.small_tables import literal_table
+from loanrisk.schema import LOAN_COLUMNS, LOAN_SCHEMA
 from loanrisk.sources import files
-from loanrisk.streaming.inbox import Inbox, start
+from loanrisk.sources.stored_table import StoredTable
+from loanrisk.streaming.inbox import Inbox, start, stream_id
 
 SCORE_TYPES = {
     "row_no": "bigint",
@@ -27,10 +29,15 @@ SCORE_TYPES = {
 
 
 def start_loading(
-    inbox: Inbox, prefixes: DataFrame, folder: str, every: str | None = None
+    inbox: Inbox, prefixes: DataFrame, table: StoredTable, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append arriving loans, enriched from ``census_by_zip3``, to a table in the folder."""
-    return _start_appending(_arriving_loans(inbox, prefixes, folder), folder, every)
+    """Append arriving loans, enriched from ``census_by_zip3``, to the loan table."""
+
+    def append(loans: DataFrame, batch: int) -> None:
+        table.append(loans, f"{stream_id(table.spark, folder)}-{batch}", notes=["row_no"])
+
+    loans = _arriving_loans(inbox, prefixes, folder)
+    return start(loans.writeStream.foreachBatch(append), folder, every)
 
 
 def start_scoring(
@@ -38,12 +45,18 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append the default probability of each arriving loan to a table in the folder."""
     scores = model.score(_arriving_loans(inbox, prefixes, folder)).select(*SCORE_TYPES)
-    return _start_appending(scores, folder, every)
+    writer = scores.writeStream.format("parquet").option("path", f"{folder}/table")
+    return start(writer, folder, every)
 
 
-def read_loans(spark: SparkSession, folder: str) -> DataFrame:
-    """What ``start_loading`` has stored so far."""
-    return spark.read.schema(f"row_no bigint, {LOAN_SCHEMA}").parquet(f"{folder}/table")
+def read_loans(table: StoredTable, folder: str) -> DataFrame:
+    """The rows that the stream of the folder has brought into the table, with their ``row_no``."""
+    own = stream_id(table.spark, folder)
+    parts = [part for name, part in table.deliveries().items() if name.startswith(own)]
+    if not parts:
+        return literal_table(table.spark, [], f"row_no bigint, {LOAN_SCHEMA}")
+    rows = table.read("row_no", "part")
+    return rows.where(rows.part.isin(parts)).select("row_no", *LOAN_COLUMNS)
 
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,8 +86,3 @@ def _arriving_loans(inbox: Inbox, prefixes: DataFrame, folder: str) -> DataFrame
     spark = prefixes.sparkSession
     rules = fill_rules(inbox.arrived(spark), folder)
     return with_census(rules.apply(with_standard_titles(parse_tape(inbox.stream(spark)))), prefixes)
-
-
-def _start_appending(rows: DataFrame, folder: str, every: str | None) -> StreamingQuery:
-    writer = rows.writeStream.format("parquet").option("path", f"{folder}/table")
-    return start(writer, folder, every)

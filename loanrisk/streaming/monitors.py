@@ -1,11 +1,11 @@
 """Figures that are kept current as deliveries arrive.
 
 Loans arrive years late, are sent again and are restated at any time. No watermark would be safe,
-so both streams remember a few values of every loan. After each batch they store their figures as
-a new version of a table; a batch that is run again after a stop stores the same figures again.
+so a monitor remembers a few values of every loan. After each batch it replaces its table of
+figures; a batch that is run again after a stop stores the same figures again.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanrisk.operators.cleaning import parse_tape
-from loanrisk.operators.deliveries import VERSION_ORDER
-from loanrisk.operators.expected_loss import historical_rates
 from loanrisk.sources.stored_table import StoredTable
 from loanrisk.streaming.inbox import Inbox, start_with_state
 
@@ -38,23 +36,9 @@ def start_issuance(
             F.avg("int_rate").alias("avg_int_rate"),
         )
     )
-    return _start_storing(months, lambda totals: totals, folder, every)
-
-
-def start_grade_risk(
-    spark: SparkSession, inbox: Inbox, folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Follow each grade's PD, LGD and expected loss over the newest version of every loan.
-
-    Only arriving rows are shuffled and checkpointed, at most one per loan and task. Each batch then
-    reads the remembered loans once and sums them where they lie. So a restated loan leaves its old
-    grade without anything being subtracted, and the sums cannot drift. That suits deliveries that
-    come hours or days apart, not a trigger of seconds.
-    """
-    version = F.struct(*VERSION_ORDER, "grade", "loan_status", "funded_amnt", "total_pymnt")
-    loans = parse_tape(inbox.stream(spark), VERSION_ORDER).groupBy("id")
-    newest = loans.agg(F.max(version).alias("loan")).select("loan.*")
-    return _start_storing(newest, historical_rates, folder, every)
+    writer = months.writeStream.outputMode("complete")
+    writer = writer.foreachBatch(lambda totals, _: figures(spark, folder).replace(totals))
+    return start_with_state(spark, writer, folder, every)
 
 
 def figures(spark: SparkSession, folder: str) -> StoredTable:
@@ -62,15 +46,6 @@ def figures(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/table")
 
 
-def _start_storing(
-    state: DataFrame, summarise: Callable[[DataFrame], DataFrame], folder: str, every: str | None
-) -> StreamingQuery:
-    table = figures(state.sparkSession, folder)
-    writer = state.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda rows, _: table.replace(summarise(rows)))
-    return start_with_state(state.sparkSession, writer, folder, every)
-
-
 def _with_fewer_copies(rows: DataFrame) -> DataFrame:
     """Drop copies that lie close together before the shuffle.
 

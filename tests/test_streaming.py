@@ -1,22 +1,37 @@
 """Streams that are stopped, given more files and started again."""
 
+import os
+import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loanrisk.models.boosting import TREES_SETTING
 from loanrisk.operators.census import census_by_zip3, census_features
-from loanrisk.plans import streams
+from loanrisk.plans import credit, sql, streams
+from loanrisk.schema import CENSUS_YEARS, LOAN_COLUMNS
+from loanrisk.session import changed_settings
 from loanrisk.sources.stored_table import StoredTable
-from loanrisk.streaming import loading, monitors
+from loanrisk.streaming import grade_risk, loading, monitors
 from loanrisk.streaming.inbox import Inbox
-from tests.support import assert_same_rows, data_folder, one_area_census, tape_of
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    duckdb_rows,
+    loans_of,
+    one_area_census,
+    read_csv,
+    tape_of,
+)
 
 
 @pytest.fixture
 def inbox(tmp_path):
-    return Inbox(str(tmp_path / "inbox"), files_per_batch=1)
+    return Inbox(str(tmp_path / "inbox"), bytes_per_batch=1)
 
 
 @pytest.fixture
@@ -36,14 +51,15 @@ def deliver(spark, inbox):
     return put
 
 
-def test_loading_resumes_with_the_rules_it_started_with(spark, inbox, folder, deliver):
+def test_loading_resumes_with_the_rules_it_started_with(spark, inbox, folder, deliver, out):
     prefixes = census_by_zip3(census_features(one_area_census(spark)))
     deliver(1, {"dti": "10", "zip_code": "047xx"}, {"id": "id"})
     deliver(2, {"dti": "20", "zip_code": "047xx"}, {})
-    loading.start_loading(inbox, prefixes, folder).awaitTermination()
+    loading.start_loading(inbox, prefixes, out.loans(), folder).awaitTermination()
     deliver(3, {"dti": "90", "id": "100"}, {"dti": "NA"})
-    loading.start_loading(inbox, prefixes, folder).awaitTermination()
-    loans = loading.read_loans(spark, folder).select("row_no", "id", "dti", "housing_cost_2024")
+    loading.start_loading(inbox, prefixes, out.loans(), folder).awaitTermination()
+    shown = "row_no", "id", "dti", "housing_cost_2024"
+    loans = loading.read_loans(out.loans(), folder).select(*shown)
     expected = [
         (100, 100, 10.0, 900.0),
         (200, 200, 20.0, 900.0),
@@ -76,38 +92,140 @@ def test_grade_risk_follows_the_newest_version_despite_a_failed_batch(
 ):
     loan = {"id": "1", "funded_amnt": "100", "total_pymnt": "25"}
     deliver(2, {**loan, "grade": "A", "loan_status": "Current"}, {"loan_status": "Default"})
-    monitors.start_grade_risk(spark, inbox, folder).awaitTermination()
+    grade_risk.start_grade_risk(spark, inbox, folder).awaitTermination()
     ungraded = (None, 1, 1, 1, 0.2, 0.46, 0.0, 0.0)
     figures = monitors.figures(spark, folder)
     assert_same_rows(figures.read().collect(), [("A", 1, 0, 0, 0.2, 0.46, 100.0, 9.2), ungraded])
 
     store = StoredTable.replace
 
-    def store_and_fail(table, rows):
-        store(table, rows)
+    def store_and_fail(table, *content):
+        store(table, *content)
         raise OSError("stopped before the batch was committed")
 
     deliver(3, {**loan, "grade": "B", "loan_status": "Default"})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(StoredTable, "replace", store_and_fail)
-        monitors.start_grade_risk(spark, inbox, folder).awaitTermination()
+        grade_risk.start_grade_risk(spark, inbox, folder).awaitTermination()
     deliver(1, {**loan, "grade": "C", "loan_status": "Issued"})
-    monitors.start_grade_risk(spark, inbox, folder).awaitTermination()
+    grade_risk.start_grade_risk(spark, inbox, folder).awaitTermination()
     assert_same_rows(figures.read().collect(), [("B", 1, 1, 1, 1.0, 0.75, 100.0, 75.0), ungraded])
     assert "RocksDB" in Path(folder, "checkpoint/offsets/0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_backlog_is_followed_in_place_or_cut_into_files_once(spark, inbox, folder, deliver):
-    deliver(1, *[{}] * 20)
-    recut = Inbox.of_backlog(spark, inbox.path, folder, batches=2)
-    written = sorted(Path(folder).glob("*.parquet"))
-    assert (recut, len(written)) == (Inbox(folder, 1), 2)
-    assert Inbox.of_backlog(spark, inbox.path, folder, batches=2) == recut
-    assert sorted(Path(folder).glob("*.parquet")) == written
-    assert_same_rows(recut.arrived(spark).collect(), inbox.arrived(spark).collect())
-    deliver(2, {})
-    assert Inbox.of_backlog(spark, inbox.path, folder + "2", batches=2) == inbox
+def test_a_small_batch_touches_only_its_own_loans_and_sums_do_not_drift(
+    spark, inbox, folder, deliver
+):
+    amounts = ["1e15", "1e300", *["0.1"] * 200]
+    deliver(1, *({"grade": "A", "funded_amnt": amount} for amount in amounts))
+    grade_risk.start_grade_risk(spark, inbox, folder).awaitTermination()
+    deliver(2, *({"id": id, "grade": "B", "funded_amnt": "1"} for id in ["100", "101"] * 50))
+    query = grade_risk.start_grade_risk(spark, inbox, folder)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (202, 2)
+    assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    figures = monitors.figures(spark, folder).read().select("grade", "n_loans", "total_ead")
+    assert sorted(figures.collect()) == [("A", 200, 20.0), ("B", 2, 2.0)]
+
+
+@pytest.fixture
+def data(tmp_path):
+    """A data folder with the smallest shared book and census, but no tape yet."""
+    (tmp_path / "data").mkdir()
+    for name in ("loans_master", *(f"census_{year}" for year in CENSUS_YEARS)):
+        shutil.copy(f"{data_folder('sf0.001')}/{name}.parquet", tmp_path / "data")
+    return tmp_path / "data"
+
+
+@pytest.mark.parametrize(
+    "plan, statement, compared",
+    [
+        (streams.stream_load_loans, "parse_tape_fields", 2),
+        (streams.stream_score_loans, "parse_tape_fields", 2),
+        (streams.stream_issuance_by_month, "stream_issuance_by_month", None),
+        (streams.stream_grade_risk, "stream_grade_risk", None),
+    ],
+)
+def test_no_row_is_lost_or_repeated_while_the_tape_grows(
+    spark, data, out, plan, statement, compared
+):
+    tape, folder = pq.read_table(f"{data_folder('sf0.001')}/loan_tape.parquet"), "loan_tape.parquet"
+    parts = np.array_split(np.arange(len(tape)), 5)
+    (data / folder).mkdir()
+    for arriving in ([0], [1], [2, 3, 4]):
+        for number in arriving:
+            pq.write_table(tape.take(parts[number]), data / folder / f"{number}.parquet")
+        if arriving == [1]:
+            os.utime(data / folder / "1.parquet", (10**9, 10**9))
+        with changed_settings(spark, {TREES_SETTING: "2", "spark.sql.shuffle.partitions": "2"}):
+            rows = plan(spark, str(data), out.root).collect()
+        expected = duckdb_rows(str(data), sql.statement(statement))[1]
+        assert_same_rows((row[:compared] for row in rows), (row[:compared] for row in expected))
+
+
+def test_a_single_file_may_grow_but_not_turn_into_a_folder(spark, data, folder, tmp_path):
+    tape = pq.read_table(f"{data_folder('sf0.001')}/loan_tape.parquet")
+    for rows in (0, 10, 25):
+        pq.write_table(tape[:rows], data / "loan_tape.parquet")
+        arrived = Inbox.of_tape(spark, str(data), folder).arrived(spark).collect()
+        assert sorted(row.row_no for row in arrived) == sorted(tape["row_no"][:rows].to_pylist())
+    (tmp_path / "loan_tape.parquet").mkdir()
+    with pytest.raises(ValueError, match="follows one Parquet file"):
+        Inbox.of_tape(spark, str(tmp_path), folder)
+
+
+def test_streamed_csv_loans_reach_the_reports_across_a_restart(spark, data, out):
+    (data / "loan_tape.csv").mkdir()
+    for count, name in enumerate("ba", 1):
+        lines = f"id,grade,loan_status,funded_amnt,total_pymnt\n{count},A,Default,100,40\n"
+        (data / "loan_tape.csv" / f"{name}.csv").write_text(lines)
+        loaded = streams.stream_load_loans(spark, str(data), out.root)
+        assert len({row.row_no for row in loaded.collect()}) == count
+        assert credit.el_by_grade(spark, out.root).first().total_expected_loss == 60 * count
+
+
+def test_each_csv_file_is_cleaned_alone_and_loaded_once_despite_a_stop(
+    spark, data, out, monkeypatch
+):
+    arriving, append = data / "tape_lines.csv", StoredTable.append
+
+    def append_and_fail(table, *content):
+        append(table, *content)
+        raise OSError("stopped before the batch was committed")
+
+    arriving.mkdir()
+    out.loans().replace(loans_of(spark, [{"id": 0}]))
+    # The broken line and the footer are made up for the test.
+    lines = [
+        "id,dti,member_id,zip_code",
+        f"1,10,{2**53 + 1},999xx",
+        '9,"5',
+        f"2,20,{2**53 + 2},",
+        "3,,,",
+    ]
+    (arriving / "b 1.csv").write_text("\n".join([*lines, "3,,,999", "Total: 3"]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(StoredTable, "append", append_and_fail)
+        streams.stream_csv_into_master(spark, str(data), out.root)
+    (arriving / "a.csv").write_text("dti,id\n7,4\n,5\n")
+    (arriving / "c.csv").write_text("dti,id\n8,6\n,7\n,8\n")
+    loans = streams.stream_csv_into_master(spark, str(data), out.root)
+    assert loans.columns == list(LOAN_COLUMNS)
+    assert_same_rows(
+        loans.select("id", "dti", "member_id", "zip_code").collect(),
+        [
+            (0, None, None, None),
+            (1, 10.0, 2**53 + 1, "999"),
+            (2, 20.0, 2**53 + 2, "Unk"),
+            *[(3, 15.0, 2**53 + 1, prefix) for prefix in ("Unk", "999")],
+            *[(id, 7.0 if id < 6 else None, None, "000") for id in range(4, 9)],
+        ],
+    )
+    (rejected,) = read_csv(out.folder("streams/csv/batch=0/rejected_lines"))
+    assert (rejected["file_path"][-7:], rejected["line_no"]) == ("b 1.csv", "3")
+    assert Path(out.folder("streams/csv/el_by_grade")).is_dir()
 
 
 def test_rules_are_kept_only_once_there_were_rows_to_fit_them_on(spark, folder):
@@ -121,4 +239,4 @@ def test_a_plan_that_is_run_again_adds_nothing(spark, out):
     again = streams.stream_load_loans(spark, data_folder("sf0.001"), out.root).collect()
     assert first
     assert_same_rows(again, first)
-    assert len(list(Path(out.folder("streams/loans/checkpoint/commits")).glob("[0-9]"))) == 4
+    assert len(list(Path(out.folder("streams/loans/checkpoint/commits")).glob("[0-9]"))) == 3
