@@ -1,7 +1,6 @@
 """Gradient-boosted trees for the probability of default and for the recovery after it."""
 
 import json
-import math
 import uuid
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -23,7 +22,12 @@ from loanrisk.operators.small_tables import gathered
 from loanrisk.sources import files
 from loanrisk.workspace import checkpoint
 
-MAX_TREES = 200
+# Session settings: the number of trees, and the tasks that share the training rows. Every tree
+# level is a job over all of those, so the default is one per core.
+TREES_SETTING = "spark.loanrisk.model.trees"
+PARTITIONS_SETTING = "spark.loanrisk.model.partitions"
+
+DEFAULT_TREES = 200
 LEARNING_RATE = 0.1
 TREE_SETTINGS = {"maxDepth": 5, "minInstancesPerNode": 50, "maxBins": 255, "seed": SEED}
 
@@ -39,15 +43,6 @@ class NothingToLearnError(ValueError):
     """There is no loan to train a model on."""
 
 
-def tree_count(rows: int) -> int:
-    """How many trees a training set can bear before they start to fit its noise.
-
-    Held-out error is least near the cube root of the row count. The rule stands in for early
-    stopping, which would have to keep some rows out of training.
-    """
-    return min(MAX_TREES, math.ceil(math.cbrt(rows)))
-
-
 @dataclass(frozen=True)
 class BoostedModel(ABC):
     """Trees together with the category codes and scaling that their inputs need."""
@@ -61,17 +56,17 @@ class BoostedModel(ABC):
 
     @classmethod
     def fit(cls, loans: DataFrame, trees: int | None = None) -> Self:
-        """Learn from all given loans. Without a number of trees, ``tree_count`` sets it."""
-        size = loans.count()
-        if size == 0:
+        """Learn from all given loans. Without ``trees`` or the setting there are 200."""
+        if loans.isEmpty():
             raise NothingToLearnError(f"There are no loans to learn {cls.LABEL} from")
-        with cached(_in_fixed_order(loans.select("id", cls.LABEL, *BASE_INPUTS), size)) as rows:
+        trees = trees or int(loans.sparkSession.conf.get(TREES_SETTING, str(DEFAULT_TREES)))
+        with cached(_in_fixed_order(loans.select("id", cls.LABEL, *BASE_INPUTS))) as rows:
             encoder = FeatureEncoder.fit(rows, cls.INPUTS)
             label = F.col(cls.LABEL).alias("label")
             # Boosting runs hundreds of jobs. From a checkpoint each starts sooner, and a lost
             # executor's rows are simply read again.
             examples = checkpoint(_with_features(encoder, rows).select("features", label))
-        return cls(encoder, cls._boost(examples, trees or tree_count(size)))
+        return cls(encoder, cls._boost(examples, trees))
 
     def score(self, loans: DataFrame) -> DataFrame:
         """Add the model's estimates to loans, in a batch or in a stream."""
@@ -158,14 +153,14 @@ def _with_features(encoder: FeatureEncoder, loans: DataFrame) -> DataFrame:
     return scored.withColumn("features", array_to_vector("features"))
 
 
-def _in_fixed_order(rows: DataFrame, size: int) -> DataFrame:
+def _in_fixed_order(rows: DataFrame) -> DataFrame:
     """Lay rows out evenly and by their content alone.
 
     MLlib draws its samples per partition, so the same rows then give the same trees whatever files
-    they came from. Every tree level is a job over all partitions: few suit a small set, while a
-    large one needs them of bounded size. A power of two fills whole waves of tasks.
+    they came from, as long as the number of partitions is the same.
     """
-    partitions = 2 ** round(math.log2(max(1, math.sqrt(size / 5_000), size / 1_000_000)))
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get(PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism)))
     drawn = number_copies(rows).withColumn("_draw", F.xxhash64("*"))
     return drawn.repartition(partitions, "_draw").sortWithinPartitions("_draw").select(rows.columns)
 

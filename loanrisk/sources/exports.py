@@ -47,12 +47,22 @@ def as_records(report: DataFrame) -> Column:
     return report.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
 
 
+def named_numbers(numbers: Mapping[str, Column]) -> Column:
+    """Figures of a document as an array of ``field_name`` and ``field_value``."""
+    return F.array(
+        *(
+            F.struct(F.lit(name).alias("field_name"), value.cast("double").alias("field_value"))
+            for name, value in numbers.items()
+        )
+    )
+
+
 def write_document(document: DataFrame, path: str) -> None:
     """Write a DataFrame of one row as a JSON file."""
     text = document.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()[0]
     files.write_text(document.sparkSession, path, text + "\n")
 
 
-def read_document(spark: SparkSession, path: str) -> DataFrame:
-    """Read a JSON file back as one row."""
-    return spark.read.json(path)
+def read_document(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a JSON file back as one row, with the given schema or the one that it shows."""
+    return spark.read.json(path, schema)

@@ -3,14 +3,17 @@
 import pytest
 
 from loanrisk import cli
+from loanrisk.models.boosting import TREES_SETTING
 from loanrisk.plans import sql
 from loanrisk.plans.steps import STEPS, run_all_steps
+from loanrisk.session import changed_settings
 from tests.support import by_key, data_folder, duckdb_rows, read_csv
 
 
 def test_all_steps_run_on_the_table_that_the_first_stores(spark, out, capsys):
     data = data_folder("sf0.001")
-    summary = by_key(run_all_steps(spark, data, out.root), "step_id")
+    with changed_settings(spark, {TREES_SETTING: "6"}):
+        summary = by_key(run_all_steps(spark, data, out.root), "step_id")
     assert [(row.status, row.error) for row in summary.values()] == [("ok", None)] * 7
 
     def on_loaded_table(statement):

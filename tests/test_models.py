@@ -6,19 +6,18 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from loanrisk.concurrency import run_together
 from loanrisk.jobs import loading, provisioning, training
 from loanrisk.jobs.outputs import LGD_METRICS, PD_METRICS, Outputs
 from loanrisk.models import encoding, importance
-from loanrisk.models.boosting import LgdModel, NothingToLearnError, PdModel, tree_count
+from loanrisk.models.boosting import TREES_SETTING, LgdModel, NothingToLearnError, PdModel
 from loanrisk.models.encoding import CategoryCodes, FeatureEncoder
 from loanrisk.models.features import LGD_INPUTS, PD_INPUTS
-from loanrisk.models.leaf_tables import LeafTables
 from loanrisk.models.samples import default_outcomes, recovery_outcomes, with_holdout
-from loanrisk.operators.small_tables import literal_table
 from loanrisk.plans import modelling, streams
+from loanrisk.session import changed_settings
 from loanrisk.sources.inputs import read_census, read_loans, read_tape
 from tests.support import (
     assert_same_rows,
@@ -38,11 +37,21 @@ def data():
 
 
 @pytest.fixture(scope="module")
-def trained(spark, data, tmp_path_factory):
-    """The folder of both training jobs on the shared book, and the rows they returned."""
+def full_runs(spark, data, tmp_path_factory):
+    """Side by side: both training jobs on the shared book, and recovery on a larger one."""
     out = Outputs.at(spark, str(tmp_path_factory.mktemp("trained")))
-    pd_scores = modelling.train_pd_model(spark, data, out.root).toPandas()
-    return out, pd_scores, modelling.train_lgd_model(spark, data, out.root).toPandas()
+    runs = [
+        lambda: modelling.train_pd_model(spark, data, out.root).toPandas(),
+        lambda: modelling.train_lgd_model(spark, data, out.root).toPandas(),
+        lambda: training.fit_lgd_model(read_loans(spark, data_folder("sf0.1"))),
+    ]
+    return out, *run_together(spark, runs)
+
+
+@pytest.fixture(scope="module")
+def trained(full_runs):
+    """The folder of both training jobs on the shared book, and the rows they returned."""
+    return full_runs[:3]
 
 
 @pytest.fixture(scope="module")
@@ -96,10 +105,6 @@ def test_a_fifth_of_each_class_is_held_out_whatever_the_layout(spark, defaults,
         assert abs(np.corrcoef([(row.id, row.is_test) for row in split], rowvar=False)[0, 1]) < 0.05
 
 
-def test_more_rows_bear_more_trees_up_to_a_limit():
-    assert [tree_count(rows) for rows in (1, 999, 10**6 - 1, 10**9)] == [1, 10, 100, 200]
-
-
 def test_the_default_model_beats_the_interest_rate_on_held_out_loans(spark, data, trained):
     out, scores, _ = trained
     holdout = scores[scores.is_test]
@@ -113,7 +118,7 @@ def test_the_default_model_beats_the_interest_rate_on_held_out_loans(spark, data
     assert (scores.predicted_default == (scores.predicted_pd >= 0.5)).all()
 
     metrics = json.loads(Path(out.document(PD_METRICS)).read_text())
-    assert metrics["auc_roc"] == pytest.approx(auc)
+    assert (metrics["auc_roc"], metrics["n_trees"]) == (round(auc, 4), 200)
     assert (metrics["n_train"], metrics["n_test"]) == (len(scores) - len(holdout), len(holdout))
     assert sum(metrics["confusion_matrix"][1]) == holdout.is_default.sum()
     assert len(read_csv(out.folder("training/pd/feature_importance"))) == 29
@@ -126,8 +131,8 @@ def r_squared(estimates):
     return 1 - (errors**2).mean() / estimates.recovery_rate.var(ddof=0)
 
 
-def test_the_recovery_model_explains_held_out_recoveries(spark):
-    model, outcomes = training.fit_lgd_model(read_loans(spark, data_folder("sf0.1")))
+def test_the_recovery_model_explains_held_out_recoveries(full_runs):
+    model, outcomes = full_runs[3]
     holdout = model.score(outcomes.where("is_test")).toPandas()
     assert len(holdout) > 2_000
     assert r_squared(holdout) > 0.1
@@ -143,13 +148,27 @@ def test_the_recovery_job_returns_sound_estimates_and_writes_its_results(trained
     assert estimates.groupby("id").is_test.nunique().max() == 1
 
     metrics = json.loads(Path(out.document(LGD_METRICS)).read_text())
-    assert metrics["r2"] == pytest.approx(r_squared(holdout))
-    assert len(metrics["sample"]) == metrics["n_test"] == len(holdout)
+    assert (metrics["r2"], metrics["n_trees"]) == (round(r_squared(holdout), 4), 200)
+    pairs = zip(holdout.predicted_recovery, holdout.recovery_rate)
+    assert sorted(zip(metrics["predictions"], metrics["actuals"])) == sorted(pairs)
     shares = read_csv(out.folder("training/lgd/feature_importance"))
     assert {row["feature"] for row in shares} == set(LGD_INPUTS)
     assert sum(float(row["importance"]) for row in shares) == pytest.approx(1)
 
 
+def test_the_figures_of_both_documents_are_listed(trained):
+    out, scores, estimates = trained
+    listed = by_key(training.read_model_metrics(out), "model", "field_name")
+    figures, holdout = {key: row.field_value for key, row in listed.items()}, scores[scores.is_test]
+    assert len(figures) == 19 and None not in figures.values()
+    assert figures["pd", "default_rate_train"] == round(
+        scores[~scores.is_test].is_default.mean(), 4
+    )
+    assert figures["pd", "default_rate_test"] == round(holdout.is_default.mean(), 4)
+    assert figures["pd", "fn"] == (holdout.is_default > holdout.predicted_default).sum()
+    assert figures["lgd", "n_train"] + figures["lgd", "n_test"] == len(estimates)
+
+
 def test_reloaded_models_give_the_scores_of_training(spark, data, trained):
     out, scores, estimates = trained
     provided = modelling.model_expected_loss(spark, data, out.root).toPandas()
@@ -227,25 +246,21 @@ def test_a_book_without_outcomes_trains_nothing(spark, out):
     assert not PdModel.is_saved(spark, out.model("pd"))
 
 
-def test_rescoring_with_a_swapped_input_equals_scoring_the_swapped_rows(spark, data, trained):
-    model = PdModel.load(spark, trained[0].model("pd"))
-    descriptions = [tree.toDebugString for tree in model.trees.trees]
-    tables = LeafTables.of(descriptions, model.trees.treeWeights, len(PD_INPUTS))
-    encoded = model.encoder.with_scores(read_loans(spark, data).limit(100), "scores")
-    rows = np.array([row.scores for row in encoded.collect()])
-    rows[0] = [cuts[0] if len(cuts) else 0 for cuts in tables.thresholds]
-    donor = np.random.default_rng(10).permutation(len(rows))
-    untouched, swapped = tables.margins(rows, donor[None])
-
-    variants = [
-        np.where(np.arange(len(PD_INPUTS)) == index, rows[donor], rows) for index in range(-1, 29)
-    ]
-    table = literal_table(
-        spark, enumerate(np.concatenate(variants).tolist()), "n int, x array<double>"
-    )
-    scored = model.trees.transform(table.withColumn("features", array_to_vector("x"))).orderBy("n")
-    expected = [row.rawPrediction[1] for row in scored.collect()]
-    assert [*untouched, *swapped.ravel()] == pytest.approx(expected, abs=1e-12)
+def test_both_explanations_are_returned_and_written(spark, data, out):
+    with changed_settings(spark, {TREES_SETTING: "4"}):
+        reports = {
+            "pd/permutation_importance": modelling.pd_permutation_importance(spark, data, out.root),
+            "lgd/feature_importance": modelling.lgd_feature_importance(spark, data, out.root),
+        }
+    for (name, report), inputs in zip(reports.items(), (PD_INPUTS, LGD_INPUTS)):
+        rows = sorted(report.collect(), key=lambda row: (-row.importance, row.feature))
+        assert {row.feature for row in rows} == set(inputs)
+        assert [row.importance_rank for row in rows] == list(range(1, 30))
+        assert 0 < rows[0].importance <= 1
+        written = {
+            r["feature"]: float(r["importance"]) for r in read_csv(out.folder(f"training/{name}"))
+        }
+        assert written == {row.feature: row.importance for row in rows}
 
 
 def test_permutation_importance_is_that_of_a_shuffle_over_all_rows(simple_book, simple_model):
