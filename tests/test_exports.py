@@ -40,18 +40,21 @@ def test_the_bi_manifest_describes_the_files_and_results_are_added(spark, ten_lo
     assert [path.name for path in Path(out.folder("bi")).glob("*.json")] == ["capital_results.json"]
 
 
-def test_dashboard_tables_are_stored_as_parquet(ten_loans, out):
+def test_dashboard_tables_are_stored_and_a_failed_refresh_leaves_them_whole(ten_loans, out):
     manifest = dict(exporting.refresh_dashboard_data(ten_loans, out).collect())
     stored = {name: pq.read_table(out.folder(f"dashboard/{name}")) for name in DASHBOARD.tables}
     assert manifest == {name: table.num_rows for name, table in stored.items()}
+    before = set(Path(out.root).rglob("*"))
+    with pytest.raises(RuntimeError, match="Could not refresh"):
+        exporting.refresh_dashboard_data(ten_loans.select("id", "funded_amnt"), out)
+    assert set(Path(out.root).rglob("*")) == before
 
 
-def test_tables_that_fail_are_recorded_and_the_rest_are_written(ten_loans, out):
+def test_tables_that_fail_are_recorded_and_keep_no_rows_of_an_earlier_run(ten_loans, out):
+    exports.write_rows(ten_loans, out.folder("charts"), "lgd_by_grade")
     manifest = dict(exporting.export_chart_data(ten_loans.drop("total_pymnt"), out).collect())
-    assert set(manifest) == set(CHARTS.tables)
+    assert manifest == {name: len(read_csv(out.folder(f"charts/{name}"))) for name in CHARTS.tables}
     assert (manifest["lgd_by_grade"], manifest["portfolio_composition"]) == (0, 4)
-    with pytest.raises(RuntimeError, match="Could not refresh"):
-        exporting.refresh_dashboard_data(ten_loans.select("id"), out)
 
 
 def test_a_table_that_fails_while_it_is_computed_spares_the_others(ten_loans, tmp_path):
