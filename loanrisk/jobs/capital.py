@@ -1,8 +1,10 @@
 """The capital job: one scan of the book, its loss under every scenario, and the tail figures."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loanrisk.concurrency import run_together
 from loanrisk.jobs.outputs import CAPITAL_RESULTS, Outputs
@@ -11,6 +13,36 @@ from loanrisk.operators.expected_loss import grade_pools
 from loanrisk.operators.small_tables import computed_once
 from loanrisk.sources import exports
 
+# What the dashboards' document calls some columns, and which it also gives as shares of exposure.
+_DOCUMENT_NAMES = {
+    "n_scenarios": "n_simulations",
+    "var_999": "var_99.9",
+    "expected_shortfall": "expected_shortfall_99.9",
+}
+_POOL_NAMES = {"total_ead": "ead", "rho": "correlation"}
+_TIER_NAMES = {"var_999": "var_99.9%", "var_999_rate": "var_99.9%_rate"}
+_SHARES = {
+    "var_95": "var_95.0%_rate",
+    "var_99": "var_99.0%_rate",
+    "var_995": "var_99.5%_rate",
+    "loss_std": "loss_std_rate",
+    "analytic_var": "analytical_var_99.9%_rate",
+}
+
+# The figures that dashboards rely on: those at the top, and for each list its label and figures.
+_SUMMARY_FIELDS = (
+    *("total_loans", "total_exposure", "avg_pd", "avg_lgd", "expected_loss", "loss_std", "var_99"),
+    *("unexpected_loss", "economic_capital", *_DOCUMENT_NAMES.values(), *_SHARES.values()),
+)
+_LIST_FIELDS = {
+    "grade_results": ("grade", "pd", "lgd", "n_loans", *_POOL_NAMES.values()),
+    "segment_results": (
+        *("risk_segment", "n_loans", "total_exposure", "avg_pd", "avg_lgd", "asset_correlation"),
+        *("expected_loss", "el_rate", *_TIER_NAMES.values(), "unexpected_loss", "ul_rate"),
+    ),
+    "loss_histogram": ("bin_no", "loss_low", "loss_high", "scenario_count", "density"),
+}
+
 
 def portfolio_capital(loans: DataFrame, scenarios: DataFrame, out: Outputs) -> DataFrame:
     """Write the summary, the loss percentiles and a JSON document of all results.
@@ -19,19 +51,69 @@ def portfolio_capital(loans: DataFrame, scenarios: DataFrame, out: Outputs) -> D
     """
     pools = computed_once(grade_pools(loans))
     losses = capital.scenario_losses(pools, scenarios)
-    quantiles, histogram = run_together(
-        out.spark,
-        [partial(capital.loss_quantiles, losses), partial(capital.loss_histogram, losses)],
+    write_tail = partial(_write_tail, pools, losses, out.folder("capital"))
+    summary, histogram = run_together(
+        out.spark, [write_tail, partial(capital.loss_histogram, losses)]
+    )
+    lists = {
+        "grade_results": capital.exposure_pools(pools).withColumnsRenamed(_POOL_NAMES),
+        "segment_results": capital.segment_capital(pools).withColumnsRenamed(_TIER_NAMES),
+        "loss_histogram": histogram,
+    }
+    details = {share: F.try_divide(amount, "total_exposure") for amount, share in _SHARES.items()}
+    details |= {name: exports.as_records(rows) for name, rows in lists.items()}
+    document = summary.withColumns(details).withColumnsRenamed(_DOCUMENT_NAMES)
+    exports.write_document(document, out.document(CAPITAL_RESULTS))
+    return summary
+
+
+def read_capital_results(out: Outputs) -> DataFrame:
+    """The figures of the capital job's document, a row for each."""
+
+    def numbers(names: Sequence[str]) -> str:
+        return ", ".join(f"`{name}` double" for name in names)
+
+    lists = (
+        f"{section} array<struct<{label} string, {numbers(names)}>>"
+        for section, (label, *names) in _LIST_FIELDS.items()
     )
+    schema = ", ".join([numbers(_SUMMARY_FIELDS), *lists])
+    document = exports.read_document(out.spark, out.document(CAPITAL_RESULTS), schema)
+
+    def fields(section: str, items: DataFrame, label: Column, names: Sequence[str]) -> DataFrame:
+        return items.select(
+            F.lit(section).alias("section"),
+            (F.col("pos") + 1).alias("item_no"),
+            label.cast("string").alias("label"),
+            F.inline(exports.named_numbers({name: F.col("col")[name] for name in names})),
+        )
+
+    top = document.select(F.lit(-1).alias("pos"), F.struct("*").alias("col"))
+    rows = fields("summary", top, F.lit(None), _SUMMARY_FIELDS)
+    for section, (label, *names) in _LIST_FIELDS.items():
+        items = document.select(F.posexplode(section))
+        rows = rows.union(fields(section, items, F.col("col")[label], names))
+    return rows
+
+
+def simulate_default_losses(loans: DataFrame, scenarios: DataFrame, out: Outputs) -> DataFrame:
+    """Store and return drawn defaults, and write the summary and percentiles of their losses."""
+    pools = computed_once(grade_pools(loans, F.count("funded_amnt").alias("funded_loans")))
+    folder = out.folder("simulated_capital")
+    draws = exports.store_rows(capital.simulated_defaults(pools, scenarios), folder, "draws")
+    # A book without funded loans loses nothing, in every scenario.
+    nothing = scenarios.select("scenario_id", F.lit(0.0).alias("loss"))
+    by_scenario = draws.select(nothing.columns).union(nothing).groupBy("scenario_id")
+    losses = exports.store_rows(by_scenario.agg(F.sum("loss").alias("loss")), folder, "losses")
+    _write_tail(pools, losses, folder)
+    return draws
+
+
+def _write_tail(pools: DataFrame, losses: DataFrame, folder: str) -> DataFrame:
+    """Write the summary and the percentiles of the scenarios' losses; return the summary."""
+    quantiles = capital.loss_quantiles(losses)
     tail = capital.tail_risk(losses, quantiles)
     summary = computed_once(capital.capital_summary(capital.analytic_var(pools), tail))
-
     reports = {"summary": summary, "loss_percentiles": capital.loss_percentiles(pools, quantiles)}
-    exports.write_reports(out.spark, reports, out.folder("capital"))
-    details = {
-        "grade_results": exports.as_records(capital.exposure_pools(pools)),
-        "segment_results": exports.as_records(capital.segment_capital(pools)),
-        "loss_histogram": exports.as_records(histogram),
-    }
-    exports.write_document(summary.withColumns(details), out.document(CAPITAL_RESULTS))
+    exports.write_reports(pools.sparkSession, reports, folder)
     return summary

@@ -2,7 +2,8 @@
 
 Each borrower's fortunes follow one standard normal factor to the degree ``rho``; a negative
 factor is a downturn. A scenario's loss is the mean loss given its factor, which assumes that the
-luck of single borrowers evens out. For a book of few loans this understates the tail.
+luck of single borrowers evens out. For a book of few loans this understates the tail, and
+``simulated_defaults`` draws the defaults instead.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +12,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanrisk.functions.binomial import binomial
 from loanrisk.functions.loans import asset_correlation, tier_name
 from loanrisk.functions.normal import proper_probability, with_normal_cdf, with_normal_quantile
 from loanrisk.functions.numeric import clip, or_zero
@@ -125,6 +127,34 @@ def scenario_losses(pools: DataFrame, scenarios: DataFrame) -> DataFrame:
     return LossCurve.fit(exposures).revalue(scenarios.select("scenario_id", "factor"))
 
 
+def simulated_defaults(pools: DataFrame, scenarios: DataFrame, seed: int = 42) -> DataFrame:
+    """Draw how many loans of each grade default under each scenario, and what that loses.
+
+    ``pools`` are ``grade_pools`` with the count of their ``funded_loans``. Unlike a scenario's mean
+    loss, the draws carry the luck of single borrowers, which matters in a small book. Each depends
+    only on the seed, the scenario and the grade.
+    """
+    funded = pools.dropna(subset=["grade", "avg_ead"]).select(
+        "grade",
+        F.col("funded_loans").alias("n_loans"),
+        "pd",
+        asset_correlation().alias("rho"),
+        "avg_ead",
+        "lgd",
+    )
+    each_pool = F.inline(funded.agg(F.collect_list(F.struct("*"))).scalar())
+    rows = scenarios.select("scenario_id", "factor", each_pool)
+    key = F.xxhash64(F.lit(seed), "scenario_id", "grade")
+    loss = F.col("n_defaults") * F.col("avg_ead") * F.col("lgd")
+    return (
+        with_conditional_pd(rows, "pd", "rho", F.col("factor"))
+        .withColumn("n_defaults", binomial(F.col("n_loans"), F.col("conditional_pd"), key))
+        .select(
+            "scenario_id", "grade", "n_loans", "conditional_pd", "n_defaults", loss.alias("loss")
+        )
+    )
+
+
 def loss_quantiles(
     losses: DataFrame, levels: Sequence[float] = LOSS_LEVELS
 ) -> dict[float, float | None]:

@@ -49,6 +49,23 @@ def portfolio_capital(spark: SparkSession, data_dir: str, out_dir: str | None =
     return capital_job.portfolio_capital(loans, scenarios, Outputs.at(spark, out_dir))
 
 
+def capital_results_json(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run the capital job, and list the figures of the document that it leaves for dashboards."""
+    out = Outputs.at(spark, out_dir)
+    portfolio_capital(spark, data_dir, out.root)
+    return capital_job.read_capital_results(out)
+
+
+def simulate_default_losses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Draw each grade's defaults in each state of the economy, and export the resulting tail."""
+    loans, scenarios = read_loans(spark, data_dir), read_factor_scenarios(spark, data_dir)
+    return capital_job.simulate_default_losses(loans, scenarios, Outputs.at(spark, out_dir))
+
+
 def downturn_loan_pd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what becomes of each bought loan's PD and loss in the worst year in a thousand."""
     return capital.downturn_loan_pd(read_scored_loans(spark, data_dir))

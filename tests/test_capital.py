@@ -8,7 +8,8 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
-from loanrisk.jobs.capital import portfolio_capital
+from loanrisk.functions.binomial import draw_binomial
+from loanrisk.jobs.capital import portfolio_capital, read_capital_results, simulate_default_losses
 from loanrisk.jobs.outputs import CAPITAL_RESULTS
 from loanrisk.operators import capital, stress
 from loanrisk.operators.expected_loss import grade_pools
@@ -199,7 +200,53 @@ def test_the_capital_job_reports_the_tail_and_writes_it(spark, ten_loans, factor
     document = json.loads(Path(out.document(CAPITAL_RESULTS)).read_text())
     assert [pool["grade"] for pool in document["grade_results"]] == list("ABCD")
     assert [tier["risk_segment"] for tier in document["segment_results"]] == ["A-B", "C-D"]
-    assert read_document(spark, out.document(CAPITAL_RESULTS)).first().var_999 == summary["var_999"]
+    assert document["var_99.9"] == summary["var_999"]
+    assert read_document(spark, out.document(CAPITAL_RESULTS)).first().var_99 == summary["var_99"]
+
+    fields = by_key(read_capital_results(out), "section", "item_no", "field_name")
+    assert len(fields) == 17 + 4 * 5 + 2 * 11 + 80 * 4
+    assert fields["summary", 0, "var_99.5%_rate"][2::2] == (None, summary["var_995"] / 25_000)
+    assert fields["grade_results", 2, "ead"][2::2] == ("B", 4_000)
+    prime = document["segment_results"][0]
+    assert fields["segment_results", 1, "var_99.9%"].field_value == prime["var_99.9%"]
+    assert fields["loss_histogram", 10, "density"].label == "10"
+    assert None not in {row.field_value for row in fields.values()}
+
+
+@pytest.mark.parametrize(
+    "n, p", [(0, 0.5), (7, 0), (7, 1), (5, 0.3), (20, 0.5), (90, 0.97), (400, 0.8)]
+)
+def test_draws_follow_the_binomial_distribution(n, p):
+    size = 100_000
+    drawn = draw_binomial(np.full(size, n), np.full(size, float(p)), np.arange(size))
+    masses = [math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)]
+    assert np.abs(np.cumsum(np.bincount(drawn, minlength=n + 1) / size - masses)).max() < 0.006
+
+
+def test_simulated_defaults_scatter_around_their_mean_and_their_tail_is_written(
+    spark, ten_loans, out
+):
+    factors = np.random.default_rng(3).standard_normal(2_000).tolist()
+    loans = ten_loans.union(loans_of(spark, [{"grade": "A"}, {"grade": "E"}, {"funded_amnt": 5.0}]))
+    scenarios = scenarios_of(spark, factors)
+    draws = simulate_default_losses(loans, scenarios, out).toPandas()
+    assert draws.groupby("grade").n_loans.max().to_dict() == {"A": 4, "B": 4, "C": 1, "D": 1}
+    prime = draws[draws.grade == "A"].sort_values("scenario_id")
+    assert list(prime.conditional_pd) == pytest.approx(
+        [conditional_pd(1 / 3, 0.15, f) for f in factors]
+    )
+    assert list(prime.loss) == pytest.approx(list(prime.n_defaults * 2_500 * 0.6))
+    errors = prime.n_defaults - 4 * prime.conditional_pd
+    variance = (4 * prime.conditional_pd * (1 - prime.conditional_pd)).sum()
+    assert abs(errors.sum()) < 4 * variance**0.5
+    assert (errors**2).sum() == pytest.approx(variance, rel=0.15)
+
+    again = simulate_default_losses(loans, scenarios.repartition(3), out)
+    assert_same_rows(again.collect(), draws.itertuples(index=False))
+    (summary,) = read_csv(out.folder("simulated_capital/summary"))
+    losses = draws.groupby("scenario_id").loss.sum()
+    assert float(summary["var_99"]) == pytest.approx(np.quantile(losses, 0.99))
+    assert len(read_csv(out.folder("simulated_capital/loss_percentiles"))) == 11
 
 
 def test_without_scenarios_the_tail_is_unknown(spark, ten_loans, out):
