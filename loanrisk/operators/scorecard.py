@@ -17,6 +17,7 @@ from loanrisk.functions.loans import (
 )
 from loanrisk.functions.numeric import or_zero, percent, ratio_or_zero
 from loanrisk.operators.expected_loss import grade_pools
+from loanrisk.operators.segments import percent_of_total
 from loanrisk.operators.totals import Measures
 
 # Capital as a multiple of expected loss, by the exclusive upper bound of PD, and above them.
@@ -87,6 +88,30 @@ def status_migration_matrix(loans: DataFrame) -> DataFrame:
     return placed.groupBy("grade").agg(book.count().alias("loan_count"), *shares)
 
 
+def status_roll_rates(loans: DataFrame, reported: DataFrame) -> DataFrame:
+    """How each grade's loans move between states, given one newly ``reported`` status per id.
+
+    Rates are taken over the reported loans of a grade and state. Copies of a stored loan are
+    counted before the join, so a hot id reaches it as a few rows.
+    """
+    named = (
+        F.when(has_status(*statuses), name.replace("_", " ").title())
+        for name, statuses in LOAN_STATES.items()
+    )
+    state = F.coalesce(*named, F.lit("Other"))
+    stored = loans.groupBy("id", "grade", state.alias("from_state")).agg(
+        F.count("*").alias("rows"), F.sum("funded_amnt").alias("funded")
+    )
+    moves = (
+        stored.join(reported.select("id", state.alias("to_state")), "id", "left")
+        .groupBy("grade", "from_state", "to_state")
+        .agg(F.sum("rows").alias("loan_count"), or_zero(F.sum("funded")).alias("total_ead"))
+    )
+    moved = F.when(F.col("to_state").isNotNull(), F.col("loan_count"))
+    rates = moves.withColumn("roll_rate_pct", percent_of_total(moved, "grade", "from_state"))
+    return rates.fillna({"to_state": "Not reported"})
+
+
 def portfolio_quality(pools: DataFrame) -> DataFrame:
     """One row from ``risk_pools``: exposure-weighted rates, the mix of tiers and warning signs."""
     ead, total_loans = F.col("total_ead"), F.sum("n_loans")

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from loanrisk.jobs import reporting
 from loanrisk.jobs.outputs import Outputs
 from loanrisk.operators import concentration, scorecard, stress
+from loanrisk.operators.cleaning import parse_tape
+from loanrisk.operators.deliveries import VERSION_ORDER, latest_versions
 from loanrisk.operators.expected_loss import grade_pools
-from loanrisk.sources.inputs import read_loans, read_scored_loans, read_stress_scenarios
+from loanrisk.sources.inputs import read_loans, read_scored_loans, read_stress_scenarios, read_tape
 
 
 def concentration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +36,13 @@ def status_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.status_migration_matrix(read_loans(spark, data_dir))
 
 
+def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each grade's stored loans have moved by the newest delivery that reports them."""
+    delivered = parse_tape(read_tape(spark, data_dir), VERSION_ORDER)
+    reported = latest_versions(delivered, ["id", "loan_status"])
+    return scorecard.status_roll_rates(read_loans(spark, data_dir), reported)
+
+
 def stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the grades and the book would lose in each standard scenario."""
     return stress.stress_test(grade_pools(read_loans(spark, data_dir)))
