@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.llm.batches import flat_lists, map_partitions, slices
 from loanrisk.llm.kd_tree import KdTree, depth_for
+from loanrisk.llm.skew import hash_sample
 from loanrisk.operators.small_tables import literal_table
 from loanrisk.workspace import checkpoint
 
@@ -157,13 +158,14 @@ class _Walk:
     def shortlist(
         self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query and a vector, by number, that hold each query's best k and their ties."""
+        """Pairs of a query and a vector, by number, that hold each query's best k with ties."""
         units, points = _unit(queries), self.space.project(queries)
         gaps = self.tree.squared_gaps(points)
         outwards = np.argsort(gaps, axis=1, kind="stable")
         best = np.repeat(floors[:, None], k, axis=1)
         met = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        # Each query takes its nearest leaf, then the next one, two, four; a leaf's guests go together.
+        # Each query takes its nearest leaf, then the next one, two, four and so on.
+        # The queries that come to a leaf in one such ring are served together.
         for ring in range(self.tree.depth + 1):
             leaves = outwards[:, 2**ring // 2 : 2**ring]
             radii = self.space.squared_radius(best[:, :1])
@@ -216,12 +218,12 @@ def _usable(table: DataFrame) -> DataFrame:
 def _fit_cells(rows: DataFrame, space: ProjectedSpace, depth: int) -> KdTree:
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            yield [batch["draw"], list(space.project(space.read(batch["vector"])))]
+            yield [list(space.project(space.read(batch["vector"])))]
 
-    drawn = rows.select(F.xxhash64("vec_id", "vector").alias("draw"), "vector")
-    points = map_partitions(drawn, project, "draw bigint, point array<double>")
-    sample = points.orderBy("draw").limit(SAMPLE_PER_CELL * 2**depth).toArrow()
-    return KdTree(np.stack(sample["point"].to_numpy()), depth)
+    sample = hash_sample(rows, F.xxhash64("vec_id", "vector"), SAMPLE_PER_CELL * 2**depth)
+    points = map_partitions(sample, project, "point array<double>").toArrow()["point"]
+    values = points.combine_chunks().flatten().to_numpy()
+    return KdTree(values.reshape(-1, space.directions.shape[1]), depth)
 
 
 def _search_cells(

@@ -1,6 +1,6 @@
-"""A join in which no key is too much for one task."""
+"""A join and a sample in which nothing is too much for one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 50_000
@@ -38,3 +38,13 @@ def salted_join(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
     return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
+def hash_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """The ``size`` rows with the least of a 64-bit hash.
+
+    A plain sort and limit would have every task send its own best ``size`` to one. So a filter
+    first keeps about twice as many rows as are wanted, in all tasks together.
+    """
+    share = min(1, (2 * size + 100) / max(rows.count(), 1))
+    return rows.where(draw <= int(share * 2**64) - 2**63 - 1).orderBy(draw).limit(size)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanrisk.llm.batches import byte_lengths, with_text_fields
 from loanrisk.llm.components import LINK_FIELDS, connected_components
 from loanrisk.llm.running_totals import with_running_total
-from loanrisk.llm.skew import salted_join
+from loanrisk.llm.skew import hash_sample, salted_join
 from loanrisk.llm.spans import replace_spans
 from loanrisk.llm.words import Words, sliding
 from loanrisk.operators.small_tables import literal_table
@@ -51,7 +51,9 @@ def test_overlapping_spans_are_replaced_as_one():
 def test_text_fields_are_computed_once_slice_by_slice_and_on_broken_utf8(spark):
     docs = numbered(spark, [None, "", "abc", "é" * 50, "z"])
     broken = docs.limit(1).withColumn("text", F.unhex(F.lit("61ff")).cast("string"))
-    sized = with_text_fields(docs.union(broken), lambda t: [byte_lengths(t)], "n int", slice_bytes=2)
+    sized = with_text_fields(
+        docs.union(broken), lambda t: [byte_lengths(t)], "n int", slice_bytes=2
+    )
     assert sorted(row.n for row in sized.collect()) == [0, 0, 1, 3, 4, 100]
     once = with_text_fields(docs, lambda texts: [byte_lengths(texts)], "n int").where("n > 1")
     assert once._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
@@ -66,6 +68,12 @@ def test_a_salted_join_equals_a_plain_one(spark):
     assert_same_rows(salted.collect(), rows.join(table, "k", "left").collect())
 
 
+def test_a_hash_sample_is_the_head_of_the_sorted_table(spark):
+    rows, draw = spark.range(5_000), F.xxhash64("id")
+    for size in (10, 9_000):
+        assert hash_sample(rows, draw, size).collect() == rows.orderBy(draw).take(size)
+
+
 def test_components_of_a_long_path_and_a_hub_that_no_task_holds_whole(spark):
     nodes = random.Random(1).sample(range(-500, 500), 400)
     links = [*pairwise(nodes[:150]), *((999, node) for node in nodes[150:380]), (7777, 7777)]
