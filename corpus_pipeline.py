@@ -6,7 +6,6 @@ repeated rows is what its operator in ``loanrisk.llm`` does; an empty table stay
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanrisk.llm.language_id import drop_rejected, fit_dictionaries
 from loanrisk.llm.mixing import SourceMix
