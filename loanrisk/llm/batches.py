@@ -72,14 +72,14 @@ def map_partitions(
     return rows.mapInArrow(typed, struct)
 
 
-def gather(rows: DataFrame, keys: Sequence[str], *fields: str) -> DataFrame:
-    """A row per key, whose ``members`` lists the fields. The keys must make groups of bounded size."""
+def gather(rows: DataFrame, keys: Sequence[Column | str], *fields: str) -> DataFrame:
+    """A row per key, whose ``members`` lists the fields. Groups must be of bounded size."""
     members = F.collect_list(F.struct(*fields)).alias("members")
     return rows.repartition(*keys).groupBy(*keys).agg(members)
 
 
 def per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
-    """Broadcast a recipe. Each Python worker follows it once and keeps the result for later tasks."""
+    """Broadcast a recipe. Each Python worker follows it once, and keeps the result."""
     shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
 
     def built() -> Built:
@@ -91,7 +91,9 @@ def per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[],
     return built
 
 
-def slices(rows: pa.Array | pa.RecordBatch, sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator:
+def slices(
+    rows: pa.Array | pa.RecordBatch, sizes: np.ndarray, limit: int = SLICE_BYTES
+) -> Iterator:
     """Cut rows into runs. Beyond its first row, a run's sizes add up to less than the limit."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
     return (rows[start:end] for start, end in pairwise([0, *cuts.tolist(), len(rows)]))

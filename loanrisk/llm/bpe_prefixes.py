@@ -61,7 +61,8 @@ class PrefixCounter:
         # A prefix is split differently from the whole word in two places: white space at its very
         # end stays in one piece, and half a contraction is an apostrophe and a letter.
         starts, ends = byte_at[pieces[cut_runs]], byte_at[pieces[cut_runs + 1] + 1]
-        counts[pieces[cut_runs + 1]] = before[cut_runs] + self.table.counts(data, starts, ends)[ends]
+        whole_runs = self.table.counts(data, starts, ends)[ends]
+        counts[pieces[cut_runs + 1]] = before[cut_runs] + whole_runs
         counts[cut_contractions + 1] = counts[cut_contractions] + 1
         steps = pa.array(np.diff(counts, prepend=0)).cast(pa.int8())
         return binary_array(steps.to_numpy(), bounds)
@@ -130,7 +131,9 @@ class _LastTokens:
         self.sizes = np.array([len(token) for token in tokens])
         self.longest = np.array([longest_suffix(text, numbers) for text in beginnings])
         self.shorter = np.array([longest_suffix(token[1:], numbers) for token in tokens])
-        self.advance = _Memo(lambda at, byte: longest_suffix(beginnings[at] + alphabet[byte], states))
+        self.advance = _Memo(
+            lambda at, byte: longest_suffix(beginnings[at] + alphabet[byte], states)
+        )
         self.may_follow = _Memo(may_follow)
 
     def counts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -84,7 +84,11 @@ def align_chains(
             left = _extend(*backwards, len(words) - here, len(source) - there, edit_cost)
             right = _extend(words, source, here, there, edit_cost)
             piece = Alignment(
-                here - left[0], here + right[0], there - left[1], there + right[1], left[2] + right[2]
+                here - left[0],
+                here + right[0],
+                there - left[1],
+                there + right[1],
+                left[2] + right[2],
             )
             if pieces:
                 last = pieces[-1]

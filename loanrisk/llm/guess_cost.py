@@ -120,8 +120,9 @@ class GuessCost:
     def _repeats(self, value: str) -> Iterator[Segment]:
         for pattern in _REPEATS:
             for run in pattern.finditer(value):
-                unit = self.cheapest(run[1])[0] if len(run[1]) > 2 else len(run[1]) * BRUTE_FORCE_COST
-                yield Segment("repeat", *run.span(), unit + math.log10(len(run[0]) / len(run[1])))
+                unit = run[1]
+                cost = self.cheapest(unit)[0] if len(unit) > 2 else len(unit) * BRUTE_FORCE_COST
+                yield Segment("repeat", *run.span(), cost + math.log10(len(run[0]) / len(unit)))
 
 
 def _walks(value: str, layout: dict[str, tuple[int, int]], longest: int = 26) -> Iterator[Segment]:

@@ -59,7 +59,7 @@ class Forest(NamedTuple):
         return binary_rows(labels.reshape(sets, -1)), binary_rows(sketches)
 
     def candidates(self, signed: DataFrame, threshold: float) -> DataFrame:
-        """Links (``node``, ``root``) that connect all candidates whose sketches allow the threshold.
+        """Links (``node``, ``root``) that connect the candidates whose sketches are alike.
 
         ``signed`` has ``doc_id``, ``labels`` and ``sketch``. All trees are sorted in one range
         shuffle, with ids dividing equal labels. Where it parts two neighbours, the other trees
@@ -102,6 +102,7 @@ class Forest(NamedTuple):
         mismatches = np.bitwise_count(differing[:, 0] | differing[:, 1]).sum(axis=1)
         # Two different MinHash values still agree in both bits one time in four.
         count, rate = self.trees * self.depth, (1 - threshold) * 3 / 4
-        likely = mismatches <= count * rate + SKETCH_TOLERANCE * math.sqrt(count * rate * (1 - rate))
+        deviation = math.sqrt(count * rate * (1 - rate))
+        likely = mismatches <= count * rate + SKETCH_TOLERANCE * deviation
         ids = leaves["doc_id"].to_numpy()
         return as_stars(ids[left[likely]], ids[right[likely]])

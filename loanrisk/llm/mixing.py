@@ -37,7 +37,9 @@ class SourceMix:
         self._draw = F.xxhash64(F.lit(seed), "doc_id", whole_text())
         size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
         self._sized = checkpoint(
-            docs.select("doc_id", _queue().alias("queue"), self._draw.alias("draw"), size.alias("size"))
+            docs.select(
+                "doc_id", _queue().alias("queue"), self._draw.alias("draw"), size.alias("size")
+            )
         )
         self._sources = computed_once(
             self._sized.groupBy("queue").agg(F.sum("size").alias("source_size"))
@@ -68,7 +70,8 @@ class SourceMix:
         )
         targets = computed_once(_with_targets(computed_once(sources), budget, max_epochs))
 
-        entries = self._sized.where("size > 0").groupBy("queue", "draw").agg(F.sum("size").alias("size"))
+        worded = self._sized.where("size > 0")
+        entries = worded.groupBy("queue", "draw").agg(F.sum("size").alias("size"))
         # One running total serves all queues, since each source's share of it is known.
         queued = with_running_total(entries, "end", F.col("size"), ["queue", "draw"])
         sent = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("source_end")
@@ -77,7 +80,9 @@ class SourceMix:
             .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
             .select((sent / F.col("target")).alias("finish"), "queue", "epoch", "draw", "size")
         )
-        served = with_running_total(timed, "spent", F.col("size"), ["finish", "queue", "epoch", "draw"])
+        served = with_running_total(
+            timed, "spent", F.col("size"), ["finish", "queue", "epoch", "draw"]
+        )
         last_served = (
             served.where(F.col("spent") <= budget)
             .groupBy("queue")

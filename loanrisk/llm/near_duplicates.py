@@ -129,7 +129,7 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _in_blocks(clusters: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
-    """The sets that are in a cluster, with their ``load`` and the cluster's number of ``blocks``."""
+    """The sets of all clusters, with their ``load`` and the cluster's number of ``blocks``."""
     both_ends = F.explode(F.array("node", "root")).alias("doc_id")
     members = checkpoint(
         clusters.select(both_ends, F.col("root").alias("cluster"))

@@ -54,7 +54,9 @@ def fit_tagger(
     """
     spans = F.transform("spans", lambda span: F.struct(span["kind"], span["start"], span["end"]))
     rows = (
-        labelled.select(F.left(whole_text(), F.lit(example_chars)).alias("text"), spans.alias("spans"))
+        labelled.select(
+            F.left(whole_text(), F.lit(example_chars)).alias("text"), spans.alias("spans")
+        )
         .orderBy(F.xxhash64("text"), "spans")
         .limit(max_examples)
         .collect()
@@ -82,7 +84,9 @@ def find_personal_data(docs: DataFrame, tagger: SkipChainCrf, min_belief: float
     return with_text_fields(docs, lambda texts: [finder().find(texts)], fields)
 
 
-def redact_personal_data(docs: DataFrame, tagger: SkipChainCrf, min_belief: float = 0.8) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, tagger: SkipChainCrf, min_belief: float = 0.8
+) -> DataFrame:
     """Mask in ``text`` every span that ``find_personal_data`` reports.
 
     All rows and columns stay, and a text without personal data is left as it is, null included.

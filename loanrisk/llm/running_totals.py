@@ -18,7 +18,9 @@ def with_running_total(
     The rows are dealt into ranges of the order and checkpointed, so a retried task meets the same
     range. One total per range is fetched, to tell each range where it starts.
     """
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = checkpoint(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     totals = dict(sorted(ranged.groupBy("_range").agg(F.sum(amount)).collect()))
     starts = zip(totals, accumulate(totals.values(), initial=0))
     start_table = literal_table(rows.sparkSession, starts, "_range int, _start bigint")

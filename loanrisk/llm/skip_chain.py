@@ -54,7 +54,8 @@ class TokenGraph:
         classes = alphabet.classes.take(points, mode="clip")
         lowered = alphabet.lowered.take(points, mode="clip")
         starts, ends = runs_of(classes != _OTHER)
-        words, first_tokens = hash_spans(lowered, starts, ends), np.searchsorted(starts, text_starts)
+        words = hash_spans(lowered, starts, ends)
+        first_tokens = np.searchsorted(starts, text_starts)
 
         own = np.flatnonzero(classes[starts] >= _UPPER)
         self.rows = np.searchsorted(first_tokens, own, "right") - 1

@@ -19,7 +19,7 @@ def replace_spans(text: str, spans: Iterable[Sequence[int]], replacement: str =
 
 
 def with_changed_text(docs: DataFrame, changed: str) -> DataFrame:
-    """Move a column into ``text`` wherever it is not null. ``n_chars``, if there is one, follows."""
+    """Move a column into ``text`` wherever it is not null. Any ``n_chars`` follows."""
     updates = {"text": F.coalesce(changed, "text")}
     if kind := dict(docs.dtypes).get("n_chars"):
         updates["n_chars"] = F.coalesce(F.length(changed).cast(kind), "n_chars")

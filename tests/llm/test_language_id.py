@@ -11,7 +11,7 @@ from tests.llm.support import documents, numbered, with_clashes
 from tests.support import by_key, data_folder
 
 # Sentences made up for the tests.
-ENGLISH = "the weather was cold and the children stayed at home with their mother all through the day"
+ENGLISH = "the weather was cold and the children stayed at home with their mother for the whole day"
 GERMAN = "das Wetter war kalt und die Kinder blieben mit ihrer Mutter den ganzen Tag über zu Hause"
 
 
@@ -25,7 +25,9 @@ def dictionaries(spark):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_held_out_documents_get_their_language_and_are_not_rejected(spark, scale):
     data = data_folder(scale)
-    rows = plans.document_languages(spark, data).join(read_table(spark, data, "documents"), "doc_id")
+    rows = plans.document_languages(spark, data).join(
+        read_table(spark, data, "documents"), "doc_id"
+    )
     rows = rows.collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 for row in rows)
@@ -43,7 +45,14 @@ def test_only_labelled_distinct_texts_with_letters_are_learnt_from(spark, dictio
 
 
 def test_odd_texts_have_a_defined_answer(spark, dictionaries):
-    texts = [None, "", "12 + 3!", "Добрый день", "DIE KINDER BLIEBEN", "the weather " + GERMAN * 9000]
+    texts = [
+        None,
+        "",
+        "12 + 3!",
+        "Добрый день",
+        "DIE KINDER BLIEBEN",
+        "the weather " + GERMAN * 9000,
+    ]
     judged = identify_language(with_clashes(numbered(spark, texts * 2)), dictionaries)
     answers = [tuple(row[-3:]) for row in judged.orderBy("doc_id").collect()]
     assert answers[:4] == [("und", 0, True)] * 3 + [("en", 0, True)]

@@ -24,11 +24,15 @@ def test_the_mix_equals_a_fair_queue_and_small_sources_pass_on_their_excess(spar
         while total:
             sized.append((source, min(total, chance.randint(1, 30))))
             total -= sized[-1][1]
-    docs = documents(spark, [(n, "é\xa0x\t" * size, "en", src) for n, (src, size) in enumerate(sized)])
+    docs = documents(
+        spark, [(n, "é\xa0x\t" * size, "en", src) for n, (src, size) in enumerate(sized)]
+    )
     mix = SourceMix(docs.repartition(3))
     plan = mix.plan(mix.cycled_weights([1, 2, 3]))
 
-    shuffled = [row.doc_id for row in docs.orderBy(F.xxhash64(F.lit(0), "doc_id", "text")).collect()]
+    shuffled = [
+        row.doc_id for row in docs.orderBy(F.xxhash64(F.lit(0), "doc_id", "text")).collect()
+    ]
     sent, entries, copies, spent = Counter(), [], Counter(), 0
     for n in shuffled * 3:
         source, size = sized[n]
@@ -63,7 +67,9 @@ def test_odd_rows_own_weights_and_a_budget_beyond_all_limits(spark):
     rows += [(3, "z " * 100_000, "en", "a")] * 2 + [(4, "unweighted", "en", "b")]
     docs = with_clashes(documents(spark, rows))
     mix = SourceMix(docs)
-    weights = literal_table(spark, [("a", 0.5), (None, 1.0), ("c", 9.0)], "source string, weight double")
+    weights = literal_table(
+        spark, [("a", 0.5), (None, 1.0), ("c", 9.0)], "source string, weight double"
+    )
     mixed = mix.documents(mix.plan(weights, budget=10**9, max_epochs=2))
     taken = docs.where("doc_id IS NULL OR doc_id = 3").collect()
     assert (mixed.columns, Counter(mixed.collect())) == (docs.columns, Counter(taken * 2))

@@ -53,20 +53,33 @@ def test_regions_are_as_deep_as_their_crowding_demands():
         labels = sorted(map(tuple, rows.tolist()))
         expected = {(n, n + 1) for n in range(count - 1) if labels[n][:3] == labels[n + 1][:3]}
         for label in labels:
-            subtrees = ([n for n in range(count) if labels[n][:d] == label[:d]] for d in range(3, 8))
+            subtrees = (
+                [n for n in range(count) if labels[n][:d] == label[:d]] for d in range(3, 8)
+            )
             expected.update(combinations(next((s for s in subtrees if len(s) <= 5), []), 2))
         assert set(zip(*forest.neighbour_pairs(np.array(labels)))) == expected
 
 
 def test_odd_rows_and_one_survivor_per_group(spark):
     long = prose(random.Random(1), 50_000)
-    rows = [(1, None), (2, None), (3, ""), (4, " \t"), (5, "Two words"), (6, "two\nWORDS"), (7, "two")]
+    rows = [
+        (1, None),
+        (2, None),
+        (3, ""),
+        (4, " \t"),
+        (5, "Two words"),
+        (6, "two\nWORDS"),
+        (7, "two"),
+    ]
     rows += [(8, "É"), (9, "é"), (None, "two words"), (5, "Two words"), (6, "two words")]
     rows += [(11, " ".join(long)), (10, " ".join(long[:-9]))]
     docs = with_clashes(documents(spark, rows))
     groups = near_duplicates(docs)
     alone = [(n, int(n > 4), n, True) for n in (1, 2, 3, 4, 7, 8, 9)] + [(None, 1, None, True)]
-    linked = [(5, 1, 5, True), (6, 1, 5, False)] * 2 + [(10, 49_987, 10, True), (11, 49_996, 10, False)]
+    linked = [(5, 1, 5, True), (6, 1, 5, False)] * 2 + [
+        (10, 49_987, 10, True),
+        (11, 49_996, 10, False),
+    ]
     assert_same_rows(groups.collect(), alone + linked)
     survivors = docs.where("doc_id IS NULL OR doc_id NOT IN (6, 11)").distinct()
     assert_same_rows(drop_near_duplicates(docs, groups).collect(), survivors.collect())

@@ -44,7 +44,9 @@ def test_no_point_of_a_box_is_nearer_than_its_gap_and_far_boxes_are_ruled_out():
 
 def test_recall_on_the_shared_vectors(spark):
     data = data_folder("sf0.1")
-    ids, vectors = zip(*read_table(spark, data, "embeddings").select("vec_id", "embedding").collect())
+    ids, vectors = zip(
+        *read_table(spark, data, "embeddings").select("vec_id", "embedding").collect()
+    )
     exact = list(brute_force(ids, np.array(vectors), [id for id in ids if id % 50 == 0], 5))
     found = plans.embedding_neighbours(spark, data).collect()
     assert len(found) == len(exact)
@@ -61,7 +63,9 @@ def test_a_search_over_many_cells_with_a_hot_direction(spark, confidence):
     matrix[::3] = matrix[0] * 2.0 ** (np.arange(200)[:, None] % 90)
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
     queries = vectors.where("vec_id % 4 = 0")
-    found = nearest_neighbours(vectors, queries, 3, confidence=confidence, rows_per_task=20).collect()
+    found = nearest_neighbours(
+        vectors, queries, 3, confidence=confidence, rows_per_task=20
+    ).collect()
     exact = list(brute_force(list(range(600)), matrix, range(0, 600, 4), 3))
     if confidence == 1:
         assert_same_rows(found, exact)
@@ -72,9 +76,13 @@ def test_odd_vectors_ties_and_few_candidates(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1e300]), (2, [1e-300, 0.0]), (4, [-3.0, 4.0])]
     rows += [(4, [-3.0, 4.0]), (None, [1.0, 0.0]), *enumerate(unusable, 10)]
-    vectors = vectors_of(spark, rows).withColumns(dict.fromkeys(["score", "vector", "cell"], F.lit(7)))
+    vectors = vectors_of(spark, rows).withColumns(
+        dict.fromkeys(["score", "vector", "cell"], F.lit(7))
+    )
     found = nearest_neighbours(vectors, vectors.where("vec_id = 1 OR vec_id >= 10"))
-    assert_same_rows(found.collect(), [(1, 1, 2, 1.0), (1, 2, 3, 1.0), (1, 3, 4, -0.6), (1, 4, 4, -0.6)])
+    assert_same_rows(
+        found.collect(), [(1, 1, 2, 1.0), (1, 2, 3, 1.0), (1, 3, 4, -0.6), (1, 4, 4, -0.6)]
+    )
     nothing = nearest_neighbours(vectors.limit(0), vectors)
     assert (nothing.count(), nothing.dtypes) == (0, found.dtypes)
     alone = vectors.where("vec_id = 3")

@@ -52,7 +52,9 @@ def tagged(tagger, texts):
     return {span[:4] for span in tagger.spans(TokenGraph(texts, Alphabet()), 0.8)}
 
 
-@pytest.mark.parametrize("skips, error", [([], 1e-9), ([(0, 3), (1, 4)], 0.02)], ids=["chain", "loops"])
+@pytest.mark.parametrize(
+    "skips, error", [([], 1e-9), ([(0, 3), (1, 4)], 0.02)], ids=["chain", "loops"]
+)
 def test_beliefs_equal_the_marginals_of_all_labellings(skips, error):
     chance = np.random.default_rng(0)
     scores, pairs = chance.normal(size=(3, 5)), chance.normal(size=(3, 3, 3)) / 2
@@ -73,7 +75,8 @@ def test_held_out_entities_are_found_and_clean_texts_are_left_alone(tagger, unse
     chance = random.Random(99)
     clean = [text for text in unseen_texts if not re.search("[0-9@]", text)]
     texts, spans = zip(*(plant(text[:600], chance) for text in clean[:400]))
-    truth, found = {(row, *span) for row, own in enumerate(spans) for span in own}, tagged(tagger, texts)
+    truth = {(row, *span) for row, own in enumerate(spans) for span in own}
+    found = tagged(tagger, texts)
     assert len(found & truth) >= 0.9 * len(found)
     assert len(found & truth) >= 0.8 * len(truth)
     assert not tagged(tagger, clean)
@@ -96,7 +99,8 @@ def test_skip_edges_carry_a_name_to_its_distant_mentions(tagger):
 
 def test_matches_equal_those_of_the_plain_patterns(spark, tagger):
     chance = random.Random(1)
-    parts = "a b.c @ @x.y . - + +4 ( ) 0 25 256. 1.2. 007 4111 1111 é 4111111111111111".split() + [" "] * 2
+    parts = "a b.c @ @x.y . - + +4 ( ) 0 25 256. 1.2. 007 4111 1111 é 4111111111111111".split()
+    parts += [" ", " "]
     texts = ["".join(chance.choices(parts, k=16)) for _ in range(2500)] + ["1.2.3.4.5.6.7.255"]
     seen = set()
     for row in find_personal_data(numbered(spark, texts), tagger).collect():
@@ -113,7 +117,10 @@ def test_the_report_counts_and_digests_the_matches(spark):
         spans = list(matches_by_hand(doc.text))
         written = ",".join(":".join(map(str, span)) for span in spans)
         counts = [[span[0] for span in spans].count(kind) for kind in PLAIN_PATTERNS]
-        assert list(report[doc.doc_id][1:6]) == [*counts, hashlib.sha256(written.encode()).hexdigest()]
+        assert list(report[doc.doc_id][1:6]) == [
+            *counts,
+            hashlib.sha256(written.encode()).hexdigest(),
+        ]
         assert report[doc.doc_id].spans.startswith(written)
 
 

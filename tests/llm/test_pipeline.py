@@ -15,13 +15,21 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     words = model.text.split()
     # The key is made up for the test.
     leak = " ".join(words[::2]) + " api_key=Zq81LmXw0Tp44Rv"
-    odd = [(900, None), (901, ""), (902, "Добрый день", None), (903, model.text + " the end"), (904, leak)]
+    odd = [
+        (900, None),
+        (901, ""),
+        (902, "Добрый день", None),
+        (903, model.text + " the end"),
+        (904, leak),
+    ]
     odd += [(905, " ".join(words[::3]), None, None)] * 2 + [(None, " ".join(words[::-1] * 100))]
     docs = with_clashes(shared.union(documents(spark, odd)))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
 
-    stages = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES]
+    stages = [
+        spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES
+    ]
     assert all(stage.dtypes == docs.dtypes for stage in stages[:-1])
     clear, unique, masked, mixed = (stage.collect() for stage in stages[:-1])
 

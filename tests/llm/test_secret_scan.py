@@ -14,7 +14,9 @@ from loanrisk.sources.inputs import read_table
 from tests.llm.support import numbered, with_clashes
 from tests.support import by_key, data_folder
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def shapes_by_hand(text):
@@ -46,7 +48,9 @@ def test_values_are_cut_into_their_patterns(value, patterns):
 def test_the_cut_is_the_cheapest_of_all():
     attacker, chance = GuessCost(["sword", "pas"]), random.Random(0)
     for _ in range(200):
-        value = "".join(chance.choices("pass word 19 84 asdf aaa abab Q ! 1.2. dragon".split(), k=5))
+        value = "".join(
+            chance.choices("pass word 19 84 asdf aaa abab Q ! 1.2. dragon".split(), k=5)
+        )
         options = [segment[1:] for segment in attacker.segments(value)]
         options += [(a, b, b - a) for b in range(len(value) + 1) for a in range(b)]
         assert attacker.cheapest(value)[0] == pytest.approx(least_cost(tuple(options), len(value)))
@@ -72,7 +76,9 @@ def test_known_shapes_equal_the_plain_patterns(spark):
 def test_hard_values_are_masked_and_placeholders_and_odd_rows_are_left_alone(spark):
     harmless = [None, "", "password: required", "pwd=${DB_PASS}", "pwd: wheelbarrow.", "7Gp!xQ2v"]
     forms = ["🙂 pwd = '{}'", "db://app:{}@host", "run --password {}", "Authorization: Bearer {}"]
-    leaked = [form.format("7Gp!xQ2v") for form in forms] + ["x " * 200_000 + "token=" + "a1" * 5_000]
+    leaked = [form.format("7Gp!xQ2v") for form in forms] + [
+        "x " * 200_000 + "token=" + "a1" * 5_000
+    ]
     masked = [form.format("[REDACTED]") for form in forms] + ["x " * 200_000 + "token=[REDACTED]"]
     result = redact_secrets(with_clashes(numbered(spark, harmless + leaked * 2)), ["wheelbarrow"])
     expected = with_clashes(numbered(spark, harmless + masked * 2))
@@ -83,6 +89,7 @@ def test_hard_values_are_masked_and_placeholders_and_odd_rows_are_left_alone(spa
 def test_the_dictionary_ranks_all_words_but_no_credentials(spark):
     texts = ["Über über, ÜBER the the a x1y", None, "pwd=hushhush " * 9 + "and"]
     assert ranked_words(with_clashes(numbered(spark, texts))) == ["über", "the", "and"]
+    assert ranked_words(numbered(spark, texts), 1) == ["über"]
     empty = numbered(spark, [])
     assert find_secrets(empty, ranked_words(empty)).count() == 0
 

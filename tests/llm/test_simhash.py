@@ -37,7 +37,9 @@ def prints():
     """A crowd around one fingerprint, small families around others, and some copies."""
     chance = random.Random(0)
     centres = [chance.getrandbits(64) for _ in range(30)]
-    flips = (sum(1 << bit for bit in chance.sample(range(64), chance.randrange(5))) for _ in range(700))
+    flips = (
+        sum(1 << bit for bit in chance.sample(range(64), chance.randrange(5))) for _ in range(700)
+    )
     return [signed(centres[0 if n % 3 else n % 30] ^ flip) for n, flip in enumerate(flips)]
 
 
@@ -49,7 +51,15 @@ def table_of(spark, prints):
 
 def test_fingerprints_are_the_weighted_vote_of_the_terms(spark):
     chance = random.Random(1)
-    texts = [None, "", " \n", "one", "a b c " * 9 + "d", " ".join(prose(chance, 300)), "x y " * 200_000]
+    texts = [
+        None,
+        "",
+        " \n",
+        "one",
+        "a b c " * 9 + "d",
+        " ".join(prose(chance, 300)),
+        "x y " * 200_000,
+    ]
     rows = with_fingerprint(with_clashes(numbered(spark, texts * 2))).collect()
     assert [row.fingerprint for row in rows] == [vote_by_hand(row.text) for row in rows]
     assert with_fingerprint(numbered(spark, [])).count() == 0
@@ -65,12 +75,16 @@ def test_likeness_falls_as_a_text_is_edited(spark):
     ]
     pairs = with_fingerprint(literal_table(spark, rows, "edits int, text string, changed string"))
     pairs = with_fingerprint(pairs, text="changed", name="other")
-    means = dict(pairs.groupBy("edits").agg(F.avg(likeness(pairs.fingerprint, pairs.other))).collect())
+    means = dict(
+        pairs.groupBy("edits").agg(F.avg(likeness(pairs.fingerprint, pairs.other))).collect()
+    )
     assert 1 == means[0] > means[3] > 0.9 > means[50] > 0.4 > 0.2 > means[1000] >= 0
 
 
 @pytest.mark.parametrize("radius, blocks, tile_size", [(3, 6, 4096), (5, 7, 20)])
-def test_the_tables_find_every_pair_within_the_radius_once(spark, prints, radius, blocks, tile_size):
+def test_the_tables_find_every_pair_within_the_radius_once(
+    spark, prints, radius, blocks, tile_size
+):
     found = hamming_pairs(table_of(spark, prints), radius, blocks=blocks, tile_size=tile_size)
     pairs = ((a, b, distance(a, b)) for a, b in combinations(sorted(set(prints)), 2))
     assert sorted(found.collect()) == [pair for pair in pairs if pair[2] <= radius]
@@ -79,7 +93,8 @@ def test_the_tables_find_every_pair_within_the_radius_once(spark, prints, radius
 def test_classes_and_link_counts_equal_those_of_all_pairs(spark, prints):
     ids = range(len(prints))
     links = [(a, b) for a, b in combinations(ids, 2) if distance(prints[a], prints[b]) <= 3]
-    classes, degrees = smallest_reachable(ids, links), Counter(end for link in links for end in link)
+    classes = smallest_reachable(ids, links)
+    degrees = Counter(end for link in links for end in link)
     expected = {(prints[n], prints.count(prints[n]), degrees[n], classes[n]) for n in ids}
     assert_same_rows(hamming_classes(table_of(spark, prints), tile_size=30).collect(), expected)
     assert hamming_classes(table_of(spark, prints).limit(0)).count() == 0

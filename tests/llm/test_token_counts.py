@@ -10,7 +10,12 @@ from hypothesis import strategies as st
 
 from loanrisk.llm import plans
 from loanrisk.llm.bpe_prefixes import PrefixCounter
-from loanrisk.llm.token_counts import count_tokens, longest_prefix_within, tokens_in_prefix, truncated
+from loanrisk.llm.token_counts import (
+    count_tokens,
+    longest_prefix_within,
+    tokens_in_prefix,
+    truncated,
+)
 from loanrisk.llm.tokenizer_files import read_definition, tokenizer_path
 from loanrisk.sources.inputs import read_table
 from tests.llm.support import numbered, with_clashes
@@ -66,7 +71,13 @@ def test_the_shared_documents_have_the_counts_of_the_library(spark, counter):
 
 def test_budget_questions_on_odd_rows_and_special_strings(spark, file, counter):
     special = "<|endoftext|>"
-    texts = [None, "", special, f"a  {special}{special}'s <|endof", "unbelievably internationalized"]
+    texts = [
+        None,
+        "",
+        special,
+        f"a  {special}{special}'s <|endof",
+        "unbelievably internationalized",
+    ]
     counted = count_tokens(with_clashes(numbered(spark, texts * 2)), file)
     asked = counted.select(
         "text",
@@ -88,7 +99,9 @@ def test_budget_questions_on_odd_rows_and_special_strings(spark, file, counter):
 def test_a_very_long_text_is_counted_whole(spark, file, counter):
     text = "Words, über words.\n" * 20_000 + "x" * 50_000
     counted = count_tokens(numbered(spark, [text]), file).first()
-    assert (counted.n_tokens, len(counted.token_steps)) == (len(counter.tokenizer.encode(text)), len(text))
+    assert (counted.n_tokens, len(counted.token_steps)) == (
+        len(counter.tokenizer.encode(text)), len(text)
+    )
 
 
 def test_another_kind_of_tokenizer_is_refused(spark):
