@@ -233,7 +233,7 @@ def _connect(
     numbers, starts = numbers[is_shared], bounds_of(is_shared)[bounds - bounds[0]]
     shared, marked = np.diff(starts), np.zeros(len(holders), bool)
     names, nodes = np.unique(labels, return_inverse=True)
-    roots, waiting = np.arange(len(names)), np.ones(len(labels), bool)
+    roots, waiting = np.arange(len(names)), shared > 0
 
     def enough(common: np.ndarray, both: np.ndarray) -> np.ndarray:
         return common * threshold.denominator >= (both - common) * threshold.numerator

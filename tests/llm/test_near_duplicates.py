@@ -85,6 +85,12 @@ def test_odd_rows_and_one_survivor_per_group(spark):
     assert_same_rows(drop_near_duplicates(docs, groups).collect(), survivors.collect())
 
 
+def test_blank_rows_under_repeated_ids_link_nothing(spark):
+    words = prose(random.Random(2), 104)
+    rows = [(1, " ".join(words)), (1, None), (2, " ".join(words[:83])), (2, " ")]
+    assert all(row.kept for row in near_duplicates(documents(spark, rows)).collect())
+
+
 def test_an_empty_table_has_no_groups(spark):
     empty = numbered(spark, [])
     assert drop_near_duplicates(empty, near_duplicates(empty)).count() == 0
