@@ -67,7 +67,7 @@ def align_chains(
 
     A matched word scores 1 and an edit costs ``edit_cost``. The alignment grows both ways from
     each anchor that it has not passed yet. Two pieces of a chain become one if either could pay
-    for the gap between them. Anchors within a passage found before are passed over.
+    for the gap between them. Anchors well within a passage found before are passed over.
     """
     backwards, covered = (words[::-1], source[::-1]), bytearray(len(words))
 
@@ -77,10 +77,10 @@ def align_chains(
     for chain in chains:
         pieces: list[Alignment] = []
         for here, there in chain:
-            if here >= len(words) or there >= len(source) or covered[here]:
-                continue
             if pieces and here < pieces[-1].end:
                 continue
+            if there >= len(source) or all(covered[here : here + min_words]):
+                continue
             left = _extend(*backwards, len(words) - here, len(source) - there, edit_cost)
             right = _extend(words, source, here, there, edit_cost)
             piece = Alignment(

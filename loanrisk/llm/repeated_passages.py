@@ -9,6 +9,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +31,18 @@ from loanrisk.llm.batches import (
 from loanrisk.llm.chaining import Anchor, align_chains, collinear_chains
 from loanrisk.llm.skew import salted_join
 from loanrisk.llm.spans import replace_spans, with_changed_text
-from loanrisk.llm.words import Words, changes, sliding
+from loanrisk.llm.words import Words, changes, hash_spans, sliding
 from loanrisk.workspace import checkpoint
 
 # How many words a chain may leap per anchor, and an alignment run on beyond a chain's ends.
 REACH = 64
 
-# A text that keeps repeating itself yields the same seed once in this many words.
+# Of a seed that keeps recurring, only the first and last in every so many words are used.
 SEED_SPACING = 32
 
+# An anchor of a long chain claims its own stretch of this many words, and one on either side.
+CLAIM_WORDS = 8
+
 CUTS_PER_BUNDLE = 256
 
 PASSAGE_FIELDS = (
@@ -74,7 +78,7 @@ def repeated_passages(
         raise ValueError("min_identity must lie between 0 and 1")
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     # The seeds are computed twice, which is cheaper than storing them.
-    seeds = _seeds(texts, seed_words, window)
+    seeds = _seeds(texts, seed_words, window, min_words)
     shared = checkpoint(
         seeds.where("is_first")
         .groupBy("seed")
@@ -86,7 +90,7 @@ def repeated_passages(
         .where(F.col("count") > 1)
     )
     matches = salted_join(seeds.drop("is_first"), shared, "seed", counts=shared)
-    regions = checkpoint(_chain(matches.where(F.col("source_doc_id") < F.col("doc_id"))))
+    regions = checkpoint(_chain(matches.where("source_doc_id < doc_id"), min_words))
     edit_cost = min_identity / (1 - min_identity)
     return _outermost(_align(_cut_out(regions, texts), min_words, edit_cost))
 
@@ -108,47 +112,59 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return with_changed_text(docs.join(spans, "doc_id", "left").withColumn(name, shortened), name)
 
 
-def _seeds(texts: DataFrame, seed_words: int, window: int) -> DataFrame:
-    """The least of every ``window`` shingles in a row; ``is_first`` of its kind in the text."""
+def _seeds(texts: DataFrame, seed_words: int, window: int, min_words: int) -> DataFrame:
+    """Each text's seeds with their ``place`` in words, and which ``is_first`` of its kind there."""
 
-    def minimizers(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in text_slices(batches):
-            shingles, bounds = Words(batch["text"]).shingles(seed_words)
-            if len(shingles) < window:
-                continue
-            text_of = owners(bounds)
-            least = sliding(np.minimum, shingles, window)
-            least = least * (text_of[: len(least)] == text_of[window - 1 :])
-            is_least = shingles == sliding(np.maximum, np.pad(least, window - 1), window)
-            chosen = np.flatnonzero(is_least)
-            chosen = chosen[np.argsort(shingles[chosen], kind="stable")]
-            seeds, rows = shingles[chosen].view(np.int64), text_of[chosen]
-            places = chosen - bounds[rows]
-            kept = changes(seeds, rows, places // SEED_SPACING)
-            columns = seeds, batch["doc_id"].to_numpy()[rows], places, changes(seeds, rows)
-            yield [column[kept] for column in columns]
-
-    fields = "seed bigint, doc_id bigint, place int, is_first boolean"
-    return map_partitions(texts, minimizers, fields)
-
-
-def _chain(matches: DataFrame) -> DataFrame:
+            words = Words(batch["text"])
+            short = _by_seed(*_minimizers(words, seed_words, window))
+            for seeds, rows, places in (short, _by_seed(*_lengthened(words, min_words, *short))):
+                opens = changes(seeds, rows, places // SEED_SPACING)
+                columns = seeds, batch["doc_id"].to_numpy()[rows], places, changes(seeds, rows)
+                yield [column[opens | np.roll(opens, -1)] for column in columns]
+
+    return map_partitions(texts, sow, "seed bigint, doc_id bigint, place int, is_first boolean")
+
+
+def _minimizers(words: Words, size: int, window: int) -> tuple[np.ndarray, ...]:
+    """The least of every ``window`` shingles in a row: its hash, its text and its place."""
+    shingles, bounds = words.shingles(size)
+    rows, least = owners(bounds), sliding(np.minimum, shingles, window)
+    least = least * (rows[: len(least)] == rows[window - 1 :])
+    widened = sliding(np.maximum, np.pad(least, window - 1), window)
+    chosen = np.flatnonzero(shingles == widened[: len(shingles)])
+    return shingles[chosen], rows[chosen], chosen - bounds[rows[chosen]]
+
+
+def _lengthened(
+    words: Words, size: int, seeds: np.ndarray, rows: np.ndarray, places: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """A seed that recurs in its text does not say where it is. So it also gets a long form."""
+    is_first = changes(seeds, rows)
+    recurs, starts = ~(is_first & np.roll(is_first, -1)), words.bounds[rows] + places
+    starts = np.sort(starts[recurs & (starts + size <= words.bounds[rows + 1])])
+    rows = np.searchsorted(words.bounds, starts, "right") - 1
+    return hash_spans(words.hashes, starts, starts + size), rows, starts - words.bounds[rows]
+
+
+def _by_seed(seeds: np.ndarray, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    order = np.argsort(seeds, kind="stable")
+    return seeds[order].view(np.int64), rows[order], places[order]
+
+
+def _chain(matches: DataFrame, min_words: int) -> DataFrame:
     """A row per region: word ranges of a document and a source, and the chains within them."""
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for part in slices(batch, batch["matches"].value_lengths().to_numpy(), 50_000):
                 found, bounds = flat_lists(part["matches"])
-                doc_ids = part["doc_id"].to_numpy()[owners(bounds)].tolist()
-                fields = (field.to_numpy().tolist() for field in found.flatten())
-                anchors, crowds = defaultdict(list), defaultdict(int)
-                for doc_id, source_id, here, there, holders in zip(doc_ids, *fields):
-                    anchors[doc_id, source_id].append((here, there))
-                    crowds[doc_id, source_id] = max(crowds[doc_id, source_id], holders)
+                rows = list(zip(*(field.to_numpy().tolist() for field in found.flatten())))
                 regions = (
-                    (*pair, crowds[pair], number, *region)
-                    for pair, own in anchors.items()
-                    for number, region in enumerate(_regions(collinear_chains(own, REACH)))
+                    (doc_id, *region)
+                    for doc_id, (first, last) in zip(part["doc_id"].to_pylist(), pairwise(bounds))
+                    for region in _document_regions(rows[first:last], min_words)
                 )
                 yield list(zip(*regions))
 
@@ -164,6 +180,33 @@ def _chain(matches: DataFrame) -> DataFrame:
     return map_partitions(per_document, chain, fields)
 
 
+def _document_regions(matches: list[tuple], min_words: int) -> Iterator[tuple]:
+    """The regions of one document, each after its source, that source's crowd and its number.
+
+    In a family of near copies, stray seeds point at many relatives. A chain is left out if all its
+    anchors lie right beside those of better chains that span a passage by themselves.
+    """
+    anchors, crowds = defaultdict(list), defaultdict(int)
+    for source, here, there, holders in matches:
+        anchors[source].append((here, there))
+        crowds[source] = max(crowds[source], holders)
+    ranked = sorted(
+        (-len(chain), source, chain)
+        for source, own in anchors.items()
+        for chain in collinear_chains(own, REACH)
+    )
+    wanted, claimed = defaultdict(list), set()
+    for _, source, chain in ranked:
+        stretches = {here // CLAIM_WORDS for here, _ in chain}
+        if not stretches <= claimed:
+            wanted[source].append(chain)
+            if chain[-1][0] - chain[0][0] >= min_words:
+                claimed.update(stretch + step for stretch in stretches for step in (-1, 0, 1))
+    for source, chains in wanted.items():
+        for number, region in enumerate(_regions(chains)):
+            yield source, crowds[source], number, *region
+
+
 def _regions(chains: list[list[Anchor]]) -> Iterator[tuple]:
     """Put chains that lie close in both texts together, and count their places from there."""
     groups: list[list] = []
@@ -178,7 +221,7 @@ def _regions(chains: list[list[Anchor]]) -> Iterator[tuple]:
                 continue
         groups.append([start, end, source_start, source_end, [chain]])
     for low, high, source_low, source_high, members in groups:
-        # Seeds of a text that repeats itself all match the source's first round; more may follow.
+        # Seeds of a text that repeats itself all match the source's first turn; more may follow.
         source_high = max(source_high, source_low + high - low)
         low, source_low = max(low - REACH, 0), max(source_low - REACH, 0)
         members.sort(key=len, reverse=True)
@@ -247,7 +290,7 @@ def _align(regions: DataFrame, min_words: int, edit_cost: float) -> DataFrame:
 def _passages(regions: pa.RecordBatch, min_words: int, edit_cost: float) -> list:
     excerpts = regions["excerpt"], regions["source_excerpt"]
     sides = [Words(excerpt.field("text")) for excerpt in excerpts]
-    hashes = [np.split(words.hashes(), words.bounds[1:-1]) for words in sides]
+    hashes = [np.split(words.hashes, words.bounds[1:-1]) for words in sides]
     found = [
         (row, *passage)
         for row, (own, source, chains) in enumerate(zip(*hashes, regions["chains"].to_pylist()))
@@ -265,6 +308,7 @@ def _passages(regions: pa.RecordBatch, min_words: int, edit_cost: float) -> list
 def _outermost(passages: DataFrame) -> DataFrame:
     """Leave out what a document repeats from one source within a passage from another."""
     order = "start", F.desc("end"), "source_doc_id", "source_start"
-    earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_document = Window.partitionBy("doc_id").orderBy(*order)
+    earlier = in_document.rowsBetween(Window.unboundedPreceding, -1)
     reached = passages.withColumn("reached", F.coalesce(F.max("end").over(earlier), F.lit(0)))
     return reached.where(F.col("end") > F.col("reached")).drop("reached")

@@ -3,6 +3,7 @@
 A word is a run of anything but ASCII white space. A to Z count as a to z; no other case is folded.
 """
 
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +27,7 @@ class Words:
         self.starts, self.ends = runs_of((self.data != 0x20) & (self.data - np.uint8(0x09) > 4))
         self.bounds = np.searchsorted(self.starts, self.text_starts)
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         """A hash of each word."""
         is_capital = self.data - np.uint8(ord("A")) < 26
@@ -41,7 +43,7 @@ class Words:
         padded_starts = self.bounds[:-1] + np.arange(len(counts)) * size
         places = len(self.starts) + len(counts) * size
         padded = np.zeros(places + size, np.uint64)
-        padded[ranges(padded_starts, counts)] = self.hashes()
+        padded[ranges(padded_starts, counts)] = self.hashes
         rolled = padded[:places].copy()
         for shift in range(1, size):
             rolled *= np.uint64(_GOLDEN)

@@ -80,6 +80,13 @@ def test_planted_passages_are_found_and_cut_from_all_but_their_first_holder(spar
     assert (left[6].n_chars, left[6].spans) == (len(left[6].text), "spans")
 
 
+def test_a_run_of_one_word_is_traced_past_shorter_runs_and_covered_to_its_end(spark):
+    texts = ["la " * 30, "la " * 20 + "and " + "la " * 53, "so " + "la " * 333 + "stop"]
+    docs = numbered(spark, texts)
+    left = remove_passages(docs, repeated_passages(docs)).orderBy("doc_id").collect()
+    assert [row.text.split() for row in left] == [*map(str.split, texts[:2]), ["so", "stop"]]
+
+
 def test_odd_rows_long_texts_and_texts_that_repeat_themselves(spark):
     chance = random.Random(3)
     long, own, refrain = (" ".join(prose(chance, count)) for count in (60_000, 80, 7))
