@@ -17,7 +17,7 @@ from loanrisk.llm.near_duplicates import near_duplicates
 from loanrisk.llm.nearest_neighbours import nearest_neighbours
 from loanrisk.llm.packing import checksum, pack_documents
 from loanrisk.llm.repeated_passages import repeated_passages
-from loanrisk.llm.token_counts import count_tokens, longest_prefix_within
+from loanrisk.llm.token_counts import count_tokens
 from loanrisk.llm.tokenizer_files import tokenizer_path
 from loanrisk.sources.inputs import read_table
 
@@ -51,13 +51,9 @@ def document_token_counts(
 ) -> DataFrame:
     """Count every document's tokens, and the code points of it that fit into 512."""
     docs = read_table(spark, data_dir, "documents")
-    return count_tokens(docs, tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir)).select(
-        "doc_id",
-        "n_bytes",
-        "n_tokens",
-        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
-        longest_prefix_within(TOKEN_LIMIT).alias("chars_within_limit"),
-    )
+    counted = count_tokens(docs, tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir), TOKEN_LIMIT)
+    is_over = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", is_over, "chars_within_limit")
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +83,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Lay out all documents in sequences of 4,096 tokens, with a checksum for each piece."""
     docs = read_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), end_id=END_ID)

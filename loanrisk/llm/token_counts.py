@@ -18,19 +18,20 @@ from loanrisk.llm.batches import byte_lengths, per_worker, with_text_fields
 from loanrisk.llm.bpe_prefixes import PrefixCounter
 from loanrisk.llm.tokenizer_files import read_definition
 
-# The larger a slice, the more of its words are repeats.
-SLICE_BYTES = 6 * 2**20
+# The larger a slice, the more of its words are repeats. Working arrays take 25 times its size.
+SLICE_BYTES = 3 * 2**20
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int | None = None) -> DataFrame:
     """Add ``n_bytes``, ``n_tokens`` and the prefix table ``token_steps`` to every row.
 
     The file holds a byte-level BPE tokenizer without a normalizer; another kind raises a
     ValueError. Counts equal the tokenizer's own for each prefix encoded by itself. No special token
-    is added, and one that is spelled out in a text counts as one token.
+    is added, and one that is spelled out in a text counts as one token. With a ``limit``,
+    ``chars_within_limit`` is added too: ``longest_prefix_within`` it, without a second Python step.
 
     A null text counts as empty, and a text of any length is counted whole. Repeated rows get the
-    same answer, an empty table stays empty, and columns of the three names are replaced.
+    same answer, an empty table stays empty, and columns of these names are replaced.
     """
     definition = read_definition(tokenizer_file)
     specials = "|".join(map(re.escape, _special_strings(json.loads(definition))))
@@ -42,9 +43,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             rows = np.flatnonzero(pc.match_substring_regex(texts, specials))
             for row, table in zip(rows, _with_specials(counter(), texts.take(rows), specials)):
                 steps[row] = table
-        return [byte_lengths(texts), [_total(table) for table in steps], steps]
+        columns = [byte_lengths(texts), [_total(table) for table in steps], steps]
+        return columns if limit is None else [*columns, [_longest(each, limit) for each in steps]]
 
     fields = "n_bytes bigint, n_tokens bigint, token_steps binary"
+    fields += "" if limit is None else ", chars_within_limit bigint"
     return with_text_fields(docs, count, fields, slice_bytes=SLICE_BYTES)
 
 
@@ -59,12 +62,7 @@ def longest_prefix_within(budget: Column | int, steps: Column | str = "token_ste
     A longer prefix can have fewer tokens than a shorter one, so the answer may lie beyond the
     first prefix that is over the budget.
     """
-
-    def longest(table: bytes, limit: int) -> int:
-        within = np.flatnonzero(np.cumsum(np.frombuffer(table, np.int8)) <= limit)
-        return int(within[-1]) + 1 if len(within) else 0
-
-    return _ask(steps, budget, longest)
+    return _ask(steps, budget, _longest)
 
 
 def truncated(budget: Column | int, steps: Column | str = "token_steps") -> Column:
@@ -97,6 +95,11 @@ def _with_specials(counter: PrefixCounter, texts: pa.Array, specials: str) -> li
     return [b"".join(finished(*part) for part in each) for each in parts]
 
 
+def _longest(steps: bytes, budget: int) -> int:
+    within = np.flatnonzero(np.cumsum(np.frombuffer(steps, np.int8)) <= budget)
+    return int(within[-1]) + 1 if len(within) else 0
+
+
 def _total(steps: bytes) -> int:
     return int(np.frombuffer(steps, np.int8).sum())
 
