@@ -6,11 +6,10 @@ that one stream is cut into sequences. Only the last sequence needs padding.
 """
 
 import zlib
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +25,12 @@ from loanrisk.llm.batches import (
 from loanrisk.llm.hilbert import hilbert_keys
 from loanrisk.llm.running_totals import with_running_total
 from loanrisk.llm.tokenizer_files import load_tokenizer, read_definition
+from loanrisk.llm.word_encoder import WordEncoder
 from loanrisk.workspace import checkpoint
 
 VECTOR_BITS = 9
 MAX_LAPS = 16
 SLICE_BYTES = 4 * 2**20
-CACHED_WORDS = 500_000
 
 
 def pack_documents(
@@ -59,7 +58,7 @@ def pack_documents(
     definition = read_definition(tokenizer_file)
     largest_id = max(end_id, *load_tokenizer(definition).get_vocab().values())
     id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
-    encoder = per_worker(docs.sparkSession, lambda: _Encoder(definition, id_type))
+    encoder = per_worker(docs.sparkSession, lambda: WordEncoder(definition, id_type))
 
     def place(texts: pa.Array) -> list:
         ids, bounds = encoder().encode(texts)
@@ -76,7 +75,9 @@ def pack_documents(
     encoded = checkpoint(
         with_text_fields(ids_and_texts(docs), place, fields, slice_bytes=SLICE_BYTES)
         .drop("text")
-        .withColumns({"tie": F.xxhash64("doc_id", "packed"), "row": F.monotonically_increasing_id()})
+        .withColumns(
+            {"tie": F.xxhash64("doc_id", "packed"), "row": F.monotonically_increasing_id()}
+        )
     )
     keys = _with_laps(checkpoint(encoded.select("row", "key", "tie", "doc_tokens")))
     ends = with_running_total(keys, "end", F.col("doc_tokens"), ["lap", "key", "tie", "row"])
@@ -160,45 +161,3 @@ def _with_laps(keys: DataFrame) -> DataFrame:
     lap = F.row_number().over(Window.partitionBy("key", "tie").orderBy("row"))
     early = keys.select("row", lap.alias("lap")).where(F.col("lap") < MAX_LAPS)
     return keys.join(early, "row", "left").fillna({"lap": MAX_LAPS})
-
-
-class _Encoder:
-    """Encodes texts. If the tokenizer drops white space, each word is encoded once and remembered."""
-
-    def __init__(self, definition: str, id_type: np.dtype) -> None:
-        self.tokenizer, self.id_type = load_tokenizer(definition), id_type
-        self.known: dict[str, bytes] = {}
-        probe = " One,\ttwo\n\n3 's\r\x0b\x0cend. "
-        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.by_word = self._ids(probe) == b"".join(map(self._ids, probe.split())) and all(
-            token.split() == [token] for token in added
-        )
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and each text's bounds."""
-        if self.by_word:
-            words, word_bounds = flat_lists(pc.ascii_split_whitespace(texts))
-            words = words.dictionary_encode()
-            distinct = self._word_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-            data, bounds = flat_bytes(distinct.take(words.indices))
-            bounds = bounds[word_bounds]
-        else:
-            data, bounds = flat_bytes(pa.array(map(self._ids, texts.to_pylist()), pa.binary()))
-        return data.view(self.id_type), bounds // self.id_type.itemsize
-
-    def _word_ids(self, words: list[str]) -> pa.Array:
-        if len(self.known) > CACHED_WORDS:
-            # Frequent words were met early, so the later ones make room.
-            self.known = dict(islice(self.known.items(), CACHED_WORDS * 2 // 3))
-        new = [word for word in words if word not in self.known]
-        for at in range(0, len(new), 1024):
-            some = new[at : at + 1024]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(encoding.ids, self.id_type).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, range(len(some) + 1)) * self.id_type.itemsize
-            self.known.update(zip(some, (data[a:b] for a, b in pairwise(bounds.tolist()))))
-        return pa.array([self.known[word] for word in words], pa.binary())
-
-    def _ids(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, self.id_type).tobytes()

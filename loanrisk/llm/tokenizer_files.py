@@ -17,7 +17,8 @@ def read_definition(path: str) -> str:
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer that neither truncates nor pads."""
+    """A tokenizer that neither truncates nor pads, and leaves the other cores to other tasks."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()

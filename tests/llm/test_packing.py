@@ -6,13 +6,15 @@ from collections import Counter, defaultdict
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from loanrisk.llm import plans
 from loanrisk.llm.hilbert import hilbert_keys
 from loanrisk.llm.packing import assemble_sequences, pack_documents
-from loanrisk.llm.tokenizer_files import tokenizer_path
+from loanrisk.llm.tokenizer_files import read_definition, tokenizer_path
+from loanrisk.llm.word_encoder import WordEncoder
 from loanrisk.operators.small_tables import literal_table
 from loanrisk.sources.inputs import read_table
 from tests.llm.support import documents, numbered, with_clashes
@@ -80,10 +82,22 @@ def test_odd_rows_survive_a_round_trip(spark, name):
     assert {row.sequence_id: row.ids[: row.n_tokens] for row in sequences} == expected
 
 
+def test_a_small_cache_and_words_like_the_divider_change_no_id():
+    chance, encode = random.Random(1), encoder(plans.PACKING_TOKENIZER)
+    definition = read_definition(tokenizer_path(plans.PACKING_TOKENIZER))
+    cached = WordEncoder(definition, np.dtype("<u2"), capacity=20)
+    for count in [0, *[6] * 100]:
+        texts = ["".join(chance.choices([*"aB~.é   ", "ing"], k=count)) for _ in range(3)]
+        ids, bounds = cached.encode(pa.array(texts))
+        assert [[*ids[a:b], 2] for a, b in pairwise(bounds)] == list(map(encode, texts))
+
+
 def test_the_layout_does_not_depend_on_partitions_and_an_empty_table_has_none(spark):
     file = tokenizer_path(plans.PACKING_TOKENIZER)
     docs = numbered(spark, [f"text {n % 7} " * (n % 5) for n in range(60)])
-    first, second = (pack_documents(d, file, end_id=2).collect() for d in (docs, docs.repartition(3)))
+    first, second = (
+        pack_documents(d, file, end_id=2).collect() for d in (docs, docs.repartition(3))
+    )
     assert sorted(first) == sorted(second)
     assert pack_documents(numbered(spark, []), file, end_id=2).count() == 0
 
