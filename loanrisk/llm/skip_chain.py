@@ -17,7 +17,6 @@ from loanrisk.llm.components import merge_roots
 from loanrisk.llm.words import changes, hash_spans, runs_of, scramble
 
 LABELS = ("outside", "name", "address", "identifier")
-FEATURE_BITS = 20
 MESSAGE_PASSES = 8
 
 # A feature seen in fewer training texts gets no weight. It would only let the model learn their
@@ -73,7 +72,7 @@ class TokenGraph:
         def shape(shift: int) -> np.ndarray:
             tokens, present = beside(shift)
             head, tail = classes[starts[tokens]], classes[ends[tokens] - 1]
-            length = np.minimum(ends[tokens] - starts[tokens], np.where(tail == _DIGIT, 12, 2))
+            length = np.minimum(ends[tokens] - starts[tokens], np.where(tail == _DIGIT, 26, 2))
             return (length * 16 + head * 4 + tail) * present
 
         def gap(left: int) -> np.ndarray:
@@ -124,8 +123,12 @@ class TokenGraph:
 
 
 class SkipChainCrf(NamedTuple):
-    """Log potentials: ``weights`` by label and feature, ``pairs`` by edge type and two labels."""
+    """Log potentials: ``weights`` by label and feature, ``pairs`` by edge type and two labels.
 
+    ``known`` lists the features' hashes in order. The first, 0, stands for all unknown features.
+    """
+
+    known: np.ndarray
     weights: np.ndarray
     pairs: np.ndarray
 
@@ -135,23 +138,19 @@ class SkipChainCrf(NamedTuple):
     ) -> "SkipChainCrf":
         """Maximise the likelihood of labelled graphs by AdaGrad, with beliefs for expectations."""
         count, identity = len(LABELS), np.eye(len(LABELS), dtype=np.float32)
-        model = cls(
-            np.zeros((count, 2**FEATURE_BITS), np.float32), np.zeros((3, count, count), np.float32)
-        )
-        weight_squares, pair_squares = np.ones_like(model.weights), np.ones_like(model.pairs)
-        indexed = [np.unique(graph.features.ravel(), return_inverse=True) for graph, _ in batches]
-        support = np.zeros(2**FEATURE_BITS, int)
-        for graph, _ in batches:
-            np.add.at(support, np.unique(graph.rows << 32 | graph.features) % 2**32, 1)
+        known = _frequent_features([graph for graph, _ in batches])
+        shapes = (count, len(known)), (3, count, count)
+        model = cls(known, *(np.zeros(shape, np.float32) for shape in shapes))
+        weight_squares, pair_squares = map(np.ones, shapes)
+        numbered = [model.numbers(graph) for graph, _ in batches]
         for _ in range(epochs):
-            for (graph, labels), (used, which) in zip(batches, indexed):
+            for (graph, labels), numbers in zip(batches, numbered):
                 truth = identity[:, labels]
-                beliefs, expected_pairs = propagate(model.scores(graph), graph.edges, model.pairs)
-                errors = np.tile(truth - beliefs, len(graph.features))
-                slope = np.stack([np.bincount(which, error, len(used)) for error in errors])
-                slope = slope * (support[used] >= MIN_TEXTS_PER_FEATURE)
-                weight_squares[:, used] += slope**2
-                model.weights[:, used] += rate * slope / np.sqrt(weight_squares[:, used])
+                beliefs, expected_pairs = propagate(model.scores(numbers), graph.edges, model.pairs)
+                errors = np.tile(truth - beliefs, len(numbers)) * (numbers.ravel() > 0)
+                slope = np.stack([np.bincount(numbers.ravel(), row, len(known)) for row in errors])
+                weight_squares += slope**2
+                model.weights[:] += rate * slope / np.sqrt(weight_squares)
 
                 slope = np.stack([truth[:, a] @ truth[:, b].T for a, b in graph.edges])
                 slope -= expected_pairs
@@ -160,9 +159,14 @@ class SkipChainCrf(NamedTuple):
                 model.pairs[:] += rate * slope / np.sqrt(pair_squares)
         return model
 
-    def scores(self, graph: TokenGraph) -> np.ndarray:
+    def numbers(self, graph: TokenGraph) -> np.ndarray:
+        """The place of each of the graph's features among the known ones."""
+        places = np.searchsorted(self.known, graph.features, "right") - 1
+        return places * (self.known[places] == graph.features)
+
+    def scores(self, numbers: np.ndarray) -> np.ndarray:
         """What its own features say for each label (row) of each variable (column)."""
-        return sum(self.weights.take(feature, axis=1) for feature in graph.features)
+        return sum(self.weights.take(feature, axis=1) for feature in numbers)
 
     def spans(self, graph: TokenGraph, min_belief: float) -> list[tuple[int, str, int, int, float]]:
         """Row, kind, start, end and least belief of each run of chained tokens with one label.
@@ -170,7 +174,7 @@ class SkipChainCrf(NamedTuple):
         Many mentions of a word can talk each other into a label. So it stands only if edges lead,
         through tokens that share it, to one whose own features speak for it.
         """
-        scores = self.scores(graph)
+        scores = self.scores(self.numbers(graph))
         beliefs, _ = propagate(scores, graph.edges, self.pairs)
         certainty = beliefs.max(axis=0)
         labels = np.where(certainty >= min_belief, beliefs.argmax(axis=0), 0)
@@ -229,11 +233,21 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
+def _frequent_features(graphs: Sequence[TokenGraph]) -> np.ndarray:
+    seen = [np.zeros(MIN_TEXTS_PER_FEATURE, np.uint64)]
+    for graph in graphs:
+        seen += map(
+            np.unique, np.split(graph.features, np.flatnonzero(changes(graph.rows)), axis=1)
+        )
+    features, texts = np.unique(np.concatenate(seen), return_counts=True)
+    return features[texts >= MIN_TEXTS_PER_FEATURE]
+
+
 def _hash_features(*templates: tuple[np.ndarray, ...]) -> np.ndarray:
     features = []
     for number, parts in enumerate(templates, 1):
         mixed = scramble(np.array([number], np.uint64))
         for part in parts:
             mixed = scramble(mixed + part.astype(np.uint64))
-        features.append((mixed >> np.uint64(64 - FEATURE_BITS)).view(np.int64))
+        features.append(mixed)
     return np.stack(features)
