@@ -71,11 +71,15 @@ def hamming_pairs(
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for members, links in _searched(batches, masks, radius):
             for left, right in links:
-                yield list(np.sort([members["fingerprint"][ends] for ends in (left, right)], axis=0))
+                yield list(
+                    np.sort([members["fingerprint"][ends] for ends in (left, right)], axis=0)
+                )
 
     tiles = _tiles(_distinct(fingerprinted), masks, tile_size)
     found = map_partitions(tiles, pairs, "fingerprint bigint, other bigint")
-    return found.withColumn("distance", F.bit_count(F.col("other").bitwiseXOR(F.col("fingerprint"))))
+    return found.withColumn(
+        "distance", F.bit_count(F.col("other").bitwiseXOR(F.col("fingerprint")))
+    )
 
 
 def hamming_classes(
@@ -110,7 +114,9 @@ def hamming_classes(
         tallies.groupBy("node")
         .agg(F.sum("near").alias("near"))
         .join(connected_components(tallies), "node", "left")
-        .select(F.col("node").alias("fingerprint"), F.coalesce("root", "node").alias("root"), "near")
+        .select(
+            F.col("node").alias("fingerprint"), F.coalesce("root", "node").alias("root"), "near"
+        )
     )
     rooted = checkpoint(distinct.join(linked, "fingerprint", "left"))
     in_classes = rooted.where(F.col("root").isNotNull())
@@ -125,7 +131,7 @@ def hamming_classes(
 
 
 def _table_masks(radius: int, blocks: int) -> list[int]:
-    """For each table, the bits of its key. Masking them does what permuting them to the front does."""
+    """For each table, the bits of its key. A mask stands in for permuting them to the front."""
     if not 0 <= radius < blocks <= BITS:
         raise ValueError("There must be more blocks than the radius, and at most 64")
     edges = [2 ** (BITS * block // blocks) for block in range(blocks + 1)]
@@ -134,17 +140,18 @@ def _table_masks(radius: int, blocks: int) -> list[int]:
 
 
 def _distinct(fingerprinted: DataFrame) -> DataFrame:
-    rows = fingerprinted.select(F.col("doc_id").cast("long").alias("doc_id"), "fingerprint").dropna()
+    rows = fingerprinted.select(F.col("doc_id").cast("long").alias("doc_id"), "fingerprint")
     totals = F.min("doc_id").alias("first_id"), F.count("*").alias("count")
-    return checkpoint(rows.groupBy("fingerprint").agg(*totals))
+    return checkpoint(rows.dropna().groupBy("fingerprint").agg(*totals))
 
 
 def _tiles(distinct: DataFrame, masks: Sequence[int], tile_size: int) -> DataFrame:
     """The tables' buckets. A crowded one is cut into parts, and makes a tile of every two parts."""
+    key = F.col("fingerprint").bitwiseAND(F.lit(np.array(masks))[F.col("table")])
 
     def entries(rows: DataFrame) -> DataFrame:
-        keys = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in masks))
-        return rows.select("fingerprint", "count", F.posexplode(keys).alias("table", "key"))
+        table = F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1))).alias("table")
+        return rows.select("fingerprint", "count", table).withColumn("key", key)
 
     sample = distinct.where(F.pmod(F.hash("fingerprint"), F.lit(_SIZING_STRIDE)) == 0)
     crowded = (
@@ -162,7 +169,8 @@ def _tiles(distinct: DataFrame, masks: Sequence[int], tile_size: int) -> DataFra
         .withColumn("tile", F.least("part", "other") * parts + F.greatest("part", "other"))
         .withColumn("side", F.signum(F.col("part") - F.col("other")).cast("tinyint"))
     )
-    tiles = gather(dealt, ["key", "table", "tile"], "fingerprint", "count", "side")
+    # Derived again from the fingerprint, the key need not be shuffled along with it.
+    tiles = gather(dealt, [key, "table", "tile"], "fingerprint", "count", "side")
     return tiles.where(F.size("members") > 1).select("table", "members")
 
 
