@@ -3,6 +3,7 @@
 import re
 import string
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from loanrisk.llm.batches import (
 )
 from loanrisk.llm.guess_cost import GuessCost
 from loanrisk.llm.spans import replace_spans, with_changed_text
+from loanrisk.workspace import checkpoint
 
 # Shapes that are reported however easy they are to guess, with the least length of their value.
 SHAPES = {
@@ -64,7 +66,8 @@ def ranked_words(docs: DataFrame, size: int = 30_000) -> list[str]:
         for batch in batches:
             for texts in slices(batch["text"], byte_lengths(batch["text"]), 8 * 2**20):
                 prose = pc.replace_substring_regex(texts, CONTEXT, " ")
-                written, counts = pc.ascii_split_whitespace(prose).flatten().value_counts().flatten()
+                tokens = pc.ascii_split_whitespace(prose).flatten()
+                written, counts = tokens.value_counts().flatten()
                 words = pc.utf8_lower(pc.ascii_trim(written, string.punctuation))
                 usable = pc.match_substring_regex(words, r"^.{3,24}$")
                 table = pa.table({"word": words, "n": counts})
@@ -74,7 +77,13 @@ def ranked_words(docs: DataFrame, size: int = 30_000) -> list[str]:
 
     texts = docs.select(whole_text().alias("text"))
     counts = map_partitions(texts, count_words, "word string, n bigint")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
+    totals = checkpoint(counts.groupBy("word").agg(F.sum("n").alias("n")))
+    # Counted by the binary digits of their totals, in 64 rows at most, the words show which are
+    # too rare to compete. Otherwise every task would send its own best to the one that sorts.
+    digits = F.length(F.bin("n"))
+    classes = dict(sorted(totals.groupBy(digits).count().collect(), reverse=True))
+    enough = (least for least, seen in zip(classes, accumulate(classes.values())) if seen >= size)
+    top = totals.where(digits >= next(enough, 0)).orderBy(F.desc("n"), "word").limit(size)
     return top.toArrow()["word"].to_pylist()
 
 
