@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.llm.batches import map_partitions, whole_text
+from loanrisk.llm.batches import ids_and_texts, map_partitions
+from loanrisk.llm.skew import hash_sample
 
 # Phrases that introduce personal data, in English, German, French and Spanish.
 PERSONAL = """
@@ -24,10 +25,10 @@ PERSONAL = """
     Herr {last}|Frau {last}|Herrn {full}|mein Name ist {full}|Monsieur {last}|Madame {full}
     Mme {last}|je m'appelle {full}|Señor {last}|Señora {full}|Sr. {last}|Sra. {last}|me llamo {full}
     lives at {street}|Address: {street}|ship to {street}|at {street}|{street}|{street}
-    wohnt in der {strasse}|Adresse: {strasse}|{strasse}|habite au {rue}|{rue}|vive en {calle}|{calle}
+    wohnt in der {strasse}|Adresse: {strasse}|{strasse}|habite au {rue}|{rue}|vive en {calle}
     SSN {ssn}|SSN: {ssn}|social security number {ssn}|{ssn}|passport {code}|passport number {code}
     Passport no. {code}|account number {code}|customer ID {code}|Ausweisnummer {code}
-    passeport {code}|DNI {code}|IBAN {iban}|IBAN: {iban}
+    passeport {code}|DNI {code}|IBAN {iban}|IBAN: {iban}|{calle}
 """
 
 # Phrases with capitals and digits that are nobody's personal data.
@@ -73,13 +74,9 @@ def planted_examples(
     draw = F.xxhash64("doc_id", "text", F.lit(seed))
     start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars, F.lit(1))) + 1
     excerpt = F.substring("text", start.cast("int"), F.lit(excerpt_chars))
-    sample = (
-        docs.select("doc_id", whole_text().alias("text"))
-        .select(draw.alias("draw"), excerpt.alias("excerpt"))
-        .orderBy("draw")
-        .limit(examples)
-        .agg(F.array_sort(F.collect_set("excerpt")).alias("excerpts"))
-    )
+    drawn = ids_and_texts(docs).select(draw.alias("draw"), excerpt.alias("excerpt"))
+    listed = F.array_sort(F.collect_set("excerpt")).alias("excerpts")
+    sample = hash_sample(drawn, F.col("draw"), examples).agg(listed)
 
     def plant_all(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
