@@ -29,6 +29,7 @@ PERSONAL = """
     SSN {ssn}|SSN: {ssn}|social security number {ssn}|{ssn}|passport {code}|passport number {code}
     Passport no. {code}|account number {code}|customer ID {code}|Ausweisnummer {code}
     passeport {code}|DNI {code}|IBAN {iban}|IBAN: {iban}|{calle}
+    account {account}|{account}|{account}|{account}
 """
 
 # Phrases with capitals and digits that are nobody's personal data.
@@ -38,7 +39,7 @@ IMPERSONAL = """
     Copyright {year} {word} {word}.|All Rights Reserved|the {word} License, Version {number}.0
     in {year}|{number} {word}|{word} {number}|page {number}|{year}-{number}-{number}|{serial}
     {number}.{number}.{number}.{number}|+1 ({number}) {number}-{year}|{year} {year} {year} {year}
-    {year}{year}{year}{year}|{shout} {shout} {shout}|Contact Us|Privacy Policy|{word} said
+    {digest}|{digest}|{shout} {shout} {shout}|Contact Us|Privacy Policy|{word} said
 """
 
 # How a person who has been introduced is mentioned again, and how a thing is.
@@ -146,6 +147,8 @@ def _invent(chance: random.Random) -> dict:
         "ssn": ("identifier", lambda: f"{digits(3, 3)}-{digits(2, 2)}-{digits(4, 4)}"),
         "code": ("identifier", lambda: letters(chance.randrange(3)) + digits(6, 9)),
         "iban": ("identifier", lambda: letters(2) + digits(18, 22)),
+        "account": ("identifier", lambda: digits(*chance.choice([(13, 19), (16, 16)]))),
+        "digest": (None, lambda: chance.randbytes(chance.choice([16, 20, 32])).hex()),
         "serial": (None, lambda: letters(chance.randrange(3)) + digits(6, 9)),
         "thing": (None, lambda: thing),
         "sign": (None, thing.upper),
