@@ -14,7 +14,9 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanrisk.functions.numeric import nested_literal
 from loanrisk.llm.batches import per_worker, whole_text, with_text_fields
+from loanrisk.llm.skew import draw_limit
 from loanrisk.operators.small_tables import rows_if_few
 from loanrisk.workspace import checkpoint
 
@@ -61,8 +63,12 @@ def fit_dictionaries(
     if sizes is None:
         raise ValueError(f"The labels name more than {max_languages} languages")
 
+    limits = {lang: draw_limit(texts_per_language, count) for lang, count in sizes}
+    likely = draws.where(
+        F.col("draw") <= nested_literal(limits, "map<string, long>")[F.col("lang")]
+    )
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = draws.withColumn("place", place).where(F.col("place") <= texts_per_language)
+    chosen = likely.withColumn("place", place).where(F.col("place") <= texts_per_language)
     sample = (
         texts.join(F.broadcast(chosen), ["lang", "draw"])
         .select("lang", "place", F.left("text", F.lit(excerpt_chars)))

@@ -46,5 +46,9 @@ def hash_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
     A plain sort and limit would have every task send its own best ``size`` to one. So a filter
     first keeps about twice as many rows as are wanted, in all tasks together.
     """
-    share = min(1, (2 * size + 100) / max(rows.count(), 1))
-    return rows.where(draw <= int(share * 2**64) - 2**63 - 1).orderBy(draw).limit(size)
+    return rows.where(draw <= draw_limit(size, rows.count())).orderBy(draw).limit(size)
+
+
+def draw_limit(size: int, count: int) -> int:
+    """A bound that the least ``size`` of ``count`` 64-bit hashes stay under, and few more do."""
+    return int(min(1, (2 * size + 100) / max(count, 1)) * 2**64) - 2**63 - 1
