@@ -29,10 +29,10 @@ from loanrisk.llm.batches import (
     whole_text,
 )
 from loanrisk.llm.chaining import Anchor, align_chains, collinear_chains
+from loanrisk.llm.checkpoints import settle
 from loanrisk.llm.skew import salted_join
 from loanrisk.llm.spans import replace_spans, with_changed_text
 from loanrisk.llm.words import Words, changes, hash_spans, sliding
-from loanrisk.workspace import checkpoint
 
 # How many words a chain may leap per anchor, and an alignment run on beyond a chain's ends.
 REACH = 64
@@ -79,7 +79,7 @@ def repeated_passages(
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     # The seeds are computed twice, which is cheaper than storing them.
     seeds = _seeds(texts, seed_words, window, min_words)
-    shared = checkpoint(
+    shared = settle(
         seeds.where("is_first")
         .groupBy("seed")
         .agg(
@@ -90,7 +90,7 @@ def repeated_passages(
         .where(F.col("count") > 1)
     )
     matches = salted_join(seeds.drop("is_first"), shared, "seed", counts=shared)
-    regions = checkpoint(_chain(matches.where("source_doc_id < doc_id"), min_words))
+    regions = settle(_chain(matches.where("source_doc_id < doc_id"), min_words))
     edit_cost = min_identity / (1 - min_identity)
     return _outermost(_align(_cut_out(regions, texts), min_words, edit_cost))
 
