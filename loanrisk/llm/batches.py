@@ -123,6 +123,11 @@ def flat_lists(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), bounds_of(pc.list_value_length(lists).to_numpy())
 
 
+def lists_by_row(items: pa.Array, rows: np.ndarray, count: int) -> pa.Array:
+    """A list for each of ``count`` rows, from items that come in the order of their ``rows``."""
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(count + 1)), items)
+
+
 def binary_array(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The raw bytes of the items between each two bounds."""
     offsets = pa.py_buffer(np.asarray(bounds, np.int64) * items.itemsize)

@@ -5,6 +5,7 @@
    so makes a million matches, not a million squared.
 3. The matches of a document with each source are chained.
 4. Only the words around each chain are cut out of the two texts, brought together and aligned.
+5. An exact pass finds the word-for-word repeats that no first holder of a seed has in full.
 """
 
 from collections import defaultdict
@@ -21,8 +22,10 @@ from loanrisk.llm.batches import (
     flat_lists,
     gather,
     ids_and_texts,
+    lists_by_row,
     map_partitions,
     owners,
+    ranges,
     slices,
     text_slices,
     unused_name,
@@ -32,6 +35,7 @@ from loanrisk.llm.chaining import Anchor, align_chains, collinear_chains
 from loanrisk.llm.checkpoints import settle
 from loanrisk.llm.skew import salted_join
 from loanrisk.llm.spans import replace_spans, with_changed_text
+from loanrisk.llm.verbatim_runs import RUN_FIELDS, Runs, RunStarts, verbatim_passages
 from loanrisk.llm.words import Words, changes, hash_spans, sliding
 
 # How many words a chain may leap per anchor, and an alignment run on beyond a chain's ends.
@@ -45,10 +49,7 @@ CLAIM_WORDS = 8
 
 CUTS_PER_BUNDLE = 256
 
-PASSAGE_FIELDS = (
-    "doc_id bigint, source_doc_id bigint, start bigint, end bigint, "
-    "source_start bigint, source_end bigint, n_words bigint, n_edits bigint"
-)
+_MEASURES = ("start", "end", "source_start", "source_end", "n_words", "n_edits")
 
 
 def repeated_passages(
@@ -66,9 +67,9 @@ def repeated_passages(
     long as about ``min_identity`` of its words match. Passages may overlap, but none lies within
     another; of equal ones, that with the smallest source is listed.
 
-    Any ``seed_words + window - 1`` equal words in a row share a seed, and one seed is enough. A
-    document is compared with the first holder of each of its seeds; so a passage goes unseen
-    only if every one of its seeds first occurs in a document that lacks the rest of it.
+    Every run of ``min_words`` that a document of smaller id has too lies within a listed passage.
+    Passages with edits are sought in the first holder of each seed. Any ``seed_words + window - 1``
+    equal words in a row share a seed, and one seed is enough.
 
     - Null and empty texts, and rows with a null id, share nothing. Long texts are read whole.
     - Rows with the same id are one document, and a document does not repeat itself.
@@ -76,6 +77,9 @@ def repeated_passages(
     """
     if not 0 < min_identity < 1:
         raise ValueError("min_identity must lie between 0 and 1")
+    run_windows = min_words - seed_words - window + 2
+    if run_windows < 1:
+        raise ValueError("min_words must be at least seed_words + window - 1")
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     # The seeds are computed twice, which is cheaper than storing them.
     seeds = _seeds(texts, seed_words, window, min_words)
@@ -90,9 +94,11 @@ def repeated_passages(
         .where(F.col("count") > 1)
     )
     matches = salted_join(seeds.drop("is_first"), shared, "seed", counts=shared)
-    regions = settle(_chain(matches.where("source_doc_id < doc_id"), min_words))
+    regions = settle(_chain(matches, min_words, window, run_windows))
     edit_cost = min_identity / (1 - min_identity)
-    return _outermost(_align(_cut_out(regions, texts), min_words, edit_cost))
+    aligned = settle(_align(_cut_out(regions, texts), min_words, edit_cost))
+    chained = aligned.select("doc_id", "source_doc_id", F.inline("passages"))
+    return _outermost(chained.unionByName(verbatim_passages(aligned, min_words)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -153,8 +159,20 @@ def _by_seed(seeds: np.ndarray, rows: np.ndarray, places: np.ndarray) -> tuple[n
     return seeds[order].view(np.int64), rows[order], places[order]
 
 
-def _chain(matches: DataFrame, min_words: int) -> DataFrame:
-    """A row per region: word ranges of a document and a source, and the chains within them."""
+def _chain(matches: DataFrame, min_words: int, window: int, run_windows: int) -> DataFrame:
+    """A row per region: word ranges of a document and a source, and the chains within them.
+
+    Each run whose seeds are all shared starts in the ``run_starts`` of one region. Where no chain
+    leads, that is a region of its own, with the document in the place of a source.
+    """
+
+    def regions_of(doc_id: int, found: list[tuple]) -> Iterator[tuple]:
+        starts = RunStarts(_seeded_stretches(found), window, run_windows)
+        with_earlier = [match for match in found if match[0] < doc_id]
+        for source, crowd, number, (low, high), *rest in _document_regions(with_earlier, min_words):
+            yield source, crowd, number, [low, high], *rest, starts.take(low, high - min_words + 1)
+        for number, (low, high) in enumerate(starts.left()):
+            yield doc_id, 1, number, [low, high + min_words - 1], [0, 0], [], [(0, high - low)]
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
@@ -164,7 +182,7 @@ def _chain(matches: DataFrame, min_words: int) -> DataFrame:
                 regions = (
                     (doc_id, *region)
                     for doc_id, (first, last) in zip(part["doc_id"].to_pylist(), pairwise(bounds))
-                    for region in _document_regions(rows[first:last], min_words)
+                    for region in regions_of(doc_id, rows[first:last])
                 )
                 yield list(zip(*regions))
 
@@ -175,11 +193,20 @@ def _chain(matches: DataFrame, min_words: int) -> DataFrame:
     )
     fields = (
         "doc_id bigint, source_doc_id bigint, crowd bigint, region int, "
-        "words array<int>, source_words array<int>, chains array<array<array<int>>>"
+        "words array<int>, source_words array<int>, chains array<array<array<int>>>, "
+        "run_starts array<array<int>>"
     )
     return map_partitions(per_document, chain, fields)
 
 
+def _seeded_stretches(matches: list[tuple]) -> list[tuple[int, int]]:
+    """Where a document's shared seeds lie, with the recurrences that were thinned out."""
+    places = defaultdict(list)
+    for source, here, there, _ in matches:
+        places[source, there, here // SEED_SPACING].append(here)
+    return [(min(own), max(own)) for own in places.values()]
+
+
 def _document_regions(matches: list[tuple], min_words: int) -> Iterator[tuple]:
     """The regions of one document, each after its source, that source's crowd and its number.
 
@@ -274,35 +301,79 @@ def _cut_out(regions: DataFrame, texts: DataFrame) -> DataFrame:
         map_partitions(bundles, cut, fields)
         .groupBy(*key)
         .agg(side("doc_id").alias("excerpt"), side("source_doc_id").alias("source_excerpt"))
-        .join(regions.select(*key, "chains"), key)
+        .join(regions.select(*key, "chains", "run_starts", F.col("words")[0].alias("low")), key)
     )
 
 
 def _align(regions: DataFrame, min_words: int, edit_cost: float) -> DataFrame:
+    """Each region's ``passages``, and the runs that it leaves to the exact pass."""
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for part in slices(batch, byte_lengths(batch["source_excerpt"].field("text"))):
-                yield _passages(part, min_words, edit_cost)
+                own, source = _Excerpts(part["excerpt"]), _Excerpts(part["source_excerpt"])
+                found = _alignments(own, source, part["chains"].to_pylist(), min_words, edit_cost)
+                runs = _untraced_runs(part, own, source, found, min_words)
+                yield [part["doc_id"], part["source_doc_id"], _passages(own, source, found), *runs]
+
+    passage = ", ".join(f"{name} bigint" for name in _MEASURES)
+    fields = f"doc_id bigint, source_doc_id bigint, passages array<struct<{passage}>>, {RUN_FIELDS}"
+    return map_partitions(regions, align, fields).where("size(passages) + size(run) > 0")
+
 
-    return map_partitions(regions, align, PASSAGE_FIELDS)
+class _Excerpts(Words):
+    """The words of excerpts, which know where in their documents they lie."""
 
+    def __init__(self, excerpts: pa.StructArray) -> None:
+        super().__init__(excerpts.field("text"))
+        self.offsets = excerpts.field("offset").to_numpy()
 
-def _passages(regions: pa.RecordBatch, min_words: int, edit_cost: float) -> list:
-    excerpts = regions["excerpt"], regions["source_excerpt"]
-    sides = [Words(excerpt.field("text")) for excerpt in excerpts]
-    hashes = [np.split(words.hashes, words.bounds[1:-1]) for words in sides]
+    def spans(self, rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+        """Turn word ranges of the excerpts into code point ranges of the documents."""
+        edges = self.starts[self.bounds[rows] + start], self.ends[self.bounds[rows] + end - 1]
+        return [self.offsets[rows] + self.code_points_before(edge) for edge in edges]
+
+
+def _alignments(
+    own: Words, source: Words, chains: list, min_words: int, edit_cost: float
+) -> np.ndarray:
+    """Six columns: the row of each alignment, its word ranges on both sides, and its edits."""
+    hashes = [np.split(words.hashes, words.bounds[1:-1]) for words in (own, source)]
     found = [
         (row, *passage)
-        for row, (own, source, chains) in enumerate(zip(*hashes, regions["chains"].to_pylist()))
-        for passage in align_chains(own.tolist(), source.tolist(), chains, min_words, edit_cost)
+        for row, (here, there, within) in enumerate(zip(*hashes, chains))
+        if within
+        for passage in align_chains(here.tolist(), there.tolist(), within, min_words, edit_cost)
     ]
-    rows, *word_ranges, edits = np.array(found, np.int64).reshape(-1, 6).T
-    columns = [regions["doc_id"].take(rows), regions["source_doc_id"].take(rows)]
-    for excerpt, words, start, end in zip(excerpts, sides, word_ranges[0::2], word_ranges[1::2]):
-        offsets, first = excerpt.field("offset").to_numpy()[rows], words.bounds[rows]
-        columns.append(offsets + words.code_points_before(words.starts[first + start]))
-        columns.append(offsets + words.code_points_before(words.ends[first + end - 1]))
-    return [*columns, word_ranges[1] - word_ranges[0], edits]
+    return np.array(found, np.int64).reshape(-1, 6).T
+
+
+def _passages(own: _Excerpts, source: _Excerpts, alignments: np.ndarray) -> pa.Array:
+    rows, start, end, source_start, source_end, edits = alignments
+    spans = *own.spans(rows, start, end), *source.spans(rows, source_start, source_end)
+    passages = pa.StructArray.from_arrays([*spans, end - start, edits], _MEASURES)
+    return lists_by_row(passages, rows, len(own.offsets))
+
+
+def _untraced_runs(
+    regions: pa.RecordBatch, own: _Excerpts, source: _Excerpts, alignments: np.ndarray, size: int
+) -> list[pa.Array]:
+    """The regions' runs, but for those that lie in a passage and that the source has too."""
+    starts, bounds = flat_lists(regions["run_starts"])
+    runs = Runs(own, size, owners(bounds), *starts.flatten().to_numpy().reshape(-1, 2).T)
+    rows, start, end = alignments[:3]
+    in_passage = np.zeros(len(own.starts), bool)
+    in_passage[ranges(own.bounds[rows] + start, end - start - size + 1)] = True
+    rows = np.unique(rows)
+    offered = Runs(source, size, rows, np.zeros_like(rows), np.diff(source.bounds)[rows])
+    left = ~(in_passage[runs.first_words] & runs.occur_in(offered))
+    rows, places = runs.rows[left], runs.places[left]
+    columns = (
+        runs.hashes[left].view(np.int64),
+        regions["low"].to_numpy()[rows] + places,
+        *own.spans(rows, places, places + size),
+    )
+    return [lists_by_row(pa.array(column), rows, len(regions)) for column in columns]
 
 
 def _outermost(passages: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Chaining and alignment against their textbook forms, and passages planted in made-up texts."""
 
 import random
+import re
 from itertools import pairwise
 
+import pytest
+
 from loanrisk.llm import repeated_passages as operator
 from loanrisk.llm.chaining import align_chains, collinear_chains
 from loanrisk.llm.repeated_passages import remove_passages, repeated_passages
@@ -80,6 +83,49 @@ def test_planted_passages_are_found_and_cut_from_all_but_their_first_holder(spar
     assert (left[6].n_chars, left[6].spans) == (len(left[6].text), "spans")
 
 
+def test_a_passage_is_found_though_each_of_its_seeds_first_occurs_without_the_rest(spark):
+    chance = random.Random(4)
+    passage = prose(chance, 70)
+    scraps = [passage[at : at + 30] for at in range(0, 50, 10)]
+    texts = [" ".join(prose(chance, 40) + part + prose(chance, 40)) for part in scraps]
+    texts += [" ".join(passage), " ".join(prose(chance, 90) + passage)]
+    length = len(texts[5])
+    assert repeated_passages(numbered(spark, texts)).collect() == [
+        (6, 5, len(texts[6]) - length, len(texts[6]), 0, length, 70, 0)
+    ]
+
+
+def test_every_run_that_an_earlier_text_has_lies_within_a_passage(spark):
+    chance = random.Random(5)
+    phrases = [prose(chance, chance.randrange(5, 30)) for _ in range(9)]
+    phrases += [["la"] * 37, prose(chance, 3) * 9]
+    texts = [
+        " ".join(word for phrase in chance.choices(phrases, k=12) for word in phrase)
+        for _ in range(120)
+    ]
+    passages = repeated_passages(numbered(spark, texts)).collect()
+
+    first_holder, repeats = {}, 0
+    for doc_id, text in enumerate(texts):
+        own = [row for row in passages if row.doc_id == doc_id]
+        words = [word.span() for word in re.finditer(r"\S+", text)]
+        for (start, _), (_, end) in zip(words, words[49:]):
+            if first_holder.setdefault(text[start:end], doc_id) < doc_id:
+                repeats += 1
+                assert any(row.start <= start and end <= row.end for row in own)
+    assert repeats > 1_000
+    for row in passages:
+        here = texts[row.doc_id][row.start : row.end].split()
+        there = texts[row.source_doc_id][row.source_start : row.source_end].split()
+        assert row.source_doc_id < row.doc_id and len(here) == row.n_words >= 50
+        assert row.n_edits > 0 or here == there
+
+
+def test_passages_too_short_to_be_sure_of_a_seed_are_refused(spark):
+    with pytest.raises(ValueError, match="min_words"):
+        repeated_passages(numbered(spark, []), min_words=16)
+
+
 def test_a_run_of_one_word_is_traced_past_shorter_runs_and_covered_to_its_end(spark):
     texts = ["la " * 30, "la " * 20 + "and " + "la " * 53, "so " + "la " * 333 + "stop"]
     docs = numbered(spark, texts)
