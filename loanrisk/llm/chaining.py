@@ -1,5 +1,6 @@
 """Chaining the seed matches of two texts, and aligning their words along a chain."""
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -112,20 +113,46 @@ def _extend(words: list, source: list, here: int, there: int, edit_cost: float)
     """
     room, source_room = len(words) - here, len(source) - there
     best, best_score, edits, front = (0, 0, 0), 0.0, 0, {0: 0}
+    max_drop = MAX_DROP_EDITS * edit_cost
     while front:
         following: dict[int, int] = {}
+        furthest, cost = following.get, edits * (1 + edit_cost)
         for diagonal, used in front.items():
-            limit, shifted = min(room, source_room - diagonal), there + diagonal
+            limit, shifted = source_room - diagonal, there + diagonal
+            if limit > room:
+                limit = room
             if used > limit:
                 continue
             while used < limit and words[here + used] == source[shifted + used]:
                 used += 1
-            score = used + max(diagonal, 0) - edits * (1 + edit_cost)
+            score = (used + diagonal if diagonal > 0 else used) - cost
             if score > best_score:
                 best, best_score = (used, used + diagonal, edits), score
-            if score >= best_score - MAX_DROP_EDITS * edit_cost:
-                for onto, step in ((diagonal - 1, 1), (diagonal, 1), (diagonal + 1, 0)):
-                    if following.get(onto, -1) < used + step:
-                        following[onto] = used + step
+            if score >= best_score - max_drop:
+                if furthest(diagonal - 1, -1) <= used:
+                    following[diagonal - 1] = used + 1
+                if furthest(diagonal, -1) <= used:
+                    following[diagonal] = used + 1
+                if furthest(diagonal + 1, -1) < used:
+                    following[diagonal + 1] = used
+        if not edits and _is_dead_end(words, source, here + best[0], there + best[1], edit_cost):
+            break
         front, edits = following, edits + 1
     return best
+
+
+def _is_dead_end(words: list, source: list, here: int, there: int, edit_cost: float) -> bool:
+    """Whether it is plain that no alignment beyond a mismatch can pay for its edits.
+
+    While the texts share no ``size`` words in a row, each edit costs more than the matches after
+    it earn. That bounds how far an alignment gets before it is given up.
+    """
+    for size in range(2, min(math.ceil(edit_cost), 3) + 1):
+        reach = size * (int(MAX_DROP_EDITS * edit_cost / (edit_cost - size + 1)) + 2)
+        own, theirs = (
+            zip(*(part[shift:] for shift in range(size)))
+            for part in (words[here : here + reach], source[there : there + reach])
+        )
+        if set(own).isdisjoint(theirs):
+            return True
+    return False

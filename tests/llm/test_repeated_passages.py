@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pytest
 
+from loanrisk.llm import chaining
 from loanrisk.llm import repeated_passages as operator
 from loanrisk.llm.chaining import align_chains, collinear_chains
 from loanrisk.llm.repeated_passages import remove_passages, repeated_passages
@@ -51,6 +52,18 @@ def test_an_alignment_grows_from_one_anchor_and_counts_the_fewest_edits():
         assert found == (9, 9 + len(changed), 0, 120, edit_distance(changed, source))
 
 
+@pytest.mark.parametrize("edit_cost", [0.5, 1, 1.5, 3, 9])
+def test_stopping_at_dead_ends_changes_no_alignment(monkeypatch, edit_cost):
+    chance, cases = random.Random(6), []
+    for _ in range(150):
+        source = chance.choices(range(chance.choice([5, 30, 1000])), k=150)
+        words = source[:20] + edited(chance, source[20:], chance.choice([5, 40, 120, 300]))
+        cases.append((words, source, [[(10, 10)]], 20, edit_cost))
+    stopping = [list(align_chains(*case)) for case in cases]
+    monkeypatch.setattr(chaining, "_is_dead_end", lambda *_: False)
+    assert stopping == [list(align_chains(*case)) for case in cases]
+
+
 def test_planted_passages_are_found_and_cut_from_all_but_their_first_holder(spark, monkeypatch):
     monkeypatch.setattr(operator, "CUTS_PER_BUNDLE", 3)
     chance = random.Random(2)
