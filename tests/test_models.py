@@ -16,6 +16,7 @@ from loanrisk.models.boosting import TREES_SETTING, LgdModel, NothingToLearnErro
 from loanrisk.models.encoding import CategoryCodes, FeatureEncoder
 from loanrisk.models.features import LGD_INPUTS, PD_INPUTS
 from loanrisk.models.samples import default_outcomes, recovery_outcomes, with_holdout
+from loanrisk.operators import small_tables
 from loanrisk.plans import modelling, streams
 from loanrisk.session import changed_settings
 from loanrisk.sources.inputs import read_census, read_loans, read_tape
@@ -81,6 +82,15 @@ def test_labels_are_numbered_by_code_point(spark, monkeypatch, max_inline):
     assert [row.purpose_code for row in coded] == [*range(8), 8, 3]
 
 
+def test_labels_too_many_for_one_task_get_the_same_codes(spark, monkeypatch):
+    rows = [{"purpose": f"{'aB￮𝔁'[n % 4]}{n}", "grade": "ABC"[n % 3]} for n in range(300)]
+    loans = loans_of(spark, rows)
+    expected = CategoryCodes.fit(loans).table.collect()
+    monkeypatch.setattr(small_tables, "MAX_ROWS", 10)
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(CategoryCodes.fit(loans).table.collect(), expected)
+
+
 def test_a_constant_input_is_only_shifted_and_no_rows_give_no_scores(spark):
     fitting = loans_of(spark, [{"dti": 0.1, "int_rate": rate} for rate in (None, 2.0, 4.0)])
     loan = loans_of(spark, [{"dti": 3.1, "int_rate": 4.0}])
