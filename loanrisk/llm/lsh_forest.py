@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.llm.batches import binary_rows, flat_bytes, map_partitions
 from loanrisk.llm.components import LINK_FIELDS, as_stars
-from loanrisk.llm.words import sliding
+from loanrisk.llm.words import changes, sliding
 
 LABELS_PER_TASK = 250_000
 
@@ -28,7 +28,8 @@ class Forest(NamedTuple):
 
     A set's region in a tree is the largest subtree, ``min_depth`` deep at least, that holds it and
     no more than ``region_size`` sets. Its candidates are all sets of its region, and the two next
-    to it in the order, which string the regions of a crowded subtree together.
+    to it in the order. Where even the subtree at ``min_depth`` is too large, that leaves pairs out,
+    so its sets are reported as crowded.
 
     Two sets of similarity s meet at ``min_depth`` in no tree with probability
     (1 - s ** min_depth) ** trees: by default 1e-5 at 0.8, and under 1e-9 at 0.9.
@@ -62,8 +63,8 @@ class Forest(NamedTuple):
         """Links (``node``, ``root``) that connect the candidates whose sketches are alike.
 
         ``signed`` has ``doc_id``, ``labels`` and ``sketch``. All trees are sorted in one range
-        shuffle, with ids dividing equal labels. Where it parts two neighbours, the other trees
-        still have them side by side.
+        shuffle, with ids dividing equal labels. A row without a ``root`` names a set that may not
+        have met its whole subtree: a crowded one, or one at either end of a range.
         """
         width = 2 * (1 + self.depth)
         labels = F.array(*(F.substring("labels", 1 + n * width, width) for n in range(self.trees)))
@@ -76,8 +77,13 @@ class Forest(NamedTuple):
             tail = []
             for batch in batches:
                 batch = pa.concat_batches([*tail, batch])
+                if tasks > 1 and sum(map(len, tail)) < self.region_size:
+                    yield _without_roots(batch["doc_id"][: self.region_size])
                 tail = [batch[-self.region_size :]]
                 yield self._links(batch, threshold)
+                yield _without_roots(batch["doc_id"].filter(self.crowded(_labels(batch))))
+            if tasks > 1 and tail:
+                yield _without_roots(tail[0]["doc_id"])
 
         return map_partitions(ordered, neighbours, LINK_FIELDS)
 
@@ -94,10 +100,14 @@ class Forest(NamedTuple):
         right = [rows + distance for distance, rows in enumerate(left, 1)]
         return np.concatenate(left), np.concatenate(right)
 
+    def crowded(self, labels: np.ndarray) -> np.ndarray:
+        """Which sorted labels lie in a subtree at ``min_depth`` that is too large for a region."""
+        subtrees = np.cumsum(changes(*labels.T[: 1 + self.min_depth]))
+        return np.bincount(subtrees)[subtrees] > self.region_size
+
     def _links(self, leaves: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        labels = flat_bytes(leaves["label"])[0].view(np.uint16).reshape(len(leaves), -1)
         sketches = flat_bytes(leaves["sketch"])[0].reshape(len(leaves), 2, -1)
-        left, right = self.neighbour_pairs(labels)
+        left, right = self.neighbour_pairs(_labels(leaves))
         differing = sketches[left] ^ sketches[right]
         mismatches = np.bitwise_count(differing[:, 0] | differing[:, 1]).sum(axis=1)
         # Two different MinHash values still agree in both bits one time in four.
@@ -106,3 +116,12 @@ class Forest(NamedTuple):
         likely = mismatches <= count * rate + SKETCH_TOLERANCE * deviation
         ids = leaves["doc_id"].to_numpy()
         return as_stars(ids[left[likely]], ids[right[likely]])
+
+
+def _labels(leaves: pa.RecordBatch) -> np.ndarray:
+    return flat_bytes(leaves["label"])[0].view(np.uint16).reshape(len(leaves), -1)
+
+
+def _without_roots(ids: pa.Array) -> tuple[pa.Array, pa.Array]:
+    nodes = ids.unique()
+    return nodes, pa.nulls(len(nodes))

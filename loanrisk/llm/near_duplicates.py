@@ -1,9 +1,9 @@
 """Near-duplicate documents, by the Jaccard similarity of their word shingles.
 
 1. Documents with the same set of shingles are linked at once, and one of them stands for all.
-2. An LSH forest proposes candidates, which connect the sets into clusters.
-3. Links are confirmed on the full sets within each cluster. That is exact: it also finds the links
-   that a crowded region of the forest had no room to propose.
+2. An LSH forest proposes candidates, which connect the sets into clusters. Where it is too crowded
+   to propose every pair, a prefix filter on the rarest shingles proposes all that can be similar.
+3. Links are confirmed on the full sets within each cluster, which is exact.
 4. The confirmed links are closed into components.
 """
 
@@ -29,8 +29,10 @@ from loanrisk.llm.batches import (
     unused_name,
     with_text_fields,
 )
+from loanrisk.llm.checkpoints import settle
 from loanrisk.llm.components import LINK_FIELDS, connected_components, merge_roots
 from loanrisk.llm.lsh_forest import Forest
+from loanrisk.llm.prefix_filter import prefix_candidates
 from loanrisk.llm.skew import salted_join
 from loanrisk.llm.words import shingle_sets
 from loanrisk.operators.small_tables import lookup
@@ -83,11 +85,18 @@ def near_duplicates(
         "digest",
         counts=sets,
     ).drop("digest")
+    ratio = Fraction(threshold).limit_denominator(10**6)
 
     def confirm(blocks: DataFrame) -> DataFrame:
-        return _confirm(blocks, shingle_words, Fraction(threshold).limit_denominator(10**6))
-
-    clusters = connected_components(forest.candidates(sets, threshold))
+        return _confirm(blocks, shingle_words, ratio)
+
+    proposed = settle(forest.candidates(sets, threshold))
+    candidates, crowded = proposed.where("root IS NOT NULL"), proposed.where("root IS NULL")
+    if not crowded.isEmpty():
+        ids = lookup(crowded.select(F.col("node").alias("doc_id")).distinct())
+        crowd = settle(texts.join(ids, "doc_id", "left_semi"))
+        candidates = candidates.unionByName(prefix_candidates(crowd, shingle_words, ratio))
+    clusters = connected_components(candidates)
     members = checkpoint(_in_blocks(clusters, sets, block_shingles).join(texts, "doc_id"))
     components = connected_components(confirm(_neighbouring_blocks(members)).unionByName(copies))
     if (rest := _remaining_blocks(members, components, block_shingles)) is not None:

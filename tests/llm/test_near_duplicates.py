@@ -94,3 +94,13 @@ def test_blank_rows_under_repeated_ids_link_nothing(spark):
 def test_an_empty_table_has_no_groups(spark):
     empty = numbered(spark, [])
     assert drop_near_duplicates(empty, near_duplicates(empty)).count() == 0
+
+
+def test_pairs_at_the_threshold_are_found_among_thousands_that_share_their_template(spark):
+    chance, texts, expected = random.Random(3), [], set()
+    for _ in range(20):
+        template = prose(chance, 44)
+        expected.add((len(texts) + 1, len(texts)))
+        texts += [" ".join(template + prose(chance, own)) for own in [5, 5, *[20] * 1_500]]
+    dropped = near_duplicates(numbered(spark, texts)).where("NOT kept").collect()
+    assert {(row.doc_id, row.component_id) for row in dropped} == expected
