@@ -6,10 +6,13 @@
 3. The matches of a document with each source are chained.
 4. Only the words around each chain are cut out of the two texts, brought together and aligned.
 5. An exact pass finds the word-for-word repeats that no first holder of a seed has in full.
+6. What is still untraced is matched with every earlier document that can be its source, on seeds
+   that are not thinned out, and is chained and aligned in the same way.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +36,7 @@ from loanrisk.llm.batches import (
 )
 from loanrisk.llm.chaining import Anchor, align_chains, collinear_chains
 from loanrisk.llm.checkpoints import settle
+from loanrisk.llm.edited_matches import SeedShape, edited_matches
 from loanrisk.llm.skew import salted_join
 from loanrisk.llm.spans import replace_spans, with_changed_text
 from loanrisk.llm.verbatim_runs import RUN_FIELDS, Runs, RunStarts, verbatim_passages
@@ -68,8 +72,8 @@ def repeated_passages(
     another; of equal ones, that with the smallest source is listed.
 
     Every run of ``min_words`` that a document of smaller id has too lies within a listed passage.
-    Passages with edits are sought in the first holder of each seed. Any ``seed_words + window - 1``
-    equal words in a row share a seed, and one seed is enough.
+    Passages with edits are sought in the first holder of each seed, and outside what that finds, in
+    all earlier documents. ``seed_words`` and ``window`` shape the seeds of the first search.
 
     - Null and empty texts, and rows with a null id, share nothing. Long texts are read whole.
     - Rows with the same id are one document, and a document does not repeat itself.
@@ -98,7 +102,14 @@ def repeated_passages(
     edit_cost = min_identity / (1 - min_identity)
     aligned = settle(_align(_cut_out(regions, texts), min_words, edit_cost))
     chained = aligned.select("doc_id", "source_doc_id", F.inline("passages"))
-    return _outermost(chained.unionByName(verbatim_passages(aligned, min_words)))
+    known = settle(chained.unionByName(verbatim_passages(aligned, min_words)))
+
+    shape = SeedShape(seed_words, 0)
+    matches = edited_matches(texts, known, shape, min_words, min_identity, 2 * REACH)
+    regions = settle(_by_document(matches, _all_regions))
+    aligned = _align(_cut_out(regions, texts), min_words, edit_cost)
+    edited = aligned.select("doc_id", "source_doc_id", F.inline("passages"))
+    return _outermost(known.unionByName(edited))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -174,6 +185,19 @@ def _chain(matches: DataFrame, min_words: int, window: int, run_windows: int) ->
         for number, (low, high) in enumerate(starts.left()):
             yield doc_id, 1, number, [low, high + min_words - 1], [0, 0], [], [(0, high - low)]
 
+    return _by_document(matches, regions_of)
+
+
+def _all_regions(doc_id: int, matches: list[tuple]) -> Iterator[tuple]:
+    """The regions of every chain, however good the others are, and without run starts."""
+    return ((*region, []) for region in _document_regions(matches, math.inf))
+
+
+def _by_document(
+    matches: DataFrame, regions_of: Callable[[int, list[tuple]], Iterator[tuple]]
+) -> DataFrame:
+    """Gather each document's matches, and list the regions that are made of them."""
+
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for part in slices(batch, batch["matches"].value_lengths().to_numpy(), 50_000):
@@ -186,7 +210,6 @@ def _chain(matches: DataFrame, min_words: int, window: int, run_windows: int) ->
                 )
                 yield list(zip(*regions))
 
-    # A document has at most one match per seed, so its list is shorter than its text.
     match = F.struct("source_doc_id", "place", "source_place", "count")
     per_document = (
         matches.repartition("doc_id").groupBy("doc_id").agg(F.collect_set(match).alias("matches"))
@@ -207,7 +230,7 @@ def _seeded_stretches(matches: list[tuple]) -> list[tuple[int, int]]:
     return [(min(own), max(own)) for own in places.values()]
 
 
-def _document_regions(matches: list[tuple], min_words: int) -> Iterator[tuple]:
+def _document_regions(matches: list[tuple], min_words: float) -> Iterator[tuple]:
     """The regions of one document, each after its source, that source's crowd and its number.
 
     In a family of near copies, stray seeds point at many relatives. A chain is left out if all its

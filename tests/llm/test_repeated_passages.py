@@ -108,6 +108,18 @@ def test_a_passage_is_found_though_each_of_its_seeds_first_occurs_without_the_re
     ]
 
 
+def test_an_edited_passage_is_found_though_each_of_its_seeds_first_occurs_apart(spark):
+    chance = random.Random(4)
+    passage = prose(chance, 70)
+    scraps = [passage[at : at + 30] for at in range(0, 50, 10)]
+    texts = [" ".join(prose(chance, 40) + part + prose(chance, 40)) for part in scraps]
+    # The changed word is made up for the test.
+    texts += [" ".join(passage), " ".join([*passage[:35], "changed", *passage[36:]])]
+    assert repeated_passages(numbered(spark, texts)).collect() == [
+        (6, 5, 0, len(texts[6]), 0, len(texts[5]), 70, 1)
+    ]
+
+
 def test_every_run_that_an_earlier_text_has_lies_within_a_passage(spark):
     chance = random.Random(5)
     phrases = [prose(chance, chance.randrange(5, 30)) for _ in range(9)]
