@@ -39,6 +39,23 @@ class SeedShape(NamedTuple):
     head: int
     tail: int
 
+    @classmethod
+    def covering(cls, min_words: int, min_identity: float) -> "SeedShape":
+        """The longest shape that every passage shares with its source, however its edits lie.
+
+        The two runs of equal words at either end of a passage pay for two edits, so they hold a
+        seed if the longest two runs without one could not.
+        """
+        edit_cost, edits = min_identity / (1 - min_identity), min_words * (1 - min_identity)
+
+        def is_certain(head: int, tail: int) -> bool:
+            seedless_run = max(head - 1, head / 2 + tail - 1)
+            seedless_words = (seedless_run + 1) * edits + head + tail - 1
+            return seedless_words < min_words and 2 * head + tail - 2 <= 2 * edit_cost
+
+        shapes = (cls(head, tail) for head in range(1, min_words) for tail in range(1, head + 1))
+        return max((shape for shape in shapes if is_certain(*shape)), key=sum, default=cls(1, 0))
+
     def seeds(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """For each form: the seeds' hashes, the numbers of their first words, and their width."""
         size, text_ends = sum(self), words.bounds[1:][owners(words.bounds)]

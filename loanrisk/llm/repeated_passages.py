@@ -104,7 +104,7 @@ def repeated_passages(
     chained = aligned.select("doc_id", "source_doc_id", F.inline("passages"))
     known = settle(chained.unionByName(verbatim_passages(aligned, min_words)))
 
-    shape = SeedShape(seed_words, 0)
+    shape = SeedShape.covering(min_words, min_identity)
     matches = edited_matches(texts, known, shape, min_words, min_identity, 2 * REACH)
     regions = settle(_by_document(matches, _all_regions))
     aligned = _align(_cut_out(regions, texts), min_words, edit_cost)

@@ -120,6 +120,22 @@ def test_an_edited_passage_is_found_though_each_of_its_seeds_first_occurs_apart(
     ]
 
 
+def test_passages_with_evenly_spread_edits_are_all_found(spark):
+    chance, texts, expected = random.Random(7), [], []
+    # Made-up damage: a word is replaced, added or left out after each run of equal words.
+    for runs in ([6] * 9, [5] * 11, [4] * 13, [4, *[3] * 14, 4], [4, *[4, 2] * 7, 6]):
+        for removed, added in [(1, 1), (0, 1), (1, 0)] * 3:
+            source = copy = prose(chance, runs[0])
+            for run in (prose(chance, count) for count in runs[1:]):
+                source = source + prose(chance, removed) + run
+                copy = copy + prose(chance, added) + run
+            expected.append((len(texts) + 1, len(texts), len(copy), len(runs) - 1))
+            texts += [" ".join(source), " ".join(copy)]
+    found = repeated_passages(numbered(spark, texts))
+    found = found.select("doc_id", "source_doc_id", "n_words", "n_edits")
+    assert sorted(found.collect()) == expected
+
+
 def test_every_run_that_an_earlier_text_has_lies_within_a_passage(spark):
     chance = random.Random(5)
     phrases = [prose(chance, chance.randrange(5, 30)) for _ in range(9)]
