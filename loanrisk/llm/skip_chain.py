@@ -12,12 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from loanrisk.llm.batches import bounds_of
+from loanrisk.llm.batches import bounds_of, ranges
 from loanrisk.llm.components import merge_roots
 from loanrisk.llm.words import changes, hash_spans, runs_of, scramble
 
 LABELS = ("outside", "name", "address", "identifier")
-MESSAGE_PASSES = 8
+
+# A message sent more often than this moves in ever smaller steps, so that it cannot swing for good.
+UNDAMPED_PASSES = 32
 
 # A feature seen in fewer training texts gets no weight. It would only let the model learn their
 # names by heart, in place of what tells a name.
@@ -175,7 +177,8 @@ class SkipChainCrf(NamedTuple):
         through tokens that share it, to one whose own features speak for it.
         """
         scores = self.scores(self.numbers(graph))
-        beliefs, _ = propagate(scores, graph.edges, self.pairs)
+        cues = self._cues(scores, graph, min_belief)
+        beliefs, _ = propagate(scores, graph.edges, self.pairs, cues)
         certainty = beliefs.max(axis=0)
         labels = np.where(certainty >= min_belief, beliefs.argmax(axis=0), 0)
         left, right = np.hstack(graph.edges)
@@ -198,29 +201,65 @@ class SkipChainCrf(NamedTuple):
             for first, last in zip(firsts, lasts)
         ]
 
+    def _cues(self, scores: np.ndarray, graph: TokenGraph, min_belief: float) -> np.ndarray:
+        """For each variable, the skip message of the mention of its word that is surest of a label.
+
+        Without it, many bare mentions agree on being outside before the cue has reached them.
+        """
+        left, right = graph.edges[SKIP]
+        alone, _ = propagate(scores, [*graph.edges[:SKIP], (left[:0], right[:0])], self.pairs)
+        words = merge_roots(np.arange(len(graph.rows)), left, right)
+        certainty = alone[1:].max(axis=0)
+        order = np.lexsort([-certainty, words])
+        surest = order[np.searchsorted(words[order], words)]
+        messages = np.log(np.exp(self.pairs[SKIP]) @ alone[:, surest])
+        return messages * (certainty[surest] >= min_belief)
+
 
 def propagate(
-    scores: np.ndarray, edges: Sequence[tuple[np.ndarray, np.ndarray]], pairs: np.ndarray
+    scores: np.ndarray,
+    edges: Sequence[tuple[np.ndarray, np.ndarray]],
+    pairs: np.ndarray,
+    cues: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sum-product message passing, all edges at once. It is exact where the graph is a short tree.
+    """Sum-product message passing until no message moves. It is exact where the graph is a tree.
+
+    A variable speaks again only when it has heard something new, so evidence travels any distance
+    at little cost to the rest of the graph. ``cues`` is what each first says along its skip edges.
 
     Returns each variable's belief in each label, and the expected label pairs per edge type.
     """
-    potentials = np.exp(pairs)
+    potentials, tolerance = np.exp(pairs), np.sqrt(np.finfo(scores.dtype).eps)
     # Route 2t carries edge type t from left to right, and route 2t + 1 carries it back.
-    routes = []
-    for (left, right), potential in zip(edges, potentials):
-        routes += [(left, right, potential.T), (right, left, potential)]
-    receivers = np.concatenate([receiver for _, receiver, _ in routes])
-    messages, totals = [np.float32(0)] * len(routes), scores
-    for _ in range(MESSAGE_PASSES):
-        offered = [
-            _softmax(totals.take(sender, axis=1) - messages[number ^ 1])
-            for number, (sender, _, _) in enumerate(routes)
-        ]
-        messages = [np.log(route[2] @ offer) for route, offer in zip(routes, offered)]
-        heard = [np.bincount(receivers, row, scores.shape[1]) for row in np.hstack(messages)]
-        totals = scores + np.array(heard, scores.dtype)
+    routes = [each for potential in potentials for each in (potential.T, potential)]
+    sides = [side for edge in edges for side in edge]
+    counts, opposite = np.array([len(side) for side in sides]), np.arange(len(sides)) ^ 1
+    senders, route_bounds = np.concatenate(sides), bounds_of(counts)
+    back = ranges(route_bounds[opposite], counts)
+    by_sender, degrees = np.argsort(senders), np.bincount(senders, minlength=scores.shape[1])
+    sender_bounds = bounds_of(degrees)
+    messages, totals = np.zeros((len(scores), len(senders)), scores.dtype), scores.copy()
+    due, sent = np.arange(len(senders)), np.zeros(len(senders), scores.dtype)
+    if cues is not None:
+        skips = due[route_bounds[2 * SKIP] :]
+        messages[:, skips] = cues[:, senders[skips]]
+        np.add.at(totals.T, senders[back[skips]], messages[:, skips].T)
+
+    def offers(numbers: np.ndarray) -> list[np.ndarray]:
+        others = totals.take(senders[numbers], axis=1) - messages.take(back[numbers], axis=1)
+        return np.split(_softmax(others), np.searchsorted(numbers, route_bounds[1:-1]), axis=1)
+
+    while len(due):
+        fresh = np.log(np.hstack([route @ offer for route, offer in zip(routes, offers(due))]))
+        moves = (fresh - messages.take(due, axis=1)) / (1 + sent[due] // UNDAMPED_PASSES)
+        sent[due] += 1
+        receivers = senders[back[due]]
+        for message, total, move in zip(messages, totals, moves):
+            message[due] += move
+            np.add.at(total, receivers, move)
+        stirred = np.unique(receivers[np.abs(moves).max(axis=0) > tolerance])
+        due = np.sort(by_sender[ranges(sender_bounds[stirred], degrees[stirred])])
+    offered = offers(np.arange(len(senders)))
     expected = [
         potential * ((left / (left * (potential @ right)).sum(axis=0)) @ right.T)
         for potential, left, right in zip(potentials, offered[0::2], offered[1::2])

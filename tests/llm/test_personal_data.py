@@ -97,6 +97,14 @@ def test_skip_edges_carry_a_name_to_its_distant_mentions(tagger):
     assert len(names(chain_only, text)) <= 1
 
 
+@pytest.mark.parametrize("mentions", [40, 300])
+@pytest.mark.parametrize("bare", ["it is with Quillon and no other. ", "and then Quillon left. "])
+def test_one_cue_reaches_any_number_of_bare_mentions(tagger, bare, mentions):
+    text = f"It was Dr. Quillon and no other. {bare * mentions}"
+    names = {(0, "name", *found.span()) for found in re.finditer("Quillon", text)}
+    assert tagged(tagger, [text, bare * mentions]) == names
+
+
 def test_matches_equal_those_of_the_plain_patterns(spark, tagger):
     chance = random.Random(1)
     parts = "a b.c @ @x.y . - + +4 ( ) 0 25 256. 1.2. 007 4111 1111 é 4111111111111111".split()
