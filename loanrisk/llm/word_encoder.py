@@ -1,5 +1,7 @@
 """Token ids of many texts, with each distinct word handed to the tokenizer only once."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,13 +24,42 @@ _DIVIDER = "~"
 _BYTES_PER_CALL = 8192
 
 
+class WordCache:
+    """Remembers what words were encoded to. When it is full, the least used quarter goes."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int) -> None:
+        self.encode, self.capacity, self.uses = encode, capacity, np.zeros(0)
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The encoding of each word. Those not met before are encoded now, each once."""
+        words = words.dictionary_encode()
+        return self._look_up_distinct(words.dictionary).take(words.indices)
+
+    def _look_up_distinct(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self.words, value_set=words).fill_null(-1).to_numpy()
+        known, entries = np.flatnonzero(places >= 0), np.full(len(words), -1)
+        entries[places[known]] = known
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self.words) + np.arange(len(new))
+        self.ids = pa.concat_arrays([self.ids, self.encode(new)])
+        self.words = pa.concat_arrays([self.words, new])
+        self.uses = np.append(self.uses, np.zeros(len(new)))
+        self.uses[entries] += 1
+        found = self.ids.take(entries)
+        if len(self.words) > self.capacity:
+            kept = np.argsort(-self.uses, kind="stable")[: self.capacity * 3 // 4]
+            self.words, self.ids = self.words.take(kept), self.ids.take(kept)
+            self.uses = self.uses[kept]
+        return found
+
+
 class WordEncoder:
     """Encodes word by word if the tokenizer drops white space, and otherwise text by text."""
 
     def __init__(self, definition: str, id_type: np.dtype, capacity: int = CACHED_WORDS) -> None:
-        self.tokenizer, self.id_type, self.capacity = load_tokenizer(definition), id_type, capacity
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
-        self.uses, self.divider = np.zeros(0), self._ids(_DIVIDER)
+        self.tokenizer, self.id_type = load_tokenizer(definition), id_type
+        self.cache, self.divider = WordCache(self._new_words, capacity), self._ids(_DIVIDER)
         probe = " One,\ttwo\n\n3 's\r\x0b\x0cend. "
         apart = np.concatenate([self._ids(word) for word in probe.split()])
         added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
@@ -42,31 +73,15 @@ class WordEncoder:
         """The ids of all texts end to end, and each text's bounds."""
         if self.by_word:
             words, word_bounds = flat_lists(pc.ascii_split_whitespace(texts.cast(pa.string())))
-            words = words.dictionary_encode()
-            data, bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
+            data, bounds = flat_bytes(self.cache.look_up(words))
             bounds = bounds[word_bounds]
         else:
             data, bounds = flat_bytes(self._singly(texts))
         return data.view(self.id_type), bounds // self.id_type.itemsize
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. When the cache is full, the least used quarter goes."""
-        places = pc.index_in(self.words, value_set=words).fill_null(-1).to_numpy()
-        known, entries = np.flatnonzero(places >= 0), np.full(len(words), -1)
-        entries[places[known]] = known
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self.words) + np.arange(len(new))
-        encoded = map(self._together, slices(new, byte_lengths(new), _BYTES_PER_CALL))
-        self.words = pa.concat_arrays([self.words, new])
-        self.ids = pa.concat_arrays([self.ids, *encoded])
-        self.uses = np.append(self.uses, np.zeros(len(new)))
-        self.uses[entries] += 1
-        found = self.ids.take(entries)
-        if len(self.words) > self.capacity:
-            kept = np.argsort(-self.uses, kind="stable")[: self.capacity * 3 // 4]
-            self.words, self.ids = self.words.take(kept), self.ids.take(kept)
-            self.uses = self.uses[kept]
-        return found
+    def _new_words(self, words: pa.Array) -> pa.Array:
+        calls = slices(words, byte_lengths(words), _BYTES_PER_CALL)
+        return pa.concat_arrays([self._together(some) for some in calls])
 
     def _together(self, words: pa.Array) -> pa.Array:
         ids = self._ids(f" {_DIVIDER} ".join(words.to_numpy(zero_copy_only=False)))
