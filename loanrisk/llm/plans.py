@@ -1,7 +1,8 @@
 """The corpus operators as entry points that take a session and a data folder.
 
-The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``) and ``embeddings``
-(``vec_id``, ``embedding``) as Parquet.
+The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``embeddings``
+(``vec_id``, ``embedding``, ``label``) and ``conversations`` (``conv_id``, ``turn``, ``role``,
+``text``) as Parquet.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.llm import personal_data, secret_scan, spans
+from loanrisk.llm.conversation_repair import repair_conversations, repair_report
+from loanrisk.llm.embedding_duplicates import embedding_duplicates
 from loanrisk.llm.entity_examples import planted_examples
 from loanrisk.llm.language_id import fit_dictionaries, identify_language
 from loanrisk.llm.mixing import SourceMix
@@ -17,12 +20,14 @@ from loanrisk.llm.near_duplicates import near_duplicates
 from loanrisk.llm.nearest_neighbours import nearest_neighbours
 from loanrisk.llm.packing import checksum, pack_documents
 from loanrisk.llm.repeated_passages import repeated_passages
+from loanrisk.llm.token_alignment import align_tokenizers
 from loanrisk.llm.token_counts import count_tokens
 from loanrisk.llm.tokenizer_files import tokenizer_path
 from loanrisk.sources.inputs import read_table
 
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 512
 PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 2
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
@@ -93,6 +98,26 @@ def packed_pieces(
     return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
 
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every conversation's faults, and give the cheapest edits that put it in order."""
+    return repair_report(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Relate each document's byte-level tokens to its sentencepiece tokens, and to the corpus."""
+    paths = (tokenizer_path(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS)
+    aligned = align_tokenizers(read_table(spark, data_dir, "documents"), *paths).documents
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that are linked by cosines of 0.98 or more."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), 0.98)
+
+
 def _span_report(found: DataFrame, column: str, fixed_kinds: Sequence[str], *more) -> DataFrame:
     """Counts and a digest of the spans that fixed patterns found, and then all spans as text."""
     every = F.col(column)
