@@ -7,13 +7,15 @@ A checked line has the tape's fields in place of its text. If it has a ``fault``
 and keeps its text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.csv_text import split_line
 from loanrisk.functions.numeric import nested_literal
 from loanrisk.functions.parsing import parse_text
-from loanrisk.operators.small_tables import lookup
+from loanrisk.operators.heavy_keys import split_join
 from loanrisk.schema import TAPE_FIELDS
 
 
@@ -36,12 +38,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return check_against(below, headers(lines))
 
 
-def check_against(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
-    """Split each line, once, by its file's header.
+def check_against(
+    lines: DataFrame, first_lines: DataFrame, names: Sequence[str] = TAPE_FIELDS
+) -> DataFrame:
+    """Split each line, once, by its file's header into the named fields.
 
     Short lines are padded with nulls, and missing values become null.
     """
-    wanted = nested_literal(list(TAPE_FIELDS), "array<string>")
+    wanted = nested_literal(list(names), "array<string>")
     layouts = _named(first_lines).select(
         "file_id",
         F.array_size("names").alias("_width"),
@@ -57,13 +61,13 @@ def check_against(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
     )
     picked = F.transform("_indexes", lambda index: F.get(values, index))
     checked = (
-        lines.join(lookup(layouts), "file_id", "left")
+        split_join(lines, layouts, "file_id")
         .withColumn("_values", _once_per_line(split_line(text)))
         .withColumn("fault", fault)
         .withColumn("_fields", _once_per_line(F.when(is_sound, F.transform(picked, parse_text))))
         .withColumn("line_text", F.when(~is_sound, text))
     )
-    fields = (f"_fields[{number}] AS {name}" for number, name in enumerate(TAPE_FIELDS))
+    fields = (f"_fields[{number}] AS {name}" for number, name in enumerate(names))
     return checked.selectExpr(*lines.columns, "fault", *fields)
 
 
