@@ -58,7 +58,7 @@ def read_checked_lines(spark: SparkSession, data_dir: str, name: str = "tape_lin
     """The checked lines of loan files, from CSV or from a table that already holds their lines."""
     if is_csv(spark, data_dir, name):
         found = tape_files.loan_files(spark, table_path(data_dir, name, "csv"))
-        return tape_files.read_checked_lines(spark, found)
+        return tape_files.read_checked_lines(spark, found, tape_files.is_multiline(spark, name))
     return tape_lines.check_lines(read_table(spark, data_dir, name))
 
 

@@ -1,40 +1,28 @@
-"""Read a folder of CSV loan files, of any size, as checked lines or as a tape.
-
-Lines are never shuffled. What they need to know of their file, its header and the lines before
-their block, is broadcast to them. To keep that small, a very large folder is read in groups.
-"""
+"""Read a folder of CSV loan files, of any size, as checked lines or as a tape."""
 
 import logging
-import re
-from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import batched, groupby
-from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.functions.csv_text import UNFINISHED_LINE, WHOLE_LINE
-from loanrisk.operators import small_tables
-from loanrisk.operators.small_tables import literal_table, lookup
+from loanrisk.operators.small_tables import computed_once
 from loanrisk.operators.tape_lines import check_against, rejected_lines
 from loanrisk.schema import TAPE_FIELDS
-from loanrisk.session import changed_settings
-from loanrisk.sources import exports, files
-from loanrisk.workspace import checkpoint
+from loanrisk.sources import exports, files, text_lines
+from loanrisk.sources.quoted_records import QuoteScan, with_quote_roles
+from loanrisk.sources.text_lines import numbered, with_facts, without_line_end
 
-# Set to 'true' if quoted fields of the CSV loan files hold line breaks.
+# 'true' or 'false': whether quoted fields of the CSV loan files may hold line breaks.
 MULTILINE_SETTING = "spark.loanrisk.tape.multiline"
 
-# A quote that is still open after this many characters counts as never closed.
-MAX_RECORD_CHARS = 2**26
+_log = logging.getLogger(__name__)
 
-# Files are grouped as if Spark read them in blocks of this size, a quarter of its default.
-_BLOCK_BYTES = 2**25
 
-_log = logging.getLogger(__name__)
+def is_multiline(spark: SparkSession, table: str) -> bool:
+    """Whether the table's records may span lines. Unless the session says, only a tape's may."""
+    return spark.conf.get(MULTILINE_SETTING, str(table == "loan_tape")).lower() == "true"
 
 
 def loan_files(spark: SparkSession, path: str) -> list[files.File]:
@@ -47,47 +35,71 @@ def loan_files(spark: SparkSession, path: str) -> list[files.File]:
 
 def read_headers(spark: SparkSession, found: Sequence[files.File]) -> DataFrame:
     """The ``file_id``, from 1 in the order given, and the first ``line_text`` of each file."""
-    return reduce(DataFrame.union, (_first_lines(_lines(spark, group)) for group in _groups(found)))
+    groups = text_lines.groups(dict(enumerate(found, 1)))
+    return reduce(DataFrame.union, (first_lines(text_lines.scan(spark, each)) for each in groups))
 
 
-def read_checked_lines(spark: SparkSession, found: Sequence[files.File]) -> DataFrame:
+def read_checked_lines(
+    spark: SparkSession,
+    found: Sequence[files.File],
+    multiline: bool = False,
+    fields: Sequence[str] = TAPE_FIELDS,
+) -> DataFrame:
     """The checked lines of UTF-8 files, split once and kept in the shared folder.
 
     ``file_id`` numbers the files, ``line_no`` the lines of a file and ``row_no`` those of all
     files, each from 1. ``received_at`` is when the file at ``file_path`` was last written.
 
-    With the multiline setting a quoted field may hold line breaks, which are read as '\\n', and its
-    record has the number of its first line. Each file is then read by a single task.
+    If ``multiline``, quoted fields may hold line breaks, which are kept as they are. A row is then
+    a record from ``line_no`` to ``last_line``, and ``record_no`` counts those below the header.
     """
-    parts, rows_before = [], 0
-    for group in _groups(found):
-        checked = _check(spark, group)
-        # A line's number is its place in its block plus the lines of the blocks before.
-        counts = checked.groupBy("file_id", "block").agg(F.count("*"), F.max("place"))
-        blocks = []
-        for file_id, own in groupby(sorted(counts.collect()), itemgetter(0)):
-            lines = 0
-            for _, block, count, last_place in own:
-                lines += count
-                blocks.append(
-                    (file_id, block, lines - last_place, rows_before, group[file_id].path)
-                )
-            rows_before += lines
-        schema = "file_id bigint, block bigint, offset bigint, rows_before bigint, file_path string"
-        parts.append(
-            checked.join(lookup(literal_table(spark, blocks, schema)), ["file_id", "block"])
-        )
-    line_no = F.col("place") + F.col("offset")
-    return (
-        reduce(DataFrame.union, parts)
-        .withColumns({"line_no": line_no, "row_no": line_no + F.col("rows_before")})
-        .where((F.col("line_no") > 1) & ~F.col("is_blank"))
-        .drop("block", "place", "offset", "rows_before", "is_blank")
+    parts, total = [], 0
+    for group in text_lines.groups(dict(enumerate(found, 1))):
+        scanned = text_lines.scan(spark, group).drop("block_end")
+        if multiline:
+            lines = numbered(with_quote_roles(scanned))
+            records = below_headers(QuoteScan(lines.rows, lines.blocks).records())
+            records = records.withColumn("place", F.monotonically_increasing_id())
+            headers = first_lines(lines.rows, "line_no")
+            checked = numbered(check_against(records, headers, fields), "record_no").rows
+        else:
+            bare = _without_line_ends(scanned).withColumn("is_blank", F.col("line_text") == "")
+            lines = numbered(check_against(bare, first_lines(scanned), fields))
+            checked = lines.rows.where("line_no > 1 AND NOT is_blank").drop("is_blank")
+        rows_before = {}
+        for file_id in group:
+            rows_before[file_id], total = total, total + lines.counts.get(file_id, 0)
+        parts.append(with_origin(checked, group, rows_before))
+    return reduce(DataFrame.union, parts)
+
+
+def first_lines(lines: DataFrame, order: str = "place") -> DataFrame:
+    """The first ``line_text`` of each file, computed now."""
+    first = without_line_end(F.min_by("line_text", order)).alias("line_text")
+    return computed_once(lines.where(F.col("block") == 0).groupBy("file_id").agg(first))
+
+
+def below_headers(lines: DataFrame) -> DataFrame:
+    """The numbered lines or records that are neither a header nor blank, without line ends."""
+    return _without_line_ends(lines).where("line_no > 1 AND line_text != ''")
+
+
+def with_origin(
+    checked: DataFrame, group: Mapping[int, files.File], rows_before: Mapping[int, int]
+) -> DataFrame:
+    """Add ``file_path``, ``received_at``, and a ``row_no`` so far beyond each ``line_no``."""
+    facts = ((n, file.path, file.modified, rows_before[n]) for n, file in group.items())
+    schema = "file_id bigint, file_path string, received_at bigint, row_no bigint"
+    return with_facts(checked.drop("block"), facts, schema).withColumns(
+        {
+            "received_at": F.timestamp_micros("received_at"),
+            "row_no": F.col("row_no") + F.col("line_no"),
+        }
     )
 
 
-def as_tape(checked: DataFrame, report_folder: str | None = None) -> DataFrame:
-    """The accepted ones of ``read_checked_lines``, with a tape's columns and their ``file_name``.
+def accepted(checked: DataFrame, report_folder: str | None = None) -> DataFrame:
+    """The checked lines without a fault.
 
     The others are counted in the log, and written to the report folder if there is one.
     """
@@ -98,89 +110,15 @@ def as_tape(checked: DataFrame, report_folder: str | None = None) -> DataFrame:
         _log.warning("Set aside %d malformed lines of the loan files", count)
     if report_folder:
         exports.write_report(rejected, report_folder, "rejected_lines")
-    name = F.substring_index("file_path", "/", -1).alias("file_name")
-    accepted = checked.where(F.col("fault").isNull())
-    return accepted.select("row_no", "file_id", "received_at", *TAPE_FIELDS, name)
-
-
-def _groups(found: Sequence[files.File]) -> Iterator[dict[int, files.File]]:
-    """The files by id, in groups whose blocks are few enough to broadcast a row for each."""
-    group, blocks = {}, 0
-    for file_id, file in enumerate(found, 1):
-        own = 1 + file.size // _BLOCK_BYTES
-        if group and blocks + own > small_tables.MAX_ROWS // 2:
-            yield group
-            group, blocks = {}, 0
-        group[file_id], blocks = file, blocks + own
-    yield group
-
-
-def _lines(spark: SparkSession, group: dict[int, files.File]) -> DataFrame:
-    lines = spark.read.text([file.pattern for file in group.values()]).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line_text"),
-    )
-    ids = literal_table(spark, ((f.uri, n) for n, f in group.items()), "uri string, file_id bigint")
-    return lines.join(F.broadcast(ids), "uri").drop("uri")
+    return checked.where(F.col("fault").isNull())
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    first = F.min_by("line_text", "place").alias("line_text")
-    return lines.where(F.col("block") == 0).groupBy("file_id").agg(first)
-
-
-def _check(spark: SparkSession, group: dict[int, files.File]) -> DataFrame:
-    """Check all lines. Places hold for one reading only, so they are stored with the result."""
-    lines, unsplit = _lines(spark, group), {}
-    first_lines = small_tables.computed_once(_first_lines(lines))
-    if spark.conf.get(MULTILINE_SETTING, "false").lower() == "true":
-        lines, largest = _join_continued_lines(lines), max(file.size for file in group.values())
-        names = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
-        unsplit = dict.fromkeys(names, str(largest))
-    checked = check_against(lines.withColumn("is_blank", F.col("line_text") == ""), first_lines)
-    with changed_settings(spark, unsplit):
-        return checkpoint(checked)
-
+def as_tape(checked: DataFrame, report_folder: str | None = None) -> DataFrame:
+    """The ``accepted`` lines with a tape's columns, their ``file_name`` and their ``line_no``."""
+    name = F.substring_index("file_path", "/", -1).alias("file_name")
+    kept = accepted(checked, report_folder)
+    return kept.select("row_no", "file_id", "received_at", *TAPE_FIELDS, name, "line_no")
 
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Move the lines that continue a quoted field to the line that opens it, leaving them blank.
 
-    That happens only if the record ends properly. Otherwise its first line stays as it is, to be
-    rejected, and the lines after it are read as if it were not there.
-    """
-    is_whole, is_unfinished = (re.compile(form).fullmatch for form in (WHOLE_LINE, UNFINISHED_LINE))
-    limit = MAX_RECORD_CHARS
-
-    def join_file(rows: Iterator[dict]) -> Iterator[dict]:
-        again: deque[dict] = deque()
-
-        def take() -> dict | None:
-            return again.popleft() if again else next(rows, None)
-
-        while first := take():
-            record, size = [first], 0
-            if first["line_text"].count('"') % 2 and is_unfinished(first["line_text"]):
-                while size < limit and (row := take()):
-                    record.append(row)
-                    size += len(row["line_text"]) + 1
-                    if not is_unfinished('"' + row["line_text"]):
-                        break
-            if len(record) > 1 and is_whole('"' + record[-1]["line_text"]):
-                yield first | {"line_text": "\n".join(row["line_text"] for row in record)}
-                yield from (row | {"line_text": ""} for row in record[1:])
-            else:
-                yield first
-                again.extendleft(reversed(record[1:]))
-
-    def join_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (_, block), own in groupby(rows, itemgetter("file_id", "block")):
-            if block:
-                raise RuntimeError("A file with line breaks in its fields was divided among tasks")
-            yield from (pa.RecordBatch.from_pylist(some) for some in batched(join_file(own), 5_000))
-
-    valid = lines.withColumn("line_text", F.make_valid_utf8("line_text"))
-    return valid.mapInArrow(join_files, valid.schema.toNullable())
+def _without_line_ends(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_text", without_line_end(F.col("line_text")))

@@ -10,7 +10,7 @@ from loanrisk.operators.small_tables import literal_table
 from loanrisk.plans import ingest
 from loanrisk.schema import TAPE_FIELDS
 from loanrisk.session import changed_settings
-from loanrisk.sources import inputs, tape_files
+from loanrisk.sources import inputs, quoted_records, tape_files, text_lines
 from tests.support import assert_same_rows, by_key, data_folder, duckdb_rows
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, line_text string"
@@ -119,9 +119,9 @@ def test_lines_are_numbered_across_the_blocks_of_large_files(spark, tmp_path):
 def test_no_line_is_shuffled_however_many_files_there_are(spark, tmp_path, monkeypatch):
     for number in range(1, 6):
         (tmp_path / f"{number}.csv").write_text(f"id\n{number}\n")
-    plans, store = [], tape_files.checkpoint
+    plans, store = [], text_lines.checkpoint
     monkeypatch.setattr(small_tables, "MAX_ROWS", 4)
-    monkeypatch.setattr(tape_files, "checkpoint", lambda rows: plans.append(rows) or store(rows))
+    monkeypatch.setattr(text_lines, "checkpoint", lambda rows: plans.append(rows) or store(rows))
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         checked = tape_files.read_checked_lines(spark, tape_files.loan_files(spark, str(tmp_path)))
         texts = [rows._jdf.queryExecution().executedPlan().toString() for rows in [*plans, checked]]
@@ -151,7 +151,7 @@ def test_fields_may_hold_line_breaks_if_the_session_says_so(spark, tmp_path):
 def test_both_modes_reject_broken_lines_and_keep_those_after_them(
     spark, tmp_path, monkeypatch, multiline, limit
 ):
-    monkeypatch.setattr(tape_files, "MAX_RECORD_CHARS", limit)
+    monkeypatch.setattr(quoted_records, "MAX_RECORD_BYTES", limit)
     lines = ["id,grade", "1,A", "2,B,", '3,B"x', '4,"C"x', '5,"D', "6,E", '7,"F"', "8" + ",x" * 300]
     lines += ['9,"G', "10,A", "11,B"]
     wide = ["x," * 300 + "id", "," * 300 + "12"]
