@@ -5,7 +5,7 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanrisk.concurrency import run_together
@@ -13,14 +13,18 @@ from loanrisk.jobs.outputs import Outputs
 from loanrisk.operators import cleaning, deliveries
 from loanrisk.operators.census import census_by_zip3, census_features
 from loanrisk.operators.partitioning import cached, spread
-from loanrisk.operators.small_tables import computed_once, literal_table, lookup
+from loanrisk.operators.small_tables import computed_once
 from loanrisk.schema import LOAN_COLUMNS
 from loanrisk.sources import exports, files
+from loanrisk.sources.catalog import offer_to_sql
+from loanrisk.sources.growing_files import RewrittenFileError
 from loanrisk.sources.inputs import read_loans
-from loanrisk.sources.stored_table import offer_to_sql
 
 Census = Mapping[int, DataFrame]
 
+# The name under which appends keep, in the loan table, how far they have taken each file.
+_APPENDS = "appends"
+
 _log = logging.getLogger(__name__)
 
 
@@ -31,24 +35,41 @@ def prepare_census(census: Census, out: Outputs) -> DataFrame:
 
 @contextmanager
 def cleaned_tape(
-    tape: DataFrame, census: Census, carry: Sequence[str] = ("row_no",)
+    tape: DataFrame,
+    census: Census,
+    carry: Sequence[str] = ("row_no",),
+    dropped: Observation | None = None,
 ) -> Iterator[DataFrame]:
     """The tape as loan rows, filled from its own statistics, for use within the block.
 
     Parsing is the costly step, and the statistics take several passes, so its result is cached.
+    That one pass over the tape also counts the ``dropped`` rows.
     """
     prefixes = census_by_zip3(census_features(census))
-    with cached(cleaning.with_standard_titles(cleaning.parse_tape(spread(tape), carry))) as parsed:
-        rules, prefixes = run_together(
-            tape.sparkSession,
-            [lambda: cleaning.FillRules.fit(parsed), lambda: computed_once(prefixes)],
-        )
+    parsed = cleaning.parse_tape(cleaning.counting_dropped(spread(tape), dropped), carry)
+    parsed = cleaning.with_standard_titles(parsed)
+
+    def fit() -> cleaning.FillRules:
+        # Filling the cache in a job's last stage counts each row once, even if a task is retried.
+        parsed.write.format("noop").mode("overwrite").save()
+        return cleaning.FillRules.fit(parsed)
+
+    with cached(parsed):
+        rules, prefixes = run_together(tape.sparkSession, [fit, lambda: computed_once(prefixes)])
         yield cleaning.with_census(rules.apply(parsed), prefixes)
 
 
-def report_dropped_rows(tape: DataFrame, out: Outputs) -> int:
-    """Count the tape rows that are not loans, from their ids alone; write and return the count."""
-    dropped = cleaning.count_dropped_rows(tape)
+def store_parsed_tape(tape: DataFrame, out: Outputs) -> DataFrame:
+    """Store the tape's loan rows, typed but not filled, and report how many others there were."""
+    dropped = Observation()
+    parsed = cleaning.parse_tape(cleaning.counting_dropped(spread(tape), dropped))
+    stored = exports.store_rows(parsed, out.folder("load"), "parsed_tape")
+    _report_dropped_rows(dropped, out)
+    return stored
+
+
+def _report_dropped_rows(observed: Observation, out: Outputs) -> int:
+    dropped = observed.get.get("dropped_rows", 0)
     if dropped:
         _log.warning("Dropped %d footer, header and other rows without a proper loan id", dropped)
     report = json.dumps({"dropped_rows": dropped})
@@ -67,50 +88,59 @@ def load_loans(tape: DataFrame, census: Census, out: Outputs) -> DataFrame:
 
     Returns the stored rows, each with the ``row_no`` it had on the tape.
     """
-    with cleaned_tape(tape, census) as loans:
+    observed = Observation()
+    with cleaned_tape(tape, census, dropped=observed) as loans:
         out.loans().replace(loans, notes=["row_no"])
-    offer_to_sql(out.spark, out.root)
-    stored, dropped = out.loans().read("row_no"), F.lit(report_dropped_rows(tape, out))
+    offer_to_sql(out.loans())
+    stored, dropped = out.loans().read("row_no"), F.lit(_report_dropped_rows(observed, out))
     audit = deliveries.load_audit(stored).withColumn("dropped_rows", dropped)
     exports.write_rows(audit, out.folder("load"), "audit")
     return stored.select("row_no", *LOAN_COLUMNS)
 
 
 def append_delivery(tape: DataFrame, census: Census, out: Outputs) -> DataFrame:
-    """Add the loans of those of a tape's files that the table lacks, and return the audit.
+    """Add the loans of a tape's new files, and those its known files have gained; audit the table.
 
-    The audit counts all of the tape's files as added, whichever run added them.
+    The audit counts all of the tape's rows as added, whichever run added them. If the rows that
+    were taken from a file have changed, this raises ``RewrittenFileError`` and adds nothing.
     """
-    book, names = out.loans(), deliveries.delivery_names(tape)
-    known = book.deliveries()
-    if new := {file: name for file, name in names.items() if name not in known}:
-        wanted = literal_table(out.spark, zip(new), "new_file bigint")
-        is_new = F.col("file_id").eqNullSafe(F.col("new_file"))
-        with cleaned_tape(tape, census, carry=["file_id"]) as loans:
-            added = loans.join(lookup(wanted), is_new, "left_semi")
-            book.append(added.drop("file_id"), *new.values())
-        known = book.deliveries()
-    offer_to_sql(out.spark, out.root)
-    is_added = F.col("part").isin({known[name] for name in names.values()})
-    return deliveries.audit_by_issue_year(book.read("part"), is_added)
+    book, found = out.loans(), deliveries.files_of(tape)
+    known, marks = book.deliveries(), book.progress().get(_APPENDS, {})
+    if new := [file for file in found if file.delivery not in known]:
+        # A mark counts from its file's first row, which moves when other files grow or join.
+        taken = {f.file_id: f.first_row + marks.get(f.name, {"span": -1})["span"] for f in new}
+        if grown := [file for file in new if file.name in marks]:
+            digests = deliveries.taken_digests(tape, taken)
+            for file in grown:
+                if digests.get(file.file_id) != marks[file.name]["digest"]:
+                    raise RewrittenFileError(file.name)
+        marks |= {f.name: {"span": f.last_row - f.first_row, "digest": f.digest} for f in new}
+        with cleaned_tape(tape, census, carry=["file_id", "row_no"]) as loans:
+            added = deliveries.with_last_taken(loans, taken).where("NOT is_taken")
+            names = (file.delivery for file in new)
+            book.append(added.select(*LOAN_COLUMNS), *names, progress={_APPENDS: marks})
+    offer_to_sql(book)
+    own = {file.name for file in found}
+    parts = {part for name, part in book.deliveries().items() if name.rpartition("-")[0] in own}
+    return deliveries.audit_by_issue_year(book.read("part"), F.col("part").isin(parts))
 
 
 def merge_delivery(tape: DataFrame, census: Census, out: Outputs) -> DataFrame:
     """Refresh the table with the newest row of each loan on the tape.
 
-    A scan of the ids finds the data files that hold a restated loan, and only those are written
-    again. Returns the merged table with each row's ``change_type``.
+    Only the stored ids near those delivered are read, and only the data files that hold a restated
+    loan are written again. Returns the merged table with each row's ``change_type``.
     """
     book, folder = out.loans(), out.folder("load")
     with cleaned_tape(tape, census, carry=deliveries.VERSION_ORDER) as loans:
         # Stored, the ids have a known size. Spark broadcasts them if that is within its limit.
         ids = exports.store_rows(loans.select("id").distinct(), folder, "delivered_ids")
-        restated = deliveries.restated_ids(book.read("data_file"), ids)
-        restated = exports.store_rows(restated, folder, "restated_ids")
+        near = book.read("data_file").where(deliveries.among_ids(ids))
+        restated = exports.store_rows(deliveries.restated_ids(near, ids), folder, "restated_ids")
         touched = [name for (name,) in restated.select("data_file").distinct().collect()]
         stored = book.read("data_file", data_files=touched)
         merged = deliveries.merge_loans(stored, deliveries.latest_versions(loans), restated)
         part = book.exchange(touched, merged, notes=["change_type"])
-    offer_to_sql(out.spark, out.root)
+    offer_to_sql(out.loans())
     change = F.when(F.col("part") == part, F.col("change_type")).otherwise("kept")
     return book.read("change_type", "part").withColumn("change_type", change).drop("part")

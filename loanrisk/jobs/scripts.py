@@ -1,40 +1,116 @@
 """Run an analyst's own SQL on the stored loan table."""
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from loanrisk.jobs.outputs import Outputs
 from loanrisk.operators.small_tables import computed_once
 from loanrisk.sources import exports
-from loanrisk.sources.stored_table import offer_to_sql
+from loanrisk.sources.catalog import held_still
+from loanrisk.sources.stored_table import StoredTable
+
+# The columns that say which result a stacked row belongs to.
+RESULT_KEYS = ("stage", "statement_no")
 
 # Semicolons end a statement, except within comments and quotes.
-_COMMENT = r"--[^\n]*|/\*.*?\*/"
-_QUOTED = r"""\b[rR]'[^']*'|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
-_STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
-_NOTHING = re.compile(rf"(?:{_COMMENT}|\s)*+", re.DOTALL)
+_QUOTED = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+_OUTSIDE_COMMENTS = re.compile(rf"--[^\n]*|/\*|{_QUOTED}|.", re.DOTALL)
+_INSIDE_COMMENTS = re.compile(r"/\*|\*/|.", re.DOTALL)
 
 
 def statements(script: str) -> list[str]:
-    """The script's statements. What holds only comments is none."""
-    return [text.strip() for text in _STATEMENT.findall(script) if not _NOTHING.fullmatch(text)]
+    """The script's statements. What holds only comments is none, and comments may be nested."""
+    found, start, at, depth, has_code = [], 0, 0, 0, False
+    while at < len(script):
+        piece = (_INSIDE_COMMENTS if depth else _OUTSIDE_COMMENTS).match(script, at)[0]
+        at += len(piece)
+        if depth or piece == "/*":
+            depth += (piece == "/*") - (piece == "*/")
+        elif piece == ";":
+            found += [script[start : at - 1].strip()] * has_code
+            start, has_code = at, False
+        elif not (piece.isspace() or piece.startswith("--")):
+            has_code = True
+    if depth:
+        raise ValueError("The script ends within a comment")
+    return found + [script[start:].strip()] * has_code
 
 
-def run_script(script: str, out: Outputs, name: str = "script") -> list[DataFrame]:
+def run_script(
+    script: str, out: Outputs, name: str = "script", loans: StoredTable | None = None
+) -> list[DataFrame]:
     """Run the statements in order on ``loans_master`` as it is stored now; return their results.
 
-    Each result is also written as CSV, to ``sql/<name>/statement_<number>``.
+    That is the output folder's loan table, unless another is given. Each result is also written as
+    CSV, to ``sql/<name>/statement_<number>``, with arrays, maps and structs as JSON. A column name
+    that a result has already gets a number.
     """
     found = statements(script)
     if not found:
         raise ValueError("The script has no statement")
-    offer_to_sql(out.spark, out.root)
-    results = []
-    for number, statement in enumerate(found, 1):
-        result = out.spark.sql(statement)
-        if result.columns:
-            result = computed_once(result)
-            exports.write_rows(result, out.folder(f"sql/{name}"), f"statement_{number}")
-        results.append(result)
+    results, folder = [], out.folder(f"sql/{name}")
+    with held_still(loans or out.loans()):
+        for number, statement in enumerate(found, 1):
+            result = out.spark.sql(statement)
+            if result.columns:
+                result = computed_once(result.toDF(*_distinct(result.columns)))
+                exports.write_rows(_flat(result), folder, f"statement_{number}")
+            results.append(result)
     return results
+
+
+def stacked(stages: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
+    """The results of each stage's statements, matched by column name, under ``RESULT_KEYS``.
+
+    A column whose type differs between results becomes text, unless it is always a number.
+    """
+    results, types = [], defaultdict(set)
+    for stage, own in stages.items():
+        for number, result in enumerate(own, 1):
+            labelled = result.select(F.lit(stage), F.lit(number), "*")
+            results.append(labelled.toDF(*_distinct(result.columns, RESULT_KEYS)))
+            for column in results[-1].schema:
+                is_number = isinstance(column.dataType, NumericType)
+                kind = "number" if is_number else column.dataType.simpleString()
+                types[column.name.lower()] |= {kind} - {"void"}
+
+    def alike(name: str) -> Column:
+        clashes = len(types[name.lower()]) > 1
+        return _named(name).cast("string").alias(name) if clashes else _named(name)
+
+    matched = (result.select(*map(alike, result.columns)) for result in results)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), matched)
+
+
+def _distinct(names: Iterable[str], first: Sequence[str] = ()) -> list[str]:
+    chosen = list(first)
+    for name in names:
+        free, number = name, 1
+        while free.lower() in map(str.lower, chosen):
+            number += 1
+            free = f"{name}_{number}"
+        chosen.append(free)
+    return chosen
+
+
+def _flat(result: DataFrame) -> DataFrame:
+    """The result in types that CSV can hold."""
+    columns = []
+    for name, kind in result.dtypes:
+        value = _named(name)
+        if kind.startswith(("array", "map", "struct", "variant")):
+            value = F.to_json(value)
+        elif kind.startswith(("void", "interval")):
+            value = value.cast("string")
+        columns.append(value.alias(name))
+    return result.select(columns)
+
+
+def _named(name: str) -> Column:
+    return F.col("`{}`".format(name.replace("`", "``")))

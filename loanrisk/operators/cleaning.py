@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanrisk.concurrency import run_together
@@ -46,9 +46,10 @@ def is_loan_row() -> Column:
     return parsing.is_identifier(F.col("id"))
 
 
-def count_dropped_rows(tape: DataFrame) -> int:
-    """How many of the tape's rows ``parse_tape`` leaves out."""
-    return tape.agg(F.count("*") - F.count_if(is_loan_row())).first()[0]
+def counting_dropped(tape: DataFrame, observed: Observation | None) -> DataFrame:
+    """The tape, whose next reading observes the ``dropped_rows`` that ``parse_tape`` leaves out."""
+    dropped = (F.count("*") - F.count_if(is_loan_row())).alias("dropped_rows")
+    return tape.observe(observed, dropped) if observed else tape
 
 
 def parse_tape(tape: DataFrame, carry: Sequence[str] = ("row_no",)) -> DataFrame:

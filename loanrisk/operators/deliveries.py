@@ -1,26 +1,75 @@
 """Bring a cleaned delivery together with the stored loans, and check the outcome."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanrisk.operators.small_tables import literal_table, lookup, rows_if_few
 from loanrisk.schema import LOAN_COLUMNS, TAPE_FIELDS
 
 # Of two rows of one loan, that with the greater values here is the newer.
 VERSION_ORDER = ("received_at", "row_no")
 
+# Up to so many ids are looked for one by one, and more as so many ranges.
+MAX_LISTED_IDS, ID_RANGES = 1000, 64
 
-def delivery_names(tape: DataFrame) -> dict[int, str]:
-    """For each ``file_id`` of the tape, a name that tells that delivery from any other.
 
-    It is the file's own name, or else its id, with a fingerprint of its fields. Neither changes
-    when rows are reordered or other files join the tape.
-    """
+class TapeFile(NamedTuple):
+    """One file of a tape: what tells it from others, the rows it spans, and a digest of them."""
+
+    file_id: int | None
+    name: str
+    first_row: int
+    last_row: int
+    digest: int
+
+    @property
+    def delivery(self) -> str:
+        """A name for the file with just this content, whatever other files join the tape."""
+        return f"{self.name}-{self.digest % 2**64:016x}"
+
+
+def files_of(tape: DataFrame) -> list[TapeFile]:
+    """The tape's files. One without a ``file_name`` is known by its id and its first arrival."""
+    arrival = F.concat_ws("@", "file_id", F.unix_micros(F.min("received_at")))
+    name = F.min("file_name") if "file_name" in tape.columns else arrival
+    found = tape.groupBy("file_id").agg(name, F.min("row_no"), F.max("row_no"), _digest(tape))
+    return [TapeFile(*fields, int(digest)) for *fields, digest in found.collect()]
+
+
+def with_last_taken(rows: DataFrame, last_rows: Mapping[int | None, int]) -> DataFrame:
+    """The rows of the given ``file_id``s, and whether each ``is_taken``: up to that ``row_no``."""
+    marks = literal_table(rows.sparkSession, last_rows.items(), "_file bigint, _last bigint")
+    marked = rows.join(lookup(marks), F.col("file_id").eqNullSafe(F.col("_file")))
+    return marked.withColumn("is_taken", F.col("row_no") <= F.col("_last")).drop("_file", "_last")
+
+
+def taken_digests(tape: DataFrame, last_rows: Mapping[int | None, int]) -> dict[int | None, int]:
+    """The digest that each file would have if it ended at the given row."""
+    taken = with_last_taken(tape, last_rows).where("is_taken").groupBy("file_id")
+    return {file_id: int(digest) for file_id, digest in taken.agg(_digest(tape)).collect()}
+
+
+def _digest(tape: DataFrame) -> Column:
     content = F.struct(*(name for name in TAPE_FIELDS if name in tape.columns)).cast("string")
-    name = F.col("file_name" if "file_name" in tape.columns else "file_id").alias("name")
-    digests = tape.groupBy("file_id", name).agg(F.sum(F.xxhash64(content).cast("decimal(28)")))
-    return {file: f"{name}-{int(digest) % 2**64:016x}" for file, name, digest in digests.collect()}
+    return F.sum(F.xxhash64(content).cast("decimal(28)"))
+
+
+def among_ids(loans: DataFrame) -> Column:
+    """A short condition that all ids of a stored or cached table meet, and few others.
+
+    Parquet can test it against its statistics, so a scan of a table sorted by id skips the rest.
+    """
+    if (few := rows_if_few(loans.select("id"), MAX_LISTED_IDS)) is not None:
+        return F.col("id").isin([row.id for row in few])
+    least, greatest = loans.agg(F.min("id"), F.max("id")).first()
+    stretch = F.expr(f"id div {(greatest - least) // ID_RANGES + 1}")
+    ranges = loans.groupBy(stretch).agg(F.min("id"), F.max("id")).collect()
+    return reduce(or_, (F.col("id").between(low, high) for _, low, high in ranges))
 
 
 def latest_versions(delivery: DataFrame, columns: Sequence[str] = LOAN_COLUMNS) -> DataFrame:

@@ -1,7 +1,5 @@
 """Getting loans in: census preparation, tape cleaning, loading and publishing."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,8 @@ from loanrisk.jobs.outputs import Outputs
 from loanrisk.operators import census, cleaning, deliveries, exploration, tape_lines
 from loanrisk.operators.partitioning import cached, spread
 from loanrisk.operators.small_tables import computed_once
-from loanrisk.schema import LOAN_COLUMNS, LOAN_TABLE
+from loanrisk.schema import LOAN_COLUMNS, LOAN_TABLE, TAPE_FIELDS
+from loanrisk.sources import tape_files
 from loanrisk.sources.database import Database
 from loanrisk.sources.inputs import (
     read_census,
@@ -18,6 +17,7 @@ from loanrisk.sources.inputs import (
     read_loans,
     read_tape,
     read_tape_headers,
+    table_path,
 )
 
 MERGE_SUMMARY = (
@@ -80,6 +80,23 @@ def read_tape_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return tape_lines.records(read_checked_lines(spark, data_dir))
 
 
+def read_multiline_tape(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Read one CSV tape whose quoted fields hold line breaks, each record with its place.
+
+    The file is ``csv_path``, by default the data folder's ``loan_tape.csv``, and many tasks share
+    it. Malformed records keep their numbers, but are left out and written to ``load/``.
+    """
+    path = csv_path or table_path(data_dir, "loan_tape", "csv")
+    found, fields = tape_files.loan_files(spark, path), ("borrower_note", *TAPE_FIELDS)
+    if len(found) > 1:
+        raise ValueError(f"{path} holds {len(found)} files; name one of them")
+    checked = tape_files.read_checked_lines(spark, found, multiline=True, fields=fields)
+    records = tape_files.accepted(checked, Outputs.at(spark, out_dir).folder("load"))
+    return records.select("record_no", F.col("line_no").alias("first_line"), "last_line", *fields)
+
+
 def tape_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns that each raw loan file brings, and which of them the load uses."""
     return tape_lines.file_columns(read_tape_headers(spark, data_dir))
@@ -111,9 +128,7 @@ def parse_tape_fields(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The number of other rows is logged as a warning and written to ``load/dropped_rows.json``.
     """
-    tape = read_tape(spark, data_dir)
-    loading.report_dropped_rows(tape, Outputs.at(spark, out_dir))
-    return cleaning.parse_tape(tape)
+    return loading.store_parsed_tape(read_tape(spark, data_dir), Outputs.at(spark, out_dir))
 
 
 def tape_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +138,16 @@ def tape_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         return computed_once(cleaning.column_profile(parsed))
 
 
-def load_loans_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the loan table afresh from the raw tape and the census files."""
-    return loading.load_loans(*_delivery(spark, data_dir, out_dir))
+def load_loans_master(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trial_rows: int | None = None
+) -> DataFrame:
+    """Build the loan table afresh from the raw tape and the census files.
+
+    For a trial of a new sender's files, ``trial_rows`` loads only so many from the tape's start.
+    """
+    tape, years, out = _delivery(spark, data_dir, out_dir)
+    tape = tape if trial_rows is None else tape.orderBy("row_no").limit(trial_rows)
+    return loading.load_loans(tape, years, out)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,22 +181,15 @@ def run_sql_on_book(
 ) -> DataFrame:
     """Run a SQL script on the stored loan table before and after the tape is merged into it.
 
-    The results are stacked by column name, under their ``stage`` and ``statement_no``.
+    The results are stacked by column name, under their ``stage`` and ``statement_no``. 'before' is
+    always the data folder's book, even if an earlier run has changed the stored table.
     """
     tape, years, out = _delivery(spark, data_dir, out_dir)
-
-    def results(stage: str) -> list[DataFrame]:
-        return [
-            result.select(F.lit(stage).alias("stage"), F.lit(number).alias("statement_no"), "*")
-            for number, result in enumerate(scripts.run_script(script, out, stage), 1)
-        ]
-
-    loading.start_loan_table(data_dir, out)
-    before = results("before")
+    untouched = Outputs(spark, out.folder("sql")).loans() if out.loans().exists() else out.loans()
+    untouched.replace(read_loans(spark, data_dir).select(*LOAN_COLUMNS))
+    before = scripts.run_script(script, out, "before", untouched)
     loading.merge_delivery(tape, years, out)
-    return reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True), before + results("after")
-    )
+    return scripts.stacked({"before": before, "after": scripts.run_script(script, out, "after")})
 
 
 def database_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

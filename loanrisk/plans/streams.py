@@ -11,11 +11,13 @@ from loanrisk.jobs.training import save_missing_models
 from loanrisk.models.boosting import PdModel
 from loanrisk.operators.census import census_by_zip3, census_features
 from loanrisk.operators.expected_loss import el_by_grade
+from loanrisk.operators.partitioning import spread
 from loanrisk.operators.small_tables import computed_once
+from loanrisk.sources.catalog import offer_to_sql
 from loanrisk.sources.exports import write_report
-from loanrisk.sources.inputs import read_census, read_loans, table_path
-from loanrisk.sources.stored_table import offer_to_sql
+from loanrisk.sources.inputs import read_census, read_loans, read_tape, table_path
 from loanrisk.streaming import csv_deliveries, grade_risk, loading, monitors
+from loanrisk.streaming.growing_tapes import TapeFollower
 from loanrisk.streaming.inbox import Inbox
 
 
@@ -25,7 +27,7 @@ def stream_load_loans(spark: SparkSession, data_dir: str, out_dir: str | None =
     inbox, folder = _open(out, data_dir, "loans")
     loading.start_loading(inbox, _prefixes(spark, data_dir), out.loans(), folder).awaitTermination()
     if out.loans().exists():
-        offer_to_sql(spark, out.root)
+        offer_to_sql(out.loans())
     return loading.read_loans(out.loans(), folder)
 
 
@@ -41,12 +43,31 @@ def stream_csv_into_master(
     folder = out.folder("streams/csv")
     start_loan_table(data_dir, out)
     csv_deliveries.start_loading(csv_dir, prefixes, out.loans(), folder).awaitTermination()
-    offer_to_sql(spark, out.root)
+    offer_to_sql(out.loans())
     loans = out.loans().read()
     write_report(el_by_grade(loans), folder, "el_by_grade")
     return loans
 
 
+def follow_growing_tape(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Load the lines that growing CSV files have gained, each once, and refuse a rewritten file.
+
+    The files lie in ``csv_dir``, by default the data folder's ``tape_lines.csv``. Gaps are filled
+    by rules that the first run fits on the data folder's tape. Each stored row is returned with its
+    file, its line and the run that loaded it.
+    """
+    out, prefixes = Outputs.at(spark, out_dir), _prefixes(spark, data_dir)
+    csv_dir = csv_dir or table_path(data_dir, "tape_lines", "csv")
+    folder = out.folder("streams/growing")
+    rules = loading.stored_rules(spark, folder)
+    rules = rules or loading.fill_rules(spread(read_tape(spark, data_dir)), folder)
+    follower = TapeFollower(csv_dir, rules, prefixes, out.loans(), folder)
+    follower.run()
+    return follower.read()
+
+
 def stream_score_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score deliveries batch by batch with the book's PD model, trained first if not saved yet."""
     out = Outputs.at(spark, out_dir)

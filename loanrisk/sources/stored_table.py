@@ -14,7 +14,7 @@ write, but are no part of the schema and are read only on request.
 import json
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,94 +23,141 @@ from pyspark.sql import functions as F
 from loanrisk.schema import LOAN_TABLE
 from loanrisk.sources import files
 
-_FOLDER_COLUMNS = {"part": "string", "issue_year": "int"}
-_DATA_FILE = r"part=[0-9a-f]{32}/.+"
+# The part of a data file's path that lies below the table's.
+DATA_FILE = "part=[0-9a-f]{32}/.+"
 
 
 @dataclass
-class _Description:
+class Description:
+    """What a table consists of, and how far the jobs that feed it have come."""
+
     columns: dict[str, str]
     notes: dict[str, str] = field(default_factory=dict)
     parts: list[str] = field(default_factory=list)
     retired_files: list[str] = field(default_factory=list)
     deliveries: dict[str, str] = field(default_factory=dict)
+    progress: dict[str, dict] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The table at a path. If its rows have an ``issue_d`` they are filed by issue year."""
+    """The table at a path.
+
+    ``folders`` gives the SQL of whole numbers that rows are filed by. Within those, rows lie in the
+    order of the ``key``, so that a filter on it skips most of them by their Parquet statistics.
+    """
 
     spark: SparkSession
     path: str
+    folders: Mapping[str, str] = field(default_factory=dict)
+    key: str | None = None
 
     def exists(self) -> bool:
         """Whether a write was ever completed."""
         return files.exists(self.spark, self._description_path)
 
+    def describe(self) -> Description:
+        """The table as it is now."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        return Description(**json.loads(files.read_text(self.spark, self._description_path)))
+
     def deliveries(self) -> dict[str, str]:
         """The deliveries stored since the table was last replaced, and the part each went into."""
-        return self._describe().deliveries if self.exists() else {}
+        return self.describe().deliveries if self.exists() else {}
+
+    def progress(self) -> dict[str, dict]:
+        """What each job last recorded with its rows, since the table was last replaced."""
+        return self.describe().progress if self.exists() else {}
 
     def replace(self, rows: DataFrame, *deliveries: str, notes: Sequence[str] = ()) -> None:
         """Make the rows the table's whole content."""
-        self._add_part(_Description(dict(rows.drop(*notes).dtypes)), rows, notes, deliveries)
-
-    def append(self, rows: DataFrame, *deliveries: str, notes: Sequence[str] = ()) -> None:
-        """Add the rows of the named deliveries, unless that was done before."""
-        if not self.exists():
-            self.replace(rows, *deliveries, notes=notes)
-        elif not set(deliveries) <= set(self.deliveries()):
-            self._add_part(self._describe(), rows, notes, deliveries)
+        table = Description(dict(rows.drop(*notes).dtypes))
+        self._add_part(table, self._in_key_ranges(rows), notes, deliveries)
+
+    def append(
+        self,
+        rows: DataFrame,
+        *deliveries: str,
+        notes: Sequence[str] = (),
+        progress: Mapping[str, dict] | None = None,
+    ) -> None:
+        """Add the rows of the named deliveries, and a job's progress, unless that was done."""
+        table = self.describe() if self.exists() else Description(dict(rows.drop(*notes).dtypes))
+        if table.parts and set(deliveries) <= set(table.deliveries):
+            return
+        table.progress |= progress or {}
+        filed = self._filed(rows).hint("rebalance", *self.folders)
+        self._add_part(table, filed, notes, deliveries)
 
     def exchange(
         self, data_files: Collection[str], rows: DataFrame, notes: Sequence[str] = ()
     ) -> str:
-        """Put rows in the place of some data files, and return their part. Other files stay."""
-        table = self._describe()
-        table.retired_files += data_files
-        return self._add_part(table, rows, notes, ())
+        """Put rows in the place of some data files, and return their part. Other files stay.
+
+        A part that is left without a file is forgotten, so that no reader lists it again.
+        """
+        table = self.describe()
+        in_use = {part_of(name) for name in self.data_files().difference(data_files)}
+        table.parts = [part for part in table.parts if part in in_use]
+        retired = (*table.retired_files, *data_files)
+        table.retired_files = [name for name in retired if part_of(name) in in_use]
+        return self._add_part(table, self._in_key_ranges(rows), notes, ())
+
+    def data_files(self) -> set[str]:
+        """The files that hold the table's rows, by their paths below its own."""
+        return self._data_files(self.describe())
 
     def read(self, *extra: str, data_files: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some of its data files.
 
-        Notes, ``part``, ``issue_year`` and ``data_file`` can be asked for as extra columns.
+        Notes, folders, ``part`` and ``data_file`` can be asked for as extra columns.
         """
-        table = self._describe()
-        types = table.columns | table.notes | _FOLDER_COLUMNS
+        table = self.describe()
+        if data_files is None and table.retired_files:
+            data_files = self._data_files(table)
+        data_file = F.regexp_extract("_metadata.file_path", DATA_FILE, 0)
+        rows = self._scan(table, data_files).withColumn("data_file", data_file)
+        return rows.select(*table.columns, *extra)
+
+    def _scan(self, table: Description, names: Collection[str] | None = None) -> DataFrame:
+        names = [f"part={part}" for part in table.parts] if names is None else names
+        types = table.columns | table.notes | {"part": "string"}
+        types |= dict.fromkeys(self.folders, "int")
         schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(names)))
 
-        def scan(names: Collection[str]) -> DataFrame:
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            return reader.parquet(*(f"{self.path}/{name}" for name in sorted(names)))
+    def _data_files(self, table: Description) -> set[str]:
+        found = {re.search(DATA_FILE, path)[0] for path in self._scan(table).inputFiles()}
+        return found.difference(table.retired_files)
 
-        rows = scan([f"part={part}" for part in table.parts] if data_files is None else data_files)
-        if table.retired_files:
-            found = {re.search(_DATA_FILE, path)[0] for path in rows.inputFiles()}
-            rows = scan(found.difference(table.retired_files))
-        data_file = F.regexp_extract("_metadata.file_path", _DATA_FILE, 0)
-        return rows.withColumn("data_file", data_file).select(*table.columns, *extra)
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(sql) for name, sql in self.folders.items()})
+
+    def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
+        """Give each file a range of keys. A hot key is divided by the tasks that it comes from."""
+        if not self.key:
+            return self._filed(rows)
+        marked = self._filed(rows).withColumn("_task", F.spark_partition_id())
+        return marked.repartitionByRange(*self.folders, self.key, "_task").drop("_task")
 
     def _add_part(
-        self, table: _Description, rows: DataFrame, notes: Sequence[str], deliveries: Sequence[str]
+        self, table: Description, filed: DataFrame, notes: Sequence[str], deliveries: Sequence[str]
     ) -> str:
-        given, stored = rows.drop(*notes).dtypes, list(table.columns.items())
+        given, stored = filed.drop(*notes, *self.folders).dtypes, list(table.columns.items())
         if given != stored:
             difference = sorted(set(given) ^ set(stored)) or "their order"
             raise ValueError(f"The rows' columns differ from those of {self.path} in {difference}")
         part = uuid.uuid4().hex
-        folders = {"issue_year": F.year("issue_d")} if "issue_d" in rows.columns else {}
-        rows.withColumns(folders).write.partitionBy(*folders).parquet(f"{self.path}/part={part}")
+        in_order = filed.sortWithinPartitions(*self.folders, self.key) if self.key else filed
+        in_order.write.partitionBy(*self.folders).parquet(f"{self.path}/part={part}")
         table.parts.append(part)
-        table.notes |= dict(rows.select(*notes).dtypes)
+        table.notes |= dict(filed.select(*notes).dtypes)
         table.deliveries |= dict.fromkeys(deliveries, part)
         files.write_text(self.spark, self._description_path, json.dumps(asdict(table)))
         return part
 
-    def _describe(self) -> _Description:
-        if not self.exists():
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return _Description(**json.loads(files.read_text(self.spark, self._description_path)))
-
     @property
     def _description_path(self) -> str:
         return f"{self.path}/_table.json"
@@ -118,14 +165,9 @@ class StoredTable:
 
 def loan_table(spark: SparkSession, folder: str) -> StoredTable:
     """The loan table that loads, appends, merges and streams keep in an output folder."""
-    return StoredTable(spark, f"{folder}/{LOAN_TABLE}")
+    return StoredTable(spark, f"{folder}/{LOAN_TABLE}", {"issue_year": "year(issue_d)"}, "id")
 
 
-def offer_to_sql(spark: SparkSession, folder: str) -> None:
-    """Let the session's SQL find the folder's loan table, as it is now, as ``loans_master``.
-
-    ``loans_master_by_year`` adds ``issue_year``, on which a filter skips the other years' files.
-    """
-    loans = loan_table(spark, folder).read("issue_year")
-    loans.createOrReplaceTempView(f"{LOAN_TABLE}_by_year")
-    loans.drop("issue_year").createOrReplaceTempView(LOAN_TABLE)
+def part_of(data_file: str) -> str:
+    """The part, and so the write, that a data file belongs to."""
+    return data_file.partition("/")[0].removeprefix("part=")

@@ -6,6 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from loanrisk.operators import cleaning
 from loanrisk.operators.partitioning import cached
 from loanrisk.sources import files, tape_files
+from loanrisk.sources.catalog import offer_to_sql
+from loanrisk.sources.growing_files import RewrittenFileError
 from loanrisk.sources.stored_table import StoredTable
 from loanrisk.streaming.inbox import batch_bytes, source_options, start
 
@@ -19,14 +21,26 @@ def start_loading(
 
     The stream only tells which files are new; each batch then reads them in parallel blocks. The
     table records their names together with their rows, so a batch that runs again adds nothing.
-    Files must be whole when they appear. Rejected lines are reported in the folder, per batch.
+    Rejected lines are reported in the folder, per batch.
+
+    Files must be whole when they appear, and the stream does not start if a loaded one has another
+    size by now. For files that grow there is ``growing_tapes``.
     """
     spark = table.spark
     root = files.qualified(spark, csv_dir)
 
+    def delivery(file: files.File) -> str:
+        return f"file:{file.path.removeprefix(root)}:{file.size}"
+
+    backlog = files.listing(spark, csv_dir)
+    loaded = {name.rpartition(":")[0]: name for name in table.deliveries()}
+    for file in backlog:
+        if loaded.get(delivery(file).rpartition(":")[0]) not in (None, delivery(file)):
+            raise RewrittenFileError(file.path)
+
     def load(arrived: DataFrame, batch: int) -> None:
         known = table.deliveries()
-        named = {f"file:{file.path.removeprefix(root)}": file for file in files.described(arrived)}
+        named = {delivery(file): file for file in files.described(arrived)}
         if new := {name: file for name, file in named.items() if name not in known}:
             checked = tape_files.read_checked_lines(spark, list(new.values()))
             tape = tape_files.as_tape(checked, f"{folder}/batch={batch}")
@@ -34,8 +48,9 @@ def start_loading(
             with cached(parsed):
                 loans = cleaning.with_census(cleaning.fill_by(parsed, "file_id"), prefixes)
                 table.append(loans.drop("file_id"), *new)
+        offer_to_sql(table)
 
-    options = source_options(batch_bytes(files.listing(spark, csv_dir)))
+    options = source_options(batch_bytes(backlog))
     arriving = spark.readStream.load(
         csv_dir, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, **options
     )

@@ -1,32 +1,23 @@
 """Each grade's risk over the newest version of every loan, at a cost that follows what arrives.
 
-The stream remembers one version per loan. When a newer one comes, it sends on the old to be
-subtracted and the new to be added. Each batch adds these changes, once, to a few stored sums.
+The stream keeps a table of each loan's newest version. When a newer one comes, the old is
+subtracted and the new is added. Each batch adds these changes, once, to a few stored sums.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loanrisk.functions.loans import is_mature, measure
 from loanrisk.operators.cleaning import parse_tape
 from loanrisk.operators.deliveries import VERSION_ORDER
 from loanrisk.operators.expected_loss import historical_rates
 from loanrisk.sources.stored_table import StoredTable
-from loanrisk.streaming.inbox import Inbox, start_with_state, stream_id
+from loanrisk.streaming.inbox import Inbox, start, stream_id
+from loanrisk.streaming.loan_versions import LoanVersions
 from loanrisk.streaming.monitors import figures
 
-_LOAN = {
-    "grade": "string",
-    "loan_status": "string",
-    "funded_amnt": "double",
-    "total_pymnt": "double",
-}
+_LOAN = ("id", "grade", "loan_status", "funded_amnt", "total_pymnt")
 _MEASURES = ("funded_amnt", "lgd", "recovery")
 _KEYS = ("grade", "loan_status", "funded_amnt")
 
@@ -36,67 +27,23 @@ def start_grade_risk(
 ) -> StreamingQuery:
     """Keep each grade's PD, LGD and expected loss in the folder's table of ``figures``."""
     totals = StoredTable(spark, f"{folder}/totals")
+    versions = LoanVersions(spark, f"{folder}/versions")
 
-    def add(changes: DataFrame, batch: int) -> None:
+    def add(loans: DataFrame, batch: int) -> None:
+        """The sums are stored before the versions, which a rerun needs to find the same changes."""
+        if batch and not versions.table.exists():
+            raise FileNotFoundError(f"The stream in {folder} has lost its table of loan versions")
         name = f"{stream_id(spark, folder)}-{batch}"
-        if name in totals.deliveries():
-            # The sums have this batch already. Reading it through still updates the state.
-            changes.write.format("noop").mode("append").save()
-        else:
-            terms = _terms(changes)
-            terms = terms.unionByName(totals.read()) if batch else terms
-            sums = (F.sum(column).alias(column) for column in terms.drop(*_KEYS).columns)
-            totals.replace(terms.groupBy(*_KEYS).agg(*sums).where("_loans > 0"), name)
+        with versions.updating(loans, name) as changes:
+            if name not in totals.deliveries():
+                terms = _terms(changes)
+                terms = terms.unionByName(totals.read()) if batch else terms
+                sums = (F.sum(column).alias(column) for column in terms.drop(*_KEYS).columns)
+                totals.replace(terms.groupBy(*_KEYS).agg(*sums).where("_loans > 0"), name)
         figures(spark, folder).replace(historical_rates(_condensed(totals.read())))
 
-    writer = _changes(inbox.stream(spark)).writeStream.outputMode("append").foreachBatch(add)
-    return start_with_state(spark, writer, folder, every)
-
-
-def _changes(tape: DataFrame) -> DataFrame:
-    """Loans with a ``sign``: -1 for a version that is withdrawn, 1 for the one that replaces it."""
-    # A version is one text that sorts by age, so that the state needs to know nothing of loans.
-    age = map(_sortable, (F.unix_micros("received_at"), F.col("row_no")))
-    version = F.concat(*age, F.to_json(F.struct(*_LOAN)))
-    versions = parse_tape(tape, VERSION_ORDER).select("id", version.alias("version"))
-
-    def newest_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Before the shuffle, so that a loan sent very often does not swamp its task."""
-        for batch in batches:
-            by_loan = pa.Table.from_batches([batch]).group_by("id", use_threads=False)
-            newest = by_loan.aggregate([("version", "max")])
-            yield from newest.rename_columns({"version_max": "version"}).to_batches()
-
-    def supersede(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        old, new = state.get[0] if state.exists else "", max(max(rows.version) for rows in arrived)
-        if new > old:
-            state.update((new,))
-            yield pd.DataFrame([(old, new)], columns=["old", "new"], dtype=object)
-
-    replaced = (
-        versions.mapInArrow(newest_nearby, versions.schema)
-        .groupBy("id")
-        .applyInPandasWithState(
-            supersede,
-            "old string, new string",
-            "version string",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    schema = ", ".join(f"{name} {kind}" for name, kind in _LOAN.items())
-    return (
-        replaced.selectExpr("stack(2, -1, old, 1, new) AS (sign, version)")
-        .where("version != ''")
-        .select("sign", F.from_json(F.substr("version", F.lit(33)), schema).alias("loan"))
-        .select("sign", "loan.*")
-    )
-
-
-def _sortable(number: Column) -> Column:
-    """Sixteen characters that sort as the 64-bit number does, with null first."""
-    lowest = F.lit(-(2**63))
-    return F.lpad(F.hex(F.coalesce(number, lowest).bitwiseXOR(lowest)), 16, "0")
+    arriving = parse_tape(inbox.stream(spark), VERSION_ORDER).select(*_LOAN, *VERSION_ORDER)
+    return start(arriving.writeStream.foreachBatch(add), folder, every)
 
 
 def _terms(changes: DataFrame) -> DataFrame:

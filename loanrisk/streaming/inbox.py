@@ -2,22 +2,27 @@
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanrisk.schema import TAPE_SCHEMA
 from loanrisk.session import changed_settings
 from loanrisk.sources import files, inputs, tape_files
+from loanrisk.sources.growing_files import Mark, read_gained
 
 MAX_BATCH_BYTES = 16 * 2**30
 
 # A backlog below that size still takes a few batches, so that a stop loses only part of the work.
 BACKLOG_BATCHES = 3
 
+# The seconds for which a CSV file must be left alone before an unfinished end is read as it stands.
+WHOLE_AFTER_SETTING = "spark.loanrisk.tape.wholeAfterSeconds"
+DEFAULT_WHOLE_AFTER = 3600
+
 # State on disk, of which a batch checkpoints only what it changed.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,20 +44,18 @@ class Inbox:
         """The inbox through which the stream in ``folder`` follows the data folder's tape.
 
         A folder of Parquet files is followed where it lies, however many it has. A stream can
-        follow neither a single file nor CSV with differing headers, so of those, what is new since
-        the last call is first copied into ``folder``.
+        follow neither a single file nor CSV files that grow and differ in their headers. So of
+        those, the rows that are new since the last call are first copied into ``folder``.
         """
-        path, staged = inputs.table_path(data_dir, "loan_tape"), f"{folder}/inbox"
+        path, staged = inputs.table_path(data_dir, "loan_tape"), _Staged(spark, f"{folder}/inbox")
         if inputs.is_csv(spark, data_dir, "loan_tape"):
             _keep_form(spark, folder, "CSV files")
-            found = tape_files.loan_files(spark, inputs.table_path(data_dir, "loan_tape", "csv"))
-            path = _stage(spark, staged, {file.name: file for file in found}, _new_csv_rows)
+            path = staged.catch_up_on_csv(inputs.table_path(data_dir, "loan_tape", "csv"))
         elif files.is_folder(spark, path):
             _keep_form(spark, folder, "a folder of Parquet files")
         else:
             _keep_form(spark, folder, "one Parquet file")
-            versions = {f"{file.size}-{file.modified}": file for file in files.listing(spark, path)}
-            path = _stage(spark, staged, versions, _new_parquet_rows)
+            path = staged.catch_up_on_parquet(path)
         return cls(path, batch_bytes(files.listing(spark, path)))
 
     def arrived(self, spark: SparkSession) -> DataFrame:
@@ -114,36 +117,52 @@ def _keep_form(spark: SparkSession, folder: str, form: str) -> None:
         raise ValueError(f"The stream in {folder} follows {before}, but the tape is now {form}")
 
 
-def _stage(
-    spark: SparkSession, folder: str, sources: dict[str, files.File], new_rows: Callable
-) -> str:
-    """Copy the sources that the folder's ledger lacks, and return the path of all copies.
+class _Staged:
+    """Numbered copies of new rows, and a ledger of how far the source has been copied.
 
-    An entry is made once its copy is whole. A copy without one is written again before any stream
-    sees it.
+    The ledger moves on once a copy is whole. A copy that it does not count yet is written again
+    before any stream sees it.
     """
-    ledger, copies = f"{folder}/_staged.json", f"{folder}/copy-*"
-    entries = json.loads(files.read_text(spark, ledger)) if files.exists(spark, ledger) else []
-    if new := sorted(set(sources).difference(*entries)):
-        earlier = spark.read.schema(TAPE_SCHEMA).parquet(
-            *(f"{folder}/copy-{number}" for number in range(len(entries)))
-        )
-        rows = new_rows([sources[key] for key in new], earlier, f"{folder}/report-{len(entries)}")
-        parts = BACKLOG_BATCHES + sum(sources[key].size for key in new) // 2**27
-        rows.repartition(parts).write.parquet(f"{folder}/copy-{len(entries)}", mode="overwrite")
-        files.write_text(spark, ledger, json.dumps([*entries, new]))
-    return copies
-
 
-def _new_csv_rows(new: list[files.File], earlier: DataFrame, report_folder: str) -> DataFrame:
-    """The files as a tape whose numbers go on from those of the earlier rows."""
-    checked = tape_files.read_checked_lines(earlier.sparkSession, new)
-    last = earlier.agg(*(F.max(name).alias(name) for name in ("row_no", "file_id"))).first()
-    numbers = {name: F.col(name) + (number or 0) for name, number in last.asDict().items()}
-    return tape_files.as_tape(checked, report_folder).withColumns(numbers)
-
-
-def _new_parquet_rows(new: list[files.File], earlier: DataFrame, _: str) -> DataFrame:
-    """What a file has beyond its earlier versions."""
-    rows = earlier.sparkSession.read.schema(TAPE_SCHEMA).parquet(*(file.pattern for file in new))
-    return rows.join(earlier.select("row_no"), "row_no", "left_anti")
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder, self._ledger = spark, folder, f"{folder}/_staged.json"
+        self._copies, self._marks = 0, {}
+        if files.exists(spark, self._ledger):
+            entry = json.loads(files.read_text(spark, self._ledger))
+            self._copies, self._marks = entry["copies"], entry["marks"]
+
+    def catch_up_on_csv(self, path: str) -> str:
+        """Copy the lines that the files have gained, and return the path of all copies."""
+        seconds = float(self._spark.conf.get(WHOLE_AFTER_SETTING, str(DEFAULT_WHOLE_AFTER)))
+        gained = read_gained(
+            self._spark,
+            path,
+            self._marks,
+            multiline=tape_files.is_multiline(self._spark, "loan_tape"),
+            whole_after=timedelta(seconds=seconds),
+        )
+        if gained:
+            before = sum(Mark(*mark).bytes for mark in self._marks.values())
+            after = sum(mark.bytes for mark in gained.marks.values())
+            tape = gained.as_tape(f"{self._folder}/report-{self._copies}")
+            self._copy(tape, after - before, gained.marks)
+        elif not self._copies:
+            raise FileNotFoundError(f"No loan files at {path}")
+        return f"{self._folder}/copy-*"
+
+    def catch_up_on_parquet(self, path: str) -> str:
+        """Copy what a file has beyond its earlier versions, and return the path of all copies."""
+        (file,) = files.listing(self._spark, path)
+        if (seen := {file.name: [file.size, file.modified]}) != self._marks:
+            reader = self._spark.read.schema(TAPE_SCHEMA)
+            earlier = reader.parquet(*(f"{self._folder}/copy-{n}" for n in range(self._copies)))
+            new = reader.parquet(file.pattern).join(earlier.select("row_no"), "row_no", "left_anti")
+            self._copy(new, file.size, seen)
+        return f"{self._folder}/copy-*"
+
+    def _copy(self, rows: DataFrame, size: int, marks: dict) -> None:
+        parts = rows.repartition(BACKLOG_BATCHES + size // 2**27)
+        parts.write.parquet(f"{self._folder}/copy-{self._copies}", mode="overwrite")
+        self._copies, self._marks = self._copies + 1, marks
+        entry = json.dumps({"copies": self._copies, "marks": marks})
+        files.write_text(self._spark, self._ledger, entry)

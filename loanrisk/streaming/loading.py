@@ -16,6 +16,7 @@ from loanrisk.operators.partitioning import cached
 from loanrisk.operators.small_tables import literal_table
 from loanrisk.schema import LOAN_COLUMNS, LOAN_SCHEMA
 from loanrisk.sources import files
+from loanrisk.sources.catalog import offer_to_sql
 from loanrisk.sources.stored_table import StoredTable
 from loanrisk.streaming.inbox import Inbox, start, stream_id
 
@@ -27,6 +28,8 @@ SCORE_TYPES = {
     "predicted_default": "int",
 }
 
+_RULES_FILE = "fill_rules.json"
+
 
 def start_loading(
     inbox: Inbox, prefixes: DataFrame, table: StoredTable, folder: str, every: str | None = None
@@ -35,6 +38,7 @@ def start_loading(
 
     def append(loans: DataFrame, batch: int) -> None:
         table.append(loans, f"{stream_id(table.spark, folder)}-{batch}", notes=["row_no"])
+        offer_to_sql(table)
 
     loans = _arriving_loans(inbox, prefixes, folder)
     return start(loans.writeStream.foreachBatch(append), folder, every)
@@ -65,6 +69,14 @@ def read_scores(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/table")
 
 
+def stored_rules(spark: SparkSession, folder: str) -> FillRules | None:
+    """The rules that the stream in the folder has fitted, if it has."""
+    path = f"{folder}/{_RULES_FILE}"
+    if not files.exists(spark, path):
+        return None
+    return FillRules(**json.loads(files.read_text(spark, path)))
+
+
 def fill_rules(tape: DataFrame, folder: str) -> FillRules:
     """The rules of the stream in the folder, fitted on the tape only if it has none yet.
 
@@ -72,9 +84,9 @@ def fill_rules(tape: DataFrame, folder: str) -> FillRules:
     should first be started on a backlog that is typical of what will follow. An empty one gives no
     rules; nothing is then filled, and the next start fits them.
     """
-    spark, path = tape.sparkSession, f"{folder}/fill_rules.json"
-    if files.exists(spark, path):
-        return FillRules(**json.loads(files.read_text(spark, path)))
+    spark, path = tape.sparkSession, f"{folder}/{_RULES_FILE}"
+    if rules := stored_rules(spark, folder):
+        return rules
     with cached(with_standard_titles(parse_tape(tape))) as parsed:
         rules = FillRules.fit(parsed)
     if rules.emptied or rules.medians:

@@ -1,6 +1,7 @@
 """Census preparation, filling and profiling of a tape, on rows worked out by hand."""
 
 import pytest
+from pyspark.sql import Observation
 
 from loanrisk.functions.parsing import MISSING_MARKERS
 from loanrisk.operators import census, cleaning, exploration
@@ -82,7 +83,9 @@ def test_a_tape_is_typed_and_filled(spark):
         (11.75, 4.0, "Unknown", 154.5, "Unk", None),
     ]
     assert_same_rows(loans.collect(), expected)
-    assert cleaning.count_dropped_rows(tape) == 1
+    dropped = Observation()
+    assert len(cleaning.parse_tape(cleaning.counting_dropped(tape, dropped)).collect()) == 3
+    assert dropped.get == {"dropped_rows": 1}
 
 
 def test_only_a_column_more_than_half_null_is_emptied(spark):

@@ -1,5 +1,6 @@
 """Full loads, appends, merges and the tables they store, also after a stopped run."""
 
+import json
 import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -10,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from loanrisk import cli
 from loanrisk.jobs import loading, scripts
 from loanrisk.jobs.outputs import Outputs
-from loanrisk.operators.deliveries import delivery_names
+from loanrisk.operators.deliveries import among_ids, files_of
 from loanrisk.plans import exports, ingest, portfolio
 from loanrisk.schema import CENSUS_YEARS, LOAN_COLUMNS
 from loanrisk.session import changed_settings
@@ -132,7 +133,7 @@ def test_a_delivery_is_appended_once_despite_stops_and_repeats(
     for tape in (delivery, delivery.repartition(3)):
         audit = loading.append_delivery(tape, census, out).collect()
         assert_same_rows(audit, [(2018, 3, 4, 7, 3, 70.0), (None, 2, 0, 2, 1, None)])
-    assert delivery_names(delivery) != delivery_names(delivery.replace("G", "A"))
+    assert files_of(delivery)[0].delivery != files_of(delivery.replace("G", "A"))[0].delivery
 
 
 def test_a_merge_takes_the_newest_row_and_can_be_repeated(
@@ -200,6 +201,93 @@ def test_a_session_that_ran_no_load_queries_the_current_table(spark, book, deliv
             cli.main(["sql", str(tmp_path / name), "--out", folder])
 
 
+def test_comments_may_be_nested(spark, book, out):
+    script = "/* a /* b */ ; c */ SELECT count(*) FROM loans_master; /* only /* a; */ comment */"
+    assert [result.first() for result in scripts.run_script(script, out)] == [(5,)]
+    with pytest.raises(ValueError, match="within a comment"):
+        scripts.statements("SELECT 1; /* a /* b */")
+
+
+def test_plain_sql_in_any_session_follows_every_write(spark, delivery, out):
+    other, census = spark.newSession(), one_area_census(spark)
+
+    def grades():
+        return "".join(sorted(grade for (grade,) in other.sql(query).collect()))
+
+    query = "SELECT grade FROM loans_master"
+    loading.load_loans(tape_of(spark, [{"grade": "A"}, {"grade": "B"}]), census, out)
+    assert grades() == "AB"
+    loading.append_delivery(delivery.where("id = '9'"), census, out)
+    assert grades() == "ABFG"
+    loading.merge_delivery(delivery, census, out)
+    assert grades() == "ADG"
+    assert not other.catalog.getTable("loans_master").isTemporary
+    assert other.table("loans_master").dtypes == out.loans().read().dtypes
+    assert other.table("loans_master_by_year").where("issue_year IS NULL").first().grade == "A"
+
+
+def test_a_retired_file_of_a_part_still_in_use_is_hidden_from_sql(spark, book, delivery, out):
+    loading.merge_delivery(delivery, one_area_census(spark), out)
+    assert book.describe().retired_files
+    assert_same_rows(spark.newSession().table("loans_master").collect(), book.read().collect())
+
+
+def test_any_script_runs_on_a_fresh_copy_before_the_merge_also_in_a_rerun(spark, csv_data, out):
+    stored = [{"id": n, "loan_amnt": 10.0 * n, "issue_d": date(2020, 1, 1)} for n in (1, 5, 9)]
+    loans_of(spark, stored).write.parquet(str(csv_data / "loans_master.parquet"))
+    script = """
+        SELECT 'all' AS segment, count(*) AS n, percentile(id, array(0.0, 1.0)) AS ends
+        FROM loans_master;
+        SELECT min(year(issue_d)) AS segment, 1 AS stage, 2 AS n, 3 AS N, NULL AS ends
+        FROM loans_master
+    """
+    for _ in range(2):
+        result = ingest.run_sql_on_book(spark, str(csv_data), out.root, script)
+        assert result.columns == ["stage", "statement_no", "segment", "n", "ends", "stage_2", "N_2"]
+        assert [row[:5] for row in result.collect()] == [
+            ("before", 1, "all", 3, [1.0, 9.0]),
+            ("before", 2, "2020", 2, None),
+            ("after", 1, "all", 4, [1.0, 9.0]),
+            ("after", 2, "2018", 2, None),
+        ]
+    assert read_csv(out.folder("sql/after/statement_1"))[0]["ends"] == "[1.0,9.0]"
+
+
+@pytest.mark.parametrize("delivered", [[77_777], range(50_000, 53_000)], ids=["one", "a stretch"])
+def test_a_merge_reads_only_the_stored_ids_near_those_delivered(spark, out, delivered):
+    scattered = spark.range(200_000).selectExpr("id * 7919 % 200000 AS id", "date'2020' AS issue_d")
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        out.loans().replace(scattered)
+        ids = loans_of(spark, [{"id": id} for id in delivered])
+        near = out.loans().read().where(among_ids(ids))
+        assert sorted(row.id for row in near.collect()) == list(delivered)
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 50_000
+
+
+@pytest.mark.parametrize("rows, dropped", [([], 0), ([{"id": "x"}], 1), ([{}, {"id": None}], 1)])
+def test_the_dropped_rows_are_counted_in_the_only_pass_over_the_tape(spark, out, rows, dropped):
+    readings = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            readings.add(len(batch))
+            yield batch
+
+    tape = tape_of(spark, rows)
+    loading.load_loans(tape.mapInArrow(counted, tape.schema), one_area_census(spark), out)
+    assert readings.value == len(rows)
+    report = Path(out.folder("load/dropped_rows.json"))
+    assert json.loads(report.read_text()) == {"dropped_rows": dropped}
+    assert loading.store_parsed_tape(tape, out).count() == len(rows) - dropped
+    assert json.loads(report.read_text()) == {"dropped_rows": dropped}
+
+
+def test_a_trial_load_takes_only_the_first_rows(spark, csv_data, out):
+    loans = ingest.load_loans_master(spark, str(csv_data), out.root, trial_rows=2)
+    assert [row.id for row in loans.collect()] == [1]
+
+
 def test_another_schema_is_refused(spark, book):
     rows = loans_of(spark, [{}])
     for wrong in (rows.drop("dti"), rows.withColumn("id", rows.id.cast("int"))):

@@ -1,6 +1,7 @@
 """Streams that are stopped, given more files and started again."""
 
 import os
+import re
 import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -18,6 +19,7 @@ from loanrisk.session import changed_settings
 from loanrisk.sources.stored_table import StoredTable
 from loanrisk.streaming import grade_risk, loading, monitors
 from loanrisk.streaming.inbox import Inbox
+from loanrisk.streaming.loan_versions import LoanVersions
 from tests.support import (
     assert_same_rows,
     data_folder,
@@ -85,6 +87,8 @@ def test_issuance_counts_a_resent_loan_once_across_a_restart(spark, inbox, folde
             (date(1999, 1, 1), 1, None, None, None, 5.0),
         ],
     )
+    assert "RocksDB" in Path(folder, "checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_grade_risk_follows_the_newest_version_despite_a_failed_batch(
@@ -110,8 +114,6 @@ def test_grade_risk_follows_the_newest_version_despite_a_failed_batch(
     deliver(1, {**loan, "grade": "C", "loan_status": "Issued"})
     grade_risk.start_grade_risk(spark, inbox, folder).awaitTermination()
     assert_same_rows(figures.read().collect(), [("B", 1, 1, 1, 1.0, 0.75, 100.0, 75.0), ungraded])
-    assert "RocksDB" in Path(folder, "checkpoint/offsets/0").read_text()
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_small_batch_touches_only_its_own_loans_and_sums_do_not_drift(
@@ -123,9 +125,10 @@ def test_a_small_batch_touches_only_its_own_loans_and_sums_do_not_drift(
     deliver(2, *({"id": id, "grade": "B", "funded_amnt": "1"} for id in ["100", "101"] * 50))
     query = grade_risk.start_grade_risk(spark, inbox, folder)
     query.awaitTermination()
-    (state,) = query.lastProgress.stateOperators
-    assert (state.numRowsTotal, state.numRowsUpdated) == (202, 2)
-    assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    versions = LoanVersions(spark, f"{folder}/versions").table.read("part")
+    assert sorted(row["count"] for row in versions.groupBy("part").count().collect()) == [2, 202]
+    plan = query._jsq.explainInternal(True)
+    assert "FileScan" in plan and not re.search("Python|Pandas|Arrow", plan)
     figures = monitors.figures(spark, folder).read().select("grade", "n_loans", "total_ead")
     assert sorted(figures.collect()) == [("A", 200, 20.0), ("B", 2, 2.0)]
 
