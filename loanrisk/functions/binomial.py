@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Below this mean the distribution is simply added up; rejection sampling needs at least as much.
 _SMALL_MEAN = 10
 
+# From this count on, two terms of the series are exact to double precision.
+_TABULATED = 256
+
 # Sent along with the tasks, so that executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,6 +38,14 @@ def draw_binomial(trials: np.ndarray, chances: np.ndarray, keys: np.ndarray) ->
     return np.where(chances > 0.5, trials - drawn, drawn)
 
 
+def log_factorial(counts: np.ndarray) -> np.ndarray:
+    """From a table for small counts, and from Stirling's series for the others."""
+    table = np.array([math.lgamma(count + 1) for count in range(_TABULATED)])
+    x = counts + 1.0
+    series = (x - 0.5) * np.log(x) - x + math.log(math.tau) / 2 + 1 / (12 * x) - 1 / (360 * x**3)
+    return np.where(counts < _TABULATED, table.take(counts.astype(np.int64), mode="clip"), series)
+
+
 def _by_inversion(n: np.ndarray, p: np.ndarray, keys: np.ndarray) -> np.ndarray:
     mass, drawn, count = np.exp(n * np.log1p(-p)), np.zeros(len(n), np.int64), 0
     left = _uniform(keys, 1) - mass
@@ -53,8 +64,8 @@ def _by_rejection(n: np.ndarray, p: np.ndarray, keys: np.ndarray, attempt: int =
     b = 1.15 + 2.53 * spread
     a = -0.0873 + 0.0248 * b + 0.01 * p
     proposed = np.floor((2 * a / edge + b) * u + n * p + 0.5)
-    k, log_gamma = np.clip(proposed, 0, n), np.vectorize(math.lgamma)
-    ways = log_gamma(mode + 1) + log_gamma(n - mode + 1) - log_gamma(k + 1) - log_gamma(n - k + 1)
+    k = np.clip(proposed, 0, n)
+    ways = log_factorial(mode) + log_factorial(n - mode) - log_factorial(k) - log_factorial(n - k)
     height = np.log(v * (2.83 + 5.1 / b) * spread / (a / edge**2 + b))
     again = (k != proposed) | (height > ways + (k - mode) * np.log(p / (1 - p)))
     k[again] = _by_rejection(n[again], p[again], keys[again], attempt + 1)

@@ -17,15 +17,20 @@ class Tier(NamedTuple):
     """Grades that are reported together and move with the economy to the same degree."""
 
     name: str
-    label: str
+    title: str
     grades: tuple[str, ...]
     correlation: float
 
+    @property
+    def label(self) -> str:
+        """The tier as reports print it."""
+        return f"{self.name} ({self.title})"
+
 
 # The risk tiers with their asset correlations, and the correlation of a grade outside them.
-PRIME = Tier("A-B", "A-B (Prime)", ("A", "B"), 0.15)
-NEAR_PRIME = Tier("C-D", "C-D (Near-Prime)", ("C", "D"), 0.20)
-SUBPRIME = Tier("E-G", "E-G (Subprime)", ("E", "F", "G"), 0.25)
+PRIME = Tier("A-B", "Prime", ("A", "B"), 0.15)
+NEAR_PRIME = Tier("C-D", "Near-Prime", ("C", "D"), 0.20)
+SUBPRIME = Tier("E-G", "Subprime", ("E", "F", "G"), 0.25)
 TIERS = (PRIME, NEAR_PRIME, SUBPRIME)
 UNTIERED_CORRELATION = 0.20
 
@@ -85,6 +90,12 @@ def tier_label() -> Column:
     return F.coalesce(*(F.when(in_tier(tier), tier.label) for tier in TIERS))
 
 
+def ranked_tier_label() -> Column:
+    """The grade's tier so written that tiers sort by risk, as in '1_Prime (A-B)'."""
+    labels = (f"{rank}_{tier.title} ({tier.name})" for rank, tier in enumerate(TIERS, 1))
+    return F.coalesce(*(F.when(in_tier(tier), label) for tier, label in zip(TIERS, labels)))
+
+
 def asset_correlation() -> Column:
     """How strongly borrowers of the loan's grade move with the economy."""
     tiered = (F.when(in_tier(tier), tier.correlation) for tier in TIERS)
@@ -119,6 +130,8 @@ def dimension(name: str) -> Column:
     match name:
         case "tier":
             return tier_label()
+        case "ranked_tier":
+            return ranked_tier_label()
         case "issue_year":
             return F.year("issue_d")
         case "state":

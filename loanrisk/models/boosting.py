@@ -1,6 +1,7 @@
 """Gradient-boosted trees for the probability of default and for the recovery after it."""
 
 import json
+import math
 import uuid
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -16,7 +17,8 @@ from loanrisk.functions.numeric import clip
 from loanrisk.models.encoding import CategoryCodes, FeatureEncoder
 from loanrisk.models.features import BASE_INPUTS, LGD_INPUTS, PD_INPUTS
 from loanrisk.models.samples import SEED
-from loanrisk.operators.partitioning import cached, number_copies
+from loanrisk.operators.heavy_keys import HEAVY_SHARE, frequent_values
+from loanrisk.operators.partitioning import number_copies
 from loanrisk.operators.quantiles import quantile_values
 from loanrisk.operators.small_tables import gathered
 from loanrisk.sources import files
@@ -38,6 +40,9 @@ DEFAULT_THRESHOLD = 0.5
 RECOVERY_SUBSAMPLE = 0.8
 HUBER_QUANTILE = 0.9
 
+# Identical rows go to one task in runs of up to an eighth of its rows, or this many.
+_RUNS_PER_PARTITION, _MIN_RUN_LENGTH = 8, 100
+
 
 class NothingToLearnError(ValueError):
     """There is no loan to train a model on."""
@@ -49,6 +54,7 @@ class BoostedModel(ABC):
 
     encoder: FeatureEncoder
     trees: GBTClassificationModel | GBTRegressionModel
+    stored_at: str | None = None
 
     INPUTS: ClassVar[tuple[str, ...]]
     LABEL: ClassVar[str]
@@ -60,13 +66,12 @@ class BoostedModel(ABC):
         if loans.isEmpty():
             raise NothingToLearnError(f"There are no loans to learn {cls.LABEL} from")
         trees = trees or int(loans.sparkSession.conf.get(TREES_SETTING, str(DEFAULT_TREES)))
-        with cached(_in_fixed_order(loans.select("id", cls.LABEL, *BASE_INPUTS))) as rows:
-            encoder = FeatureEncoder.fit(rows, cls.INPUTS)
-            label = F.col(cls.LABEL).alias("label")
-            # Boosting runs hundreds of jobs. From a checkpoint each starts sooner, and a lost
-            # executor's rows are simply read again.
-            examples = checkpoint(_with_features(encoder, rows).select("features", label))
-        return cls(encoder, cls._boost(examples, trees))
+        encoder = FeatureEncoder.fit(loans, cls.INPUTS).rounded()
+        label = F.col(cls.LABEL).alias("label")
+        examples = _with_features(encoder, loans).select("id", "features", label)
+        # Boosting runs hundreds of jobs. From a checkpoint each starts sooner, and a lost
+        # executor's rows are simply read again.
+        return cls(encoder, cls._boost(checkpoint(_in_fixed_order(examples).drop("id")), trees))
 
     def score(self, loans: DataFrame) -> DataFrame:
         """Add the model's estimates to loans, in a batch or in a stream."""
@@ -94,7 +99,14 @@ class BoostedModel(ABC):
         parts = f"{folder}/{description['parts']}"
         codes = CategoryCodes(spark.read.parquet(f"{parts}/codes"))
         encoder = FeatureEncoder(codes, description["scaling"])
-        return cls(encoder, cls.TREES_TYPE.load(f"{parts}/trees"))
+        return cls(encoder, cls.TREES_TYPE.load(f"{parts}/trees"), parts)
+
+    def nodes(self) -> DataFrame:
+        """The number of each node's tree and the node, as MLlib stored them for a loaded model."""
+        if self.stored_at is None:
+            raise ValueError("Only a model that was loaded from storage has a table of nodes")
+        spark = self.encoder.codes.table.sparkSession
+        return spark.read.parquet(f"{self.stored_at}/trees/data").select("treeID", "nodeData")
 
     @staticmethod
     @abstractmethod
@@ -154,14 +166,22 @@ def _with_features(encoder: FeatureEncoder, loans: DataFrame) -> DataFrame:
 
 
 def _in_fixed_order(rows: DataFrame) -> DataFrame:
-    """Lay rows out evenly and by their content alone.
+    """Lay rows out evenly and by their content alone, in one shuffle.
 
     MLlib draws its samples per partition, so the same rows then give the same trees whatever files
-    they came from, as long as the number of partitions is the same.
+    they came from, as long as the number of partitions is the same. Copies of a row stay together,
+    except those of a hot id, which are dealt out in runs.
     """
     spark = rows.sparkSession
     partitions = int(spark.conf.get(PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism)))
-    drawn = number_copies(rows).withColumn("_draw", F.xxhash64("*"))
+    share = max(1 / (_RUNS_PER_PARTITION * partitions), HEAVY_SHARE)
+    run_length = max(math.ceil(share * rows.count()), _MIN_RUN_LENGTH)
+    counted = rows.where(F.col("id").isin(frequent_values(rows, "id", share))).groupBy("id").count()
+    is_hot = F.col("id").isin([id for id, count in counted.collect() if count > run_length])
+    run = F.expr(f"(copy_no - 1) div {run_length}")
+    in_runs = number_copies(rows.where(is_hot)).select(*rows.columns, run)
+    others = rows.where(~is_hot.eqNullSafe(True)).withColumn("_run", F.lit(0).cast("long"))
+    drawn = others.union(in_runs).withColumn("_draw", F.xxhash64("*"))
     return drawn.repartition(partitions, "_draw").sortWithinPartitions("_draw").select(rows.columns)
 
 

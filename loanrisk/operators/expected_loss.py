@@ -150,9 +150,12 @@ def el_whole_book(loans: DataFrame) -> DataFrame:
     )
 
 
-def el_by_segment(loans: DataFrame, top_purposes: int = 10) -> DataFrame:
-    """Expected loss on mature loans by tier, term and costliest purposes, each at its own rates."""
-    segments = by_dimension(loans.where(is_mature()), "tier", "term", "purpose")
+def el_by_segment(loans: DataFrame, top_purposes: int = 10, tiers: str = "tier") -> DataFrame:
+    """Expected loss on mature loans by tier, term and costliest purposes, each at its own rates.
+
+    ``tiers`` may also be 'ranked_tier', whose labels sort by risk.
+    """
+    segments = by_dimension(loans.where(is_mature()), tiers, "term", "purpose")
     report = quoted_history(segments, SEGMENT_KEYS).select(
         *SEGMENT_KEYS,
         F.col("n_loans").alias("loan_count"),

@@ -40,12 +40,19 @@ def exact_quantiles(
 
 
 def quantiles_by_measure(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    fractions: Mapping[str, float],
+    nearest_rank: bool = False,
 ) -> DataFrame:
-    """``exact_quantiles`` of several columns in the same passes, with a row per ``measure``."""
+    """``exact_quantiles`` of several columns in the same passes, with a row per ``measure``.
+
+    By ``nearest_rank``, a quantile is the value at ``ceil(fraction * n)``, counted from 1.
+    """
     values = _values(rows, keys, columns).dropna(subset="_value")
     cells = _count_parts(values, [*keys, "_column"], "_cell")
-    return _named(_quantiles(values, cells, keys, fractions), columns)
+    return _named(_quantiles(values, cells, keys, fractions, nearest_rank), columns)
 
 
 def quantile_values(rows: DataFrame, column: str, fractions: Sequence[float]) -> list:
@@ -104,16 +111,20 @@ def _moments(cells: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _quantiles(
-    values: DataFrame, cells: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+    values: DataFrame,
+    cells: DataFrame,
+    keys: Sequence[str],
+    fractions: Mapping[str, float],
+    nearest_rank: bool = False,
 ) -> DataFrame:
-    group = [*keys, "_column"]
-    found = _locate(values, cells, group, _holds_position(fractions.values()))
+    group, positions = [*keys, "_column"], _positions(fractions.values(), nearest_rank)
+    found = _locate(values, cells, group, _holds_position(positions))
     # Per fraction at most two ranges are left: those of the values on either side of its position.
     neighbours = found.groupBy(*group, "_n").agg(
         F.collect_list(F.struct("_below", "_size", "_low")).alias("_ranges")
     )
     named = (f"_quantiles[{index}] AS {name}" for index, name in enumerate(fractions))
-    return neighbours.select(*group, _interpolate(fractions.values())).selectExpr(*group, *named)
+    return neighbours.select(*group, _interpolate(positions)).selectExpr(*group, *named)
 
 
 def _locate(values: DataFrame, cells: DataFrame, group: list[str], is_wanted: Column) -> DataFrame:
@@ -175,20 +186,21 @@ def _within(values: DataFrame, ranges: DataFrame, group: list[str]) -> DataFrame
     return values.join(ranges, matches)
 
 
-def _positions(fractions: Collection[float]) -> str:
+def _positions(fractions: Collection[float], nearest_rank: bool) -> str:
     """SQL for the wanted positions, from 0. As decimals they are exact in a group of any size."""
     decimals = ", ".join(f"{Decimal(str(fraction)):f}" for fraction in fractions)
-    return f"transform(array({decimals}), fraction -> fraction * (_n - 1))"
+    position = "ceil(fraction * _n) - 1" if nearest_rank else "fraction * (_n - 1)"
+    return f"transform(array({decimals}), fraction -> {position})"
 
 
-def _holds_position(fractions: Collection[float]) -> Column:
-    return F.expr(f"exists({_positions(fractions)}, at -> _below - 1 < at AND at < _below + _size)")
+def _holds_position(positions: str) -> Column:
+    return F.expr(f"exists({positions}, at -> _below - 1 < at AND at < _below + _size)")
 
 
-def _interpolate(fractions: Collection[float]) -> Column:
+def _interpolate(positions: str) -> Column:
     lower, upper = (
         f"filter(_ranges, r -> {side}(at) BETWEEN r._below AND r._below + r._size - 1)[0]._low"
         for side in ("floor", "ceil")
     )
     between = f"{lower} + ({upper} - {lower}) * (at % 1)"
-    return F.expr(f"transform({_positions(fractions)}, at -> {between}) AS _quantiles")
+    return F.expr(f"transform({positions}, at -> {between}) AS _quantiles")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.jobs import provisioning
 from loanrisk.jobs.outputs import Outputs
-from loanrisk.operators import defaults, expected_loss, geography, provisions, recovery
+from loanrisk.operators import defaults, expected_loss, geography, provisions, recovery, timing
 from loanrisk.sources.inputs import read_loans, read_scored_loans
 
 
@@ -96,6 +96,19 @@ def historical_expected_loss(
     return provisioning.historical_expected_loss(loans, Outputs.at(spark, out_dir))
 
 
+def default_timing_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace when the loans of each grade and term default or are repaid, open ones included."""
+    return timing.timing_curves(read_loans(spark, data_dir))
+
+
+def staged_loss_provisions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Provide for a year's loss on performing loans, and for a lifetime's on those far behind."""
+    loans = read_loans(spark, data_dir)
+    return provisioning.staged_loss_provisions(loans, Outputs.at(spark, out_dir))
+
+
 def el_model_vs_historical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where a bought book's scores imply other losses than its own history does."""
     provided = provisions.provision_scored_loans(read_scored_loans(spark, data_dir))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from loanrisk.concurrency import run_together
 from loanrisk.jobs import loading, provisioning, training
 from loanrisk.jobs.outputs import LGD_METRICS, PD_METRICS, Outputs
-from loanrisk.models import encoding, importance
+from loanrisk.models import boosting, encoding, importance
 from loanrisk.models.boosting import TREES_SETTING, LgdModel, NothingToLearnError, PdModel
 from loanrisk.models.encoding import CategoryCodes, FeatureEncoder
-from loanrisk.models.features import LGD_INPUTS, PD_INPUTS
+from loanrisk.models.features import CATEGORIES, LGD_INPUTS, PD_INPUTS
 from loanrisk.models.samples import default_outcomes, recovery_outcomes, with_holdout
 from loanrisk.operators import small_tables
 from loanrisk.plans import modelling, streams
@@ -91,6 +91,34 @@ def test_labels_too_many_for_one_task_get_the_same_codes(spark, monkeypatch):
         assert_same_rows(CategoryCodes.fit(loans).table.collect(), expected)
 
 
+def test_among_very_many_labels_a_heavy_one_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(small_tables, "MAX_ROWS", 1000)
+    label = "CASE WHEN id % 2 = 0 THEN 'car' WHEN id % 3 = 0 THEN 'new' ELSE string(id) END"
+    loans = spark.range(0, 12_000, 1, 8).withColumns(dict.fromkeys(CATEGORIES, F.lit("A")))
+    loans = loans.withColumn("purpose", F.expr(label))
+    codes = CategoryCodes.fit(loans.where("purpose != 'new'"))
+    unhelped = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with changed_settings(spark, unhelped):
+        coded = codes.apply(loans).withColumn("task", F.spark_partition_id()).collect()
+    labels = [*sorted({row.purpose for row in coded} - {"new"}), "new"]
+    assert len(coded) == 12_000 and all(labels[row.purpose_code] == row.purpose for row in coded)
+    assert max(Counter(row.task for row in coded).values()) < 1_100
+
+
+def test_training_rows_are_shuffled_once_and_copies_of_a_hot_loan_are_dealt_out(spark):
+    distinct = spark.range(30_000).selectExpr("id", "id % 7 AS dti")
+    plan = boosting._in_fixed_order(distinct)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    hot = distinct.union(spark.range(30_000).selectExpr("0L", "0L"))
+    with changed_settings(spark, {boosting.PARTITIONS_SETTING: "8"}):
+        first, second = (
+            boosting._in_fixed_order(rows).withColumn("task", F.spark_partition_id()).toPandas()
+            for rows in (hot, hot.repartition(3))
+        )
+    assert first.equals(second) and len(first) == 60_000
+    assert first.task.value_counts().max() < 15_000
+
+
 def test_a_constant_input_is_only_shifted_and_no_rows_give_no_scores(spark):
     fitting = loans_of(spark, [{"dti": 0.1, "int_rate": rate} for rate in (None, 2.0, 4.0)])
     loan = loans_of(spark, [{"dti": 3.1, "int_rate": 4.0}])
