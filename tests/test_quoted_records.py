@@ -22,7 +22,7 @@ def in_blocks(spark, size):
 
 def records_by_hand(text, limit):
     """Each record below the header, read from the top by a reader that backs up when it must."""
-    lines, first, number, stray = text.removesuffix("\n").split("\n"), 1, 0, None
+    lines, first, number, stray = text.removesuffix("\n").split("\n"), 1, 0, 0
 
     def joined(last):
         return "\n".join(lines[first : last + 1]).removesuffix("\r")
@@ -35,7 +35,7 @@ def records_by_hand(text, limit):
         if split_by_hand(joined(last)) is None or first == stray:
             last = first
         elif size > limit:
-            last, stray = first, last
+            last, stray = first, max(stray, last)
         if joined(last):
             number, values = number + 1, split_by_hand(joined(last))
             is_sound = values is not None and len(values) <= len(FIELDS)
