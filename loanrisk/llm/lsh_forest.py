@@ -22,6 +22,10 @@ LABELS_PER_TASK = 250_000
 # A candidate is dropped only if its sketches agree this many standard deviations too little.
 SKETCH_TOLERANCE = 5
 
+# In a crowd, which is searched exactly anyway, they must agree this many more than is needed. Else
+# the pages of one template would be strung into a huge cluster though no two are alike enough.
+CROWD_CERTAINTY = 3
+
 
 class Forest(NamedTuple):
     """The shape of a forest.
@@ -107,13 +111,15 @@ class Forest(NamedTuple):
 
     def _links(self, leaves: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         sketches = flat_bytes(leaves["sketch"])[0].reshape(len(leaves), 2, -1)
-        left, right = self.neighbour_pairs(_labels(leaves))
+        labels = _labels(leaves)
+        left, right = self.neighbour_pairs(labels)
         differing = sketches[left] ^ sketches[right]
         mismatches = np.bitwise_count(differing[:, 0] | differing[:, 1]).sum(axis=1)
         # Two different MinHash values still agree in both bits one time in four.
         count, rate = self.trees * self.depth, (1 - threshold) * 3 / 4
         deviation = math.sqrt(count * rate * (1 - rate))
-        likely = mismatches <= count * rate + SKETCH_TOLERANCE * deviation
+        tolerance = np.where(self.crowded(labels)[left], -CROWD_CERTAINTY, SKETCH_TOLERANCE)
+        likely = mismatches <= count * rate + tolerance * deviation
         ids = leaves["doc_id"].to_numpy()
         return as_stars(ids[left[likely]], ids[right[likely]])
 

@@ -1,9 +1,9 @@
 """Near-duplicate documents, by the Jaccard similarity of their word shingles.
 
-1. Documents with the same set of shingles are linked at once, and one of them stands for all.
+1. Documents with the same text are linked at once, and one of them stands for all.
 2. An LSH forest proposes candidates, which connect the sets into clusters. Where it is too crowded
    to propose every pair, a prefix filter on the rarest shingles proposes all that can be similar.
-3. Links are confirmed on the full sets within each cluster, which is exact.
+3. Links are confirmed within each cluster on the full sets and the words themselves.
 4. The confirmed links are closed into components.
 """
 
@@ -13,7 +13,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +32,8 @@ from loanrisk.llm.checkpoints import settle
 from loanrisk.llm.components import LINK_FIELDS, connected_components, merge_roots
 from loanrisk.llm.lsh_forest import Forest
 from loanrisk.llm.prefix_filter import prefix_candidates
-from loanrisk.llm.skew import salted_join
-from loanrisk.llm.words import shingle_sets
+from loanrisk.llm.skew import likely_among, salted_join
+from loanrisk.llm.words import numbered_shingle_sets, shingle_sets
 from loanrisk.operators.small_tables import lookup
 from loanrisk.workspace import checkpoint
 
@@ -54,7 +53,7 @@ def near_duplicates(
 
     Two documents are linked if their similarity is the threshold or more. The component is the
     smallest id that links reach, and the document with that id is kept. No task compares more than
-    two blocks of about ``block_shingles``. Shingles are compared by their 64-bit hashes.
+    two blocks of about ``block_shingles``. Hashes only propose links, and never decide one.
 
     - A text with fewer words than a shingle is one shingle. Long texts are read whole.
     - A null or blank text is linked with nothing. Nor is a row with a null id, which is kept.
@@ -66,12 +65,12 @@ def near_duplicates(
 
     def sign(texts: pa.Array) -> list:
         shingles, _, bounds = shingle_sets(texts, shingle_words)
-        digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds.tolist())]
-        return [np.diff(bounds), digests, *forest.sign(shingles, bounds)]
+        return [np.diff(bounds), *forest.sign(shingles, bounds)]
 
     texts = ids_and_texts(docs)
-    fields = "n_shingles bigint, digest binary, labels binary, sketch binary"
-    signed = checkpoint(with_text_fields(texts, sign, fields).drop("text"))
+    fields = "n_shingles bigint, labels binary, sketch binary"
+    digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    signed = checkpoint(with_text_fields(digested, sign, fields).drop("text"))
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     alike = (F.first(name).alias(name) for name in ("n_shingles", "labels", "sketch"))
     sets = checkpoint(
@@ -93,11 +92,11 @@ def near_duplicates(
     proposed = settle(forest.candidates(sets, threshold))
     candidates, crowded = proposed.where("root IS NOT NULL"), proposed.where("root IS NULL")
     if not crowded.isEmpty():
-        ids = lookup(crowded.select(F.col("node").alias("doc_id")).distinct())
-        crowd = settle(texts.join(ids, "doc_id", "left_semi"))
+        ids = crowded.select(F.col("node").alias("doc_id")).distinct()
+        crowd = _with_texts(ids, texts)
         candidates = candidates.unionByName(prefix_candidates(crowd, shingle_words, ratio))
     clusters = connected_components(candidates)
-    members = checkpoint(_in_blocks(clusters, sets, block_shingles).join(texts, "doc_id"))
+    members = _with_texts(_in_blocks(clusters, sets, block_shingles), texts)
     components = connected_components(confirm(_neighbouring_blocks(members)).unionByName(copies))
     if (rest := _remaining_blocks(members, components, block_shingles)) is not None:
         components = connected_components(confirm(rest).unionByName(components))
@@ -137,8 +136,14 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return untouched.union(one_each.drop(place))
 
 
+def _with_texts(some: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join some documents to their texts. Hardly any of the other texts are shuffled for that."""
+    some = checkpoint(some)
+    return settle(some.join(likely_among(texts, some, "doc_id"), "doc_id"))
+
+
 def _in_blocks(clusters: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
-    """The sets of all clusters, with their ``load`` and the cluster's number of ``blocks``."""
+    """The sets of each cluster, with their ``load`` and its ``blocks`` and ``smallest`` set."""
     both_ends = F.explode(F.array("node", "root")).alias("doc_id")
     members = checkpoint(
         clusters.select(both_ends, F.col("root").alias("cluster"))
@@ -146,16 +151,23 @@ def _in_blocks(clusters: DataFrame, sets: DataFrame, block_shingles: int) -> Dat
         .join(sets.groupBy("doc_id").agg(F.sum("n_shingles").alias("load")), "doc_id")
         .withColumn("load", F.col("load") + _SET_OVERHEAD)
     )
-    sizes = members.groupBy("cluster").agg(F.ceil(F.sum("load") / block_shingles).alias("blocks"))
+    sizes = members.groupBy("cluster").agg(
+        F.ceil(F.sum("load") / block_shingles).alias("blocks"),
+        F.min(F.struct("load", "doc_id"))["doc_id"].alias("smallest"),
+    )
     return members.join(lookup(sizes.where("blocks > 2")), "cluster", "left").fillna({"blocks": 1})
 
 
 def _neighbouring_blocks(members: DataFrame) -> DataFrame:
-    """A small cluster is one piece of work. In a large one, each block meets the next in a ring."""
-    block = _block_among("blocks")
+    """A small cluster is one piece of work. In a large one, each block meets the next in a ring.
+
+    The smallest set meets all blocks. As a bare template, it may be the only link of all others.
+    """
+    block, every_block = _block_among("blocks"), F.sequence(F.lit(0), F.col("blocks") - 1)
     ring = F.array_distinct(F.array(block, F.pmod(block + 1, "blocks")))
+    pieces = F.when(F.col("doc_id") == F.col("smallest"), every_block).otherwise(ring)
     return members.select(
-        "cluster", F.explode(ring).alias("work"), F.col("doc_id").alias("label"), "text"
+        "cluster", F.explode(pieces).alias("work"), F.col("doc_id").alias("label"), "text"
     )
 
 
@@ -216,7 +228,7 @@ def _confirm(blocks: DataFrame, shingle_words: int, threshold: Fraction) -> Data
             for part in slices(batch["members"], sizes):
                 members, bounds = flat_lists(part)
                 labels = members.field("label").to_numpy()
-                shingles, _, ends = shingle_sets(members.field("text"), shingle_words)
+                shingles, ends = numbered_shingle_sets(members.field("text"), shingle_words)
                 roots = [
                     _connect(labels[a:b], shingles[ends[a] : ends[b]], ends[a : b + 1], threshold)
                     for a, b in pairwise(bounds.tolist())

@@ -17,6 +17,10 @@ from loanrisk.llm.batches import map_partitions, owners, text_slices
 from loanrisk.llm.checkpoints import settle
 from loanrisk.llm.skew import salted_join
 from loanrisk.llm.words import shingle_sets
+from loanrisk.operators.small_tables import lookup
+
+# Few shingles are in any prefix, so a task's fair share of their holders is small.
+HOLDERS_PER_SALT = 500
 
 
 def prefix_candidates(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -42,7 +46,14 @@ def prefix_candidates(texts: DataFrame, shingle_words: int, threshold: Fraction)
         salted_join(held, shared, "shingle", counts=shared)
         .withColumn("room", F.dense_rank().over(commonest_first).cast("long"))
         .where(room * below >= size * above)
-        .select("shingle", "node", suits_smaller.alias("suits_smaller"))
+        .select("shingle", "node", "room", "size")
+    )
+    # A set that has too little in common with a shingle's smallest holder has so with all of them.
+    smallest = F.min(F.struct("size", "node")).alias("smallest")
+    roots = lookup(prefixes.where(suits_smaller).groupBy("shingle").agg(smallest))
+    return (
+        salted_join(prefixes, roots, "shingle", rows_per_salt=HOLDERS_PER_SALT)
+        .where(room * (above + below) >= (size + F.col("smallest.size")) * above)
+        .select("node", F.col("smallest.node").alias("root"))
+        .distinct()
     )
-    roots = prefixes.where("suits_smaller").groupBy("shingle").agg(F.min("node").alias("root"))
-    return salted_join(prefixes, roots, "shingle", counts=shared).select("node", "root").distinct()

@@ -1,10 +1,13 @@
-"""A join and a sample in which nothing is too much for one task."""
+"""Joins and a sample in which nothing is too much for one task."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 50_000
 
+# A Bloom filter has a 64-bit word for every so many keys, up to this many words.
+KEYS_PER_WORD, MAX_FILTER_WORDS = 6, 2**21
+
 
 def salted_join(
     rows: DataFrame,
@@ -40,6 +43,19 @@ def salted_join(
     return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
+def likely_among(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in a stored table, and a few others, picked without a shuffle.
+
+    A Bloom filter of bounded size is broadcast. A table too large for it lets more others through.
+    """
+    words = min(table.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    word = F.pmod(F.shiftright(F.xxhash64(key), 18), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, xxhash64({key}) >> {at} & 63)" for at in (0, 6, 12)))
+    marks = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(marks), is_marked, "left_semi")
+
+
 def hash_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
     """The ``size`` rows with the least of a 64-bit hash.
 

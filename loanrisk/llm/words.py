@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from loanrisk.llm.batches import bounds_of, flat_bytes, owners, ranges
+from loanrisk.llm.batches import binary_array, binary_rows, bounds_of, flat_bytes, owners, ranges
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -27,12 +27,16 @@ class Words:
         self.starts, self.ends = runs_of((self.data != 0x20) & (self.data - np.uint8(0x09) > 4))
         self.bounds = np.searchsorted(self.starts, self.text_starts)
 
+    @property
+    def lowered(self) -> np.ndarray:
+        """The texts' bytes with A to Z in lower case."""
+        is_capital = self.data - np.uint8(ord("A")) < 26
+        return self.data + is_capital.view(np.uint8) * np.uint8(0x20)
+
     @cached_property
     def hashes(self) -> np.ndarray:
         """A hash of each word."""
-        is_capital = self.data - np.uint8(ord("A")) < 26
-        lowered = self.data + is_capital.view(np.uint8) * np.uint8(0x20)
-        return hash_spans(lowered, self.starts, self.ends)
+        return hash_spans(self.lowered, self.starts, self.ends)
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of every ``size`` words in a row, in text order, and each text's bounds.
@@ -68,6 +72,22 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np
     return shingles[firsts], np.diff(firsts, append=len(shingles)), np.searchsorted(firsts, bounds)
 
 
+def numbered_shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles and the bounds, by numbers that only equal shingles share."""
+    words = Words(texts)
+    lengths, counts = words.ends - words.starts, np.diff(words.bounds)
+    spelled = binary_array(words.lowered[ranges(words.starts, lengths)], bounds_of(lengths))
+    starts = words.bounds[:-1] + np.arange(len(counts)) * size
+    padded = np.zeros(len(lengths) + len(counts) * size, np.int32)
+    padded[ranges(starts, counts)] = spelled.dictionary_encode().indices.to_numpy() + 1
+    counts = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
+    shingles = binary_rows(padded[ranges(starts, counts)[:, None] + np.arange(size)])
+    numbers = shingles.dictionary_encode().indices.to_numpy()
+    held = np.sort(owners(bounds_of(counts)) << 32 | numbers)
+    held = held[changes(held)]
+    return held & 0xFFFFFFFF, np.searchsorted(held >> 32, np.arange(len(counts) + 1))
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Whether each row is the first, or differs in any column from the row before."""
     differs = np.zeros(len(columns[0]), bool)

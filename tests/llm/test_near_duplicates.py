@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from loanrisk.llm import near_duplicates as operator
 from loanrisk.llm import plans
 from loanrisk.llm.lsh_forest import Forest
 from loanrisk.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -91,6 +92,31 @@ def test_blank_rows_under_repeated_ids_link_nothing(spark):
     assert all(row.kept for row in near_duplicates(documents(spark, rows)).collect())
 
 
+@pytest.mark.parametrize("first_own, linked", [(40, False), (20, False), (0, True)])
+def test_pages_of_one_template_are_sent_to_be_compared_twice_at_most(
+    spark, monkeypatch, first_own, linked
+):
+    chance, sent, confirm = random.Random(4), [], operator._confirm
+    template = prose(chance, 200)
+    texts = [" ".join(template + prose(chance, own)) for own in [first_own, *[40] * 1500]]
+
+    def counting(blocks, *settings):
+        sent.append(blocks.count())
+        return confirm(blocks, *settings)
+
+    monkeypatch.setattr(operator, "_confirm", counting)
+    groups = near_duplicates(numbered(spark, texts), block_shingles=20_000)
+    assert groups.where("kept").count() == (1 if linked else len(texts))
+    assert sum(sent) < (2.1 if linked else 0.1) * len(texts)
+
+
+def test_words_with_the_same_hash_link_nothing(spark):
+    # Made up for the test: these two words collide under every polynomial hash modulo 2^64.
+    twins = ["".join(signs[n.bit_count() % 2] for n in range(1024)) for signs in ("ab", "ba")]
+    groups = near_duplicates(numbered(spark, [*twins, twins[1].upper()])).orderBy("doc_id")
+    assert [row.component_id for row in groups.collect()] == [0, 1, 1]
+
+
 def test_an_empty_table_has_no_groups(spark):
     empty = numbered(spark, [])
     assert drop_near_duplicates(empty, near_duplicates(empty)).count() == 0
