@@ -23,15 +23,18 @@ from loanrisk.llm.batches import (
     with_text_fields,
 )
 from loanrisk.llm.hilbert import hilbert_keys
+from loanrisk.llm.skew import salted_join
 from loanrisk.llm.tokenizer_files import load_tokenizer, read_definition
 from loanrisk.llm.word_encoder import WordEncoder
 from loanrisk.operators.running_totals import with_running_total
 from loanrisk.workspace import checkpoint
 
 VECTOR_BITS = 9
-MAX_LAPS = 16
 SLICE_BYTES = 4 * 2**20
 
+# So many copies of a row are numbered in one task, and any further ones by a range sort.
+FEW_COPIES = 16
+
 
 def pack_documents(
     docs: DataFrame,
@@ -52,7 +55,7 @@ def pack_documents(
     - A null or empty text is the end id alone. A long one runs over several sequences.
     - Ties on the curve are broken by a hash of id and tokens, so reruns agree.
     - Every row is packed, also with a null id. A row that repeats another waits for the next
-      ``lap`` of the curve, so that no document follows itself; copies beyond 16 share the last.
+      ``lap`` of the curve, so that copies lie as far apart as they can.
     - Other columns are ignored, and an empty table gives an empty result.
     """
     definition = read_definition(tokenizer_file)
@@ -159,5 +162,11 @@ def curve_keys(ids: np.ndarray, bounds: np.ndarray, dimensions: int, seed: int)
 def _with_laps(keys: DataFrame) -> DataFrame:
     """Number equal rows from 1. The limit lets Spark thin out a hot group before the shuffle."""
     lap = F.row_number().over(Window.partitionBy("key", "tie").orderBy("row"))
-    early = keys.select("row", lap.alias("lap")).where(F.col("lap") < MAX_LAPS)
-    return keys.join(early, "row", "left").fillna({"lap": MAX_LAPS})
+    laps = checkpoint(keys.select("row", lap.alias("lap")).where(F.col("lap") <= FEW_COPIES))
+    if not laps.where(F.col("lap") == FEW_COPIES).isEmpty():
+        late = keys.join(laps, "row", "left_anti").select("row", F.struct("key", "tie").alias("of"))
+        placed = with_running_total(late, "place", F.lit(1), ["of", "row"])
+        firsts = placed.groupBy("of").agg(F.min("place").alias("first"))
+        lap = (FEW_COPIES + 1 + F.col("place") - F.col("first")).cast("int")
+        laps = laps.union(salted_join(placed, firsts, "of").select("row", lap))
+    return keys.join(laps, "row")

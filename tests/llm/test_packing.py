@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from loanrisk.llm import plans
 from loanrisk.llm.hilbert import hilbert_keys
-from loanrisk.llm.packing import assemble_sequences, pack_documents
+from loanrisk.llm.packing import assemble_sequences, curve_keys, pack_documents
 from loanrisk.llm.tokenizer_files import read_definition, tokenizer_path
 from loanrisk.llm.word_encoder import WordEncoder
 from loanrisk.operators.small_tables import literal_table
@@ -55,6 +55,8 @@ def test_the_shared_documents_are_packed_whole_beside_their_like(spark):
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : done[piece.doc_id]])
     assert done == {id: len(own) for id, own in ids.items()}
 
+    keys = [curve_keys(ids[id][:-1], np.array([0, len(ids[id]) - 1]), 4, 0)[0] for id in done]
+    assert keys == sorted(keys) and len(set(keys)) > 0.9 * len(keys)
     languages = [docs[id].lang for id in done]
     by_chance = sum((count / len(docs)) ** 2 for count in Counter(languages).values())
     assert np.mean([a != b for a, b in pairwise(languages)]) < (1 - by_chance) / 2
@@ -73,7 +75,7 @@ def test_odd_rows_survive_a_round_trip(spark, name):
         before = unpacked.pop()[1] if piece.start else ()
         unpacked.append((piece.doc_id, (*before, *piece.ids)))
     assert Counter(unpacked) == Counter((id, tuple(encode(text))) for id, text in rows)
-    assert [p.lap for p in pieces if p.doc_id == 4 and not p.start] == [*range(1, 17), *[16] * 4]
+    assert [p.lap for p in pieces if p.doc_id == 4 and not p.start] == list(range(1, 21))
 
     expected = defaultdict(list)
     for piece in pieces:
