@@ -8,8 +8,8 @@ import math
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Mapping
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -46,7 +46,6 @@ _DATE_GUESSES = {
     re.compile(f"(?=({_DAY_AND_MONTH}[-/._]?{_YEAR}))"): 36_500,
     re.compile(f"(?=({_DAY_AND_MONTH}[-/._]?[0-9]{{2}}))"): 36_500,
 }
-_REPEATS = re.compile(r"(.{1,32}?)\1++", re.DOTALL), re.compile(r"(.{1,32})\1++", re.DOTALL)
 
 
 class Segment(NamedTuple):
@@ -59,11 +58,12 @@ class Segment(NamedTuple):
 
 
 class GuessCost:
-    """An attacker who tries the common words, and then the given ones in their order."""
+    """An attacker who tries the common words, and then the given ones by their ranks from 1."""
 
-    def __init__(self, ranked_words: Iterable[str] = ()) -> None:
+    def __init__(self, ranks: Mapping[str, int]) -> None:
         self.words = ahocorasick.Automaton()
-        for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *ranked_words]), 1):
+        later = ((len(COMMON_WORDS) + rank, word) for word, rank in ranks.items())
+        for rank, word in (*later, *enumerate(COMMON_WORDS, 1)):
             self.words.add_word(word, (len(word), math.log10(rank)))
         self.words.make_automaton()
         keyboard = {
@@ -81,12 +81,13 @@ class GuessCost:
         for segment in self.segments(value):
             ending_at[segment.end].append(segment)
         costs, last, brute_start = [-JOIN_COST], [None], 0
+        walks = [_cheapest_walks(value, layout, costs) for layout in self.layouts]
         for end in range(1, len(value) + 1):
             # Of all places where a brute-force span up to here could start, one is the best.
             if costs[end - 1] < costs[brute_start] + (end - 1 - brute_start) * BRUTE_FORCE_COST:
                 brute_start = end - 1
             brute = Segment("brute", brute_start, end, (end - brute_start) * BRUTE_FORCE_COST)
-            options = [*ending_at.pop(end, ()), brute]
+            options = [*ending_at.pop(end, ()), *(s for each in walks for s in next(each)), brute]
             last.append(min(options, key=lambda option: costs[option.start] + option.cost))
             costs.append(costs[last[end].start] + last[end].cost + JOIN_COST)
         path, end = [], len(value)
@@ -96,19 +97,17 @@ class GuessCost:
         return max(costs[-1], 0.0), path[::-1]
 
     def segments(self, value: str) -> Iterator[Segment]:
-        """Every part of the value that a pattern explains."""
+        """Every part of the value that is a word, a repeat or a date."""
         yield from self._words(value)
         yield from self._repeats(value)
-        for layout in self.layouts:
-            yield from _walks(value, layout)
         for pattern, guesses in _DATE_GUESSES.items():
             for date in pattern.finditer(value):
                 separators = 1 if date[1].isdigit() else 4
                 yield Segment("date", *date.span(1), math.log10(guesses * separators))
 
     def _words(self, value: str) -> Iterator[Segment]:
-        lowered = value.lower() if len(value.lower()) == len(value) else value.translate(_LOWER)
-        for reading in dict.fromkeys([lowered, lowered.translate(_LOOKALIKES)]):
+        lowered, *_ = every = readings(value)
+        for reading in every:
             for last, (length, cost) in self.words.iter(reading):
                 start, end = last + 1 - length, last + 1
                 written = value[start:end]
@@ -118,22 +117,58 @@ class GuessCost:
                 yield Segment("word", start, end, cost + (capitals + swapped) * math.log10(2))
 
     def _repeats(self, value: str) -> Iterator[Segment]:
-        for pattern in _REPEATS:
-            for run in pattern.finditer(value):
-                unit = run[1]
-                cost = self.cheapest(unit)[0] if len(unit) > 2 else len(unit) * BRUTE_FORCE_COST
-                yield Segment("repeat", *run.span(), cost + math.log10(len(run[0]) / len(unit)))
-
-
-def _walks(value: str, layout: dict[str, tuple[int, int]], longest: int = 26) -> Iterator[Segment]:
-    """Runs of three or more adjacent keys: a first key, a length, and a direction at each turn."""
+        for start, size, times in _runs(value):
+            unit = value[start : start + size]
+            cost = self.cheapest(unit)[0] if size > 2 else size * BRUTE_FORCE_COST
+            yield Segment("repeat", start, start + size * times, cost + math.log10(times))
+
+
+def readings(value: str) -> list[str]:
+    """The value in lower case and, if that differs, with signs read as the letters they mean."""
+    lowered = value.lower() if len(value.lower()) == len(value) else value.translate(_LOWER)
+    return list(dict.fromkeys([lowered, lowered.translate(_LOOKALIKES)]))
+
+
+def _runs(value: str) -> Iterator[tuple[int, int, int]]:
+    """Where a unit that is no repeat itself begins to be repeated, its size, and how many times.
+
+    Two units in a row hold a place that is a multiple of their size, so only those are probed.
+    """
+    shorter: list[tuple[int, int, int]] = []
+    for size in range(1, len(value) // 2 + 1):
+        shorter, at = [run for run in shorter if run[1] - run[0] >= 2 * size], 0
+        ends = {a + (-a) % size: b for a, b, unit in shorter if size % unit == 0}
+        while at + size < len(value):
+            start, end = at, ends.get(at, at + size)
+            if at not in ends and value[at] == value[end]:
+                while start and value[start - 1] == value[start - 1 + size]:
+                    start -= 1
+                while end < len(value) and value[end] == value[end - size]:
+                    end += 1
+                if end - start >= 2 * size:
+                    shorter.append((start, end, size))
+                    yield start, size, (end - start) // size
+            at = end // size * size
+
+
+def _cheapest_walks(
+    value: str, layout: dict[str, tuple[int, int]], costs: list[float]
+) -> Iterator[list[Segment]]:
+    """For each end in turn, the walks up to it that can be part of a cheapest cut.
+
+    A walk is three or more adjacent keys: a first key, a length, and a direction at each turn.
+    ``costs`` grows meanwhile. A start that does no better than an earlier one never will again,
+    since the longer walk's further keys add less to the logarithm of its length.
+    """
     moves = [a and b and (b[0] - a[0], b[1] - a[1]) for a, b in pairwise(map(layout.get, value))]
-    for start in range(len(moves)):
-        turns = 0
-        for at in range(start, min(start + longest - 1, len(moves))):
-            if moves[at] not in _NEXT_KEY:
-                break
-            turns += at == start or moves[at] != moves[at - 1]
-            if at > start:
-                guesses = len(layout) / 2 * (at + 2 - start) * len(_NEXT_KEY) ** turns
-                yield Segment("walk", start, at + 2, math.log10(guesses))
+    turns, starts = list(accumulate((a != b for a, b in pairwise(moves)), initial=0)), []
+    for end in range(1, len(value) + 1):
+        goes_on = end > 2 and moves[end - 3] in _NEXT_KEY and moves[end - 2] in _NEXT_KEY
+        walks, best = [], math.inf
+        for start in [*starts, end - 3] if goes_on else []:
+            directions = (turns[end - 2] - turns[start] + 1) * math.log10(len(_NEXT_KEY))
+            cost = math.log10(len(layout) / 2 * (end - start)) + directions
+            if costs[start] + cost < best:
+                walks, best = [*walks, Segment("walk", start, end, cost)], costs[start] + cost
+        starts = [walk.start for walk in walks]
+        yield walks

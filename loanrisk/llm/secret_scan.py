@@ -2,26 +2,21 @@
 
 import re
 import string
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Iterator
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from loanrisk.llm.batches import (
-    byte_lengths,
-    map_partitions,
-    per_worker,
-    slices,
-    unused_name,
-    whole_text,
-    with_text_fields,
-)
-from loanrisk.llm.guess_cost import GuessCost
+from loanrisk.llm.batches import byte_lengths, map_partitions, slices, unused_name, whole_text
+from loanrisk.llm.guess_cost import GuessCost, readings
+from loanrisk.llm.skew import salted_join
 from loanrisk.llm.spans import replace_spans, with_changed_text
+from loanrisk.operators.small_tables import lookup
 from loanrisk.workspace import checkpoint
 
 # Shapes that are reported however easy they are to guess, with the least length of their value.
@@ -55,9 +50,14 @@ _SPAN = (
     "guesses_log10: double, patterns: array<string>>"
 )
 
+# A value is matched with the corpus's words by so many of their first letters.
+_KEY_LETTERS = 8
+
+_ANYTHING = "|".join([*(pattern for pattern, _ in SHAPES.values()), CONTEXT])
+
 
-def ranked_words(docs: DataFrame, size: int = 30_000) -> list[str]:
-    """The corpus's ``size`` most frequent words of 3 to 24 letters, counted over all texts.
+def ranked_words(docs: DataFrame) -> DataFrame:
+    """Every ``word`` of the corpus, and as its ``rank`` how many are at least as frequent.
 
     Credentials are left out, or a leaked password could pass for an ordinary word.
     """
@@ -69,94 +69,122 @@ def ranked_words(docs: DataFrame, size: int = 30_000) -> list[str]:
                 tokens = pc.ascii_split_whitespace(prose).flatten()
                 written, counts = tokens.value_counts().flatten()
                 words = pc.utf8_lower(pc.ascii_trim(written, string.punctuation))
-                usable = pc.match_substring_regex(words, r"^.{3,24}$")
-                table = pa.table({"word": words, "n": counts})
-                table = table.filter(pc.and_(usable, pc.utf8_is_alpha(words)))
+                table = pa.table({"word": words, "n": counts}).filter(pc.utf8_is_alpha(words))
                 totals = table.group_by("word", use_threads=False).aggregate([("n", "sum")])
                 yield [totals["word"].combine_chunks(), totals["n_sum"].combine_chunks()]
 
     texts = docs.select(whole_text().alias("text"))
     counts = map_partitions(texts, count_words, "word string, n bigint")
     totals = checkpoint(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    # Counted by the binary digits of their totals, in 64 rows at most, the words show which are
-    # too rare to compete. Otherwise every task would send its own best to the one that sorts.
-    digits = F.length(F.bin("n"))
-    classes = dict(sorted(totals.groupBy(digits).count().collect(), reverse=True))
-    enough = (least for least, seen in zip(classes, accumulate(classes.values())) if seen >= size)
-    top = totals.where(digits >= next(enough, 0)).orderBy(F.desc("n"), "word").limit(size)
-    return top.toArrow()["word"].to_pylist()
+    # N words have fewer than √(2N) different totals, so one task can put those in order.
+    rank = F.sum("count").over(Window.orderBy(F.desc("n"))).alias("rank")
+    return totals.join(lookup(totals.groupBy("n").count().select("n", rank)), "n").drop("n")
 
 
 def find_secrets(
-    docs: DataFrame, words: Sequence[str] = (), *, min_guesses_log10: float = 6.0
+    docs: DataFrame, words: DataFrame | None = None, *, min_guesses_log10: float = 6.0
 ) -> DataFrame:
     """Add ``secrets``, the spans found in each row's whole text, by start and then kind.
 
     Matches of the known shapes are always reported; their span is the whole match. Any other value
     in a credential context is a 'credential' if it takes 10 ** ``min_guesses_log10`` guesses for
-    an attacker who knows the ranked ``words``. Each span tells where its value starts, the value's
-    guess cost, and the patterns of its cheapest segmentation.
+    an attacker who knows the ``ranked_words``. Each span tells where its value starts, the value's
+    guess cost, and the patterns of its cheapest segmentation. Only rows with a value are shuffled.
 
     A null or empty text has no spans. Repeated rows get the same answer, an empty table stays
     empty, and a column of the same name is replaced.
     """
-    scanner = per_worker(docs.sparkSession, lambda: _Scanner(words, min_guesses_log10))
-    return with_text_fields(docs, lambda texts: [scanner().scan(texts)], f"secrets array<{_SPAN}>")
+    docs = docs.drop("secrets")
+    clean, suspects, spans = _scan(docs, words, min_guesses_log10)
+    rated = suspects.withColumn("secrets", spans).drop(*set(suspects.columns) - set(docs.columns))
+    return clean.withColumn("secrets", F.array().cast(f"array<{_SPAN}>")).unionByName(rated)
 
 
 def redact_secrets(
-    docs: DataFrame, words: Sequence[str] = (), *, min_guesses_log10: float = 6.0
+    docs: DataFrame, words: DataFrame | None = None, *, min_guesses_log10: float = 6.0
 ) -> DataFrame:
     """Mask in ``text`` the value of every span that ``find_secrets`` reports.
 
     All rows and columns stay, and a text without secrets is left as it is, null included.
     """
-    scanner = per_worker(docs.sparkSession, lambda: _Scanner(words, min_guesses_log10))
-
-    def redact(texts: pa.Array) -> list:
-        values = [[(s["value_start"], s["end"]) for s in spans] for spans in scanner().scan(texts)]
-        pairs = zip(texts, values)
-        return [[replace_spans(text.as_py(), spans) if spans else None for text, spans in pairs]]
-
-    name = unused_name(docs, "redacted")
-    return with_changed_text(with_text_fields(docs, redact, f"{name} string"), name)
-
-
-class _Scanner:
-    def __init__(self, words: Sequence[str], min_cost: float) -> None:
-        self.attacker, self.min_cost = GuessCost(words), min_cost
-        self.anything = "|".join([*(pattern for pattern, _ in SHAPES.values()), CONTEXT])
-
-    def scan(self, texts: pa.Array) -> list[list[dict]]:
-        """One linear pass picks the few texts that need a closer look."""
-        found = [[] for _ in range(len(texts))]
-        for row in np.flatnonzero(pc.match_substring_regex(texts, self.anything)).tolist():
-            found[row] = self._spans(texts[row].as_py())
-        return found
-
-    def _spans(self, text: str) -> list[dict]:
-        spans = [
-            self._rate(kind, match.start(), match)
-            for kind, (pattern, shortest) in SHAPES.items()
-            for match in re.finditer(pattern, text, re.ASCII)
-            if len(match[1]) >= shortest
-        ]
-        known = {(span["value_start"], span["end"]) for span in spans}
-        for match in re.finditer(CONTEXT, text, re.ASCII):
-            place, value = match.span(match.lastindex), match[match.lastindex]
-            if place not in known and not re.fullmatch(_REFERENCE, value):
-                span = self._rate("credential", place[0], match)
-                if span["guesses_log10"] >= self.min_cost:
-                    spans.append(span)
-        return sorted(spans, key=lambda span: (span["start"], KINDS.index(span["kind"])))
-
-    def _rate(self, kind: str, start: int, match: re.Match) -> dict:
-        cost, segments = self.attacker.cheapest(match[match.lastindex])
-        return {
-            "kind": kind,
-            "start": start,
-            "end": match.end(match.lastindex),
-            "value_start": match.start(match.lastindex),
-            "guesses_log10": cost,
-            "patterns": [segment.pattern for segment in segments],
-        }
+    clean, suspects, spans = _scan(docs, words, min_guesses_log10)
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, found: pa.Array) -> pa.Array:
+        values = ([(s["value_start"], s["end"]) for s in spans] for spans in found.to_pylist())
+        pairs = zip(texts.to_pylist(), values)
+        return pa.array([replace_spans(*each) if each[1] else None for each in pairs], pa.string())
+
+    name = unused_name(suspects, "redacted")
+    redacted = with_changed_text(suspects.withColumn(name, masked(whole_text(), spans)), name)
+    return clean.unionByName(redacted.drop(*set(suspects.columns) - set(docs.columns)))
+
+
+def _scan(
+    docs: DataFrame, words: DataFrame | None, min_cost: float
+) -> tuple[DataFrame, DataFrame, Column]:
+    """The rows without a value to rate, the others with working columns, and those rows' spans."""
+
+    @F.arrow_udf("boolean")
+    def is_suspect(texts: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(texts, _ANYTHING)
+
+    @F.arrow_udf("array<string>")
+    def word_keys(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_word_keys, texts.to_pylist()), pa.list_(pa.string()))
+
+    kind = DataType.fromDDL(f"array<{_SPAN}>")
+    arrow_type = to_arrow_type(kind)
+
+    @F.arrow_udf(kind)
+    def rated(texts: pa.Array, known: pa.Array) -> pa.Array:
+        attackers = (GuessCost(dict(ranks or [])) for ranks in known.to_pylist())
+        return pa.array(map(partial(_spans, min_cost), texts.to_pylist(), attackers), arrow_type)
+
+    row, ranks = unused_name(docs, "row"), unused_name(docs, "ranks")
+    clean, suspects = docs.where(~is_suspect(whole_text())), docs.where(is_suspect(whole_text()))
+    if words is None:
+        return clean, suspects, rated(whole_text(), F.lit(None).cast("map<string, bigint>"))
+    suspects = checkpoint(suspects.withColumn(row, F.monotonically_increasing_id()))
+    keys = checkpoint(suspects.select(row, F.explode(word_keys(whole_text())).alias("key")))
+    entries = F.collect_list(F.struct("word", "rank"))
+    known = (
+        salted_join(keys, words.withColumn("key", F.substring("word", 1, _KEY_LETTERS)), "key")
+        .groupBy(row)
+        .agg(F.map_from_entries(entries).alias(ranks))
+    )
+    return clean, suspects.join(known, row, "left"), rated(whole_text(), ranks)
+
+
+def _values(text: str) -> Iterator[tuple[str, int, re.Match]]:
+    """The kind, the start and the match of every value that is to be rated."""
+    known = set()
+    for kind, (pattern, shortest) in SHAPES.items():
+        for match in re.finditer(pattern, text, re.ASCII):
+            if len(match[1]) >= shortest:
+                known.add(match.span(1))
+                yield kind, match.start(), match
+    for match in re.finditer(CONTEXT, text, re.ASCII):
+        place, value = match.span(match.lastindex), match[match.lastindex]
+        if place not in known and not re.fullmatch(_REFERENCE, value):
+            yield "credential", place[0], match
+
+
+def _word_keys(text: str) -> list[str]:
+    """The first letters of every word that could be in one of the text's values."""
+    values = (each for *_, match in _values(text) for each in readings(match[match.lastindex]))
+    sizes = range(1, _KEY_LETTERS + 1)
+    parts = {value[at : at + n] for value in values for at in range(len(value)) for n in sizes}
+    return sorted(filter(str.isalpha, parts))
+
+
+def _spans(min_cost: float, text: str, attacker: GuessCost) -> list[dict]:
+    spans = []
+    for kind, start, match in _values(text):
+        cost, segments = attacker.cheapest(match[match.lastindex])
+        if kind in SHAPES or cost >= min_cost:
+            value_start, end = match.span(match.lastindex)
+            place = {"kind": kind, "start": start, "end": end, "value_start": value_start}
+            patterns = [segment.pattern for segment in segments]
+            spans.append({**place, "guesses_log10": cost, "patterns": patterns})
+    return sorted(spans, key=lambda span: (span["start"], KINDS.index(span["kind"])))

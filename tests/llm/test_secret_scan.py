@@ -1,13 +1,15 @@
 """Finding and rating secrets. Every password and key here is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 from functools import cache
+from itertools import combinations, groupby, pairwise, product
 
 import pytest
 
-from loanrisk.llm import plans
+from loanrisk.llm import guess_cost, plans
 from loanrisk.llm.guess_cost import GuessCost
 from loanrisk.llm.secret_scan import find_secrets, ranked_words, redact_secrets
 from loanrisk.sources.inputs import read_table
@@ -36,26 +38,52 @@ def shapes_by_hand(text):
         ("k9#k9#k9#k9#", ["repeat"]),
         ("mnopqrsJ7&c", ["walk", "brute"]),
         ("7Gp!xQ2v", ["brute"]),
+        ("7Gp!xQ2v#Lm9$Tz4^Hc8&Vn5*Jd3(Yb6)Kf0_X" * 3, ["repeat"]),
+        ("1234567890-=][poiuytrewqasdfghjkl;/.,mnbvcxz", ["walk"]),
     ],
 )
 def test_values_are_cut_into_their_patterns(value, patterns):
-    cost, segments = GuessCost(["marzipan"]).cheapest(value)
+    cost, segments = GuessCost({"marzipan": 1}).cheapest(value)
     assert [segment.pattern for segment in segments] == patterns
     assert "".join(value[segment.start : segment.end] for segment in segments) == value
     assert cost <= len(value)
 
 
 def test_the_cut_is_the_cheapest_of_all():
-    attacker, chance = GuessCost(["sword", "pas"]), random.Random(0)
+    attacker, chance = GuessCost({"sword": 1, "pas": 2}), random.Random(0)
     for _ in range(200):
         value = "".join(
-            chance.choices("pass word 19 84 asdf aaa abab Q ! 1.2. dragon".split(), k=5)
+            chance.choices("pass word 19 84 asdf ghjk fdsa aaa abab Q ! 1.2. dragon".split(), k=5)
         )
         options = [segment[1:] for segment in attacker.segments(value)]
+        options += [walk for layout in attacker.layouts for walk in all_walks(value, layout)]
         options += [(a, b, b - a) for b in range(len(value) + 1) for a in range(b)]
         assert attacker.cheapest(value)[0] == pytest.approx(least_cost(tuple(options), len(value)))
 
 
+def all_walks(value, layout):
+    for start, end in combinations(range(len(value) + 1), 2):
+        keys = [layout.get(sign, (9, 9)) for sign in value[start:end]]
+        moves = [(b[0] - a[0], b[1] - a[1]) for a, b in pairwise(keys)]
+        if len(keys) > 2 and set(moves) <= guess_cost._NEXT_KEY:
+            yield start, end, math.log10(len(layout) / 2 * len(keys) * 6 ** len([*groupby(moves)]))
+
+
+def test_repeats_are_all_runs_of_a_unit_that_is_no_repeat_itself():
+    chance = random.Random(2)
+    for _ in range(500):
+        value = "".join(chance.choices(["a", "b", "ab", "aab", "c"], k=chance.randrange(14)))
+        expected = {
+            (start, size, len(re.match(f"({unit})+", value[start:])[0]) // size)
+            for start in range(len(value))
+            for size in range(1, len(value) - start)
+            if value.startswith((unit := value[start : start + size]) * 2, start)
+            and unit not in (unit * 2)[1:-1]
+            and (start == 0 or value[start - 1] != unit[-1])
+        }
+        assert set(guess_cost._runs(value)) == expected
+
+
 @cache
 def least_cost(options, end):
     ending = (least_cost(options, a) + 1 + cost for a, b, cost in options if b == end)
@@ -80,20 +108,31 @@ def test_hard_values_are_masked_and_placeholders_and_odd_rows_are_left_alone(spa
         "x " * 200_000 + "token=" + "a1" * 5_000
     ]
     masked = [form.format("[REDACTED]") for form in forms] + ["x " * 200_000 + "token=[REDACTED]"]
-    result = redact_secrets(with_clashes(numbered(spark, harmless + leaked * 2)), ["wheelbarrow"])
+    words = ranked_words(numbered(spark, ["wheelbarrow"]))
+    result = redact_secrets(with_clashes(numbered(spark, harmless + leaked * 2)), words)
     expected = with_clashes(numbered(spark, harmless + masked * 2))
     assert result.orderBy("doc_id").collect() == expected.collect()
-    assert not any(row.secrets for row in find_secrets(expected, ["wheelbarrow"]).collect())
+    assert not any(row.secrets for row in find_secrets(expected, words).collect())
 
 
 def test_the_dictionary_ranks_all_words_but_no_credentials(spark):
     texts = ["Über über, ÜBER the the a x1y", None, "pwd=hushhush " * 9 + "and"]
-    assert ranked_words(with_clashes(numbered(spark, texts))) == ["über", "the", "and"]
-    assert ranked_words(numbered(spark, texts), 1) == ["über"]
+    ranks = dict(ranked_words(with_clashes(numbered(spark, texts))).collect())
+    assert ranks == {"über": 1, "the": 2, "a": 4, "and": 4}
     empty = numbered(spark, [])
     assert find_secrets(empty, ranked_words(empty)).count() == 0
 
 
+def test_the_attacker_knows_even_the_rarest_and_longest_word_of_the_corpus(spark):
+    rare = "donaudampfschifffahrtsgesellschaft"
+    frequent = " ".join(map("".join, product("bcjkqvwxyz", repeat=5)))
+    docs = numbered(spark, [frequent, frequent, rare, f"pwd: {rare}", f"pwd: {rare[::-1]}"])
+    found = find_secrets(docs, ranked_words(docs), min_guesses_log10=0).where("size(secrets) > 0")
+    known, unknown = (row.secrets[0] for row in found.orderBy("doc_id").collect())
+    assert (known.patterns, round(known.guesses_log10, 2)) == (["word"], 5)
+    assert unknown.guesses_log10 > 25
+
+
 def test_the_report_counts_and_digests_the_known_shapes(spark):
     data = data_folder("sf0.01")
     report = by_key(plans.secret_report(spark, data), "doc_id")
