@@ -29,7 +29,9 @@ PERSONAL = """
     SSN {ssn}|SSN: {ssn}|social security number {ssn}|{ssn}|passport {code}|passport number {code}
     Passport no. {code}|account number {code}|customer ID {code}|Ausweisnummer {code}
     passeport {code}|DNI {code}|IBAN {iban}|IBAN: {iban}|{calle}
-    account {account}|{account}|{account}|{account}
+    account {account}|{account}|{account}|{account}|Dr. {last}.|Mrs. {last},|Mr. {last} said
+    my name is {plain}|my name is {plain}|mein name ist {plain}|me llamo {plain}|name: {plain}
+    je m'appelle {plain}|dr. {quiet}|mr. {quiet}|mrs {quiet}|herr {quiet}|regards, {plain}
 """
 
 # Phrases with capitals and digits that are nobody's personal data.
@@ -40,16 +42,20 @@ IMPERSONAL = """
     in {year}|{number} {word}|{word} {number}|page {number}|{year}-{number}-{number}|{serial}
     {number}.{number}.{number}.{number}|+1 ({number}) {number}-{year}|{year} {year} {year} {year}
     {digest}|{digest}|{shout} {shout} {shout}|Contact Us|Privacy Policy|{word} said
+    dear|Dear|the name of|the author|signed|written by the|contact|please contact us|patient|named
+    the name is not|regards|sincerely|signed by|written in|name and|Name|then {word}|and {word}
 """
 
 # How a person who has been introduced is mentioned again, and how a thing is.
 MENTIONS = """
     {last}|{last}|{last} said|{last}'s|{lasts}|{loud}|with {last}|to {last}|. {last}|. {last}
     . {last}|in {last}'s|in {lasts}|from {last}|by {last}|at {last}'s|is {last}|of {last}
+    {quiet}|{quiet}|{quiet} said|and {last}|. Then {last}|. Later {last}|{last}.|{last},
 """
 THING_MENTIONS = """
     {thing}|{thing} said|{thing}'s|{sign}|{sign}!|with {thing}|to {thing}|. {thing}|. {thing}
     {thing} {thing} {thing}|{thing}. {thing}. {thing}.|{thing}, {thing}, {thing},|{sign} {sign}
+    and {thing}|. Then {thing}|. Later {thing}
 """
 
 WORDS_PER_EXAMPLE = 100
@@ -63,6 +69,13 @@ GIVEN_NAMES = """
 """.split()
 STREET_WORDS = "Street Road Avenue Lane Drive Boulevard".split()
 
+# What the beginning, middle and end of an invented syllable are drawn from.
+_SYLLABLE = (
+    [*"bcdfghjklmnprstvwxyz", *"br ch gr kr ng qu sch sm st th zh".split()],
+    [*"aeiouaeiouéöy", *"au ei ia oo ou".split()],
+    [*[""] * 8, *"klmnrt", *"ck ll ng rd th tz".split()],
+)
+
 
 def planted_examples(
     docs: DataFrame, *, examples: int = 5000, excerpt_chars: int = 2000, seed: int = 0
@@ -122,8 +135,7 @@ def _invent(chance: random.Random) -> dict:
     """For each slot of a phrase, its kind of personal data and a function that fills it."""
 
     def word() -> str:
-        parts = ("bcdfghjklmnprstvwz", "aeiou", ["", "", "l", "n", "r", "t"])
-        return "".join(map(chance.choice, parts * chance.randint(2, 3))).title()
+        return "".join(map(chance.choice, _SYLLABLE * chance.choice([1, 2, 2, 3]))).title()
 
     def digits(least: int, most: int) -> str:
         return "".join(chance.choices(string.digits, k=chance.randint(least, most)))
@@ -138,6 +150,8 @@ def _invent(chance: random.Random) -> dict:
         "last": ("name", lambda: last),
         "lasts": ("name", lambda: f"{last}s"),
         "loud": ("name", last.upper),
+        "quiet": ("name", last.lower),
+        "plain": ("name", f"{first} {last}".lower),
         "full": ("name", lambda: f"{first} {last}"),
         "given": ("name", lambda: f"{given} {last}"),
         "street": ("address", lambda: f"{digits(1, 4)} {word()} {chance.choice(STREET_WORDS)}"),

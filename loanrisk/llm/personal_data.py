@@ -74,7 +74,7 @@ def find_personal_data(docs: DataFrame, tagger: SkipChainCrf, min_belief: float
 
     A span has ``kind``, ``start``, ``end`` and ``belief``. Pattern matches are leftmost, do not
     overlap within a kind, and have belief 1. The tagger's spans need ``min_belief`` and give way
-    to any match that they overlap.
+    to any match that they overlap. A token whose best labels tie takes the first of ``LABELS``.
 
     A null or empty text has no spans. Repeated rows get the same answer, an empty table stays
     empty, and a column of the same name is replaced.

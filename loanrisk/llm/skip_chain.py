@@ -1,9 +1,11 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004) for personal data.
 
-Tokens that start with a capital or a digit are its variables; all others are fixed outside any
-entity and serve as features. Chain edges join neighbouring variables. Skip edges join the mentions
-of a word throughout a text, whatever their case and with or without a final s, so evidence at one
-mention reaches the others. The graph has loops, and is solved by loopy belief propagation.
+Its variables are the tokens that start with a capital or a digit, those that follow a word such as
+'dr' or 'name', and all other mentions of a word that does so or has a capital within a sentence.
+The rest are fixed outside any entity, and serve as features. Chain edges join neighbouring
+variables. Skip edges join the mentions of a word throughout a text, whatever their case and with or
+without a final s, so evidence at one mention reaches the others. The graph has loops, and is solved
+by loopy belief propagation.
 """
 
 import unicodedata
@@ -11,8 +13,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from loanrisk.llm.batches import bounds_of, ranges
+from loanrisk.llm.batches import bounds_of, owners, ranges
 from loanrisk.llm.components import merge_roots
 from loanrisk.llm.words import changes, hash_spans, runs_of, scramble
 
@@ -31,19 +35,31 @@ SKIP_DISTANCES = (1, 2)
 # Edges between neighbours one character apart, two characters apart, and between mentions.
 TIGHT, LOOSE, SKIP = range(3)
 
+# Words after which a name may stand without a capital, and how many tokens on it may end.
+CUE_WORDS = """
+    mr mrs ms dr prof dear name named author signed written contact sincerely regards patient herr
+    herrn frau monsieur madame mme appelle señor señora sr sra llamo
+""".split()
+CUE_REACH = 3
+
+# A mention speaks for a label if it believes in it this much without its skip edges.
+MIN_CUE_BELIEF = 0.7
+
 _OTHER, _LOWER, _UPPER, _DIGIT = range(4)
 
 
 class Alphabet:
-    """The class and lower case of each character. Those beyond U+FFFF only separate tokens."""
+    """The class and lower case of each character of the four planes that have letters."""
 
     def __init__(self) -> None:
         named = {"Lu": _UPPER, "Lt": _UPPER, "Nd": _DIGIT}
-        characters = [chr(point) for point in range(0x10000)]
+        characters = [chr(point) for point in range(0x40000)]
         categories = map(unicodedata.category, characters)
         classes = [named.get(each, _LOWER if each[0] in "LM" else _OTHER) for each in categories]
         self.classes = np.array(classes, np.uint8)
-        self.lowered = np.array([ord(each.lower()[0]) for each in characters], np.uint16)
+        self.lowered = np.array([ord(each.lower()[0]) for each in characters], np.uint32)
+        cues = np.array(list(map(ord, " ".join(CUE_WORDS))), np.uint32)
+        self.cue_words = hash_spans(cues, *runs_of(cues != ord(" ")))
 
 
 class TokenGraph:
@@ -58,7 +74,17 @@ class TokenGraph:
         words = hash_spans(lowered, starts, ends)
         first_tokens = np.searchsorted(starts, text_starts)
 
-        own = np.flatnonzero(classes[starts] >= _UPPER)
+        has_final_s = (lowered[ends - 1] == ord("s")) & (ends - starts > 2)
+        stems = hash_spans(lowered, starts, ends - has_final_s) + owners(first_tokens).view("u8")
+        follows_space = (starts - np.roll(ends, 1) == 1) & (points[starts - 1] == ord(" "))
+        stands_out = (classes[starts] == _UPPER) & follows_space
+        cues = np.flatnonzero(_among(words, alphabet.cue_words))
+        left_in_text = first_tokens[np.searchsorted(first_tokens, cues, "right")] - cues - 1
+        cue_distance = np.zeros(len(words), np.int8)
+        for distance in range(CUE_REACH, 0, -1):
+            cue_distance[cues[left_in_text >= distance] + distance] = distance
+        stands_out |= cue_distance > 0
+        own = np.flatnonzero((classes[starts] >= _UPPER) | _among(stems, stems[stands_out]))
         self.rows = np.searchsorted(first_tokens, own, "right") - 1
         self.starts, self.ends = (at[own] - text_starts[self.rows] for at in (starts, ends))
         first, last = first_tokens[self.rows], first_tokens[self.rows + 1] - 1
@@ -84,6 +110,8 @@ class TokenGraph:
 
         suffix = hash_spans(lowered, np.maximum(ends[own] - 4, starts[own]), ends[own])
         form, gap_before, gap_after = shape(0), gap(-1), gap(0)
+        cue = words[own - cue_distance[own]] * (cue_distance[own] > 0), cue_distance[own]
+        after_cue = words[own - np.maximum(cue_distance[own] - 1, 0)] * (cue_distance[own] > 1)
         self.features = _hash_features(
             (np.zeros_like(own),),
             (word(0),),
@@ -97,16 +125,15 @@ class TokenGraph:
             (word(2), shape(1), gap_after),
             (shape(-1), gap_before, form),
             (form, gap_after, shape(1)),
+            (*cue, form),
+            (*cue, after_cue),
         )
 
         follows = np.flatnonzero((np.diff(own) == 1) & (np.diff(self.rows) == 0))
         follows = follows[gap_after[follows] // 4 != ord("\n")]
         chains = [follows[gap_after[follows] % 4 == width] for width in (1, 2)]
-        stem_ends = ends[own] - (lowered[ends[own] - 1] == ord("s"))
-        stems = hash_spans(lowered, starts[own], stem_ends)
-        mentions = np.flatnonzero(self.ends - self.starts >= 3)
-        mentions = mentions[np.argsort(stems[mentions], kind="stable")]
-        groups, skips = np.cumsum(changes(stems[mentions], self.rows[mentions])), []
+        mentions = np.argsort(stems[own], kind="stable")
+        groups, skips = np.cumsum(changes(stems[own[mentions]])), []
         for distance in SKIP_DISTANCES:
             left = np.flatnonzero(groups[:-distance] == groups[distance:])
             skips.append(np.stack([mentions[left], mentions[left + distance]]))
@@ -174,17 +201,18 @@ class SkipChainCrf(NamedTuple):
         """Row, kind, start, end and least belief of each run of chained tokens with one label.
 
         Many mentions of a word can talk each other into a label. So it stands only if edges lead,
-        through tokens that share it, to one whose own features speak for it.
+        through tokens that share it, to one whose own sentence speaks for it.
         """
         scores = self.scores(self.numbers(graph))
-        cues = self._cues(scores, graph, min_belief)
-        beliefs, _ = propagate(scores, graph.edges, self.pairs, cues)
+        chains_only = [*graph.edges[:SKIP], tuple(side[:0] for side in graph.edges[SKIP])]
+        alone, _ = propagate(scores, chains_only, self.pairs)
+        beliefs, _ = propagate(scores + self._cues(alone, graph), graph.edges, self.pairs)
         certainty = beliefs.max(axis=0)
         labels = np.where(certainty >= min_belief, beliefs.argmax(axis=0), 0)
         left, right = np.hstack(graph.edges)
         agree = (labels[left] == labels[right]) & (labels[left] > 0)
         entities = merge_roots(np.arange(len(labels)), left[agree], right[agree])
-        labels *= np.isin(entities, entities[(scores.argmax(axis=0) == labels) & (labels > 0)])
+        labels *= np.isin(entities, entities[labels.choose(alone) >= MIN_CUE_BELIEF])
         continues = np.zeros(len(labels) + 1, bool)
         for left, right in graph.edges[:SKIP]:
             continues[right] = labels[left] == labels[right]
@@ -201,31 +229,27 @@ class SkipChainCrf(NamedTuple):
             for first, last in zip(firsts, lasts)
         ]
 
-    def _cues(self, scores: np.ndarray, graph: TokenGraph, min_belief: float) -> np.ndarray:
+    def _cues(self, alone: np.ndarray, graph: TokenGraph) -> np.ndarray:
         """For each variable, the skip message of the mention of its word that is surest of a label.
 
-        Without it, many bare mentions agree on being outside before the cue has reached them.
+        All mentions of the word share this potential. Without it, a few bare ones outvote the cue.
         """
-        left, right = graph.edges[SKIP]
-        alone, _ = propagate(scores, [*graph.edges[:SKIP], (left[:0], right[:0])], self.pairs)
-        words = merge_roots(np.arange(len(graph.rows)), left, right)
+        words = merge_roots(np.arange(len(graph.rows)), *graph.edges[SKIP])
         certainty = alone[1:].max(axis=0)
         order = np.lexsort([-certainty, words])
         surest = order[np.searchsorted(words[order], words)]
         messages = np.log(np.exp(self.pairs[SKIP]) @ alone[:, surest])
-        return messages * (certainty[surest] >= min_belief)
+        is_other = surest != np.arange(len(words))
+        return messages * (is_other & (certainty[surest] >= MIN_CUE_BELIEF))
 
 
 def propagate(
-    scores: np.ndarray,
-    edges: Sequence[tuple[np.ndarray, np.ndarray]],
-    pairs: np.ndarray,
-    cues: np.ndarray | None = None,
+    scores: np.ndarray, edges: Sequence[tuple[np.ndarray, np.ndarray]], pairs: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sum-product message passing until no message moves. It is exact where the graph is a tree.
 
     A variable speaks again only when it has heard something new, so evidence travels any distance
-    at little cost to the rest of the graph. ``cues`` is what each first says along its skip edges.
+    at little cost to the rest of the graph.
 
     Returns each variable's belief in each label, and the expected label pairs per edge type.
     """
@@ -240,10 +264,6 @@ def propagate(
     sender_bounds = bounds_of(degrees)
     messages, totals = np.zeros((len(scores), len(senders)), scores.dtype), scores.copy()
     due, sent = np.arange(len(senders)), np.zeros(len(senders), scores.dtype)
-    if cues is not None:
-        skips = due[route_bounds[2 * SKIP] :]
-        messages[:, skips] = cues[:, senders[skips]]
-        np.add.at(totals.T, senders[back[skips]], messages[:, skips].T)
 
     def offers(numbers: np.ndarray) -> list[np.ndarray]:
         others = totals.take(senders[numbers], axis=1) - messages.take(back[numbers], axis=1)
@@ -267,6 +287,10 @@ def propagate(
     return _softmax(totals), np.stack(expected)
 
 
+def _among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.is_in(hashes, pa.array(wanted)).to_numpy(zero_copy_only=False)
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(np.maximum(scores - scores.max(axis=0), -60))
     return odds / odds.sum(axis=0)

@@ -105,6 +105,46 @@ def test_one_cue_reaches_any_number_of_bare_mentions(tagger, bare, mentions):
     assert tagged(tagger, [text, bare * mentions]) == names
 
 
+# Written by hand, with the personal data in brackets. The tagger has to get the first six right.
+MARKED_SENTENCES = """
+    It was Dr. [Quillon]. Later [quillon] left and [Quillon] came.
+    Dr. [Li] said so. Then [Li] left.
+    my name is [john smith]
+    my name is [محمد علي]
+    We asked Dr. [𠮷田] and then [𠮷田] left.
+    please contact us if the name is not on the list
+    Mrs. [Okonkwo] opened the meeting, and [Okonkwo] closed it.
+    The parcel went to [17 Harbour Road] on Monday.
+    Her passport number [K4471902] had expired in March.
+    Dear [Ingrid Solberg], thank you for your letter about the Spring Fair.
+    Gestern traf Frau [Brandstätter] in Hamburg ein.
+    Bonjour, je m'appelle [Odile Ferrand] et je travaille à Lyon.
+    Hola, me llamo [Ximena Quiroga] y vivo cerca de Sevilla.
+    [Peter Vance] met [Tamsin Oyelaran] in Berlin.
+    The report was written by [Kofi Annandale] for the Water Board.
+    According to [Haldane], the bridge will open in 2031.
+    The Pacific Ocean is larger than the Atlantic Ocean.
+    Chapter 12 of the User Guide explains Version 3.0.
+    Our patient [Rosalind Achterberg] has SSN [078-05-1120].
+    thanks to [priya] for the review
+""".strip().splitlines()
+
+
+def test_sentences_written_by_hand(tagger):
+    texts, truth = [re.sub(r"[][]", "", marked) for marked in MARKED_SENTENCES], set()
+    for row, marked in enumerate(MARKED_SENTENCES):
+        spans = enumerate(re.finditer(r"\[.*?\]", marked))
+        truth.update((row, span.start() - 2 * n, span.end() - 2 * n - 2) for n, span in spans)
+    found = {(row, start, end) for row, _, start, end in tagged(tagger, texts)}
+    assert not [span for span in found ^ truth if span[0] < 6]
+    assert len(found & truth) >= 0.9 * len(found) and len(found & truth) >= 0.8 * len(truth)
+
+
+def test_labels_that_tie_leave_a_token_outside(tagger):
+    undecided = tagger._replace(weights=0 * tagger.weights, pairs=0 * tagger.pairs)
+    assert undecided.spans(TokenGraph(["Dr. Quillon"], Alphabet()), min_belief=0) == []
+
+
 def test_matches_equal_those_of_the_plain_patterns(spark, tagger):
     chance = random.Random(1)
     parts = "a b.c @ @x.y . - + +4 ( ) 0 25 256. 1.2. 007 4111 1111 é 4111111111111111".split()
