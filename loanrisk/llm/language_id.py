@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from loanrisk.functions.numeric import nested_literal
 from loanrisk.llm.batches import per_worker, whole_text, with_text_fields
 from loanrisk.llm.skew import draw_limit
-from loanrisk.operators.small_tables import rows_if_few
 from loanrisk.workspace import checkpoint
 
 UNDETERMINED = "und"
@@ -26,11 +25,9 @@ MIN_MARGIN = 0.01
 # A long text would soon be its own best dictionary, so each block is compressed by itself.
 BLOCK_BYTES = 4096
 
-# Below this margin, or this many bytes of lead, the slow and thorough parser has the last word.
-CLOSE_MARGIN, CLOSE_BYTES = 0.08, 16
+# How hard zstandard looks for matches. Less than this misjudges short texts, and more gains little.
+EFFORT = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 4, "search_log": 3}
 
-_FAST = {"strategy": zstandard.STRATEGY_DFAST, "min_match": 4}
-_THOROUGH = {"strategy": zstandard.STRATEGY_BTULTRA, "min_match": 3, "search_log": 5}
 _SNIPPET_CHARS = 256
 
 # zstandard stores a block as it is unless that saves several bytes. This always does.
@@ -45,13 +42,13 @@ def fit_dictionaries(
     texts_per_language: int = 512,
     excerpt_chars: int = 4096,
     dictionary_bytes: int = 2**18,
-    max_languages: int = 256,
+    max_texts: int = 2**15,
 ) -> dict[str, bytes]:
     """Build a dictionary for each ``lang``, most frequent language first.
 
     The sample is bounded: up to ``excerpt_chars`` from each of ``texts_per_language`` distinct
-    texts, chosen by hash. Rows without a label or without a letter are passed over, and copies
-    count once. More than ``max_languages`` labels raise a ValueError.
+    texts, chosen by hash. Very many languages share ``max_texts`` evenly, with one each at least.
+    Rows without a label or without a letter are passed over, and copies count once.
     """
     texts = (
         labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
@@ -59,10 +56,8 @@ def fit_dictionaries(
         .withColumn("draw", F.xxhash64("text"))
     )
     draws = checkpoint(texts.select("lang", "draw").distinct())
-    sizes = rows_if_few(draws.groupBy("lang").count(), max_languages)
-    if sizes is None:
-        raise ValueError(f"The labels name more than {max_languages} languages")
-
+    sizes = draws.groupBy("lang").count().collect()
+    texts_per_language = max(min(texts_per_language, max_texts // max(len(sizes), 1)), 1)
     limits = {lang: draw_limit(texts_per_language, count) for lang, count in sizes}
     likely = draws.where(
         F.col("draw") <= nested_literal(limits, "map<string, long>")[F.col("lang")]
@@ -116,8 +111,7 @@ class _Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes], min_margin: float) -> None:
         self.languages, self.min_margin = list(dictionaries), min_margin
         contents = [*dictionaries.values(), b""][: max(2, len(dictionaries))]
-        self.fast = [_compressor(content, _FAST) for content in contents]
-        self.thorough = [_compressor(content, _THOROUGH) for content in contents]
+        self.compressors = list(map(_compressor, contents))
 
     def classify(self, text: str) -> tuple[str, float, bool]:
         has_letter = any(map(str.isalpha, text))
@@ -125,24 +119,21 @@ class _Classifier:
             return UNDETERMINED, 0.0, not has_letter
         data = _normalize(text)
         blocks = [data[at : at + BLOCK_BYTES] + _FILLER for at in range(0, len(data), BLOCK_BYTES)]
-        for compressors in (self.fast, self.thorough):
-            sizes = [sum(map(len, map(each.compress, blocks))) for each in compressors]
-            best = min(range(len(self.languages)), key=sizes.__getitem__)
-            runner_up = min(sizes[:best] + sizes[best + 1 :])
-            lead = max(runner_up - sizes[best], 0)
-            if lead >= max(CLOSE_BYTES, CLOSE_MARGIN * runner_up):
-                break
+        sizes = [sum(map(len, map(each.compress, blocks))) for each in self.compressors]
+        best = min(range(len(self.languages)), key=sizes.__getitem__)
+        runner_up = min(sizes[:best] + sizes[best + 1 :])
+        lead = max(runner_up - sizes[best], 0)
         return self.languages[best], lead / runner_up, lead / runner_up < self.min_margin
 
 
-def _compressor(content: bytes, effort: Mapping[str, int]) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         window_log=(len(content) + BLOCK_BYTES).bit_length(),
         hash_log=16,
         chain_log=16,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
-        **effort,
+        **EFFORT,
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)

@@ -52,7 +52,7 @@ def nearest_neighbours(
     at most 64 projections for each of at most 4,096 cells; all rows are searched.
 
     - Rows with a null id, or a null, empty, zero or not wholly finite vector, take no part.
-    - Shorter vectors are padded with zeros.
+    - Shorter vectors are padded with zeros, and very long ones are read whole.
     - Ties go to the smaller id. No query finds a row with its own id.
     - Repeated rows are separate candidates. A repeated query id asks once, by its greatest vector.
     - With fewer than k candidates all are returned, so an empty table gives an empty result.

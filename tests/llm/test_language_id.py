@@ -1,11 +1,13 @@
 """Language identification on held-out documents and on odd rows."""
 
+import re
 import zlib
 
 import pytest
+import zstandard
 
 from loanrisk.llm import plans
-from loanrisk.llm.language_id import drop_rejected, fit_dictionaries, identify_language
+from loanrisk.llm.language_id import EFFORT, drop_rejected, fit_dictionaries, identify_language
 from loanrisk.sources.inputs import read_table
 from tests.llm.support import documents, numbered, with_clashes
 from tests.support import by_key, data_folder
@@ -36,12 +38,41 @@ def test_held_out_documents_get_their_language_and_are_not_rejected(spark, scale
     assert not [row for row in held_out if row.rejected and len(set(row.text.split())) > 10]
 
 
+def compressed_size(text, content):
+    words = re.sub("[\0-`{-\x7f]+", " ", f" {text.lower()} ").encode()
+    settings = zstandard.ZstdCompressionParameters(
+        window_log=(len(content) + 4096).bit_length(),
+        hash_log=16,
+        chain_log=16,
+        format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        write_content_size=False,
+        **EFFORT,
+    )
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
+    return sum(len(compress(words[n : n + 4096] + bytes(32))) for n in range(0, len(words), 4096))
+
+
+def test_language_and_margin_are_those_of_compressing_with_every_dictionary(spark):
+    docs = read_table(spark, data_folder("sf0.001"), "documents")
+    fitted = fit_dictionaries(docs.where("doc_id % 2 = 0"))
+    for row in identify_language(docs, fitted).collect():
+        sizes = {lang: compressed_size(row.text, content) for lang, content in fitted.items()}
+        least, second, *_ = sorted(sizes.values())
+        assert (row.lang_pred, row.score) == (min(sizes, key=sizes.get), (second - least) / second)
+
+
 def test_only_labelled_distinct_texts_with_letters_are_learnt_from(spark, dictionaries):
     assert list(dictionaries) == ["en", "de"]
     assert dictionaries["de"].count(b"wetter") == 1
     assert fit_dictionaries(numbered(spark, [])) == {}
-    with pytest.raises(ValueError, match="more than 1 languages"):
-        fit_dictionaries(documents(spark, [(1, "a", "en"), (2, "b", "de")]), max_languages=1)
+
+
+def test_any_number_of_languages_share_the_bounded_sample(spark):
+    rows = [(n, f"{chr(0x4E00 + n)} {chr(0x4E00 + n // 3) * 9}", f"l{n // 3}") for n in range(900)]
+    dictionaries = fit_dictionaries(documents(spark, rows), max_texts=100)
+    assert len(dictionaries) == 300 and max(map(len, dictionaries.values())) < 40
 
 
 def test_odd_texts_have_a_defined_answer(spark, dictionaries):
