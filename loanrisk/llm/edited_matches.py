@@ -1,190 +1,126 @@
-"""Seed matches for edited passages, with every earlier document that can be their source.
+"""Seed matches for edited passages, with whichever earlier document is their source.
 
 Matching each holder of a frequent line with all the others would square their number. But a passage
 begins and ends with a seed, and its source has most of the words between. So documents meet on
-pairs of seeds that lie a passage apart, and are matched only if the words between allow it.
+*stretches*, from one block of shared seeds to another a passage away, and bring those words along.
+
+A stretch seeks a source if one of its ends is untraced. The holders of two ends are searched in
+tiles of bounded size, and in rounds: the shortest stretches first, then all, then ever more tiles.
+Whatever a round has traced seeks no more. Where very many seek, those are first set aside whose
+words are too new for all earlier holders together.
 """
 
-import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanrisk.llm.batches import flat_lists, gather, map_partitions, owners, ranges, text_slices
+from loanrisk.llm.batches import (
+    binary_array,
+    bounds_of,
+    byte_lengths,
+    flat_bytes,
+    flat_lists,
+    gather,
+    map_partitions,
+    owners,
+    ranges,
+    slices,
+    text_slices,
+)
 from loanrisk.llm.checkpoints import settle
+from loanrisk.llm.shared_seeds import DEEP, UNTRACED, Records, shared_seeds, word_depths
 from loanrisk.llm.skew import salted_join
+from loanrisk.llm.stretch_search import PassageRules, Pieces, unpacked
 from loanrisk.llm.words import Words, changes, scramble
 from loanrisk.operators.small_tables import lookup
 
-# The seeds are shuffled in so many parts, one after the other, to need less disk at a time.
-SEED_PARTS = 4
-TEXT_BYTES_PER_TASK = 16_000_000
-
-# Seeds that first occur within the same so many words share a label, and are paired as one.
-LABEL_WORDS = 32
-
-# The words of a stretch are marked in so many 64-bit numbers.
-MASK_LONGS = 16
-
-
-class SeedShape(NamedTuple):
-    """A seed is ``head`` words and then ``tail`` words, with or without one word between."""
-
-    head: int
-    tail: int
-
-    @classmethod
-    def covering(cls, min_words: int, min_identity: float) -> "SeedShape":
-        """The longest shape that every passage shares with its source, however its edits lie.
-
-        The two runs of equal words at either end of a passage pay for two edits, so they hold a
-        seed if the longest two runs without one could not.
-        """
-        edit_cost, edits = min_identity / (1 - min_identity), min_words * (1 - min_identity)
-
-        def is_certain(head: int, tail: int) -> bool:
-            seedless_run = max(head - 1, head / 2 + tail - 1)
-            seedless_words = (seedless_run + 1) * edits + head + tail - 1
-            return seedless_words < min_words and 2 * head + tail - 2 <= 2 * edit_cost
+# Overlapping seeds of one label form a block. One that would be longer than this is several.
+BLOCK_WORDS = 64
 
-        shapes = (cls(head, tail) for head in range(1, min_words) for tail in range(1, head + 1))
-        return max((shape for shape in shapes if is_certain(*shape)), key=sum, default=cls(1, 0))
+STRETCHES_PER_TILE = 2048
 
-    def seeds(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """For each form: the seeds' hashes, the numbers of their first words, and their width."""
-        size, text_ends = sum(self), words.bounds[1:][owners(words.bounds)]
-        factors = scramble(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
-        for gap in range(2 if self.tail else 1):
-            count = max(len(text_ends) - size - gap + 1, 0)
-            shifts = [at + gap * (at >= self.head) for at in range(size)]
-            hashes = sum(words.hashes[at : at + count] * by for at, by in zip(shifts, factors))
-            firsts = np.flatnonzero(np.arange(count) + size + gap <= text_ends[:count])
-            yield hashes[firsts].view(np.int64), firsts, size + gap
+# A stretch within its document, all in words. The inner ones lie between its two blocks.
+_EDGES = ("start", "length", "inner_start", "inner_end")
+_STRETCH = ("ends", "doc_id", "start", "length")
+_STRETCH_FIELDS = "ends bigint, doc_id bigint, start int, length int"
+_OPEN_FIELDS, _SEEKS = "open_start boolean, open_end boolean", "(open_start OR open_end)"
 
 
 def edited_matches(
-    texts: DataFrame,
-    known: DataFrame,
-    shape: SeedShape,
-    min_words: int,
-    min_identity: float,
-    max_gap: int,
+    texts: DataFrame, known: DataFrame, rules: PassageRules, max_gap: int
 ) -> DataFrame:
-    """Match the seeds outside the ``known`` passages with each source that may share a passage.
+    """Match the seeds of the passages that reach beyond the ``known`` ones.
 
-    A row has ``doc_id``, ``place``, ``source_doc_id``, ``source_place`` and the seed's ``count``.
-    ``max_gap`` is the most words that an alignment can have between two seeds.
+    A row has ``doc_id``, ``place``, ``source_doc_id``, ``source_place`` and the ``count`` of those
+    that may have the same source. ``max_gap`` is the most words between two seeds of an alignment.
     """
-    spans = lookup(gather(known, ["doc_id"], "start", "end"))
-    marked = texts.join(spans, "doc_id", "left").withColumn(
-        "members", F.coalesce("members", F.array())
-    )
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    tasks = math.ceil(size / TEXT_BYTES_PER_TASK)
-    parts = [settle(_sought_seeds(marked, shape, part, tasks)) for part in range(SEED_PARTS)]
-    seeds = reduce(DataFrame.union, parts)
-
-    # A passage ends at most this many words beyond its seeds, both ends together.
-    margin = max(sum(shape) - 2, 0)
+    marked = _with_traced_spans(texts, known)
     # A longer passage can be cut at seeds into stretches, one of which is as alike as the whole.
-    stretches = _shared_stretches(seeds, min_words - margin, 2 * min_words + max_gap)
-    pairs = _alike_pairs(settle(_with_masks(stretches, texts)), min_identity, margin)
-    offered = seeds.selectExpr("seed", "doc_id AS source_doc_id", "place AS source_place")
-    return seeds.where("seeks").join(pairs, "doc_id").join(offered, ["source_doc_id", "seed"])
-
-
-def _sought_seeds(marked: DataFrame, shape: SeedShape, part: int, tasks: int) -> DataFrame:
-    """Of one part of the seeds, each that ``seeks`` a source, and the same in earlier documents."""
-
-    def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in text_slices(batches):
-            words = Words(batch["text"])
-            rows, traced = owners(words.bounds), _within(words, batch["members"])
-            for seeds, firsts, width in shape.seeds(words):
-                chosen = np.flatnonzero(seeds % SEED_PARTS == part)
-                task = (seeds[chosen] // SEED_PARTS % tasks).astype(np.min_scalar_type(tasks))
-                order = np.argsort(task, kind="stable")
-                seeds, firsts, task = seeds[chosen[order]], firsts[chosen[order]], task[order]
-                places = firsts - words.bounds[rows[firsts]]
-                untraced = ~(traced[firsts] & traced[firsts + width - 1])
-                ids, heads = batch["doc_id"].to_numpy()[rows[firsts]], np.flatnonzero(changes(task))
-                bounds = np.append(heads, len(task))
-                columns = seeds, ids, places, np.full(len(ids), width), untraced
-                yield [task[heads], *(pa.ListArray.from_arrays(bounds, each) for each in columns)]
-
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        if not (held := list(batches)):
-            return
-        lists = pa.concat_batches(held).columns[1:]
-        columns = [each.flatten().to_numpy(zero_copy_only=False) for each in lists]
-        order = np.argsort(columns[0])
-        opens = changes(columns[0][order])
-        order = order[~(opens & np.roll(opens, -1))]
-        order = order[np.lexsort([column[order] for column in columns[2::-1]])]
-        seeds, ids, places, widths, untraced = (column[order] for column in columns)
-        bounds = np.append(np.flatnonzero(changes(seeds)), len(seeds))
-        groups = owners(bounds)
-        first = bounds[groups]
-        seeks = untraced & (ids > ids[first])
-        last_seeker = np.maximum.reduceat(np.where(seeks, ids, ids[first]), bounds[:-1])[groups]
-        labels = scramble(ids[first].view(np.uint64)).view(np.int64) + places[first] // LABEL_WORDS
-        columns = seeds, labels, ids, places, places + widths, seeks, np.diff(bounds)[groups]
-        yield [column[seeks | (ids < last_seeker)] for column in columns]
-
-    packed = (
-        "task int, seed array<bigint>, doc_id array<bigint>, place array<int>, width array<int>, "
-        "untraced array<boolean>"
-    )
-    fields = (
-        "seed bigint, label bigint, doc_id bigint, place int, end int, seeks boolean, count bigint"
-    )
-    dealt = map_partitions(marked, sow, packed).repartitionById(tasks, "task")
-    return map_partitions(dealt, sift, fields)
-
-
-def _within(words: Words, spans: pa.Array) -> np.ndarray:
-    """Whether each word starts within one of its text's spans of code points."""
-    spans, bounds = flat_lists(spans)
-    points = words.text_starts[owners(words.bounds)] + words.code_points_before(words.starts)
-    shift = words.text_starts[owners(bounds)]
-    limit = words.text_starts[owners(bounds) + 1]
-    first, last = (
-        np.searchsorted(points, np.minimum(shift + edge.to_numpy(), limit))
-        for edge in spans.flatten()
+    widest = 2 * rules.min_words + max_gap
+    stretches = _shared_stretches(shared_seeds(marked, rules.shape, widest), rules, widest)
+    tiles = F.ceil(F.col("count") / STRETCHES_PER_TILE)
+    tile = F.when(F.col("is_first"), 0).otherwise(F.pmod(F.xxhash64(*_STRETCH), tiles))
+    sources = settle(_with_words(stretches, marked)).withColumns({"tile": tile, "tiles": tiles})
+
+    waiting = settle(_hopeful(sources, rules))
+    found, tried = [settle(_search_tiles(_shortest(waiting), sources, range(1), rules))], range(0)
+    while True:
+        tried = range(tried.stop, max(4 * tried.stop, 1))
+        waiting = settle(_still_open(waiting.where(F.col("tiles") > tried.start), found[-1], rules))
+        if waiting.isEmpty():
+            every = reduce(DataFrame.union, found)
+            return every.select("doc_id", "source_doc_id", "count", F.inline("seeds"))
+        found.append(settle(_search_tiles(waiting, sources, tried, rules)))
+
+
+def _with_traced_spans(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Add what the known passages cover. A whole verbatim copy has nothing to seek or to offer."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    verbatim = F.when(F.col("n_edits") == 0, F.col("end") - F.col("start"))
+    spans = (
+        known.withColumn("opens", (F.col("start") > reached + 1).cast("int"))
+        .withColumn("span", F.coalesce(F.sum("opens").over(in_order), F.lit(0)))
+        .groupBy("doc_id", "span")
+        .agg(F.struct(F.min("start"), F.max("end")).alias("edges"), F.max(verbatim).alias("copied"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list("edges")).alias("traced"), F.max("copied").alias("copied"))
     )
-    within = np.zeros(len(points), bool)
-    within[ranges(first, last - first)] = True
-    return within
-
-
-def _shared_stretches(seeds: DataFrame, shortest: int, widest: int) -> DataFrame:
-    """Stretches from one block of seeds to another, whose two ``ends`` another document has too."""
-    in_label = Window.partitionBy("doc_id", "label").orderBy("place", "end")
-    is_apart = F.col("place") > F.lag("end", default=-1).over(in_label)
-    blocks = settle(
-        seeds.repartition("doc_id")
-        .withColumn("is_apart", is_apart.cast("int"))
-        .withColumn("block", F.sum("is_apart").over(in_label))
-        .groupBy("doc_id", "label", "block")
-        .agg(F.min("place").alias("low"), F.max("end").alias("high"), F.max("seeks").alias("seeks"))
-    )
-    stretches = (
-        blocks.alias("a")
-        .join(blocks.alias("b"), "doc_id")
-        .where(f"b.high - a.low >= {shortest} AND b.low - a.high <= {widest}")
-        .selectExpr(
-            "doc_id",
-            "xxhash64(a.label, b.label) AS ends",
-            "a.seeks AND b.seeks AS seeks",
-            "array(a.low, a.high, b.low, b.high) AS edges",
-        )
+    return (
+        texts.join(lookup(spans), "doc_id", "left")
+        .where("copied IS NULL OR copied < length(text)")
+        .select("doc_id", "text", F.coalesce("traced", F.array()).alias("traced"))
     )
+
+
+def _shared_stretches(seeds: DataFrame, rules: PassageRules, widest: int) -> DataFrame:
+    """The stretches that seek a source and share their ``ends`` with an earlier one, and those."""
+    (before, after), size = rules.shape.margins, sum(rules.shape)
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        records = Records.joined(map(Records.unpacked, batches))
+        ids, labels, low, high, depths = _blocks(records, size)
+        places = (np.cumsum(changes(ids)) << 32) + low
+        first = np.searchsorted(places, places - BLOCK_WORDS)
+        counts = np.searchsorted(places, places - low + high + widest, "right") - first
+        for some in slices(np.arange(len(ids)), counts):
+            a, b = np.repeat(some, counts[some]), ranges(first[some], counts[some])
+            # A source is shorter than its passage if words were added to that.
+            is_long = high[b] + after - low[a] + before >= rules.min_words * rules.min_identity
+            a, b = a[is_long], b[is_long]
+            start = low[a] - before
+            length, ends = high[b] + after - start, labels[a] << np.uint64(32) | labels[b]
+            may_seek = (np.maximum(depths[a], depths[b]) != DEEP) & (length >= rules.min_words)
+            is_open = (may_seek & (depths[block] == UNTRACED) for block in (a, b))
+            inner = high[a] - start, low[b] - start
+            yield [ends.view(np.int64), ids[a], start, length, *inner, *is_open]
+
+    fields = f"{_STRETCH_FIELDS}, inner_start int, inner_end int, {_OPEN_FIELDS}"
+    stretches = map_partitions(seeds, pair, fields).selectExpr("*", f"{_SEEKS} AS seeks")
     shared = settle(
         stretches.groupBy("ends")
         .agg(
@@ -194,46 +130,173 @@ def _shared_stretches(seeds: DataFrame, shortest: int, widest: int) -> DataFrame
         )
         .where("first < last_seeker")
     )
-    return salted_join(stretches, lookup(shared), "ends", counts=shared)
+    return (
+        salted_join(stretches, shared, "ends", counts=shared)
+        .where("seeks OR doc_id < last_seeker")
+        .withColumn("is_first", F.col("doc_id") == F.col("first"))
+    )
 
 
-def _with_masks(stretches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Mark the words of each stretch by their hashes: ``all`` of them, and the ``inner`` ones."""
+def _blocks(seeds: Records, size: int) -> list[np.ndarray]:
+    """Each block's document, label, range of words and depth, in the order of the texts."""
+    seeds = seeds.take(np.lexsort([seeds.keys, seeds.doc_ids]))
+    low = seeds.places
+    high = low + size + (seeds.keys & np.uint64(1)).view(np.int64)
+    opens = changes(seeds.doc_ids, seeds.names) | (low > np.roll(high, 1))
+    heads = np.flatnonzero(opens | changes((low - low[opens][np.cumsum(opens) - 1]) // BLOCK_WORDS))
+    reached, depths = np.maximum.reduceat(high, heads), np.minimum.reduceat(seeds.depths, heads)
+    columns = seeds.doc_ids[heads], seeds.names[heads], low[heads], reached, depths
+    order = np.lexsort([low[heads], columns[0]])
+    return [column[order] for column in columns]
 
-    def mask(bits: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.Array:
-        counts, marks = np.maximum(high - low, 0), np.zeros((len(low), 64 * MASK_LONGS), bool)
-        marks[np.repeat(np.arange(len(low)), counts), bits[ranges(low, counts)]] = True
-        bounds = np.arange(len(low) + 1) * MASK_LONGS
-        return pa.ListArray.from_arrays(bounds, np.packbits(marks).view(np.int64))
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _with_words(stretches: DataFrame, marked: DataFrame) -> DataFrame:
+    """Add 31 bits of the hash of each of a stretch's ``words``, and one for whether it is traced."""
+    carried = ("ends", *_EDGES, "open_start", "open_end", "is_first", "count")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in text_slices(batches):
             words, (members, bounds) = Words(batch["text"]), flat_lists(batch["members"])
-            bits, holders = (words.hashes % (64 * MASK_LONGS)).astype(np.int16), owners(bounds)
-            for start, end in pairwise([*range(0, len(members), 4096), len(members)]):
-                rows, (ends, seeks, edges) = holders[start:end], members[start:end].flatten()
-                edges = edges.flatten().to_numpy().reshape(-1, 4).T + words.bounds[rows]
-                low, inner_low, inner_high, high = np.minimum(edges, words.bounds[rows + 1])
-                masks = mask(bits, low, high), mask(bits, inner_low, inner_high)
-                yield [batch["doc_id"].take(rows), ends, seeks, high - low, *masks]
-
-    per_document = gather(stretches, ["doc_id"], "ends", "seeks", "edges").join(texts, "doc_id")
-    fields = (
-        "doc_id bigint, ends bigint, seeks boolean, length int, "
-        "all array<bigint>, inner array<bigint>"
+            is_traced = word_depths(words, batch["traced"], 0) != UNTRACED
+            marks, holders = words.hashes.astype(np.uint32) << 1 | is_traced, owners(bounds)
+            starts, lengths = (members.field(name).to_numpy() for name in _EDGES[:2])
+            for some in slices(np.arange(len(members)), lengths):
+                rows = np.repeat(holders[some], lengths[some])
+                places = ranges(starts[some], lengths[some]) + words.bounds[rows]
+                taken = marks.take(places, mode="clip")
+                # Margins that reach beyond their text are filled with a word that no other has.
+                beyond = (places < words.bounds[rows]) | (places >= words.bounds[rows + 1])
+                taken[beyond] = scramble(batch["doc_id"].to_numpy()[rows[beyond]].view(np.uint64))
+                packed = binary_array(taken, bounds_of(lengths[some]))
+                yield [batch["doc_id"].take(holders[some]), *members.take(some).flatten(), packed]
+
+    edges = ", ".join(f"{name} int" for name in _EDGES)
+    flags = f"{_OPEN_FIELDS}, is_first boolean"
+    fields = f"doc_id bigint, ends bigint, {edges}, {flags}, count bigint, words binary"
+    per_document = gather(stretches, ["doc_id"], *carried).join(marked, "doc_id")
+    return map_partitions(per_document, cut, fields)
+
+
+def _hopeful(stretches: DataFrame, rules: PassageRules) -> DataFrame:
+    """The seekers, less those in a crowd that bring too many words, or pairs of them, of their own.
+
+    An edit accounts for one word that no source has, or for two such pairs. A new pair at either
+    end shortens the stretch, which may leave it too short.
+    """
+    seekers = stretches.where(f"{_SEEKS} AND NOT is_first")
+    sizes = seekers.where("tiles > 1").groupBy("ends").count()
+    crowds = lookup(sizes.where(F.col("count") > STRETCHES_PER_TILE).select("ends"))
+    if crowds.isEmpty():
+        return seekers
+    shape = rules.shape
+    # The last run of a passage must pay for an edit. If it needs all its margin, it loses all.
+    end_loss = max(shape.margins[1], 1) if sum(shape) - 2 <= rules.edit_cost else 1
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            for part in slices(batch, byte_lengths(batch["words"])):
+                words, _, bounds = unpacked(part["words"])
+                is_inner = _inner_words(part["inner_start"], part["inner_end"], bounds)
+                rows = owners(bounds)
+                keys = [part[name].to_numpy()[rows] for name in _STRETCH]
+                none, firsts = np.zeros(len(words), int), np.flatnonzero(rows[1:] == rows[:-1])
+                yield [words.view(np.int64), *keys, is_inner.astype(int), none, none]
+                pairs = ~(words[firsts] << np.uint64(31) | words[firsts + 1]).view(np.int64)
+                lost = np.isin(firsts, bounds) + end_loss * np.isin(firsts + 2, bounds)
+                is_within = (is_inner[firsts] & is_inner[firsts + 1]).astype(int)
+                yield [pairs, *(key[firsts] for key in keys), none[firsts], is_within, lost]
+
+    measures = ("new_words", "new_pairs", "lost")
+    fields = f"token bigint, {_STRETCH_FIELDS}, {', '.join(f'{name} int' for name in measures)}"
+    allowed = F.col("length") * (1 - rules.min_identity)
+    hopeless = (
+        map_partitions(stretches.join(crowds, "ends", "left_semi"), tokens, fields)
+        .groupBy("ends", "token")
+        .agg(F.min(F.struct(*_STRETCH[1:], *measures)).alias("first"))
+        .select("ends", "first.*")
+        .groupBy(*_STRETCH)
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .where(
+            (F.greatest("new_words", F.col("new_pairs") / 2) > allowed)
+            | (F.col("length") - F.col("lost") < rules.min_words)
+        )
     )
-    return map_partitions(per_document, mark, fields)
+    in_crowds, others = (seekers.join(crowds, "ends", how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(settle(in_crowds.join(hopeless, list(_STRETCH), "left_anti")))
 
 
-def _alike_pairs(stretches: DataFrame, min_identity: float, margin: int) -> DataFrame:
-    """Each word that the source's stretch lacks takes an edit, and only so many are allowed."""
-    lacking = " + ".join(f"bit_count(own.inner[{n}] & ~source.all[{n}])" for n in range(MASK_LONGS))
-    allowed = (F.greatest("own.length", "source.length") + margin) * (1 - min_identity)
-    return (
-        stretches.where("seeks")
-        .alias("own")
-        .join(stretches.alias("source"), "ends")
-        .where((F.col("source.doc_id") < F.col("own.doc_id")) & (F.expr(lacking) <= allowed))
-        .selectExpr("own.doc_id", "source.doc_id AS source_doc_id")
-        .distinct()
+def _shortest(seekers: DataFrame) -> DataFrame:
+    """For each untraced block, the shortest of the stretches that begin there, and that end."""
+    from_start, to_end = (
+        F.row_number().over(Window.partitionBy("doc_id", edge).orderBy("length", "ends")) == 1
+        for edge in (F.col("start"), F.col("start") + F.col("length"))
+    )
+    is_shortest = F.col("open_start") & from_start | F.col("open_end") & to_end
+    return seekers.withColumn("is_shortest", is_shortest).where("is_shortest").drop("is_shortest")
+
+
+def _still_open(seekers: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """Mark the words of the found passages as traced, and keep the seekers with an untraced end."""
+    before, after = rules.shape.margins
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = flat_bytes(batch["words"])
+            spans, span_bounds = flat_lists(batch["spans"])
+            marks, bounds, rows = data.view(np.uint32).copy(), bounds // 4, owners(span_bounds)
+            start, length, inner_start, inner_end = (batch[name].to_numpy() for name in _EDGES)
+            low, high = np.clip(np.array(spans.flatten()) - start[rows], 0, length[rows])
+            marks[ranges(bounds[rows] + low, high - low)] |= 1
+            edges = np.broadcast_arrays(before, inner_start, inner_end, length - after)
+            untraced = bounds_of(~marks & 1)[bounds[:-1] + edges]
+            is_open = (untraced[1] > untraced[0]) | (untraced[3] > untraced[2])
+            words = binary_array(marks, bounds).cast(batch["words"].type)
+            marked = batch.set_column(batch.schema.get_field_index("words"), "words", words)
+            yield marked.drop_columns("spans").filter(is_open)
+
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    overlapping = "filter(nvl(spans, array()), s -> s.high > start AND s.low < start + length)"
+    joined = seekers.join(spans, "doc_id", "left").withColumn("spans", F.expr(overlapping))
+    return joined.mapInArrow(mark, joined.drop("spans").schema)
+
+
+def _search_tiles(
+    seekers: DataFrame, sources: DataFrame, tiles: range, rules: PassageRules
+) -> DataFrame:
+    """Bring the seekers, in lots of a tile's size, together with each of some tiles of sources."""
+    wanted = F.ceil(F.count("*") / STRETCHES_PER_TILE).alias("lots")
+    lots = lookup(seekers.where("tiles > 1").groupBy("ends").agg(wanted))
+
+    def with_lots(stretches: DataFrame) -> DataFrame:
+        counted = stretches.join(lots, "ends", "left").where("tiles = 1 OR lots IS NOT NULL")
+        return counted.fillna({"lots": 1})
+
+    met = F.sequence(F.lit(tiles.start), F.least("tiles", F.lit(tiles.stop)) - 1)
+    asking = with_lots(seekers).withColumn("tile", F.explode(met))
+    asking = asking.withColumn("lot", F.pmod(F.hash(*_STRETCH), "lots"))
+    offered = with_lots(sources.where(F.col("tile").between(tiles.start, tiles.stop - 1)))
+    offered = offered.withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
+    both = asking.selectExpr("*", "true AS seeks")
+    both = both.unionByName(offered.selectExpr("*", "false AS seeks"))
+    pieces = gather(both, ["ends", "count", "tile", "lot"], "doc_id", *_EDGES, "seeks", "words")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            members, bounds = flat_lists(batch["members"])
+            sizes = np.diff(bounds_of(byte_lengths(members.field("words")))[bounds])
+            for part in slices(batch, sizes):
+                counts, found = part["count"].to_pylist(), Pieces(part["members"], rules).passages()
+                yield list(zip(*((*passage, counts[piece]) for piece, passage in found)))
+
+    in_order = pieces.withColumn("members", F.sort_array("members"))
+    fields = (
+        "doc_id bigint, low int, high int, source_doc_id bigint, "
+        "seeds array<struct<place int, source_place int>>, count bigint"
     )
+    return map_partitions(in_order, search, fields)
+
+
+def _inner_words(starts: pa.Array, ends: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    starts, is_inner = starts.to_numpy(), np.zeros(bounds[-1], bool)
+    is_inner[ranges(bounds[:-1] + starts, np.maximum(ends.to_numpy() - starts, 0))] = True
+    return is_inner

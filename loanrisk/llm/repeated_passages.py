@@ -6,8 +6,9 @@
 3. The matches of a document with each source are chained.
 4. Only the words around each chain are cut out of the two texts, brought together and aligned.
 5. An exact pass finds the word-for-word repeats that no first holder of a seed has in full.
-6. What is still untraced is matched with every earlier document that can be its source, on seeds
-   that are not thinned out, and is chained and aligned in the same way.
+6. Whatever reaches into words that are still untraced is sought in all earlier documents, on seeds
+   that are not thinned out, and is chained and aligned in the same way. So the savings of steps 1
+   to 4 decide only how much is left for this one.
 """
 
 import math
@@ -36,11 +37,13 @@ from loanrisk.llm.batches import (
 )
 from loanrisk.llm.chaining import Anchor, align_chains, collinear_chains
 from loanrisk.llm.checkpoints import settle
-from loanrisk.llm.edited_matches import SeedShape, edited_matches
+from loanrisk.llm.edited_matches import edited_matches
 from loanrisk.llm.skew import salted_join
 from loanrisk.llm.spans import replace_spans, with_changed_text
+from loanrisk.llm.stretch_search import PassageRules
 from loanrisk.llm.verbatim_runs import RUN_FIELDS, Runs, RunStarts, verbatim_passages
 from loanrisk.llm.words import Words, changes, hash_spans, sliding
+from loanrisk.operators.running_totals import with_running_total
 
 # How many words a chain may leap per anchor, and an alignment run on beyond a chain's ends.
 REACH = 64
@@ -68,23 +71,69 @@ def repeated_passages(
 
     A row has ``doc_id``, ``source_doc_id``, the span in each (``start``, ``end``, ``source_start``,
     ``source_end``; code points, end exclusive), ``n_words`` and ``n_edits``. A passage runs for as
-    long as about ``min_identity`` of its words match. Passages may overlap, but none lies within
-    another; of equal ones, that with the smallest source is listed.
+    long as about ``min_identity`` of its words match, and gives up once it is ten edits short of
+    that. Passages may overlap, but none lies within another; of equal ones that are found, that
+    with the smallest source is listed.
 
     Every run of ``min_words`` that a document of smaller id has too lies within a listed passage.
-    Passages with edits are sought in the first holder of each seed, and outside what that finds, in
+    Passages with edits are sought in the first holder of each seed, and beyond what that finds, in
     all earlier documents. ``seed_words`` and ``window`` shape the seeds of the first search.
 
     - Null and empty texts, and rows with a null id, share nothing. Long texts are read whole.
-    - Rows with the same id are one document, and a document does not repeat itself.
+    - A document does not repeat itself. Where rows share an id, each of their different texts is
+      searched once, and ``text_hash`` (else null) is the ``xxhash64`` of the one with the passage.
     - Other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < min_identity < 1:
         raise ValueError("min_identity must lie between 0 and 1")
-    run_windows = min_words - seed_words - window + 2
-    if run_windows < 1:
+    if min_words < seed_words + window - 1:
         raise ValueError("min_words must be at least seed_words + window - 1")
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
+    rules = PassageRules.of(min_words, min_identity)
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        found = _outermost(_passages_of(texts, rules, seed_words, window))
+        return found.withColumn("text_hash", F.lit(None).cast("long"))
+
+    # Each different text gets a number of its own, in the order of the ids.
+    key = ["given_id", "text_hash"]
+    hashed = texts.selectExpr("doc_id AS given_id", "xxhash64(text) AS text_hash", "text")
+    numbers = with_running_total(hashed.select(*key).distinct(), "doc_id", F.lit(1), key)
+    versions = settle(hashed.distinct().join(numbers, key).select("doc_id", "text"))
+    sources = numbers.selectExpr("doc_id AS source_doc_id", "given_id AS given_source")
+    found = settle(_passages_of(versions, rules, seed_words, window))
+    holders = salted_join(numbers, numbers.groupBy("given_id").count(), "given_id")
+    named = salted_join(found.join(holders, "doc_id"), sources, "source_doc_id")
+    return _outermost(named.where("given_source < given_id")).selectExpr(
+        "given_id AS doc_id",
+        "given_source AS source_doc_id",
+        *_MEASURES,
+        "if(count > 1, text_hash, NULL) AS text_hash",
+    )
+
+
+def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    """Cut the listed spans out of ``text``, so that only each passage's first holder keeps it.
+
+    All rows and columns stay. A text without passages is left as it is, null included.
+    """
+    name = unused_name(docs, "spans")
+    span = F.struct("text_hash", F.array("start", "end").alias("edges"))
+    spans = passages.groupBy("doc_id").agg(F.collect_set(span).alias(name))
+    own = F.filter(name, lambda s: s.text_hash.isNull() | (s.text_hash == F.xxhash64(whole_text())))
+
+    @F.arrow_udf("string")
+    def without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), cuts.to_pylist())
+        return pa.array([replace_spans(*each, "") if each[1] else None for each in pairs], "string")
+
+    shortened = without(F.when(F.col(name).isNotNull(), whole_text()), own["edges"])
+    return with_changed_text(docs.join(spans, "doc_id", "left").withColumn(name, shortened), name)
+
+
+def _passages_of(texts: DataFrame, rules: PassageRules, seed_words: int, window: int) -> DataFrame:
+    """The passages of texts with distinct ids, some of which may lie within others."""
+    min_words, edit_cost = rules.min_words, rules.edit_cost
+    run_windows = min_words - seed_words - window + 2
     # The seeds are computed twice, which is cheaper than storing them.
     seeds = _seeds(texts, seed_words, window, min_words)
     shared = settle(
@@ -99,34 +148,14 @@ def repeated_passages(
     )
     matches = salted_join(seeds.drop("is_first"), shared, "seed", counts=shared)
     regions = settle(_chain(matches, min_words, window, run_windows))
-    edit_cost = min_identity / (1 - min_identity)
     aligned = settle(_align(_cut_out(regions, texts), min_words, edit_cost))
     chained = aligned.select("doc_id", "source_doc_id", F.inline("passages"))
     known = settle(chained.unionByName(verbatim_passages(aligned, min_words)))
 
-    shape = SeedShape.covering(min_words, min_identity)
-    matches = edited_matches(texts, known, shape, min_words, min_identity, 2 * REACH)
-    regions = settle(_by_document(matches, _all_regions))
+    regions = settle(_by_document(edited_matches(texts, known, rules, 2 * REACH), _all_regions))
     aligned = _align(_cut_out(regions, texts), min_words, edit_cost)
     edited = aligned.select("doc_id", "source_doc_id", F.inline("passages"))
-    return _outermost(known.unionByName(edited))
-
-
-def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """Cut the listed spans out of ``text``, so that only each passage's first holder keeps it.
-
-    All rows and columns stay. A text without passages is left as it is, null included.
-    """
-    name = unused_name(docs, "spans")
-    spans = passages.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias(name))
-
-    @F.arrow_udf("string")
-    def without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), cuts.to_pylist())
-        return pa.array([cut and replace_spans(text, cut, "") for text, cut in pairs], pa.string())
-
-    shortened = without(F.when(F.col(name).isNotNull(), whole_text()), name)
-    return with_changed_text(docs.join(spans, "doc_id", "left").withColumn(name, shortened), name)
+    return known.unionByName(edited)
 
 
 def _seeds(texts: DataFrame, seed_words: int, window: int, min_words: int) -> DataFrame:

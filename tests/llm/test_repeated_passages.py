@@ -2,11 +2,12 @@
 
 import random
 import re
+from collections import defaultdict
 from itertools import pairwise
 
 import pytest
 
-from loanrisk.llm import chaining
+from loanrisk.llm import chaining, edited_matches, plans
 from loanrisk.llm import repeated_passages as operator
 from loanrisk.llm.chaining import align_chains, collinear_chains
 from loanrisk.llm.repeated_passages import remove_passages, repeated_passages
@@ -104,7 +105,7 @@ def test_a_passage_is_found_though_each_of_its_seeds_first_occurs_without_the_re
     texts += [" ".join(passage), " ".join(prose(chance, 90) + passage)]
     length = len(texts[5])
     assert repeated_passages(numbered(spark, texts)).collect() == [
-        (6, 5, len(texts[6]) - length, len(texts[6]), 0, length, 70, 0)
+        (6, 5, len(texts[6]) - length, len(texts[6]), 0, length, 70, 0, None)
     ]
 
 
@@ -116,7 +117,7 @@ def test_an_edited_passage_is_found_though_each_of_its_seeds_first_occurs_apart(
     # The changed word is made up for the test.
     texts += [" ".join(passage), " ".join([*passage[:35], "changed", *passage[36:]])]
     assert repeated_passages(numbered(spark, texts)).collect() == [
-        (6, 5, 0, len(texts[6]), 0, len(texts[5]), 70, 1)
+        (6, 5, 0, len(texts[6]), 0, len(texts[5]), 70, 1, None)
     ]
 
 
@@ -162,6 +163,80 @@ def test_every_run_that_an_earlier_text_has_lies_within_a_passage(spark):
         assert row.n_edits > 0 or here == there
 
 
+def repeated_words_by_all_pairs(texts, shapes):
+    """The words in a passage that the aligner finds from any anchor with any earlier text."""
+    earlier, repeated = defaultdict(set), set()
+    for doc_id, words in enumerate(texts):
+        keys = [
+            (here, tuple(words[here + step] for step in shape))
+            for shape in shapes
+            for here in range(len(words) - shape[-1])
+        ]
+        anchors = {(source, here, there) for here, key in keys for source, there in earlier[key]}
+        for source, here, there in anchors:
+            if (source, here - 1, there - 1) not in anchors:
+                for found in align_chains(words, texts[source], [[(here, there)]], 50, 3):
+                    repeated.update((doc_id, at) for at in range(found.start, found.end))
+        for here, key in keys:
+            earlier[key].add((doc_id, here))
+    return repeated
+
+
+@pytest.mark.parametrize("tile", [2048, 2], ids=["one tile", "many tiles"])
+def test_edited_and_overlapping_passages_match_an_aligner_run_on_all_pairs(
+    spark, tmp_path, monkeypatch, tile
+):
+    monkeypatch.setattr(edited_matches, "STRETCHES_PER_TILE", tile)
+    chance, texts = random.Random(8), []
+    for story in (prose(chance, 200) for _ in range(15)):
+        scraps = [story[at : at + 30] for at in range(0, 200, 20)]
+        cuts = (story[at : at + chance.randint(55, 110)] for at in chance.sample(range(130), 14))
+        retold = [edited(chance, cut, chance.randrange(len(cut) // 6)) for cut in cuts]
+        texts += [prose(chance, 20) + part + prose(chance, 20) for part in scraps + retold]
+    joined = [" ".join(words) for words in texts]
+    numbered(spark, joined).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {
+        (row.doc_id, joined[row.doc_id][: row.start].count(" ") + at)
+        for row in plans.shared_passages(spark, str(tmp_path)).collect()
+        for at in range(row.n_words)
+    }
+    # Started from any three words, the aligner also takes in ends that cost more than they earn.
+    from_seeds = repeated_words_by_all_pairs(texts, [(0, 1, 2, 3, 4), (0, 1, 2, 4, 5)])
+    from_anywhere = repeated_words_by_all_pairs(texts, [(0, 1, 2)])
+    assert len(found & from_seeds) >= 0.98 * len(from_seeds) > 10_000
+    assert found <= from_anywhere and len(found) >= 0.95 * len(from_anywhere)
+
+
+def test_the_work_on_templates_grows_only_with_their_number(spark, monkeypatch):
+    chance, sent, gather = random.Random(9), [], edited_matches.gather
+    header, footer, letter, almost = (prose(chance, count) for count in (8, 8, 70, 48))
+    monkeypatch.setattr(edited_matches, "STRETCHES_PER_TILE", 32)
+
+    def counting(rows, *keys_and_fields):
+        sent.append(rows.count())
+        return gather(rows, *keys_and_fields)
+
+    monkeypatch.setattr(edited_matches, "gather", counting)
+    texts = []
+    for _ in range(1000):
+        filled = [word if at % 6 < 5 else prose(chance, 1)[0] for at, word in enumerate(letter)]
+        texts += [header + prose(chance, 45) + footer, filled, almost + prose(chance, 9)]
+    found = repeated_passages(numbered(spark, map(" ".join, texts)))
+    rows = found.selectExpr("doc_id", "source_doc_id % 3", "n_words").collect()
+    assert sorted(rows) == [(n, 1, 70) for n in range(4, 3000, 3)]
+    assert sum(sent[1:]) < 2 * sent[0] < 8 * len(texts)
+
+
+def test_two_texts_under_one_id_are_searched_and_cut_each_by_itself(spark):
+    chance = random.Random(10)
+    a, b, c = (" ".join(prose(chance, 80)) for _ in range(3))
+    docs = documents(spark, [(1, a), (2, a), (2, f"z {b}"), (2, f"{c} {b}"), (3, b)])
+    passages = repeated_passages(docs).checkpoint()
+    assert sorted(row[:4] for row in passages.collect()) == [(2, 1, 0, len(a)), (3, 2, 0, len(b))]
+    left = remove_passages(docs, passages).select("doc_id", "text").collect()
+    assert sorted(left) == [(1, a), (2, ""), (2, f"{c} {b}"), (2, f"z {b}"), (3, "")]
+
+
 def test_passages_too_short_to_be_sure_of_a_seed_are_refused(spark):
     with pytest.raises(ValueError, match="min_words"):
         repeated_passages(numbered(spark, []), min_words=16)
@@ -182,7 +257,7 @@ def test_odd_rows_long_texts_and_texts_that_repeat_themselves(spark):
     rows += [(5, f"{own} {own}"), (6, refrains), (7, refrains)]
     found = repeated_passages(with_clashes(documents(spark, rows))).orderBy("doc_id").collect()
     assert found == [
-        (2, 1, 0, len(long), 0, len(long), 60_000, 0),
-        (7, 6, 0, len(refrains), 0, len(refrains), 2_100, 0),
+        (2, 1, 0, len(long), 0, len(long), 60_000, 0, None),
+        (7, 6, 0, len(refrains), 0, len(refrains), 2_100, 0, None),
     ]
     assert repeated_passages(numbered(spark, [])).count() == 0
