@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.numeric import clip
 from loanrisk.models.encoding import CategoryCodes, FeatureEncoder
-from loanrisk.models.features import BASE_INPUTS, LGD_INPUTS, PD_INPUTS
+from loanrisk.models.features import LGD_INPUTS, PD_INPUTS
 from loanrisk.models.samples import SEED
 from loanrisk.operators.heavy_keys import HEAVY_SHARE, frequent_values
 from loanrisk.operators.partitioning import number_copies
@@ -24,11 +24,13 @@ from loanrisk.operators.small_tables import gathered
 from loanrisk.sources import files
 from loanrisk.workspace import checkpoint
 
-# Session settings: the number of trees, and the tasks that share the training rows. Every tree
-# level is a job over all of those, so the default is one per core.
+# Session settings: the number of trees, and the tasks that share the training rows. The trees
+# depend on the latter, so its default follows from the rows and not from the cluster.
 TREES_SETTING = "spark.loanrisk.model.trees"
 PARTITIONS_SETTING = "spark.loanrisk.model.partitions"
 
+ROWS_PER_PARTITION, MIN_PARTITIONS = 250_000, 8
+
 DEFAULT_TREES = 200
 LEARNING_RATE = 0.1
 TREE_SETTINGS = {"maxDepth": 5, "minInstancesPerNode": 50, "maxBins": 255, "seed": SEED}
@@ -172,10 +174,11 @@ def _in_fixed_order(rows: DataFrame) -> DataFrame:
     they came from, as long as the number of partitions is the same. Copies of a row stay together,
     except those of a hot id, which are dealt out in runs.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get(PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism)))
+    size = rows.count()
+    default = max(math.ceil(size / ROWS_PER_PARTITION), MIN_PARTITIONS)
+    partitions = int(rows.sparkSession.conf.get(PARTITIONS_SETTING, str(default)))
     share = max(1 / (_RUNS_PER_PARTITION * partitions), HEAVY_SHARE)
-    run_length = max(math.ceil(share * rows.count()), _MIN_RUN_LENGTH)
+    run_length = max(math.ceil(share * size), _MIN_RUN_LENGTH)
     counted = rows.where(F.col("id").isin(frequent_values(rows, "id", share))).groupBy("id").count()
     is_hot = F.col("id").isin([id for id, count in counted.collect() if count > run_length])
     run = F.expr(f"(copy_no - 1) div {run_length}")
