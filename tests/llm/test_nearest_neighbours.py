@@ -87,3 +87,9 @@ def test_odd_vectors_ties_and_few_candidates(spark):
     assert (nothing.count(), nothing.dtypes) == (0, found.dtypes)
     alone = vectors.where("vec_id = 3")
     assert nearest_neighbours(alone, alone).count() == 0
+
+
+def test_very_long_vectors_are_told_apart_by_their_last_components(spark):
+    vectors = vectors_of(spark, enumerate([0.01] * 30_000 + [last] for last in (9.0, -9.0, 8.0)))
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(row.vec_id, row.score > 0) for row in found] == [(2, True), (1, False)]

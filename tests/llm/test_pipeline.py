@@ -21,6 +21,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (902, "Добрый день", None),
         (903, model.text + " the end"),
         (904, leak),
+        (907, " ".join(words[::5])),
+        (906, " ".join(words[::5])),
     ]
     odd += [(905, " ".join(words[::3]), None, None)] * 2 + [(None, " ".join(words[::-1] * 100))]
     docs = with_clashes(shared.union(documents(spark, odd)))
@@ -40,6 +42,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {900, 901, 902} <= set(ids(rejected))
     assert all(len(set((row.text or "").split())) < 10 for row in rejected)
     assert [ids(unique)[id] for id in (model.doc_id, 903, 904, 905, None)] == [1, 0, 1, 1, 1]
+    assert (ids(unique)[906], ids(unique)[907]) == (1, 0)
     assert len({row.text for row in unique}) == len(unique)
 
     assert ids(masked) == ids(unique)
