@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given. What each does with null, empty, tied and
-repeated rows is what its operator in ``loanrisk.llm`` does; an empty table stays empty.
+repeated rows is what its operator in ``loanrisk.llm`` does; an empty table stays empty. Very long
+texts are read whole. Extra columns pass through unchanged, also if a stage works with their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession

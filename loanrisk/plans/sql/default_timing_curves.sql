@@ -3,7 +3,8 @@ WITH counted AS (
         grade,
         term,
         months_on_book,
-        sum(count(*)) OVER (PARTITION BY grade, term ORDER BY months_on_book DESC)::BIGINT AS at_risk,
+        sum(count(*)) OVER (PARTITION BY grade, term ORDER BY months_on_book DESC)::BIGINT
+            AS at_risk,
         count(*) FILTER (is_bad) AS n_defaulted,
         count(*) FILTER (is_mature AND NOT is_bad) AS n_paid,
         count(*) FILTER (NOT is_mature) AS n_open

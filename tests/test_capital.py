@@ -8,7 +8,7 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
-from loanrisk.functions.binomial import draw_binomial
+from loanrisk.functions.binomial import draw_binomial, log_factorial
 from loanrisk.jobs.capital import portfolio_capital, read_capital_results, simulate_default_losses
 from loanrisk.jobs.outputs import CAPITAL_RESULTS
 from loanrisk.operators import capital, stress
@@ -316,3 +316,8 @@ def test_reverse_stress_without_loans_or_without_scenarios(spark):
     assert no_loans.collect() == [("only", 0, None, None)]
     no_scenarios = stress.reverse_stress_test(scored_of(spark, []), scenarios.where("false"))
     assert (no_scenarios.collect(), no_scenarios.dtypes) == ([], no_loans.dtypes)
+
+
+def test_log_factorials_are_exact_on_both_sides_of_their_table():
+    counts = np.array([0, 1, 2, 255, 256, 257, 1e4, 1e12])
+    assert log_factorial(counts) == pytest.approx([math.lgamma(n + 1) for n in counts], rel=1e-14)
