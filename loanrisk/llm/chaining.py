@@ -110,6 +110,7 @@ def _extend(words: list, source: list, here: int, there: int, edit_cost: float)
     """The best-scoring alignment onwards from two places: words used of each, and edits.
 
     For each number of edits, only the furthest point on each diagonal is kept (Zhang et al., 2000).
+    A point is dropped if it is far behind the best, or too near the end to catch up.
     """
     room, source_room = len(words) - here, len(source) - there
     best, best_score, edits, front = (0, 0, 0), 0.0, 0, {0: 0}
@@ -128,7 +129,7 @@ def _extend(words: list, source: list, here: int, there: int, edit_cost: float)
             score = (used + diagonal if diagonal > 0 else used) - cost
             if score > best_score:
                 best, best_score = (used, used + diagonal, edits), score
-            if score >= best_score - max_drop:
+            if score >= best_score - max_drop and score + limit - used - edit_cost > best_score:
                 if furthest(diagonal - 1, -1) <= used:
                     following[diagonal - 1] = used + 1
                 if furthest(diagonal, -1) <= used:

@@ -1,7 +1,7 @@
 """Divide vectors into overlapping clusters, and those into shards that one task can hold.
 
 A cell with too many vectors is split around centres fitted on a sample of it, level by level. A
-vector goes to its nearest centre, and also to the next ones if a partner could lie across the border.
+vector goes to its nearest centre, and to the next ones too if a partner could lie over there.
 
 What cannot be split is a crowd of near copies. Those within half the link angle of the crowd's
 centre are all linked to each other: they form a *clique*, and need no comparing. A crowded cell is

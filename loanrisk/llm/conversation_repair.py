@@ -202,7 +202,7 @@ def _gathered(rows: DataFrame, is_repeat: Column) -> DataFrame:
 
 
 def _routes(steps: DataFrame, last_part: int, fan_in: int) -> DataFrame:
-    """From the ``moves`` open at each part, the ``entry`` and ``exit`` that the best route takes."""
+    """From the ``moves`` open at each part, the ``entry`` and ``exit`` of the best route there."""
     in_order = F.sort_array(F.collect_list(F.struct("part", "moves")))["moves"]
     groups = checkpoint(
         steps.groupBy("conv_id", F.expr(f"part div {fan_in}").alias("group"))

@@ -33,7 +33,7 @@ from loanrisk.llm.batches import (
 )
 from loanrisk.llm.checkpoints import settle
 from loanrisk.llm.shared_seeds import DEEP, UNTRACED, Records, shared_seeds, word_depths
-from loanrisk.llm.skew import salted_join
+from loanrisk.llm.skew import likely_among, salted_join
 from loanrisk.llm.stretch_search import PassageRules, Pieces, unpacked
 from loanrisk.llm.words import Words, changes, scramble
 from loanrisk.operators.small_tables import lookup
@@ -67,7 +67,8 @@ def edited_matches(
     sources = settle(_with_words(stretches, marked)).withColumns({"tile": tile, "tiles": tiles})
 
     waiting = settle(_hopeful(sources, rules))
-    found, tried = [settle(_search_tiles(_shortest(waiting), sources, range(1), rules))], range(0)
+    shortest = settle(_shortest(waiting))
+    found, tried = [settle(_search_tiles(shortest, sources, range(1), rules))], range(0)
     while True:
         tried = range(tried.stop, max(4 * tried.stop, 1))
         waiting = settle(_still_open(waiting.where(F.col("tiles") > tried.start), found[-1], rules))
@@ -131,7 +132,7 @@ def _shared_stretches(seeds: DataFrame, rules: PassageRules, widest: int) -> Dat
         .where("first < last_seeker")
     )
     return (
-        salted_join(stretches, shared, "ends", counts=shared)
+        salted_join(likely_among(stretches, shared, "ends"), shared, "ends", counts=shared)
         .where("seeks OR doc_id < last_seeker")
         .withColumn("is_first", F.col("doc_id") == F.col("first"))
     )
@@ -151,7 +152,7 @@ def _blocks(seeds: Records, size: int) -> list[np.ndarray]:
 
 
 def _with_words(stretches: DataFrame, marked: DataFrame) -> DataFrame:
-    """Add 31 bits of the hash of each of a stretch's ``words``, and one for whether it is traced."""
+    """Add each stretch's ``words``: 31 bits of every hash, and one for whether it is traced."""
     carried = ("ends", *_EDGES, "open_start", "open_end", "is_first", "count")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -263,7 +264,7 @@ def _still_open(seekers: DataFrame, found: DataFrame, rules: PassageRules) -> Da
 def _search_tiles(
     seekers: DataFrame, sources: DataFrame, tiles: range, rules: PassageRules
 ) -> DataFrame:
-    """Bring the seekers, in lots of a tile's size, together with each of some tiles of sources."""
+    """Bring the seekers, in lots of bounded size, together with each of some tiles of sources."""
     wanted = F.ceil(F.count("*") / STRETCHES_PER_TILE).alias("lots")
     lots = lookup(seekers.where("tiles > 1").groupBy("ends").agg(wanted))
 
@@ -274,7 +275,8 @@ def _search_tiles(
     met = F.sequence(F.lit(tiles.start), F.least("tiles", F.lit(tiles.stop)) - 1)
     asking = with_lots(seekers).withColumn("tile", F.explode(met))
     asking = asking.withColumn("lot", F.pmod(F.hash(*_STRETCH), "lots"))
-    offered = with_lots(sources.where(F.col("tile").between(tiles.start, tiles.stop - 1)))
+    offered = sources.where(F.col("tile").between(tiles.start, tiles.stop - 1))
+    offered = with_lots(likely_among(offered, seekers, "ends"))
     offered = offered.withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
     both = asking.selectExpr("*", "true AS seeks")
     both = both.unionByName(offered.selectExpr("*", "false AS seeks"))

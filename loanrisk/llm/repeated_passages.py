@@ -38,7 +38,7 @@ from loanrisk.llm.batches import (
 from loanrisk.llm.chaining import Anchor, align_chains, collinear_chains
 from loanrisk.llm.checkpoints import settle
 from loanrisk.llm.edited_matches import edited_matches
-from loanrisk.llm.skew import salted_join
+from loanrisk.llm.skew import likely_among, salted_join
 from loanrisk.llm.spans import replace_spans, with_changed_text
 from loanrisk.llm.stretch_search import PassageRules
 from loanrisk.llm.verbatim_runs import RUN_FIELDS, Runs, RunStarts, verbatim_passages
@@ -320,9 +320,10 @@ def _cut_out(regions: DataFrame, texts: DataFrame) -> DataFrame:
     # A source that many documents repeat hands out its excerpts in bundles, spread over tasks.
     bundle = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("crowd") / CUTS_PER_BUNDLE))
     wanted = cuts("doc_id", "words", F.lit(0)).union(cuts("source_doc_id", "source_words", bundle))
+    holders = wanted.select("holder").distinct()
     bundles = salted_join(
         gather(wanted, ["holder", "bundle"], *key, "range"),
-        texts.withColumnRenamed("doc_id", "holder"),
+        likely_among(texts.withColumnRenamed("doc_id", "holder"), holders, "holder"),
         "holder",
         counts=regions.groupBy(F.col("source_doc_id").alias("holder")).count(),
         rows_per_salt=4 * CUTS_PER_BUNDLE,

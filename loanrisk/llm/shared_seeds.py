@@ -9,6 +9,7 @@ get the same label, so that a shared line counts as one thing, and not as dozens
 import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
@@ -84,7 +85,7 @@ class SeedShape(NamedTuple):
         def hashed(first: int, last: int) -> np.ndarray:
             count = max(len(words) - last + 1, 0)
             terms = (words[at : at + count] * factors[at] for at in range(first, last))
-            return sum(terms, np.zeros(count, np.uint64))
+            return reduce(iadd, terms) if first < last else np.zeros(count, np.uint64)
 
         heads, tails = hashed(0, self.head), hashed(self.head, size)
         for gap in range(2 if self.tail else 1):
@@ -162,7 +163,7 @@ def shared_seeds(marked: DataFrame, shape: SeedShape, reach: int) -> DataFrame:
                 seeds, records = _sown(batch, shape, reach, number, SEED_PARTS)
                 known, labels = hot_labels().look_up(seeds)
                 others = np.delete(np.arange(len(seeds)), known)
-                by_seed = seeds[others].astype(np.uint32) // SEED_PARTS % tasks
+                by_seed = seeds[others].astype(np.uint32) % tasks
                 labelled = records.take(known).renamed(labels).packed_by_document(tasks)
                 unlabelled = records.take(others).packed(by_seed)
                 for columns in (labelled, unlabelled):
@@ -209,7 +210,7 @@ def _sown(
     words, hashes, records = Words(batch["text"]), [], []
     rows, depths = owners(words.bounds), word_depths(words, batch["traced"], reach)
     for form, (seeds, width) in enumerate(shape.forms(words.hashes)):
-        firsts = np.flatnonzero(seeds.astype(np.uint32) % parts == part)
+        firsts = np.flatnonzero((seeds.astype(np.uint32) >> 1) // math.ceil(2**31 / parts) == part)
         firsts = firsts[rows[firsts] == rows[firsts + width - 1]]
         own, depth = rows[firsts], np.minimum(depths[firsts], depths[firsts + width - 1])
         hashes.append(seeds[firsts])

@@ -83,14 +83,17 @@ class Pieces:
         self._rules, self._pieces = rules, owners(bounds)
         self._fields = [members.field(name).to_numpy() for name in Stretch._fields[:4]]
         self._seeks = members.field("seeks").to_numpy(zero_copy_only=False)
-        self._words, self._traced, self._bounds = unpacked(members.field("words"))
+        self._packed = members.field("words")
+        self._words, self._traced, self._bounds = unpacked(self._packed)
 
     def passages(self) -> Iterator[tuple[int, Found]]:
         """What the seekers find, each after the number of its piece.
 
         Most find nothing. So all pieces are first sieved together, 64 sources of each at a time.
         """
-        sources, seekers = np.flatnonzero(~self._seeks), np.flatnonzero(self._seeks)
+        originals = self._originals()
+        is_original = originals == np.arange(len(originals))
+        sources, seekers = (np.flatnonzero(is_original & (self._seeks == s)) for s in (False, True))
         pieces, matter = self._pieces, np.zeros(len(self._seeks), bool)
         ranks = np.arange(len(sources)) - np.searchsorted(pieces[sources], pieces[sources])
         for turn in range(ranks.max(initial=-1) // 64 + 1):
@@ -100,18 +103,31 @@ class Pieces:
             wanted = self._fitting(asking, offered)
             for narrowed in (self._with_enough_words, self._with_both_ends):
                 asking, wanted = asking[wanted > 0], wanted[wanted > 0]
-                due = np.isin(pieces[offered], pieces[asking])
+                due = self._is_wanted(asking, wanted, offered, bits)
                 wanted = narrowed(asking, wanted, offered[due], bits[due])
-            by_piece = np.zeros(pieces[-1] + 1, np.uint64)
-            np.bitwise_or.at(by_piece, pieces[asking], wanted)
             matter[asking[wanted > 0]] = True
-            matter[offered] = by_piece[pieces[offered]] & bits > 0
-        for piece, numbers in groupby(np.flatnonzero(matter), pieces.__getitem__):
+            matter[offered] = self._is_wanted(asking, wanted, offered, bits)
+        for piece, numbers in groupby(np.flatnonzero(matter[originals]), pieces.__getitem__):
             numbers = np.array(list(numbers))
             index = Sources(map(self._stretch, numbers[~self._seeks[numbers]]), self._rules)
             for number in numbers[self._seeks[numbers]]:
                 yield from ((piece, found) for found in index.passages(self._stretch(number)))
 
+    def _originals(self) -> np.ndarray:
+        """For each member, the first equal source of its piece, or equal seeker of its document."""
+        contents = self._packed.dictionary_encode().indices.to_numpy()
+        documents = np.cumsum(changes(self._pieces, self._fields[0]))
+        scopes = np.where(self._seeks, -documents, self._pieces)
+        _, firsts, alike = np.unique(scopes << 32 | contents, True, return_inverse=True)
+        return firsts[alike]
+
+    def _is_wanted(
+        self, asking: np.ndarray, wanted: np.ndarray, offered: np.ndarray, bits: np.ndarray
+    ) -> np.ndarray:
+        by_piece = np.zeros(self._pieces[-1] + 1, np.uint64)
+        np.bitwise_or.at(by_piece, self._pieces[asking], wanted)
+        return by_piece[self._pieces[offered]] & bits > 0
+
     def _fitting(self, asking: np.ndarray, offered: np.ndarray) -> np.ndarray:
         """For each seeker, the bits of its earlier sources that are not too long or too short."""
         (ids, _, left, right), pieces = self._fields, self._pieces
