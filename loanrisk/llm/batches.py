@@ -66,7 +66,9 @@ def map_partitions(
     schema = to_arrow_schema(struct)
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(columns, schema) for columns in compute(batches) if len(columns))
+        yield from (_batch(columns, schema) for columns in compute(batches) if len(columns))
+        # The worker may now idle while others, which need the memory, run the next stage.
+        pa.default_memory_pool().release_unused()
 
     typed.__name__ = compute.__name__
     return rows.mapInArrow(typed, struct)

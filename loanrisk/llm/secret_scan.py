@@ -64,7 +64,7 @@ def ranked_words(docs: DataFrame) -> DataFrame:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            for texts in slices(batch["text"], byte_lengths(batch["text"]), 8 * 2**20):
+            for texts in slices(batch["text"], byte_lengths(batch["text"]), 4 * 2**20):
                 prose = pc.replace_substring_regex(texts, CONTEXT, " ")
                 tokens = pc.ascii_split_whitespace(prose).flatten()
                 written, counts = tokens.value_counts().flatten()

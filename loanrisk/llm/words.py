@@ -3,6 +3,7 @@
 A word is a run of anything but ASCII white space. A to Z count as a to z; no other case is folded.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 from itertools import pairwise
 
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from loanrisk.llm.batches import binary_array, binary_rows, bounds_of, flat_bytes, owners, ranges
+from loanrisk.llm.batches import binary_array, bounds_of, flat_bytes, owners, ranges
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -24,9 +25,14 @@ class Words:
     def __init__(self, texts: pa.Array) -> None:
         spaced = pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" ")
         self.data, self.text_starts = flat_bytes(spaced)
-        self.starts, self.ends = runs_of((self.data != 0x20) & (self.data - np.uint8(0x09) > 4))
+        self.starts, self.ends = runs_of(self.is_in_word)
         self.bounds = np.searchsorted(self.starts, self.text_starts)
 
+    @property
+    def is_in_word(self) -> np.ndarray:
+        """Whether each byte is anything but white space."""
+        return (self.data != 0x20) & (self.data - np.uint8(0x09) > 4)
+
     @property
     def lowered(self) -> np.ndarray:
         """The texts' bytes with A to Z in lower case."""
@@ -75,15 +81,15 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np
 def numbered_shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles and the bounds, by numbers that only equal shingles share."""
     words = Words(texts)
-    lengths, counts = words.ends - words.starts, np.diff(words.bounds)
-    spelled = binary_array(words.lowered[ranges(words.starts, lengths)], bounds_of(lengths))
+    spelled = binary_array(words.lowered[words.is_in_word], bounds_of(words.ends - words.starts))
+    counts = np.diff(words.bounds)
     starts = words.bounds[:-1] + np.arange(len(counts)) * size
-    padded = np.zeros(len(lengths) + len(counts) * size, np.int32)
-    padded[ranges(starts, counts)] = spelled.dictionary_encode().indices.to_numpy() + 1
+    numbers = np.zeros(len(spelled) + len(counts) * size, np.int64)
+    numbers[ranges(starts, counts)] = spelled.dictionary_encode().indices.to_numpy() + 1
+    numbers = sliding(lambda a, b: np.unique(a << 32 | b, return_inverse=True)[1], numbers, size)
     counts = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
-    shingles = binary_rows(padded[ranges(starts, counts)[:, None] + np.arange(size)])
-    numbers = shingles.dictionary_encode().indices.to_numpy()
-    held = np.sort(owners(bounds_of(counts)) << 32 | numbers)
+    held = owners(bounds_of(counts)) << 32 | numbers[ranges(starts, counts)]
+    held.sort()
     held = held[changes(held)]
     return held & 0xFFFFFFFF, np.searchsorted(held >> 32, np.arange(len(counts) + 1))
 
@@ -103,8 +109,8 @@ def runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
-def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The least or greatest of every ``width`` values in a row."""
+def sliding(pick: Callable, values: np.ndarray, width: int) -> np.ndarray:
+    """What ``pick`` makes of every ``width`` values in a row, such as their least or greatest."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
