@@ -75,7 +75,7 @@ class TokenizerPair:
     def __init__(self, a: TokenizerFile, b: TokenizerFile, capacity: int = CACHED_WORDS) -> None:
         self.sides = SpacedTokenizer(a), SpacedTokenizer(b)
         self.by_word = all(side.keeps_words_apart for side in self.sides)
-        self._cache = WordCache(self._new_words, capacity)
+        self._cache = WordCache(capacity)
 
     def encode(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each side, the ids of a space and each text end to end, and the texts' bounds.
@@ -104,7 +104,7 @@ class TokenizerPair:
         is_bound[_word_starts(data)] = is_bound[text_bounds] = True
         word_bounds = np.flatnonzero(is_bound)
         words = binary_array(data, word_bounds).cast(pa.string())
-        both, bounds = flat_bytes(self._cache.look_up(words))
+        both, bounds = flat_bytes(self._cache.look_up(words, self._new_words))
         both, bounds = both.view(np.int32), bounds[np.searchsorted(word_bounds, text_bounds)] // 4
         of_a, of_b = np.flatnonzero(both >= 0), np.flatnonzero(both < 0)
         a_bounds = np.searchsorted(of_a, bounds)

@@ -27,22 +27,22 @@ _BYTES_PER_CALL = 8192
 class WordCache:
     """Remembers what words were encoded to. When it is full, the least used quarter goes."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int) -> None:
-        self.encode, self.capacity, self.uses = encode, capacity, np.zeros(0)
+    def __init__(self, capacity: int) -> None:
+        self.capacity, self.uses = capacity, np.zeros(0)
         self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
-    def look_up(self, words: pa.Array) -> pa.Array:
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The encoding of each word. Those not met before are encoded now, each once."""
         words = words.dictionary_encode()
-        return self._look_up_distinct(words.dictionary).take(words.indices)
+        return self._look_up_distinct(words.dictionary, encode).take(words.indices)
 
-    def _look_up_distinct(self, words: pa.Array) -> pa.Array:
+    def _look_up_distinct(self, words: pa.Array, encode: Callable) -> pa.Array:
         places = pc.index_in(self.words, value_set=words).fill_null(-1).to_numpy()
         known, entries = np.flatnonzero(places >= 0), np.full(len(words), -1)
         entries[places[known]] = known
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self.words) + np.arange(len(new))
-        self.ids = pa.concat_arrays([self.ids, self.encode(new)])
+        self.ids = pa.concat_arrays([self.ids, encode(new)])
         self.words = pa.concat_arrays([self.words, new])
         self.uses = np.append(self.uses, np.zeros(len(new)))
         self.uses[entries] += 1
@@ -59,7 +59,7 @@ class WordEncoder:
 
     def __init__(self, definition: str, id_type: np.dtype, capacity: int = CACHED_WORDS) -> None:
         self.tokenizer, self.id_type = load_tokenizer(definition), id_type
-        self.cache, self.divider = WordCache(self._new_words, capacity), self._ids(_DIVIDER)
+        self.cache, self.divider = WordCache(capacity), self._ids(_DIVIDER)
         probe = " One,\ttwo\n\n3 's\r\x0b\x0cend. "
         apart = np.concatenate([self._ids(word) for word in probe.split()])
         added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
@@ -73,7 +73,7 @@ class WordEncoder:
         """The ids of all texts end to end, and each text's bounds."""
         if self.by_word:
             words, word_bounds = flat_lists(pc.ascii_split_whitespace(texts.cast(pa.string())))
-            data, bounds = flat_bytes(self.cache.look_up(words))
+            data, bounds = flat_bytes(self.cache.look_up(words, self._new_words))
             bounds = bounds[word_bounds]
         else:
             data, bounds = flat_bytes(self._singly(texts))
