@@ -2,12 +2,11 @@
 
 import re
 import string
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -94,10 +93,12 @@ def find_secrets(
     A null or empty text has no spans. Repeated rows get the same answer, an empty table stays
     empty, and a column of the same name is replaced.
     """
-    docs = docs.drop("secrets")
-    clean, suspects, spans = _scan(docs, words, min_guesses_log10)
-    rated = suspects.withColumn("secrets", spans).drop(*set(suspects.columns) - set(docs.columns))
-    return clean.withColumn("secrets", F.array().cast(f"array<{_SPAN}>")).unionByName(rated)
+
+    def spans(text: str, attacker: GuessCost) -> list[dict]:
+        return _spans(text, attacker, min_guesses_log10)
+
+    found = _with_verdicts(docs.drop("secrets"), words, "secrets", f"array<{_SPAN}>", spans)
+    return found.withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
 def redact_secrets(
@@ -107,23 +108,26 @@ def redact_secrets(
 
     All rows and columns stay, and a text without secrets is left as it is, null included.
     """
-    clean, suspects, spans = _scan(docs, words, min_guesses_log10)
 
-    @F.arrow_udf("string")
-    def masked(texts: pa.Array, found: pa.Array) -> pa.Array:
-        values = ([(s["value_start"], s["end"]) for s in spans] for spans in found.to_pylist())
-        pairs = zip(texts.to_pylist(), values)
-        return pa.array([replace_spans(*each) if each[1] else None for each in pairs], pa.string())
+    def masked(text: str, attacker: GuessCost) -> str | None:
+        values = [(s["value_start"], s["end"]) for s in _spans(text, attacker, min_guesses_log10)]
+        return replace_spans(text, values) if values else None
 
-    name = unused_name(suspects, "redacted")
-    redacted = with_changed_text(suspects.withColumn(name, masked(whole_text(), spans)), name)
-    return clean.unionByName(redacted.drop(*set(suspects.columns) - set(docs.columns)))
+    name = unused_name(docs, "redacted")
+    return with_changed_text(_with_verdicts(docs, words, name, "string", masked), name)
 
 
-def _scan(
-    docs: DataFrame, words: DataFrame | None, min_cost: float
-) -> tuple[DataFrame, DataFrame, Column]:
-    """The rows without a value to rate, the others with working columns, and those rows' spans."""
+def _with_verdicts(
+    docs: DataFrame,
+    words: DataFrame | None,
+    name: str,
+    kind: str,
+    judge: Callable[[str, GuessCost], object],
+) -> DataFrame:
+    """Add what ``judge`` makes of each text with a value and of an attacker who knows its words.
+
+    Other rows get null. No task has two Python steps, each of which would keep a worker in memory.
+    """
 
     @F.arrow_udf("boolean")
     def is_suspect(texts: pa.Array) -> pa.Array:
@@ -133,18 +137,19 @@ def _scan(
     def word_keys(texts: pa.Array) -> pa.Array:
         return pa.array(map(_word_keys, texts.to_pylist()), pa.list_(pa.string()))
 
-    kind = DataType.fromDDL(f"array<{_SPAN}>")
-    arrow_type = to_arrow_type(kind)
+    arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     @F.arrow_udf(kind)
-    def rated(texts: pa.Array, known: pa.Array) -> pa.Array:
+    def judged(texts: pa.Array, known: pa.Array) -> pa.Array:
         attackers = (GuessCost(dict(ranks or [])) for ranks in known.to_pylist())
-        return pa.array(map(partial(_spans, min_cost), texts.to_pylist(), attackers), arrow_type)
+        return pa.array(map(judge, texts.to_pylist(), attackers), arrow_type)
 
     row, ranks = unused_name(docs, "row"), unused_name(docs, "ranks")
-    clean, suspects = docs.where(~is_suspect(whole_text())), docs.where(is_suspect(whole_text()))
+    clean = docs.where(~is_suspect(whole_text())).withColumn(name, F.lit(None).cast(kind))
+    suspects = docs.where(is_suspect(whole_text()))
     if words is None:
-        return clean, suspects, rated(whole_text(), F.lit(None).cast("map<string, bigint>"))
+        no_words = F.lit(None).cast("map<string, bigint>")
+        return clean.unionByName(suspects.withColumn(name, judged(whole_text(), no_words)))
     suspects = checkpoint(suspects.withColumn(row, F.monotonically_increasing_id()))
     keys = checkpoint(suspects.select(row, F.explode(word_keys(whole_text())).alias("key")))
     entries = F.collect_list(F.struct("word", "rank"))
@@ -153,7 +158,8 @@ def _scan(
         .groupBy(row)
         .agg(F.map_from_entries(entries).alias(ranks))
     )
-    return clean, suspects.join(known, row, "left"), rated(whole_text(), ranks)
+    informed = suspects.join(known, row, "left").withColumn(name, judged(whole_text(), ranks))
+    return clean.unionByName(informed.drop(row, ranks))
 
 
 def _values(text: str) -> Iterator[tuple[str, int, re.Match]]:
@@ -178,7 +184,7 @@ def _word_keys(text: str) -> list[str]:
     return sorted(filter(str.isalpha, parts))
 
 
-def _spans(min_cost: float, text: str, attacker: GuessCost) -> list[dict]:
+def _spans(text: str, attacker: GuessCost, min_cost: float) -> list[dict]:
     spans = []
     for kind, start, match in _values(text):
         cost, segments = attacker.cheapest(match[match.lastindex])
