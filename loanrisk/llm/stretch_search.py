@@ -19,7 +19,6 @@ import pyarrow.compute as pc
 from loanrisk.llm.batches import bounds_of, flat_bytes, flat_lists, owners, ranges
 from loanrisk.llm.chaining import Alignment, Anchor, align_chains, collinear_chains
 from loanrisk.llm.shared_seeds import SeedShape
-from loanrisk.llm.words import changes
 
 
 class PassageRules(NamedTuple):
