@@ -3,11 +3,9 @@
 A scenario table has a unique ``scenario`` name, a ``pd_shock`` and an ``lgd_shock``.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
-from itertools import batched
+import math
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.normal import with_normal_cdf
@@ -16,8 +14,8 @@ from loanrisk.operators.capital import scored_exposures
 from loanrisk.operators.expected_loss import quoted_history
 from loanrisk.operators.loss_curve import LossCurve
 from loanrisk.operators.segments import repeat_for_total, report_total
+from loanrisk.operators.shocked_losses import shocked_losses
 from loanrisk.operators.small_tables import literal_table, rows_if_few
-from loanrisk.workspace import output_folder
 
 SCENARIO_SCHEMA = "scenario string, pd_shock double, lgd_shock double"
 
@@ -30,9 +28,8 @@ STANDARD_SCENARIOS = (
     ("Stagflation", 2.0, 1.25),
 )
 
-# Scenarios are settings, and travel with the plan as constants: this many at a time.
-SCENARIOS_PER_POOL_SCAN = 10_000
-SCENARIOS_PER_LOAN_SCAN = 100
+# Up to so many scenarios travel with the plan as constants. More are joined in blocks of this size.
+SCENARIOS_PER_BLOCK = 10_000
 
 # A state of the economy further out than this has a chance below 1e-15.
 SEARCH_REACH = 8
@@ -99,48 +96,20 @@ def reverse_stress_test(scored: DataFrame, scenarios: DataFrame) -> DataFrame:
     chance of a worse one. Both are null for a loss that no plausible state produces.
     """
     exposures = scored_exposures(scored)
-    losses = _in_batches(scenarios, SCENARIOS_PER_LOAN_SCAN, partial(_shocked_losses, exposures))
     factor = LossCurve.fit(exposures, SEARCH_REACH).factor_at(F.col("stressed_el"))
-    implied = losses.withColumn("implied_factor", factor)
+    implied = shocked_losses(exposures, scenarios).withColumn("implied_factor", factor)
     return with_normal_cdf(implied, "exceedance_probability", F.col("implied_factor"))
 
 
-def _in_batches(
-    scenarios: DataFrame, size: int, report: Callable[[Sequence[Row]], DataFrame]
-) -> DataFrame:
-    """A report on all scenarios, made for at most ``size`` of them at a time.
-
-    One batch is the rule. The results of several are gathered in the shared folder.
-    """
-    settings = scenarios.select("scenario", "pd_shock", "lgd_shock")
-    few = rows_if_few(settings, size)
-    if few is not None:
-        return report(few)
-    folder = output_folder(scenarios.sparkSession, None)
-    for batch in batched(settings.toLocalIterator(), size):
-        report(batch).write.parquet(folder, mode="append")
-    return scenarios.sparkSession.read.parquet(folder)
-
-
 def _under_each(pools: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Repeat each pool of loans with every scenario's name and shocks."""
-
-    def repeated(settings: Sequence[Row]) -> DataFrame:
-        constant = [setting.asDict() for setting in settings]
-        shocks = F.inline(nested_literal(constant, f"array<struct<{SCENARIO_SCHEMA}>>"))
-        return pools.select("*", shocks)
-
-    return _in_batches(scenarios, SCENARIOS_PER_POOL_SCAN, repeated)
-
-
-def _shocked_losses(exposures: DataFrame, settings: Sequence[Row]) -> DataFrame:
-    """The book's loss under each scenario, as one sum per scenario in a single scan."""
-    pd, lgd, ead, whole = F.col("pd"), F.col("lgd"), F.col("ead"), F.lit(1.0)
-    losses = (
-        F.sum(ead * F.least(pd * pd_shock, whole) * F.least(lgd * lgd_shock, whole))
-        for _, pd_shock, lgd_shock in settings
-    )
-    names = nested_literal([setting.scenario for setting in settings], "array<string>")
-    amounts = F.array(*losses).cast("array<double>")
-    by_name = exposures.agg(F.map_from_arrays(names, amounts).alias("losses"))
-    return by_name.select(F.explode("losses").alias("scenario", "stressed_el")).fillna(0.0)
+    settings = scenarios.select("scenario", "pd_shock", "lgd_shock")
+    if (few := rows_if_few(settings, SCENARIOS_PER_BLOCK)) is not None:
+        constant = [setting.asDict() for setting in few]
+        shocks = nested_literal(constant, f"array<struct<{SCENARIO_SCHEMA}>>")
+        return pools.select("*", F.inline(shocks))
+    count = math.ceil(settings.count() / SCENARIOS_PER_BLOCK)
+    block = F.pmod(F.hash("scenario"), F.lit(count)).alias("_block")
+    blocks = settings.groupBy(block).agg(F.collect_list(F.struct("*")).alias("_shocks"))
+    repeated = pools.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    return repeated.join(blocks, "_block").select(*pools.columns, F.inline("_shocks"))

@@ -281,11 +281,11 @@ def test_without_loans_the_tail_risk_is_zero(spark, factors):
     assert risk.collect() == [(0, 0, len(factors), 0, 0, 0, 0, 0, 0)]
 
 
-@pytest.mark.parametrize("batch", [4, 100])
+@pytest.mark.parametrize("strips", [4, 128])
 def test_the_implied_factor_brackets_the_stressed_loss(
-    spark, scored_rows, exposures, monkeypatch, batch
+    spark, scored_rows, exposures, monkeypatch, strips
 ):
-    monkeypatch.setattr(stress, "SCENARIOS_PER_LOAN_SCAN", batch)
+    monkeypatch.setattr("loanrisk.operators.shocked_losses.STRIPS", strips)
     shocks = [(0.0, 1.0), (0.05, 0.5), (0.8, 0.9), (1.0, 1.0), (3.0, 2.0), (40.0, 1.0), (99.0, 9.0)]
     scenarios = literal_table(spark, [(str(s), *s) for s in shocks], stress.SCENARIO_SCHEMA)
     report = by_key(

@@ -69,10 +69,10 @@ def test_stress_caps_rates_and_starts_from_the_provisions(ten_loans):
     assert (baseline.el, baseline.el_increase) == (pytest.approx(2992), 0)
 
 
-def test_scenarios_taken_in_batches_give_the_same_report(ten_loans, monkeypatch):
+def test_scenarios_joined_in_blocks_give_the_same_report(ten_loans, monkeypatch):
     pools = expected_loss.grade_pools(ten_loans)
     at_once = stress.stress_test(pools).collect()
-    monkeypatch.setattr(stress, "SCENARIOS_PER_POOL_SCAN", 2)
+    monkeypatch.setattr(stress, "SCENARIOS_PER_BLOCK", 2)
     assert_same_rows(stress.stress_test(pools).collect(), at_once)
 
 
