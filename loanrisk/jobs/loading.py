@@ -19,6 +19,7 @@ from loanrisk.sources import exports, files
 from loanrisk.sources.catalog import offer_to_sql
 from loanrisk.sources.growing_files import RewrittenFileError
 from loanrisk.sources.inputs import read_loans
+from loanrisk.sources.stored_table import FIRST_PART
 
 Census = Mapping[int, DataFrame]
 
@@ -122,14 +123,15 @@ def append_delivery(tape: DataFrame, census: Census, out: Outputs) -> DataFrame:
     offer_to_sql(book)
     own = {file.name for file in found}
     parts = {part for name, part in book.deliveries().items() if name.rpartition("-")[0] in own}
-    return deliveries.audit_by_issue_year(book.read("part"), F.col("part").isin(parts))
+    return deliveries.audit_by_issue_year(book.read(FIRST_PART), F.col(FIRST_PART).isin(parts))
 
 
 def merge_delivery(tape: DataFrame, census: Census, out: Outputs) -> DataFrame:
     """Refresh the table with the newest row of each loan on the tape.
 
     Only the stored ids near those delivered are read, and only the data files that hold a restated
-    loan are written again. Returns the merged table with each row's ``change_type``.
+    loan are written again; their other rows keep the notes on where they came from. Returns the
+    merged table with each row's ``change_type``.
     """
     book, folder = out.loans(), out.folder("load")
     with cleaned_tape(tape, census, carry=deliveries.VERSION_ORDER) as loans:
@@ -138,9 +140,9 @@ def merge_delivery(tape: DataFrame, census: Census, out: Outputs) -> DataFrame:
         near = book.read("data_file").where(deliveries.among_ids(ids))
         restated = exports.store_rows(deliveries.restated_ids(near, ids), folder, "restated_ids")
         touched = [name for (name,) in restated.select("data_file").distinct().collect()]
-        stored = book.read("data_file", data_files=touched)
+        stored, notes = book.read_to_rewrite(touched)
         merged = deliveries.merge_loans(stored, deliveries.latest_versions(loans), restated)
-        part = book.exchange(touched, merged, notes=["change_type"])
+        part = book.exchange(touched, merged, notes=sorted({*notes, "change_type"}))
     offer_to_sql(out.loans())
     change = F.when(F.col("part") == part, F.col("change_type")).otherwise("kept")
     return book.read("change_type", "part").withColumn("change_type", change).drop("part")

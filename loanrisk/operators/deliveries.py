@@ -97,7 +97,8 @@ def merge_loans(stored: DataFrame, incoming: DataFrame, restated: DataFrame) ->
     kept = stored.join(restated, ["id", "data_file"], "left_anti").drop("data_file")
     updates = restated.select("id", F.lit("updated").alias("change_type")).distinct()
     changed = incoming.join(updates, "id", "left").fillna({"change_type": "inserted"})
-    return kept.withColumn("change_type", F.lit("kept")).unionByName(changed)
+    kept = kept.withColumn("change_type", F.lit("kept"))
+    return kept.unionByName(changed, allowMissingColumns=True)
 
 
 def audit_by_issue_year(loans: DataFrame, is_added: Column) -> DataFrame:

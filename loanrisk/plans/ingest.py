@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.jobs import loading, scripts
+from loanrisk.jobs import compaction, loading, scripts
 from loanrisk.jobs.outputs import Outputs
 from loanrisk.operators import census, cleaning, deliveries, exploration, tape_lines
 from loanrisk.operators.partitioning import cached, spread
@@ -173,6 +173,15 @@ def merge_tape_into_master(
     return loading.merge_delivery(tape, years, out).select(*MERGE_SUMMARY)
 
 
+def compact_loans_master(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rewrite the stored loan table's small files as large ones, and audit each issue year."""
+    out = Outputs.at(spark, out_dir)
+    loading.start_loan_table(data_dir, out)
+    return compaction.compact_and_audit(out.loans())
+
+
 def run_sql_on_book(
     spark: SparkSession,
     data_dir: str,

@@ -29,8 +29,8 @@ class File(NamedTuple):
         return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
 
 
-def listing(spark: SparkSession, path: str) -> list[File]:
-    """The files that Spark would read at a path or glob pattern, sorted, less the empty ones."""
+def listing(spark: SparkSession, path: str | list[str]) -> list[File]:
+    """The files that Spark would read at paths or glob patterns, sorted, less the empty ones."""
     return described(spark.read.load(path, "binaryFile").selectExpr(*FILE_FIELDS))
 
 

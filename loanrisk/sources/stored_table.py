@@ -26,6 +26,9 @@ from loanrisk.sources import files
 # The part of a data file's path that lies below the table's.
 DATA_FILE = "part=[0-9a-f]{32}/.+"
 
+# The part that a row was first written to. It becomes a note when the row moves to another.
+FIRST_PART = "first_part"
+
 
 @dataclass
 class Description:
@@ -91,7 +94,11 @@ class StoredTable:
         self._add_part(table, filed, notes, deliveries)
 
     def exchange(
-        self, data_files: Collection[str], rows: DataFrame, notes: Sequence[str] = ()
+        self,
+        data_files: Collection[str],
+        rows: DataFrame,
+        notes: Sequence[str] = (),
+        tasks: int | None = None,
     ) -> str:
         """Put rows in the place of some data files, and return their part. Other files stay.
 
@@ -102,7 +109,7 @@ class StoredTable:
         table.parts = [part for part in table.parts if part in in_use]
         retired = (*table.retired_files, *data_files)
         table.retired_files = [name for name in retired if part_of(name) in in_use]
-        return self._add_part(table, self._in_key_ranges(rows), notes, ())
+        return self._add_part(table, self._in_key_ranges(rows, tasks), notes, ())
 
     def data_files(self) -> set[str]:
         """The files that hold the table's rows, by their paths below its own."""
@@ -111,18 +118,23 @@ class StoredTable:
     def read(self, *extra: str, data_files: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some of its data files.
 
-        Notes, folders, ``part`` and ``data_file`` can be asked for as extra columns.
+        Notes, folders, ``part``, ``first_part`` and ``data_file`` can be had as extra columns.
         """
         table = self.describe()
         if data_files is None and table.retired_files:
             data_files = self._data_files(table)
         data_file = F.regexp_extract("_metadata.file_path", DATA_FILE, 0)
-        rows = self._scan(table, data_files).withColumn("data_file", data_file)
-        return rows.select(*table.columns, *extra)
+        origin = {"data_file": data_file, FIRST_PART: F.coalesce(FIRST_PART, "part")}
+        return self._scan(table, data_files).withColumns(origin).select(*table.columns, *extra)
+
+    def read_to_rewrite(self, data_files: Collection[str]) -> tuple[DataFrame, list[str]]:
+        """The files' rows with ``data_file`` and the notes that must move with them, by name."""
+        notes = sorted({*self.describe().notes, FIRST_PART})
+        return self.read("data_file", *notes, data_files=data_files), notes
 
     def _scan(self, table: Description, names: Collection[str] | None = None) -> DataFrame:
         names = [f"part={part}" for part in table.parts] if names is None else names
-        types = table.columns | table.notes | {"part": "string"}
+        types = table.columns | table.notes | {FIRST_PART: "string", "part": "string"}
         types |= dict.fromkeys(self.folders, "int")
         schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -135,12 +147,13 @@ class StoredTable:
     def _filed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(sql) for name, sql in self.folders.items()})
 
-    def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
+    def _in_key_ranges(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Give each file a range of keys. A hot key is divided by the tasks that it comes from."""
         if not self.key:
             return self._filed(rows)
         marked = self._filed(rows).withColumn("_task", F.spark_partition_id())
-        return marked.repartitionByRange(*self.folders, self.key, "_task").drop("_task")
+        width = [tasks] if tasks else []
+        return marked.repartitionByRange(*width, *self.folders, self.key, "_task").drop("_task")
 
     def _add_part(
         self, table: Description, filed: DataFrame, notes: Sequence[str], deliveries: Sequence[str]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from loanrisk.jobs.compaction import compact_when_due
 from loanrisk.operators import cleaning
 from loanrisk.operators.partitioning import cached
 from loanrisk.sources import files, tape_files
@@ -48,6 +49,7 @@ def start_loading(
             with cached(parsed):
                 loans = cleaning.with_census(cleaning.fill_by(parsed, "file_id"), prefixes)
                 table.append(loans.drop("file_id"), *new)
+            compact_when_due(table)
         offer_to_sql(table)
 
     options = source_options(batch_bytes(backlog))

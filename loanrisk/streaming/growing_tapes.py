@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanrisk.jobs.compaction import compact_when_due
 from loanrisk.operators import cleaning
 from loanrisk.operators.small_tables import literal_table, lookup
 from loanrisk.operators.tape_lines import file_columns
@@ -60,6 +61,7 @@ class TapeFollower:
             notes=list(ORIGIN_TYPES),
             progress={self.name: {"runs": run_no, "marks": gained.marks}},
         )
+        compact_when_due(self.table)
         if (stored := self._stored_rows()) != before + due:
             raise RuntimeError(f"Run {run_no} left {stored} stored rows instead of {before + due}")
         offer_to_sql(self.table)

@@ -10,6 +10,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loanrisk.jobs.compaction import compact_when_due
 from loanrisk.models.boosting import PdModel
 from loanrisk.operators.cleaning import FillRules, parse_tape, with_census, with_standard_titles
 from loanrisk.operators.partitioning import cached
@@ -17,7 +18,7 @@ from loanrisk.operators.small_tables import literal_table
 from loanrisk.schema import LOAN_COLUMNS, LOAN_SCHEMA
 from loanrisk.sources import files
 from loanrisk.sources.catalog import offer_to_sql
-from loanrisk.sources.stored_table import StoredTable
+from loanrisk.sources.stored_table import FIRST_PART, StoredTable
 from loanrisk.streaming.inbox import Inbox, start, stream_id
 
 SCORE_TYPES = {
@@ -38,6 +39,7 @@ def start_loading(
 
     def append(loans: DataFrame, batch: int) -> None:
         table.append(loans, f"{stream_id(table.spark, folder)}-{batch}", notes=["row_no"])
+        compact_when_due(table)
         offer_to_sql(table)
 
     loans = _arriving_loans(inbox, prefixes, folder)
@@ -59,8 +61,8 @@ def read_loans(table: StoredTable, folder: str) -> DataFrame:
     parts = [part for name, part in table.deliveries().items() if name.startswith(own)]
     if not parts:
         return literal_table(table.spark, [], f"row_no bigint, {LOAN_SCHEMA}")
-    rows = table.read("row_no", "part")
-    return rows.where(rows.part.isin(parts)).select("row_no", *LOAN_COLUMNS)
+    rows = table.read("row_no", FIRST_PART)
+    return rows.where(rows[FIRST_PART].isin(parts)).select("row_no", *LOAN_COLUMNS)
 
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:
