@@ -111,29 +111,28 @@ def greedy_search(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the ``beam`` nearest nodes met and their cosines.
 
-    A search keeps going on from the nearest node of its beam that it has not yet left.
+    A search keeps going on from the nearest node of its beam that it has not yet left. An entry of
+    a beam is one integer, so that a plain sort orders it: the bits of the positive ``2 - cosine``,
+    then the node, then whether it was left.
     """
-    count, shape = len(points), (len(queries), beam)
-    nodes, scores = np.full(shape, count), np.full(shape, -np.inf, points.dtype)
-    is_open, seen = np.zeros(shape, bool), np.zeros((len(queries), count + 1), bool)
-    seen[:, count] = True
-    active, offered = np.arange(len(queries)), starts
+    count, seen = len(points), np.zeros((len(queries), len(points) + 1), bool)
+    seen[:, count], vacant = True, _entries(np.array([-np.inf]), count)[0] | 1
+    beams = np.full((len(queries), beam), vacant)
+    active, held, offered = np.arange(len(queries)), beams, starts
     while len(active):
-        is_new = ~seen[active[:, None], offered]
-        askers, met = active[np.nonzero(is_new)[0]], offered[is_new]
-        seen[askers, met] = True
-        new_scores = np.full(offered.shape, -np.inf, points.dtype)
-        new_scores[is_new] = cosines(queries, askers, points, met)
-        best = np.argsort(-np.hstack([scores[active], new_scores]), axis=1)[:, :beam]
-        best += np.arange(len(active))[:, None] * (beam + offered.shape[1])
-        arrivals = np.where(is_new, offered, count), new_scores, is_new
-        for held, arrived in zip((nodes, scores, is_open), arrivals):
-            held[active] = np.hstack([held[active], arrived]).take(best)
-        active = active[is_open[active].any(axis=1)]
-        first_open = is_open[active].argmax(axis=1)
-        is_open[active, first_open] = False
-        offered = lists[nodes[active, first_open]]
-    return nodes, scores
+        cells = offered + active[:, None] * (count + 1)
+        new = np.flatnonzero(~seen.take(cells))
+        seen.put(cells.take(new), True)
+        askers, met = active.take(new // offered.shape[1]), offered.take(new)
+        arrivals = np.full(offered.shape, vacant)
+        arrivals.put(new, _entries(cosines(queries, askers, points, met), met))
+        held = np.sort(np.hstack([held, arrivals]))[:, :beam]
+        first_open = np.arange(len(active)), (held & 1).argmin(axis=1)
+        chosen = held[first_open]
+        held[first_open], goes_on = chosen | 1, chosen & 1 == 0
+        beams[active[~goes_on]] = held[~goes_on]
+        active, held, offered = active[goes_on], held[goes_on], lists[_nodes(chosen[goes_on])]
+    return _nodes(beams), 2 - (beams >> 32).astype(np.int32).view(np.float32)
 
 
 class RangeSearch:
@@ -175,6 +174,14 @@ class RangeSearch:
         return found
 
 
+def _entries(scores: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
+    return (2 - scores).astype(np.float32).view(np.int32).astype(np.int64) << 32 | nodes << 1
+
+
+def _nodes(entries: np.ndarray) -> np.ndarray:
+    return (entries & 0xFFFFFFFF) >> 1
+
+
 def _link_back(points: np.ndarray, lists: np.ndarray, new: np.ndarray, degree: int) -> None:
     """Add new nodes to the lists of their neighbours, and prune the lists that overflow."""
     count, chosen = len(points), lists[new, :degree]
