@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanrisk.llm.checkpoints import settle
 from loanrisk.llm.pruned_graph import refined_centres, steps, widened
 from loanrisk.operators.small_tables import lookup
-from loanrisk.workspace import checkpoint
 
 MAX_CENTRES, SAMPLE_PER_CENTRE = 1024, 16
 SHARDS_PER_TASK = 8
@@ -40,7 +40,10 @@ class Sharding(NamedTuple):
     overlap: int
 
     def with_cells(self, nodes: DataFrame) -> DataFrame:
-        """Add to each ``node`` the sorted ``cells`` within its ``space``, and its ``clique``."""
+        """Add to each ``node`` the sorted ``cells`` within its ``space``, and its ``clique``.
+
+        Levels are stored without vectors, which only the cells that are split again fetch anew.
+        """
         members = nodes.selectExpr("node", "vector", "space AS cell", "false AS is_core")
         members, leaves = members.withColumn("loose_before", F.lit(math.inf)), []
         loose = F.count_if(~F.col("is_core"))
@@ -56,7 +59,10 @@ class Sharding(NamedTuple):
             leaves.append(sized.where("splits IS NOT TRUE").select("node", "cell", clique))
             if overfull.where("splits").isEmpty():
                 break
-            members = checkpoint(self._split(sized.where("splits")))
+            due = sized.where("splits")
+            if "vector" not in due.columns:
+                due = due.join(nodes.select("node", "vector"), "node")
+            members = settle(self._split(due))
         places = (
             reduce(DataFrame.union, leaves)
             .toDF("node", "cell", "clique")
@@ -122,7 +128,7 @@ class Sharding(NamedTuple):
             points = unit_vectors(rows)
             centres = np.frombuffer(parent["centres"][0].as_py()).reshape(-1, points.shape[1])
             chosen, child, is_core = self._nearest(points, centres)
-            taken = rows.drop_columns("lot").take(chosen)
+            taken = rows.drop_columns(["vector", "lot"]).take(chosen)
             return taken.append_column("child", [child]).append_column("is_core", [is_core])
 
         fitted = ["parent", "parent_lots", "centres"]
@@ -132,13 +138,13 @@ class Sharding(NamedTuple):
             .selectExpr("parent", "explode(sequence(0, parent_lots - 1)) AS parent_lot", "centres")
         )
         dealt = members.selectExpr("node", "vector", "cell", "loose", "draw % lots AS lot")
-        schema = dealt.drop("lot").schema.add("child", "long").add("is_core", "boolean")
+        schema = dealt.drop("vector", "lot").schema.add("child", "long").add("is_core", "boolean")
         return (
             dealt.groupBy("cell", "lot")
             .cogroup(parents.groupBy("parent", "parent_lot"))
             .applyInArrow(assign, schema.toNullable())
             .withColumn("cell", F.xxhash64("cell", "child"))
-            .selectExpr("node", "vector", "cell", "is_core", "loose AS loose_before")
+            .selectExpr("node", "cell", "is_core", "loose AS loose_before")
         )
 
     def _centres(self, points: np.ndarray, wanted: int) -> np.ndarray:

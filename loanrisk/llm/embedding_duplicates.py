@@ -127,7 +127,7 @@ def _links(nodes: DataFrame, sharding: Sharding, degree: int, beam: int) -> Data
         hosts_first = rows.sort_by([("visits", "ascending"), ("key", "ascending")])
         return _search_shard(hosts_first, sharding.threshold, beam)
 
-    united = (
+    united = settle(
         members.select("cell", "tile", "node", "key", "vector")
         .groupBy("cell", "tile")
         .applyInArrow(build, "node bigint, neighbours array<bigint>")
