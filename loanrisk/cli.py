@@ -65,6 +65,14 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--rows", type=int, default=50, help="how many rows to print")
     show.set_defaults(command=_show)
 
+    watch = commands.add_parser("watch", help="keep a stream running as files arrive or grow")
+    watched = [name for name, plan in named_plans().items() if plan.__module__ == streams.__name__]
+    watch.add_argument("stream", choices=watched)
+    watch.add_argument("--data", required=True, help="folder of the input tables")
+    watch.add_argument("--out", required=True, help="folder for the stream's tables and progress")
+    watch.add_argument("--every", type=int, default=300, help="seconds between two looks")
+    watch.set_defaults(command=_watch)
+
     sql = commands.add_parser("sql", help="run a SQL script on the stored table loans_master")
     sql.add_argument("script", type=Path, help="file of statements")
     sql.add_argument("--out", required=True, help="folder that holds the loan table")
@@ -88,6 +96,12 @@ def _show(options: argparse.Namespace) -> int:
     return 0
 
 
+def _watch(options: argparse.Namespace) -> int:
+    stream = named_plans()[options.stream]
+    stream(open_session(), options.data, options.out, every_seconds=options.every)
+    return 0
+
+
 def _sql(options: argparse.Namespace) -> int:
     script = options.script.read_text(encoding="utf-8")
     for result in run_script(script, Outputs.at(open_session(), options.out), options.script.stem):

@@ -1,9 +1,16 @@
 """The streams, run over the data folder's tape until they have caught up.
 
 Each returns its stored table. Run again with the same ``out_dir``, it resumes where it stopped.
+With ``every_seconds`` it does not end once it has caught up, but keeps looking for new files and
+for files that have grown, until it is stopped or finds one rewritten.
 """
 
+import time
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from loanrisk.jobs.loading import start_loan_table
 from loanrisk.jobs.outputs import Outputs
@@ -18,21 +25,28 @@ from loanrisk.sources.exports import write_report
 from loanrisk.sources.inputs import read_census, read_loans, read_tape, table_path
 from loanrisk.streaming import csv_deliveries, grade_risk, loading, monitors
 from loanrisk.streaming.growing_tapes import TapeFollower
-from loanrisk.streaming.inbox import Inbox
+from loanrisk.streaming.inbox import Inbox, run_stream
 
 
-def stream_load_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_load_loans(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every_seconds: int | None = None
+) -> DataFrame:
     """Add deliveries to the loan table batch by batch, ending with the rows of a full load."""
     out = Outputs.at(spark, out_dir)
     inbox, folder = _open(out, data_dir, "loans")
-    loading.start_loading(inbox, _prefixes(spark, data_dir), out.loans(), folder).awaitTermination()
+    begin = partial(loading.start_loading, inbox, _prefixes(spark, data_dir), out.loans(), folder)
+    _follow_tape(spark, data_dir, folder, begin, every_seconds)
     if out.loans().exists():
         offer_to_sql(out.loans())
     return loading.read_loans(out.loans(), folder)
 
 
 def stream_csv_into_master(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_dir: str | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Grow a copy of the book by arriving CSV files, each cleaned alone, and report on it again.
 
@@ -42,7 +56,8 @@ def stream_csv_into_master(
     csv_dir = csv_dir or table_path(data_dir, "tape_lines", "csv")
     folder = out.folder("streams/csv")
     start_loan_table(data_dir, out)
-    csv_deliveries.start_loading(csv_dir, prefixes, out.loans(), folder).awaitTermination()
+    begin = partial(csv_deliveries.start_loading, csv_dir, prefixes, out.loans(), folder)
+    run_stream(begin, partial(csv_deliveries.unchanged_files, csv_dir, out.loans()), every_seconds)
     offer_to_sql(out.loans())
     loans = out.loans().read()
     write_report(el_by_grade(loans), folder, "el_by_grade")
@@ -50,7 +65,11 @@ def stream_csv_into_master(
 
 
 def follow_growing_tape(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_dir: str | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Load the lines that growing CSV files have gained, each once, and refuse a rewritten file.
 
@@ -65,33 +84,43 @@ def follow_growing_tape(
     rules = rules or loading.fill_rules(spread(read_tape(spark, data_dir)), folder)
     follower = TapeFollower(csv_dir, rules, prefixes, out.loans(), folder)
     follower.run()
+    while every_seconds:
+        time.sleep(every_seconds)
+        follower.run()
     return follower.read()
 
 
-def stream_score_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_score_loans(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every_seconds: int | None = None
+) -> DataFrame:
     """Score deliveries batch by batch with the book's PD model, trained first if not saved yet."""
     out = Outputs.at(spark, out_dir)
     inbox, folder = _open(out, data_dir, "scores")
     prefixes = _prefixes(spark, data_dir)
     save_missing_models(read_loans(spark, data_dir), out, ["pd"])
     model = PdModel.load(spark, out.model("pd"))
-    loading.start_scoring(inbox, prefixes, model, folder).awaitTermination()
+    begin = partial(loading.start_scoring, inbox, prefixes, model, folder)
+    _follow_tape(spark, data_dir, folder, begin, every_seconds)
     return loading.read_scores(spark, folder)
 
 
 def stream_issuance_by_month(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every_seconds: int | None = None
 ) -> DataFrame:
     """Update lending per issue month with each delivery, however late or often a loan comes."""
     inbox, folder = _open(Outputs.at(spark, out_dir), data_dir, "issuance")
-    monitors.start_issuance(spark, inbox, folder).awaitTermination()
+    begin = partial(monitors.start_issuance, spark, inbox, folder)
+    _follow_tape(spark, data_dir, folder, begin, every_seconds)
     return monitors.figures(spark, folder).read()
 
 
-def stream_grade_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_grade_risk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every_seconds: int | None = None
+) -> DataFrame:
     """Update each grade's PD, LGD and expected loss as loans are added and restated."""
     inbox, folder = _open(Outputs.at(spark, out_dir), data_dir, "grade_risk")
-    grade_risk.start_grade_risk(spark, inbox, folder).awaitTermination()
+    begin = partial(grade_risk.start_grade_risk, spark, inbox, folder)
+    _follow_tape(spark, data_dir, folder, begin, every_seconds)
     return monitors.figures(spark, folder).read()
 
 
@@ -100,5 +129,15 @@ def _open(out: Outputs, data_dir: str, stream: str) -> tuple[Inbox, str]:
     return Inbox.of_tape(out.spark, data_dir, folder), folder
 
 
+def _follow_tape(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    begin: Callable[[str | None], StreamingQuery],
+    every_seconds: int | None,
+) -> None:
+    run_stream(begin, partial(Inbox.of_tape, spark, data_dir, folder), every_seconds)
+
+
 def _prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return computed_once(census_by_zip3(census_features(read_census(spark, data_dir))))

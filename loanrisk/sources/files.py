@@ -84,6 +84,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     hadoop.FileUtil.rename(system, draft, location, overwrite)
 
 
+def hand_over(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder's data files into another, one by one. If stopped, it can be run again."""
+    (system, origin), (_, folder) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(folder)
+    for path in (status.getPath() for status in system.listStatus(origin)):
+        name = path.getName()
+        if name[0] not in "_." and not system.rename(path, folder.suffix(f"/{name}")):
+            raise OSError(f"Could not move {name} from {source} to {target}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

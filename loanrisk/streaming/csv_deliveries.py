@@ -27,21 +27,12 @@ def start_loading(
     Files must be whole when they appear, and the stream does not start if a loaded one has another
     size by now. For files that grow there is ``growing_tapes``.
     """
-    spark = table.spark
+    spark, backlog = table.spark, unchanged_files(csv_dir, table)
     root = files.qualified(spark, csv_dir)
 
-    def delivery(file: files.File) -> str:
-        return f"file:{file.path.removeprefix(root)}:{file.size}"
-
-    backlog = files.listing(spark, csv_dir)
-    loaded = {name.rpartition(":")[0]: name for name in table.deliveries()}
-    for file in backlog:
-        if loaded.get(delivery(file).rpartition(":")[0]) not in (None, delivery(file)):
-            raise RewrittenFileError(file.path)
-
     def load(arrived: DataFrame, batch: int) -> None:
         known = table.deliveries()
-        named = {delivery(file): file for file in files.described(arrived)}
+        named = {_delivery(file, root): file for file in files.described(arrived)}
         if new := {name: file for name, file in named.items() if name not in known}:
             checked = tape_files.read_checked_lines(spark, list(new.values()))
             tape = tape_files.as_tape(checked, f"{folder}/batch={batch}")
@@ -58,3 +49,18 @@ def start_loading(
     )
     writer = arriving.selectExpr(*files.FILE_FIELDS).writeStream.foreachBatch(load)
     return start(writer, folder, every)
+
+
+def unchanged_files(csv_dir: str, table: StoredTable) -> list[files.File]:
+    """The folder's files. Raises ``RewrittenFileError`` if a loaded one has another size now."""
+    root, found = files.qualified(table.spark, csv_dir), files.listing(table.spark, csv_dir)
+    loaded = {name.rpartition(":")[0]: name for name in table.deliveries()}
+    for file in found:
+        name = _delivery(file, root)
+        if loaded.get(name.rpartition(":")[0], name) != name:
+            raise RewrittenFileError(file.path)
+    return found
+
+
+def _delivery(file: files.File, root: str) -> str:
+    return f"file:{file.path.removeprefix(root)}:{file.size}"

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -45,7 +45,8 @@ class Inbox:
 
         A folder of Parquet files is followed where it lies, however many it has. A stream can
         follow neither a single file nor CSV files that grow and differ in their headers. So of
-        those, the rows that are new since the last call are first copied into ``folder``.
+        those, the rows that are new since the last call are first copied into ``folder``. It may
+        be called again while the stream runs, which then takes those rows too.
         """
         path, staged = inputs.table_path(data_dir, "loan_tape"), _Staged(spark, f"{folder}/inbox")
         if inputs.is_csv(spark, data_dir, "loan_tape"):
@@ -103,6 +104,23 @@ def start_with_state(
         return start(writer, folder, every)
 
 
+def run_stream(
+    begin: Callable[[str | None], StreamingQuery], tend: Callable[[], object], seconds: int | None
+) -> None:
+    """Run the stream that ``begin`` starts for an interval, until it has caught up or for good.
+
+    Given ``seconds`` it keeps running, and ``tend`` is called that often to see to what a file
+    stream never notices: known files that change. If that raises, the stream is stopped.
+    """
+    stream = begin(f"{seconds} seconds" if seconds else None)
+    try:
+        while seconds and not stream.awaitTermination(seconds):
+            tend()
+        stream.awaitTermination()
+    finally:
+        stream.stop()
+
+
 def stream_id(spark: SparkSession, folder: str) -> str:
     """The id that a started stream keeps across restarts. With a number it names one batch."""
     return json.loads(files.read_text(spark, f"{folder}/checkpoint/metadata"))["id"]
@@ -120,8 +138,8 @@ def _keep_form(spark: SparkSession, folder: str, form: str) -> None:
 class _Staged:
     """Numbered copies of new rows, and a ledger of how far the source has been copied.
 
-    The ledger moves on once a copy is whole. A copy that it does not count yet is written again
-    before any stream sees it.
+    A copy is drafted aside, counted in the ledger, and only then moved to where streams look. So
+    one that is written again after a stop has never been seen, even by a stream that was running.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -130,6 +148,7 @@ class _Staged:
         if files.exists(spark, self._ledger):
             entry = json.loads(files.read_text(spark, self._ledger))
             self._copies, self._marks = entry["copies"], entry["marks"]
+            self._show_last_copy()
 
     def catch_up_on_csv(self, path: str) -> str:
         """Copy the lines that the files have gained, and return the path of all copies."""
@@ -162,7 +181,13 @@ class _Staged:
 
     def _copy(self, rows: DataFrame, size: int, marks: dict) -> None:
         parts = rows.repartition(BACKLOG_BATCHES + size // 2**27)
-        parts.write.parquet(f"{self._folder}/copy-{self._copies}", mode="overwrite")
+        parts.write.parquet(f"{self._folder}/draft-{self._copies}", mode="overwrite")
         self._copies, self._marks = self._copies + 1, marks
         entry = json.dumps({"copies": self._copies, "marks": marks})
         files.write_text(self._spark, self._ledger, entry)
+        self._show_last_copy()
+
+    def _show_last_copy(self) -> None:
+        draft, copy = (f"{self._folder}/{kind}-{self._copies - 1}" for kind in ("draft", "copy"))
+        if files.exists(self._spark, draft):
+            files.hand_over(self._spark, draft, copy)

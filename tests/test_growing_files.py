@@ -5,10 +5,12 @@ import os
 import random
 import shutil
 import time
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
 
 import pytest
 
+from loanrisk import cli
 from loanrisk.models.boosting import TREES_SETTING
 from loanrisk.operators.census import census_by_zip3, census_features
 from loanrisk.operators.cleaning import FillRules
@@ -19,6 +21,7 @@ from loanrisk.session import changed_settings
 from loanrisk.sources import files, text_lines
 from loanrisk.sources.growing_files import RewrittenFileError, read_gained
 from loanrisk.streaming.growing_tapes import TapeFollower
+from loanrisk.streaming.inbox import Inbox
 from tests.support import (
     assert_same_rows,
     data_folder,
@@ -212,3 +215,65 @@ def test_the_stream_of_whole_files_refuses_one_that_has_grown(spark, data, out):
     (data / "tape_lines.csv/a.csv").write_text("id\n1\n2\n")
     with pytest.raises(RewrittenFileError):
         streams.stream_csv_into_master(spark, str(data), out.root)
+
+
+def watched_until(spark, arguments, steps):
+    """Keep a stream running, and make each change once its condition holds, until it fails."""
+    deadline = time.monotonic() + 240
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(cli.main, ["watch", *arguments, "--every", "1"])
+        try:
+            for condition, change in steps:
+                while not (wait([running], 0.5).done or condition()):
+                    assert time.monotonic() < deadline
+                change()
+            return running.exception(deadline - time.monotonic())
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+
+
+def write_at(path, place, text):
+    with path.open("r+") as file:
+        file.seek(place)
+        file.write(text)
+
+
+def test_a_running_stream_takes_what_the_tape_gains_and_ends_when_it_is_rewritten(spark, data, out):
+    tape, book = data / "loan_tape.csv", out.loans()
+    tape.write_text("id\n1\n2\n")
+    book.replace(loans_of(spark, []))
+    steps = [
+        (lambda: book.read().count() == 2, lambda: write_at(tape, 7, "3\n4\n5\n")),
+        (lambda: book.read().count() == 5, lambda: write_at(tape, 3, "9")),
+    ]
+    arguments = ["stream_load_loans", "--data", str(data), "--out", out.root]
+    assert isinstance(watched_until(spark, arguments, steps), RewrittenFileError)
+    assert sorted(row.id for row in book.read().collect()) == [1, 2, 3, 4, 5]
+
+
+def test_a_running_stream_of_whole_files_ends_when_one_grows(spark, data, out):
+    (data / "tape_lines.csv").mkdir()
+    tape, book = data / "tape_lines.csv/a.csv", out.loans()
+    tape.write_text("id\n1\n")
+    book.replace(loans_of(spark, []))
+    steps = [(book.deliveries, lambda: write_at(tape, 5, "2\n"))]
+    arguments = ["stream_csv_into_master", "--data", str(data), "--out", out.root]
+    assert isinstance(watched_until(spark, arguments, steps), RewrittenFileError)
+    assert book.read().count() == 1
+
+
+@pytest.mark.parametrize("stopped_at", ["write_text", "hand_over"])
+def test_new_rows_are_not_shown_to_a_stream_before_they_are_counted(
+    spark, data, out, monkeypatch, stopped_at
+):
+    tape = data / "loan_tape.csv"
+    tape.write_text("id\n1\n2\n")
+    inbox = Inbox.of_tape(spark, str(data), out.root)
+    write_at(tape, 7, "3\n4\n5\n")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, stopped_at, lambda *_: 1 / 0)
+        Inbox.of_tape(spark, str(data), out.root)
+    assert inbox.arrived(spark).count() == 2
+    Inbox.of_tape(spark, str(data), out.root)
+    assert sorted(row.id for row in inbox.arrived(spark).collect()) == list("12345")
