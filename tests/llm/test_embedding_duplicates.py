@@ -1,6 +1,7 @@
 """Near-duplicate vectors against the comparison of all pairs."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -81,6 +82,19 @@ def test_a_crowd_of_near_copies_is_spread_and_its_tiles_do_not_meet(spark):
     assert sum(row[3] for row in sizes) < 2 * len(points)
 
 
+def test_cells_that_stay_too_large_are_split_again_and_keep_pairs_together(spark, monkeypatch):
+    monkeypatch.setattr("loanrisk.llm.cluster_shards.MAX_CENTRES", 8)
+    points = clouds(np.random.default_rng(5), *[(2, 0.05)] * 750)
+    rows = ((n, vector, 1) for n, vector in enumerate(points.tolist()))
+    nodes = literal_table(spark, rows, "node bigint, vector array<double>, space bigint")
+    placed = Sharding(0.98, capacity=100, overlap=2).with_cells(nodes)
+    cells = {row.node: set(row.cells) for row in placed.select("node", "cells").collect()}
+    pairs = np.argwhere(np.triu(unit(points) @ unit(points).T >= 0.98, 1))
+    assert len(cells) == len(points)
+    assert max(Counter(cell for own in cells.values() for cell in own).values()) <= 100
+    assert np.mean([bool(cells[left] & cells[right]) for left, right in pairs]) >= 0.97
+
+
 def test_odd_rows_link_with_nothing_and_magnitude_does_not_matter(spark):
     def at(cosine, length=1.0):
         return [length * cosine, length * math.sqrt(1 - cosine**2)]
