@@ -2,16 +2,21 @@
 
 import logging
 import math
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.concurrency import run_together
-from loanrisk.schema import LOAN_COLUMNS, LOAN_TYPES
+from loanrisk.schema import LOAN_COLUMNS, LOAN_TABLE, LOAN_TYPES
 from loanrisk.sources import files
 from loanrisk.workspace import is_local, scratch_folder
 
@@ -25,6 +30,15 @@ ROWS_PER_TRANSACTION = 500_000
 # Readers get ranges of ids with about as many rows, which the database counts in so many steps.
 _ID_STEPS = 4096
 
+# How the databases that lack the usual statement rename a table. ``name`` is without the schema.
+_RENAMINGS = {
+    "db2": "RENAME TABLE {old} TO {name}",
+    "derby": "RENAME TABLE {old} TO {name}",
+    "mariadb": "RENAME TABLE {old} TO {new}",
+    "mysql": "RENAME TABLE {old} TO {new}",
+    "sqlserver": "EXEC sp_rename '{old}', '{name}'",
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -70,26 +84,32 @@ class Database:
 
         The rows are cut into files of bounded size where they lie, and each file is one
         transaction. An executor lost just after committing has its file written twice; the count
-        shows that, and the table is then written afresh.
+        shows that, and all is then written afresh.
+
+        The rows go to a draft table, which takes the table's name only once it is complete. So a
+        publish that fails leaves the earlier table as it was, and no reader sees part of the rows.
         """
         spark, expected = rows.sparkSession, rows.count()
-        folder = scratch_folder(spark)
+        folder, draft = scratch_folder(spark), _beside(table)
         per_file = min(ROWS_PER_TRANSACTION, math.ceil(expected / self.connections))
         rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
 
         def write(file: files.File) -> None:
             part = spark.read.schema(rows.schema).parquet(file.pattern).coalesce(1)
-            part.write.jdbc(self.url, table, "append", self.options)
+            part.write.jdbc(self.url, draft, "append", self.options)
 
         writes = [partial(write, file) for file in files.listing(spark, folder)]
-        for _ in range(attempts):
-            rows.limit(0).write.jdbc(self.url, table, "overwrite", self.options)
-            run_together(spark, writes, self.connections)
-            stored = self.count(spark, table)
-            if stored == expected:
-                return self._index_ids(spark, table)
-            _log.warning("%s holds %d rows instead of %d", table, stored, expected)
-        raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
+        try:
+            for _ in range(attempts):
+                rows.limit(0).write.jdbc(self.url, draft, "overwrite", self.options)
+                run_together(spark, writes, self.connections)
+                if (stored := self.count(spark, draft)) == expected:
+                    return self._take_over(spark, draft, table)
+                _log.warning("%s holds %d rows instead of %d", draft, stored, expected)
+            raise RuntimeError(f"{table} was left as it is: its {expected} rows did not all arrive")
+        finally:
+            if self._exists(spark, draft):
+                self._run(spark, [f"DROP TABLE {draft}"])
 
     def count(self, spark: SparkSession, table: str) -> int:
         """The table's row count, as the database itself takes it."""
@@ -127,16 +147,60 @@ class Database:
         inner = (f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts))
         return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
 
-    def _index_ids(self, spark: SparkSession, table: str) -> None:
-        """Without an index, every reader of a range would scan the whole table."""
-        name = f"{table.rpartition('.')[2]}_by_id"
-        statement = f"CREATE INDEX {name} ON {table} ({self._quoted(spark, 'id')})"
-        # Spark runs no statement of ours except as it opens a connection for a query.
-        self._ask(spark, f"SELECT 1 AS n FROM {table} WHERE 1 = 0", sessionInitStatement=statement)
+    def _take_over(self, spark: SparkSession, draft: str, table: str) -> None:
+        """Put the draft in the table's place. Without the index, each reader would scan it all."""
+        name = table.rpartition(".")[2]
+        self._run(
+            spark,
+            [
+                *([f"DROP TABLE {table}"] if self._exists(spark, table) else []),
+                _renaming(self.url, draft, table),
+                f"CREATE INDEX {name}_by_id ON {table} ({self._quoted(spark, 'id')})",
+            ],
+        )
 
-    def _ask(self, spark: SparkSession, query: str, **options: str) -> list[Row]:
-        properties = self.options | options
-        return spark.read.jdbc(self.url, f"({query}) asked", properties=properties).collect()
+    def _run(self, spark: SparkSession, statements: Sequence[str]) -> None:
+        """Run statements as one transaction, if the database can undo changes to its tables."""
+        with self._connection(spark) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+
+    def _exists(self, spark: SparkSession, table: str) -> bool:
+        utilities = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
+        with self._connection(spark) as connection:
+            return utilities.tableExists(connection, self._jdbc_options(spark, table))
+
+    def _connection(self, spark: SparkSession) -> closing[JavaObject]:
+        """A connection from the driver, opened as Spark's JDBC source opens its own."""
+        options = self._jdbc_options(spark, LOAN_TABLE)
+        return closing(self._dialect(spark).createConnectionFactory(options).apply(-1))
+
+    def _jdbc_options(self, spark: SparkSession, table: str) -> JavaObject:
+        jvm, options = spark._jvm, self.options | {"url": self.url, "dbtable": table}
+        source = jvm.org.apache.spark.sql.execution.datasources.jdbc
+        return source.JdbcOptionsInWrite(jvm.PythonUtils.toScalaMap(options))
+
+    def _ask(self, spark: SparkSession, query: str) -> list[Row]:
+        return spark.read.jdbc(self.url, f"({query}) asked", properties=self.options).collect()
 
     def _quoted(self, spark: SparkSession, name: str) -> str:
-        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
+        return self._dialect(spark).quoteIdentifier(name)
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+
+def _beside(table: str) -> str:
+    """A name in the table's schema that no other table has."""
+    return f"{table}_{uuid.uuid4().hex[:12]}"
+
+
+def _renaming(url: str, old: str, new: str) -> str:
+    statement = _RENAMINGS.get(url.split(":")[1], "ALTER TABLE {old} RENAME TO {name}")
+    return statement.format(old=old, new=new, name=new.rpartition(".")[2])

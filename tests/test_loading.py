@@ -372,3 +372,32 @@ def test_a_wrong_row_count_in_the_database_is_an_error(spark, tmp_path, monkeypa
     monkeypatch.setattr(Database, "count", lambda *_: 2)
     with pytest.raises(RuntimeError, match="1 rows"):
         Database.embedded(spark, str(tmp_path)).publish(loans_of(spark, [{}]), "loans")
+
+
+@pytest.mark.parametrize("fault", ["while writing", "in the count", "in the renaming"])
+def test_a_failed_publish_leaves_the_earlier_table_and_no_draft(
+    spark, tmp_path, monkeypatch, fault
+):
+    database, seen = Database.embedded(spark, str(tmp_path)), []
+    database.publish(loans_of(spark, [{"id": 1}]), "risk.loans")
+
+    def write_one_file(_, writes, __):
+        writes[0]()
+        seen.append(database.count(spark, "risk.loans"))
+        raise Stopped
+
+    target, stand_in, error = {
+        "while writing": ("run_together", write_one_file, Stopped),
+        "in the count": ("Database.count", lambda *_: 9, RuntimeError),
+        "in the renaming": ("_renaming", lambda *_: "RENAME TABLE absent TO x", Py4JJavaError),
+    }[fault]
+    later = loans_of(spark, [{"id": 2}, {"id": 3}])
+    with monkeypatch.context() as patch, pytest.raises(error):
+        patch.setattr(f"loanrisk.sources.database.{target}", stand_in)
+        database.publish(later, "risk.loans")
+    assert seen == ([1] if error is Stopped else [])
+    assert [row.id for row in database.read(spark, "risk.loans").collect()] == [1]
+    tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') names"
+    assert spark.read.jdbc(database.url, tables).collect() == [("LOANS",)]
+    database.publish(later, "risk.loans")
+    assert sorted(row.id for row in database.read(spark, "risk.loans").collect()) == [2, 3]
