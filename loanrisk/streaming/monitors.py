@@ -5,40 +5,41 @@ so a monitor remembers a few values of every loan. After each batch it replaces
 figures; a batch that is run again after a stop stores the same figures again.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanrisk.operators.cleaning import parse_tape
 from loanrisk.sources.stored_table import StoredTable
-from loanrisk.streaming.inbox import Inbox, start_with_state
+from loanrisk.streaming.inbox import Inbox, start_with_state, stream_id
+
+_NUMBERS = ("loan_amnt", "funded_amnt", "int_rate")
 
 
 def start_issuance(
     spark: SparkSession, inbox: Inbox, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Follow lending per issue month. Rows that agree in id, date, amounts and rate count once."""
+    totals = StoredTable(spark, f"{folder}/totals")
+
+    def add(loans: DataFrame, batch: int) -> None:
+        if batch and not totals.exists():
+            raise FileNotFoundError(f"The stream in {folder} has lost its table of totals")
+        name = f"{stream_id(spark, folder)}-{batch}"
+        if name in totals.deliveries():
+            # The sums were stored before a stop, but the state has yet to take the batch in.
+            loans.write.format("noop").mode("overwrite").save()
+        else:
+            terms = _terms(loans).unionByName(totals.read()) if batch else _terms(loans)
+            sums = (F.sum(column).alias(column) for column in terms.drop("issue_month").columns)
+            totals.replace(terms.groupBy("issue_month").agg(*sums), name)
+        figures(spark, folder).replace(_issuance(totals.read()))
+
     # State compares doubles by their bits; adding zero makes '-0' and '0' the same.
-    numbers = ((F.col(name) + 0.0).alias(name) for name in ("loan_amnt", "funded_amnt", "int_rate"))
+    numbers = ((F.col(name) + 0.0).alias(name) for name in _NUMBERS)
     issued = parse_tape(inbox.stream(spark)).select("id", "issue_d", *numbers)
-    months = (
-        _with_fewer_copies(issued.dropna(subset="issue_d"))
-        .dropDuplicates()
-        .groupBy(F.col("issue_d").alias("issue_month"))
-        .agg(
-            F.count("*").alias("loans_issued"),
-            F.sum("loan_amnt").alias("total_amount"),
-            F.avg("loan_amnt").alias("avg_amount"),
-            F.sum("funded_amnt").alias("total_funded"),
-            F.avg("int_rate").alias("avg_int_rate"),
-        )
-    )
-    writer = months.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda totals, _: figures(spark, folder).replace(totals))
-    return start_with_state(spark, writer, folder, every)
+    writer = _first_arrivals(issued.dropna(subset="issue_d")).writeStream.outputMode("update")
+    return start_with_state(spark, writer.foreachBatch(add), folder, every)
 
 
 def figures(spark: SparkSession, folder: str) -> StoredTable:
@@ -46,16 +47,38 @@ def figures(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/table")
 
 
-def _with_fewer_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies that lie close together before the shuffle.
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. For update mode.
 
-    A stream's ``dropDuplicates`` does not do so itself, and would send all copies of a row that
-    was resent very often to one task.
+    A stream's ``dropDuplicates`` would send all copies of a row that was resent very often to one
+    task. An aggregation merges them before the shuffle. Batches are told apart by their time, which
+    Spark records and uses again for a batch that is rerun.
     """
+    return (
+        rows.withColumn("_batch", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .select(*rows.columns)
+    )
+
+
+def _terms(loans: DataFrame) -> DataFrame:
+    """What each loan adds to the sums of its month."""
+    counts = (F.col(name).isNotNull().cast("long").alias(f"n_{name}") for name in _NUMBERS)
+    month, one = F.col("issue_d").alias("issue_month"), F.lit(1).cast("long").alias("loans_issued")
+    return loans.select(month, one, *_NUMBERS, *counts)
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema)
+def _issuance(totals: DataFrame) -> DataFrame:
+    def mean(name: str) -> Column:
+        return F.try_divide(name, f"n_{name}")
+
+    return totals.select(
+        "issue_month",
+        "loans_issued",
+        F.col("loan_amnt").alias("total_amount"),
+        mean("loan_amnt").alias("avg_amount"),
+        F.col("funded_amnt").alias("total_funded"),
+        mean("int_rate").alias("avg_int_rate"),
+    )

@@ -91,6 +91,32 @@ def test_issuance_counts_a_resent_loan_once_across_a_restart(spark, inbox, folde
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_issuance_adds_a_failed_batch_once_and_merges_copies_before_the_shuffle(
+    spark, inbox, folder, deliver, monkeypatch
+):
+    first, second = ({"id": id, "issue_d": "Mar-2020", "loan_amnt": f"{id}00"} for id in "12")
+    deliver(1, first)
+    monitors.start_issuance(spark, inbox, folder).awaitTermination()
+    store = StoredTable.replace
+
+    def store_and_fail(table, *content):
+        store(table, *content)
+        raise OSError("stopped before the batch was committed")
+
+    deliver(2, first, second)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(StoredTable, "replace", store_and_fail)
+        monitors.start_issuance(spark, inbox, folder).awaitTermination()
+    deliver(3, *[second] * 300, {"id": "3", "issue_d": "Mar-2020"})
+    query = monitors.start_issuance(spark, inbox, folder)
+    query.awaitTermination()
+    figures = monitors.figures(spark, folder).read().collect()
+    assert figures == [(date(2020, 3, 1), 3, 300.0, 150.0, None, None)]
+    plan = query._jsq.explainInternal(False)
+    assert not re.search("Python|Pandas|Arrow", plan)
+    assert "partial_min" in plan.partition("Exchange")[2]
+
+
 def test_grade_risk_follows_the_newest_version_despite_a_failed_batch(
     spark, inbox, folder, deliver, monkeypatch
 ):
