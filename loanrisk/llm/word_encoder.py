@@ -14,6 +14,7 @@ from loanrisk.llm.batches import (
     flat_lists,
     slices,
 )
+from loanrisk.llm.plain_words import PlainWords, is_plain
 from loanrisk.llm.tokenizer_files import load_tokenizer
 
 CACHED_WORDS = 1_000_000
@@ -68,6 +69,7 @@ class WordEncoder:
             and len(self.divider) == 1
             and all(token.split() == [token] for token in added)
         )
+        self.plain = PlainWords.of(self.tokenizer, id_type) if self.by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds."""
@@ -80,6 +82,14 @@ class WordEncoder:
         return data.view(self.id_type), bounds // self.id_type.itemsize
 
     def _new_words(self, words: pa.Array) -> pa.Array:
+        if self.plain is None:
+            return self._by_tokenizer(words)
+        quick = is_plain(words)
+        others = self._by_tokenizer(words.filter(~quick))
+        places = np.where(quick, len(others) + np.cumsum(quick), np.cumsum(~quick)) - 1
+        return pa.concat_arrays([others, self.plain.encode(words.filter(quick))]).take(places)
+
+    def _by_tokenizer(self, words: pa.Array) -> pa.Array:
         calls = slices(words, byte_lengths(words), _BYTES_PER_CALL)
         return pa.concat_arrays([self._together(some) for some in calls])
 
