@@ -67,7 +67,8 @@ def edited_matches(
     sources = settle(_with_words(stretches, marked)).withColumns({"tile": tile, "tiles": tiles})
 
     waiting = settle(_hopeful(sources, rules))
-    found, tried = [settle(_search_tiles(_shortest(waiting), sources, range(1), rules))], range(0)
+    shortest = waiting.where("is_shortest")
+    found, tried = [settle(_search_tiles(shortest, sources, range(1), rules))], range(0)
     while True:
         tried = range(tried.stop, max(4 * tried.stop, 1))
         waiting = settle(_still_open(waiting.where(F.col("tiles") > tried.start), found[-1], rules))
@@ -151,7 +152,10 @@ def _blocks(seeds: Records, size: int) -> list[np.ndarray]:
 
 
 def _with_words(stretches: DataFrame, marked: DataFrame) -> DataFrame:
-    """Add each stretch's ``words``: 31 bits of every hash, and one for whether it is traced."""
+    """Add each stretch's ``words``: 31 bits of every hash, and one for whether it is traced.
+
+    ``is_shortest`` is added here too, while the stretches of a document lie together.
+    """
     carried = ("ends", *_EDGES, "open_start", "open_end", "is_first", "count")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -160,6 +164,7 @@ def _with_words(stretches: DataFrame, marked: DataFrame) -> DataFrame:
             is_traced = word_depths(words, batch["traced"], 0) != UNTRACED
             marks, holders = words.hashes.astype(np.uint32) << 1 | is_traced, owners(bounds)
             starts, lengths = (members.field(name).to_numpy() for name in _EDGES[:2])
+            is_shortest = _are_shortest(members, holders)
             for some in slices(np.arange(len(members)), lengths):
                 rows = np.repeat(holders[some], lengths[some])
                 places = ranges(starts[some], lengths[some]) + words.bounds[rows]
@@ -168,11 +173,13 @@ def _with_words(stretches: DataFrame, marked: DataFrame) -> DataFrame:
                 beyond = (places < words.bounds[rows]) | (places >= words.bounds[rows + 1])
                 taken[beyond] = scramble(batch["doc_id"].to_numpy()[rows[beyond]].view(np.uint64))
                 packed = binary_array(taken, bounds_of(lengths[some]))
-                yield [batch["doc_id"].take(holders[some]), *members.take(some).flatten(), packed]
+                ids = batch["doc_id"].take(holders[some])
+                yield [ids, *members.take(some).flatten(), is_shortest[some], packed]
 
     edges = ", ".join(f"{name} int" for name in _EDGES)
     flags = f"{_OPEN_FIELDS}, is_first boolean"
-    fields = f"doc_id bigint, ends bigint, {edges}, {flags}, count bigint, words binary"
+    added = "is_shortest boolean, words binary"
+    fields = f"doc_id bigint, ends bigint, {edges}, {flags}, count bigint, {added}"
     per_document = gather(stretches, ["doc_id"], *carried).join(marked, "doc_id")
     return map_partitions(per_document, cut, fields)
 
@@ -225,14 +232,18 @@ def _hopeful(stretches: DataFrame, rules: PassageRules) -> DataFrame:
     return others.unionByName(settle(in_crowds.join(hopeless, list(_STRETCH), "left_anti")))
 
 
-def _shortest(seekers: DataFrame) -> DataFrame:
-    """For each untraced block, the shortest of the stretches that begin there, and that end."""
-    from_start, to_end = (
-        F.row_number().over(Window.partitionBy("doc_id", edge).orderBy("length", "ends")) == 1
-        for edge in (F.col("start"), F.col("start") + F.col("length"))
+def _are_shortest(stretches: pa.StructArray, holders: np.ndarray) -> np.ndarray:
+    """For each untraced block, mark the shortest of the seekers that begin there, and that end."""
+    ends, start, length, open_start, open_end, is_first = (
+        stretches.field(name).to_numpy(zero_copy_only=False)
+        for name in ("ends", "start", "length", "open_start", "open_end", "is_first")
     )
-    is_shortest = F.col("open_start") & from_start | F.col("open_end") & to_end
-    return seekers.withColumn("is_shortest", is_shortest).where("is_shortest").drop("is_shortest")
+    seekers, chosen = np.flatnonzero((open_start | open_end) & ~is_first), np.zeros_like(is_first)
+    for edge, is_open in ((start, open_start), (start + length, open_end)):
+        order = seekers[np.lexsort([key[seekers] for key in (ends, length, edge, holders)])]
+        heads = order[changes(holders[order], edge[order])]
+        chosen[heads] |= is_open[heads]
+    return chosen
 
 
 def _still_open(seekers: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
@@ -256,7 +267,7 @@ def _still_open(seekers: DataFrame, found: DataFrame, rules: PassageRules) -> Da
 
     spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     overlapping = "filter(nvl(spans, array()), s -> s.high > start AND s.low < start + length)"
-    joined = seekers.join(spans, "doc_id", "left").withColumn("spans", F.expr(overlapping))
+    joined = seekers.join(lookup(spans), "doc_id", "left").withColumn("spans", F.expr(overlapping))
     return joined.mapInArrow(mark, joined.drop("spans").schema)
 
 

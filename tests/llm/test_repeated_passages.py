@@ -5,6 +5,8 @@ import re
 from collections import defaultdict
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from loanrisk.llm import chaining, edited_matches, plans
@@ -227,6 +229,23 @@ def test_the_work_on_templates_grows_only_with_their_number(spark, monkeypatch):
     assert sum(sent[1:]) < 2 * sent[0] < 8 * len(texts)
 
 
+@pytest.mark.parametrize("count", [0, 1, 400])
+def test_the_shortest_seeker_from_each_open_edge_is_tried_first(count):
+    draw = np.random.default_rng(count)
+    holders, start, length = draw.integers(0, 6, (3, count))
+    open_start, open_end, is_first = draw.random((3, count)) < 0.4
+    ends, expected = draw.permutation(count) - 200, np.zeros(count, bool)
+    seekers = np.flatnonzero((open_start | open_end) & ~is_first)
+    for edge, is_open in ((start, open_start), (start + length, open_end)):
+        for own in seekers:
+            rivals = [n for n in seekers if (holders[n], edge[n]) == (holders[own], edge[own])]
+            expected[own] |= is_open[own] and own == min(rivals, key=lambda n: (length[n], ends[n]))
+    names = ["ends", "start", "length", "open_start", "open_end", "is_first"]
+    columns = [ends, start, length, open_start, open_end, is_first]
+    stretches = pa.StructArray.from_arrays(columns, names)
+    assert edited_matches._are_shortest(stretches, holders).tolist() == expected.tolist()
+
+
 def test_two_texts_under_one_id_are_searched_and_cut_each_by_itself(spark):
     chance = random.Random(10)
     a, b, c = (" ".join(prose(chance, 80)) for _ in range(3))
