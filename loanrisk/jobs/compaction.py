@@ -7,6 +7,7 @@ ever more files, and a merge can skip none of them. Large files are never read o
 import math
 import re
 from collections import Counter
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ from loanrisk.sources.stored_table import DATA_FILE, StoredTable
 # The size of the files written. One of less than a quarter of it is small.
 TARGET_BYTES = 256 * 2**20
 
+# A task sorts its rows unpacked, so their number decides its memory, however well they compress.
+# A file of a quarter as many rows is not small either.
+MAX_ROWS_PER_TASK = 1_000_000
+
 # A rewrite may leave a small file at either end of a year, so that many call for no further one.
 SPARED_FILES = 2
 
@@ -32,10 +37,12 @@ def compact(book: StoredTable, target_bytes: int = TARGET_BYTES) -> int:
     counts wholly or not at all, and no other job may write to the table meanwhile.
     """
     small = {name: size for name, size in _file_sizes(book).items() if 4 * size < target_bytes}
-    per_year = Counter(map(_folder_of, small))
-    if chosen := [name for name in small if per_year[_folder_of(name)] > SPARED_FILES]:
+    counts = _row_counts(book, _in_crowded_years(small))
+    short = [name for name in counts if 4 * counts[name] < MAX_ROWS_PER_TASK]
+    if chosen := _in_crowded_years(short):
         rows, notes = book.read_to_rewrite(chosen)
-        tasks = math.ceil(sum(small[name] for name in chosen) / target_bytes)
+        by_bytes = sum(small[name] for name in chosen) / target_bytes
+        tasks = math.ceil(max(by_bytes, sum(counts[name] for name in chosen) / MAX_ROWS_PER_TASK))
         book.exchange(chosen, rows.drop("data_file"), notes, tasks)
     return len(chosen)
 
@@ -65,6 +72,18 @@ def _per_file(book: StoredTable, stage: str) -> DataFrame:
     return measured.withColumns({"files": F.lit(1), "stage": F.lit(stage)})
 
 
+def _in_crowded_years(names: Collection[str]) -> list[str]:
+    per_year = Counter(map(_folder_of, names))
+    return [name for name in names if per_year[_folder_of(name)] > SPARED_FILES]
+
+
+def _row_counts(book: StoredTable, names: Collection[str]) -> dict[str, int]:
+    if not names:
+        return {}
+    counted = book.read("data_file", data_files=names).groupBy("data_file").count()
+    return dict.fromkeys(names, 0) | dict(counted.collect())
+
+
 def _file_sizes(book: StoredTable) -> dict[str, int]:
     paths = [f"{book.path}/{name}" for name in book.data_files()]
     found = files.listing(book.spark, paths) if paths else []

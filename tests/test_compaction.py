@@ -112,3 +112,15 @@ def test_a_follower_compacts_as_it_goes_and_rows_keep_their_origin_through_a_mer
         follower.read().select("id", "grade", "line_no", "run_no").collect(),
         [(1, "A", 2, 1), (2, "B", None, None), (3, "A", 4, 3)],
     )
+
+
+def test_rows_that_compress_well_are_sorted_in_bounded_lots_and_only_once(spark, out, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_ROWS_PER_TASK", 1_500, raising=False)
+    book, one = out.loans(), loans_of(spark, [{"issue_d": ISSUED[0]}])
+    for number in range(13):
+        ids = F.sequence(F.lit(number).cast("long"), F.lit(4_499), F.lit(13))
+        book.append(one.withColumn("id", F.explode(ids)), str(number))
+    assert compaction.compact(book) == 13
+    sizes = [size for _, size in book.read("data_file").groupBy("data_file").count().collect()]
+    assert len(sizes) == 3 and sum(sizes) == 4_500 and max(sizes) < 2_000
+    assert compaction.compact(book) == 0
