@@ -57,8 +57,7 @@ def explain(model: PdModel, loans: DataFrame, keep: Sequence[str]) -> DataFrame:
     """A row per loan and input, with its ``contribution`` to the log-odds and that one's rank.
 
     A loan's contributions and the ``base_value``, the mean over the training rows, add up to the
-    log-odds of its ``predicted_pd``. Rank 1 raises the PD most; ties go by the input's name. The
-    model must have been loaded from storage, which has the row counts of its nodes.
+    log-odds of its ``predicted_pd``. Rank 1 raises the PD most; ties go by the input's name.
     """
     found = list(leaves(model))
     base = sum(leaf.value * math.prod(c.share for c in leaf.conditions.values()) for leaf in found)
