@@ -280,3 +280,25 @@ def test_odd_rows_long_texts_and_texts_that_repeat_themselves(spark):
         (7, 6, 0, len(refrains), 0, len(refrains), 2_100, 0, None),
     ]
     assert repeated_passages(numbered(spark, [])).count() == 0
+
+
+def test_a_large_round_is_shuffled_in_parts_and_finds_the_same(spark, monkeypatch):
+    chance, texts = random.Random(9), []
+    for story in (prose(chance, 120) for _ in range(4)):
+        scraps = [story[at : at + 30] for at in range(0, 120, 20)]
+        retold = [edited(chance, story, 12) for _ in range(3)]
+        texts += [prose(chance, 20) + part + prose(chance, 20) for part in scraps + retold]
+    docs, sent = numbered(spark, [" ".join(words) for words in texts]), []
+    search = edited_matches._search_tiles
+
+    def counted(seekers, sources, *rest):
+        sent.append(sources.count())
+        return search(seekers, sources, *rest)
+
+    monkeypatch.setattr(edited_matches, "_search_tiles", counted)
+    whole, at_once = sorted(repeated_passages(docs).collect()), max(sent)
+    sent.clear()
+    monkeypatch.setattr(edited_matches, "WORDS_PER_PART", 1, raising=False)
+    monkeypatch.setattr(edited_matches, "MAX_PARTS", 3, raising=False)
+    assert sorted(repeated_passages(docs).collect()) == whole != []
+    assert max(sent) < 0.7 * at_once
