@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from loanrisk.concurrency import run_together
@@ -119,6 +120,24 @@ def test_training_rows_are_shuffled_once_and_copies_of_a_hot_loan_are_dealt_out(
     assert first.task.value_counts().max() < 15_000
 
 
+def test_the_sample_for_splits_is_that_of_the_ordered_rows_but_shuffles_no_scores(spark):
+    ids = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 != 1 THEN id div 4 END AS id"
+    values = "double(id % 2) AS z_dti", "id div 8 / 7D AS z_int_rate", "int(id % 5 = 0) AS label"
+    scores, plans = spark.range(6_000).selectExpr(ids, *values), []
+
+    def thinned(rows):
+        plans.append(rows.columns)
+        return rows.where(F.monotonically_increasing_id() % 3 == 1)
+
+    found = boosting._sample_in_fixed_order(scores, thinned).collect()
+    vectors = scores.select("id", array_to_vector(F.array("z_dti", "z_int_rate")), "label")
+    expected = thinned(boosting._in_fixed_order(vectors.toDF("id", "features", "label"))).collect()
+    assert plans[0] == ["id", "_draw"] and len(found) > 1_900
+    assert sorted(tuple(row.features) for row in found) == sorted(
+        tuple(row.features) for row in expected
+    )
+
+
 def test_a_constant_input_is_only_shifted_and_no_rows_give_no_scores(spark):
     fitting = loans_of(spark, [{"dti": 0.1, "int_rate": rate} for rate in (None, 2.0, 4.0)])
     loan = loans_of(spark, [{"dti": 3.1, "int_rate": 4.0}])
