@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.plans import ingest
 from loanrisk.session import changed_settings
-from loanrisk.sources import quoted_records, tape_files, text_lines
+from loanrisk.sources import files, quoted_records, tape_files, text_lines
 from tests.support import assert_same_rows, read_csv
 from tests.test_tape_files import split_by_hand
 
@@ -105,3 +105,15 @@ def test_a_file_without_line_breaks_in_its_fields_is_not_shuffled(spark, tmp_pat
 def test_an_absent_file_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest.read_multiline_tape(spark, str(tmp_path))
+
+
+def test_no_task_joins_the_records_of_two_blocks_of_one_file(spark, tmp_path):
+    path = tmp_path / "notes.csv"
+    path.write_text("id,note\n" + "".join(f'{n},"first\nsecond"\n' for n in range(400)))
+    with in_blocks(spark, 500):
+        scanned = text_lines.scan(spark, dict(enumerate(files.listing(spark, str(path)), 1)))
+        lines = text_lines.numbered(quoted_records.with_quote_roles(scanned))
+    records = quoted_records.QuoteScan(lines.rows, lines.blocks).records()
+    placed = records.select(F.spark_partition_id(), "block").collect()
+    assert len(placed) == 401
+    assert len({task for task, _ in placed}) == len(set(placed)) == len(lines.blocks[1]) > 12
